@@ -1,0 +1,49 @@
+"""Queries that check the topic, the archive, the stores and the lists."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jamcast.operators import audits
+from jamcast.plans.inputs import Inputs
+
+
+def relation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists' missing targets, repeated entries and monitors that never report."""
+    data = Inputs(spark, data_dir)
+    return audits.relation_audit(data.relations, data.buckets)
+
+
+def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry reconciled with the saved models."""
+    data = Inputs(spark, data_dir)
+    return audits.registry_audit(data.read("model_registry"), data.read("saved_models"), data.relations)
+
+
+def bucket_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store entries that were written more than once, and what the last write changed."""
+    return audits.overwritten_entries(Inputs(spark, data_dir).read("bucket_writes"))
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of the topic that were never received and need a replay."""
+    return audits.offset_gaps(Inputs(spark, data_dir).read("speed_messages"))
+
+
+def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late messages arrive, to choose how long ingest should wait for them."""
+    return audits.delivery_delays(Inputs(spark, data_dir).read("speed_messages"))
+
+
+def standstill_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that make no bucket although vehicles were seen."""
+    return audits.standstill_minutes(Inputs(spark, data_dir).readings)
+
+
+def monitor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a monitor left no buckets, and how many targets depend on it."""
+    data = Inputs(spark, data_dir)
+    return audits.monitor_outages(data.buckets, data.relations, data.now)
+
+
+def monitor_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitor's repeated, incomplete, zero and negative readings."""
+    return audits.monitor_quality(Inputs(spark, data_dir).readings)

@@ -1,0 +1,20 @@
+"""The results of the queries stated a second time, as plain SQL for DuckDB over views of the input tables."""
+
+from importlib.resources import files
+
+_FOLDER = files(__package__) / "sql"
+_TERMS = "_terms.sql"
+
+
+def with_terms(query: str) -> str:
+    """A self-contained statement from a query that uses the shared terms, such as ``buckets`` or ``examples``."""
+    return f"{(_FOLDER / _TERMS).read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+
+
+def sql_definitions() -> dict[str, str]:
+    """The statement of each query that has one, by the query's name."""
+    return {
+        file.name.removesuffix(".sql"): with_terms(file.read_text(encoding="utf-8"))
+        for file in sorted(_FOLDER.iterdir(), key=str)
+        if file.name.endswith(".sql") and file.name != _TERMS
+    }

@@ -1,0 +1,68 @@
+"""Queries that judge models, their inputs and their stored forecasts."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jamcast.operators import evaluation, signals
+from jamcast.operators.forecasts import current_predictions
+from jamcast.plans.inputs import Inputs
+
+
+def recheck_published_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published model would still pass the gate, and whether it beats assuming no change."""
+    data = Inputs(spark, data_dir)
+    return evaluation.recheck_models(data.recent_buckets, data.relations, data.models, data.now)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each saved model's accuracy changed with its age, while it was the newest."""
+    data = Inputs(spark, data_dir)
+    return evaluation.backtest(data.buckets, data.relations, data.read("saved_models"))
+
+
+def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate model against its target's published one on the last hour."""
+    data = Inputs(spark, data_dir)
+    candidates = data.read("candidate_models")
+    return evaluation.compare_candidates(candidates, data.recent_buckets, data.relations, data.models, data.now)
+
+
+def forecast_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecasts against the classes that followed, over the whole network."""
+    data = Inputs(spark, data_dir)
+    return evaluation.confusion_matrix(current_predictions(data.read("prediction_writes")), data.buckets)
+
+
+def verdict_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target, the false congestion warnings and the missed jams among the stored forecasts."""
+    data = Inputs(spark, data_dir)
+    return evaluation.warning_quality(current_predictions(data.read("prediction_writes")), data.buckets)
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published models' probability of congestion against how often congestion followed."""
+    data = Inputs(spark, data_dir)
+    return evaluation.calibration(data.buckets, data.relations, data.models)
+
+
+def outage_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each target's forecasts would suffer if one of its related monitors went silent."""
+    data = Inputs(spark, data_dir)
+    return evaluation.outage_sensitivity(data.buckets, data.relations, data.models)
+
+
+def class_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each target's mix of speed classes has moved since its model was trained."""
+    data = Inputs(spark, data_dir)
+    return evaluation.class_drift(data.buckets, data.models, data.now)
+
+
+def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model input is missing, and its mean and spread when present."""
+    data = Inputs(spark, data_dir)
+    return signals.feature_profile(data.buckets, data.relations)
+
+
+def neighbour_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each related monitor's earlier speed tracks its target's."""
+    data = Inputs(spark, data_dir)
+    return signals.lag_correlations(data.buckets, data.relations)

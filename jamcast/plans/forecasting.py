@@ -1,0 +1,38 @@
+"""Queries that forecast with the published models."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jamcast.jobs import prediction
+from jamcast.operators.forecasts import forecast_ahead
+from jamcast.plans.inputs import Inputs
+from jamcast.sources.stores import PredictionStore
+
+
+def predict_all_targets(spark: SparkSession, data_dir: str, minute: str | None = None) -> DataFrame:
+    """The prediction job: every target's class and verdict for a minute, by default the coming one."""
+    return prediction.predict(spark, Inputs(spark, data_dir).locations("buckets", "models", "registry"), minute)
+
+
+def predict_requested_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An answer to every forecast request, or the reason why it has none."""
+    data = Inputs(spark, data_dir)
+    locations = data.locations("buckets", "models", "registry")
+    answers = prediction.answer(data.read("forecast_requests"), locations, f"{data.workspace}/answers")
+    return answers.select("request_id", "target_id", "anchor_ts", "status", "model_path", "predicted_class", "verdict")
+
+
+def upsert_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the prediction store after all requested minutes were scored into it."""
+    data = Inputs(spark, data_dir)
+    locations = data.locations("buckets", "models", "registry")
+    store = PredictionStore(spark, locations.predictions)
+    store.seed_from_log(data.read("prediction_writes"))
+    return store.changes_since(prediction.store_requested(data.read("forecast_requests"), locations))
+
+
+def multi_step_forecast(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
+    """Forecasts for the coming ``steps`` minutes, each built on the forecasts before it."""
+    data = Inputs(spark, data_dir)
+    models = data.models.where(F.lit(data.latest_minute is not None))
+    return forecast_ahead(data.recent_buckets, data.relations, models, data.now, steps)

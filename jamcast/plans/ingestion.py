@@ -1,0 +1,54 @@
+"""Queries that turn messages, readings and store entries into one another."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jamcast.jobs import archive
+from jamcast.plans.inputs import Inputs
+from jamcast.sources.stores import BucketStore
+from jamcast.sources.topics import FolderTopic
+
+
+def decode_speed_messages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every message as a typed reading, or with the reason why it is none."""
+    data = Inputs(spark, data_dir)
+    decoded = archive.decode_topic(data.read_for_parsing("speed_messages"), data.workspace, strict=strict)
+    return decoded.select("message_id", "ts", "status", "monitor_id", "speed")
+
+
+def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive published as keyless JSON messages, ready for a replay."""
+    data = Inputs(spark, data_dir)
+    topic = FolderTopic(f"{data.workspace}/topic")
+    archive.publish_archive(data.read_for_parsing("speed_readings"), topic, f"{data.workspace}/set_aside")
+    return topic.read(spark).selectExpr("message_id AS reading_id", "message_key", "payload", "ts")
+
+
+def minute_speed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as a table of minute buckets with their averages and speed classes."""
+    data = Inputs(spark, data_dir)
+    table = archive.bucket_archive(data.readings, f"{data.workspace}/buckets", f"{data.workspace}/set_aside")
+    return table.select(
+        "monitor_id", "bucket_ts", "bucket_date", "speed_sum", "vehicle_count", "avg_speed", "speed_class"
+    )
+
+
+def import_bucket_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket store's write log as a typed bucket table, the last write winning."""
+    data = Inputs(spark, data_dir)
+    table = archive.import_store(data.writes, f"{data.workspace}/buckets", f"{data.workspace}/quarantine")
+    return table.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "avg_speed", "write_id")
+
+
+def export_bucket_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive packed into the store's hashes, one per day and monitor."""
+    data = Inputs(spark, data_dir)
+    return archive.export_hashes(data.readings, data.workspace)
+
+
+def backfill_bucket_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the bucket store after the topic was replayed into it, with what happened to each entry."""
+    data = Inputs(spark, data_dir)
+    store = BucketStore(spark, f"{data.workspace}/buckets")
+    store.seed_from_log(data.writes)
+    write_id = archive.backfill(data.read_for_parsing("speed_messages"), store, f"{data.workspace}/quarantine")
+    return store.changes_since(write_id)

@@ -1,0 +1,91 @@
+"""Queries that describe the roads: their speeds, their jams and their network."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jamcast.operators import congestion, network, profiles
+from jamcast.operators.buckets import speed_buckets
+from jamcast.plans.inputs import Inputs
+
+
+def speed_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeds and volumes by hour and day, per monitor and for the network."""
+    return profiles.rollup(speed_buckets(Inputs(spark, data_dir).readings))
+
+
+def time_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitor's usual volume and speeds by hour of the day."""
+    return profiles.time_of_day_profile(Inputs(spark, data_dir).readings)
+
+
+def unusual_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents as opposed to the daily rush: hours far slower than that time on other days."""
+    return profiles.unusual_slowdowns(Inputs(spark, data_dir).readings)
+
+
+def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated speed percentiles per monitor and day."""
+    return profiles.daily_percentiles(Inputs(spark, data_dir).readings)
+
+
+def approx_reporting_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of reporting monitors per hour and trailing day."""
+    return profiles.fleet_coverage(Inputs(spark, data_dir).readings)
+
+
+def network_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, how much of the network is congested."""
+    return congestion.network_index(Inputs(spark, data_dir).buckets)
+
+
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitor's jams, with start, length and severity."""
+    return congestion.episodes(Inputs(spark, data_dir).buckets)
+
+
+def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole jams through space and time: where each began, how far it spread and how long it lasted."""
+    data = Inputs(spark, data_dir)
+    return congestion.jams(data.buckets, data.relations)
+
+
+def worst_monitors_per_hour(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Each hour's ``top`` monitors by vehicles in congestion."""
+    return congestion.worst_monitors(Inputs(spark, data_dir).buckets, top)
+
+
+def corridor_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speed of the stretch around each target in every minute, and the monitor that holds it up."""
+    data = Inputs(spark, data_dir)
+    return congestion.corridors(data.buckets, data.relations)
+
+
+def smoothed_speed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitor's minute series with short gaps filled and noise filtered."""
+    return congestion.smoothed_series(Inputs(spark, data_dir).buckets)
+
+
+def class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monitor, how likely each speed class is to follow another a minute later."""
+    return congestion.class_transitions(Inputs(spark, data_dir).buckets)
+
+
+def jam_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which related monitors jam before their target does, and how much warning they give."""
+    data = Inputs(spark, data_dir)
+    return congestion.propagation(data.buckets, data.relations)
+
+
+def relation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The independent road networks, which can be ingested and trained separately."""
+    return network.road_networks(Inputs(spark, data_dir).relations)
+
+
+def widen_relations(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
+    """Wider lists for longer forecasts, from following the listed monitors' own lists."""
+    return network.widen(Inputs(spark, data_dir).relations, max_hops)
+
+
+def estimate_silent_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeds for silent monitors, spread from their reporting neighbours so the map has no holes."""
+    data = Inputs(spark, data_dir)
+    return network.estimate_silent(data.buckets, data.relations)

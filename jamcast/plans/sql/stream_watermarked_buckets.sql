@@ -1,0 +1,15 @@
+WITH delivered AS (
+    SELECT *, date_trunc('minute', ts) AS bucket_ts,
+           CASE WHEN received_at < TIMESTAMP '2025-03-11 00:15:00' THEN 1
+                WHEN received_at < TIMESTAMP '2025-03-11 00:40:00' THEN 2 ELSE 3 END AS delivery
+    FROM valid_messages WHERE ts IS NOT NULL
+),
+marked AS (
+    SELECT *, max(ts) OVER (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before,
+           max(ts) OVER () AS newest
+    FROM delivered
+)
+SELECT monitor_id, bucket_ts, sum(speed)::BIGINT AS speed_sum, count(*) AS vehicle_count
+FROM marked
+WHERE bucket_ts + INTERVAL 2 MINUTE <= newest AND coalesce(bucket_ts + INTERVAL 2 MINUTE > newest_before, true)
+GROUP BY ALL HAVING sum(speed) > 0

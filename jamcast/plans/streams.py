@@ -1,0 +1,165 @@
+"""Queries that drain a stored table through a streaming job and return what the job has stored.
+
+Jobs that carry state from batch to batch get the table in several deliveries and are restarted for each.
+"""
+
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jamcast.parallel import side_by_side
+from jamcast.plans.inputs import Inputs
+from jamcast.sources import schemas
+from jamcast.sources.files import read_table
+from jamcast.sources.stores import Stores
+from jamcast.streaming import alerts, boards, corrections, ingest, replay, service, serving, sessions
+from jamcast.streaming.runner import DRAIN, wait_for
+
+_ARRIVAL_TIME = {"speed_messages": "received_at", "forecast_requests": "submitted_at"}
+
+
+class _Replay(Inputs):
+    """Inputs, with the folders that one streaming job needs."""
+
+    @property
+    def output(self) -> str:
+        return f"{self.workspace}/output"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.workspace}/checkpoint"
+
+    def deliveries(self, cuts: Sequence[datetime] | int, table: str = "speed_messages") -> Iterator[DataFrame]:
+        """The table's stream after each delivery; ``cuts`` are the times between them, or their number."""
+        rows, arrival = self.read(table), _ARRIVAL_TIME[table]
+        times = replay.even_cuts(rows, arrival, cuts) if isinstance(cuts, int) else cuts
+        return replay.deliveries(self.read_for_parsing(table), arrival, times, f"{self.workspace}/input")
+
+
+def ingest_speed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest job: the bucket store after the whole topic has been streamed into it."""
+    data = Inputs(spark, data_dir)
+    wait_for(*ingest.start_ingest(data.stream("speed_messages"), data.locations(), DRAIN))
+    return Stores(spark, data.locations()).buckets.read()
+
+
+def ingest_restart_resume(
+    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 3, 11, 0, 30, 30, tzinfo=UTC)
+) -> DataFrame:
+    """The bucket table after ingest was stopped in mid-minute, restarted, and started again with nothing new."""
+    data = _Replay(spark, data_dir)
+    folders = data.output, f"{data.workspace}/quarantine", data.checkpoint
+    for messages in data.deliveries([stop_at]):
+        wait_for(*ingest.start_bucket_table(messages, *folders, DRAIN))
+    wait_for(*ingest.start_bucket_table(messages, *folders, DRAIN))
+    return ingest.totals_table(spark, data.output).read()
+
+
+def stream_watermarked_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = (datetime(2025, 3, 11, 0, 15, tzinfo=UTC), datetime(2025, 3, 11, 0, 40, tzinfo=UTC)),
+) -> DataFrame:
+    """The closed minutes by the sender's clock, without the readings that came more than a minute late."""
+    data = _Replay(spark, data_dir)
+    for messages in data.deliveries(cuts):
+        wait_for(ingest.start_closed_buckets(messages, data.output, data.checkpoint, DRAIN))
+    table = read_table(spark, data.output, schemas.BUCKETS)
+    return table.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count")
+
+
+def stream_late_corrections(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
+    """Buckets by the sender's clock, corrected for every late reading."""
+    data = _Replay(spark, data_dir)
+    for messages in data.deliveries(n_deliveries):
+        wait_for(corrections.start_late_corrections(messages, data.output, data.checkpoint, DRAIN))
+    return corrections.corrected_table(spark, data.output).read()
+
+
+def stream_deduplicated_buckets(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
+    """Buckets in which a redelivered message counts once."""
+    data = _Replay(spark, data_dir)
+    for messages in data.deliveries(n_deliveries):
+        wait_for(corrections.start_deduplicated_buckets(messages, data.output, data.checkpoint, DRAIN))
+    return ingest.totals_table(spark, data.output).read()
+
+
+def stream_wall_clock_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitor's totals, and first and last stamp, after ingesting bare payloads by processing time."""
+    data = _Replay(spark, data_dir)
+    wait_for(ingest.start_wall_clock_buckets(data.stream("speed_messages"), data.output, data.checkpoint, DRAIN))
+    return ingest.totals_per_monitor(ingest.totals_table(spark, data.output).read())
+
+
+def stream_sliding_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitor's five-minute speed and verdict, every minute."""
+    data = _Replay(spark, data_dir)
+    wait_for(ingest.start_sliding_speed(data.stream("speed_messages"), data.output, data.checkpoint, DRAIN))
+    return ingest.sliding_table(spark, data.output).read()
+
+
+def stream_congestion_alerts(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
+    """An alert for every minute in which a monitor turned congested or cleared."""
+    data = _Replay(spark, data_dir)
+    for messages in data.deliveries(n_deliveries):
+        wait_for(alerts.start_alerts(messages, data.output, data.checkpoint, DRAIN))
+    return alerts.alerts_table(spark, data.output).read()
+
+
+def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitor's sessions of unbroken reporting, the open ones included."""
+    data = _Replay(spark, data_dir)
+    wait_for(sessions.start_sessions(data.stream("speed_messages"), data.output, data.checkpoint, DRAIN))
+    return sessions.sessions_table(spark, data.output).read()
+
+
+def stream_rolling_forecast(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
+    """Every target's forecast for the minute after each minute of the topic."""
+    data = _Replay(spark, data_dir)
+    for messages in data.deliveries(n_deliveries):
+        static = data.relations, data.models
+        wait_for(serving.start_rolling_forecast(messages, *static, data.output, data.checkpoint, DRAIN))
+    return serving.forecasts_table(spark, data.output).read().drop("model_path")
+
+
+def stream_request_serving(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
+    """Each valid request answered with the newest model that existed when it was asked."""
+    data = _Replay(spark, data_dir)
+    for requests in data.deliveries(n_deliveries, "forecast_requests"):
+        wait_for(serving.start_request_serving(requests, data.locations("buckets", "models"), data.output, DRAIN))
+    return serving.answers_table(spark, data.output).read().drop("submitted_at")
+
+
+def stream_forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored forecast as right, wrong or pending."""
+    data = _Replay(spark, data_dir)
+    logs = data.stream("prediction_writes"), data.stream("bucket_writes")
+    wait_for(boards.start_outcomes(*logs, data.output, data.checkpoint, DRAIN))
+    return boards.outcomes_table(spark, data.output).read().drop("prediction_id", "bucket_id")
+
+
+def stream_monitor_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board of every monitor's latest speed and verdict."""
+    data = _Replay(spark, data_dir)
+    wait_for(boards.start_status_board(data.stream("bucket_writes"), data.output, data.checkpoint, DRAIN))
+    return boards.read_status_board(spark, data.output)
+
+
+def stream_continuous_retraining(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
+    """The service's forecasts, each with the model that made it.
+
+    The service starts from copies of the folder's buckets, models and registry. It retrains after
+    each delivery, so later forecasts show the switch to the newly accepted models.
+    """
+    data = _Replay(spark, data_dir)
+    stores = Stores(spark, data.locations())
+    side_by_side(
+        spark,
+        lambda: stores.buckets.seed_from_log(data.writes),
+        lambda: stores.models.seed(data.read("saved_models")),
+        lambda: stores.registry.seed(data.read("model_registry")),
+    )
+    for messages in data.deliveries(n_deliveries):
+        service.run_service(messages, stores.locations, data.output, DRAIN)
+    return serving.forecasts_table(spark, data.output).read()

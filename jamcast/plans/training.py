@@ -1,0 +1,86 @@
+"""Queries that fit and publish models."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jamcast.jobs import cycle, publishing, training
+from jamcast.learning import clustering, discovery, hourly, pooled, ridge, tuning
+from jamcast.operators.features import MINUTE_FRAME, features_at, labelled_examples, within_lookback
+from jamcast.operators.forecasts import every_target_at
+from jamcast.operators.models import newest_per_target
+from jamcast.operators.profiles import slow_share_profiles
+from jamcast.plans.inputs import Inputs
+from jamcast.sources.stores import Locations, Stores
+from jamcast.sources.topics import FolderTopic
+
+
+def _with_registry_copy(data: Inputs, *read_only: str) -> Locations:
+    locations = data.locations(*read_only)
+    Stores(data.spark, locations).registry.seed(data.read("model_registry"))
+    return locations
+
+
+def train_monitor_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training job on the last hour: each target's model, accuracy, status and registry entry."""
+    return training.train(spark, _with_registry_copy(Inputs(spark, data_dir), "buckets"))
+
+
+def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text report: each target's examples of the last hour, then the accuracy of its latest run."""
+    data = Inputs(spark, data_dir)
+    recent = within_lookback(labelled_examples(data.recent_buckets, data.relations), data.now)
+    return training.write_report(recent, newest_per_target(data.read("candidate_models")), data.workspace)
+
+
+def publish_accepted_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate models gated by accuracy, saved, and published in a copy of the registry."""
+    data = Inputs(spark, data_dir)
+    return publishing.publish_candidates(data.read("candidate_models"), _with_registry_copy(data))
+
+
+def ingest_train_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw messages and empty stores to a model and a stored verdict for every target."""
+    data = Inputs(spark, data_dir)
+    return cycle.run_cycle(spark, FolderTopic(data.path("speed_messages")), data.locations())
+
+
+def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly retraining replayed over history, each model tested on the hour after it."""
+    return hourly.walk_forward(Inputs(spark, data_dir).examples)
+
+
+def tune_monitor_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's classifier at three penalties, with the best on the last hour marked."""
+    data = Inputs(spark, data_dir)
+    return tuning.tune(data.examples, data.now)
+
+
+def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last hour as classified by one model for the whole network, a fallback for targets without their own."""
+    data = Inputs(spark, data_dir)
+    return pooled.classify_pooled(data.examples, data.now, data.workspace)
+
+
+def train_jam_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each clear minute of the last hour, the learned chance that the next is congested."""
+    data = Inputs(spark, data_dir)
+    return pooled.warn_of_jams(data.examples, data.now)
+
+
+def train_speed_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's speed in km/h for the coming minute, with its regression's error on the last hour."""
+    data = Inputs(spark, data_dir)
+    coming = every_target_at(data.relations, data.now + MINUTE_FRAME.periods(1))
+    features = features_at(coming, data.recent_buckets, data.relations)
+    predicted = ridge.predict_speeds(ridge.fit_speeds(data.examples, data.now), features)
+    return predicted.select("target_id", "n_train", "n_test", "test_rmse", "next_speed")
+
+
+def cluster_monitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitors grouped by their daily congestion pattern."""
+    return clustering.cluster_profiles(slow_share_profiles(Inputs(spark, data_dir).readings))
+
+
+def discover_related_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each target, the four monitors anywhere in the network that best foretell its speed."""
+    data = Inputs(spark, data_dir)
+    return discovery.leading_monitors(data.buckets, data.relations)
