@@ -49,7 +49,7 @@ def is_slow_class(speed_band: ColumnLike) -> Column:
 
 
 def _verdict(congested: Column) -> Column:
-    return F.array(F.lit(CLEAR), F.lit(CONGESTED))[congested.cast("int")]
+    return F.when(congested, CONGESTED).when(~congested, CLEAR)
 
 
 def speed_verdict(speed: ColumnLike = "avg_speed") -> Column:

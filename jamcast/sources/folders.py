@@ -32,10 +32,8 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     file_system, hadoop_path = _located(spark, path)
     if not file_system.exists(hadoop_path):
         return []
-    # One string crosses from the JVM, instead of a few calls for each of possibly thousands of folders.
-    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(hadoop_path))
-    listing = getattr(spark._jvm, "java.util.Arrays").toString(children)
-    return re.findall(rf"/{column}=([\w-]+)(?:, |\]$)", listing)
+    names = (child.getPath().getName() for child in file_system.listStatus(hadoop_path))
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
 def shared_folder(spark: SparkSession) -> str:
