@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.columns import ColumnLike
 
+# Lengths of periods, in seconds.
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+START_OF_TIME = datetime.min.replace(tzinfo=UTC)
 END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 
 # A minute as people type it in requests and as the prediction store keys it: yyyy-MM-dd HH:mm.
@@ -35,20 +38,15 @@ def minute_from_text(text: str) -> datetime:
     return in_utc(datetime.fromisoformat(text))
 
 
-def as_digits(moment: datetime) -> str:
-    """``yyyyMMddHHmm`` in UTC."""
-    return f"{in_utc(moment):%Y%m%d%H%M}".zfill(12)
-
-
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit((in_utc(moment) - EPOCH) // timedelta(microseconds=1)))
 
 
-def aggregate_time(rows: DataFrame, aggregate: Column) -> datetime | None:
-    """Run an aggregate that gives one timestamp, such as a maximum; None if it is null."""
-    ((micros,),) = rows.agg(F.unix_micros(aggregate)).collect()
-    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+def aggregate_times(rows: DataFrame, *aggregates: Column) -> list[datetime | None]:
+    """Run aggregates that each give one timestamp, such as a maximum; None stands for null."""
+    (results,) = rows.agg(*map(F.unix_micros, aggregates)).collect()
+    return [None if micros is None else EPOCH + timedelta(microseconds=micros) for micros in results]
 
 
 def period_index(ts: ColumnLike, seconds: int) -> Column:
@@ -87,34 +85,34 @@ def hour_of_day(ts: ColumnLike) -> Column:
     return F.pmod(period_index(ts, HOUR), 24).cast("int")
 
 
-def _two_digits(ts: ColumnLike, seconds: int, wraps_at: int) -> Column:
-    return F.lpad(F.pmod(period_index(ts, seconds), wraps_at).cast("string"), 2, "0")
+def _minute_of_hour(ts: ColumnLike) -> Column:
+    return F.pmod(period_index(ts, MINUTE), 60)
 
 
-def day_digits(ts: ColumnLike) -> Column:
-    """``yyyyMMdd``."""
-    return F.replace(utc_date(ts).cast("string"), F.lit("-"), F.lit(""))
+def _digits(number: Column, length: int) -> Column:
+    return F.lpad(number.cast("string"), length, "0")
 
 
-def hour_digits(ts: ColumnLike) -> Column:
-    """``yyyyMMddHH``."""
-    return F.concat(day_digits(ts), _two_digits(ts, HOUR, 24))
+def day_digits(ts: ColumnLike) -> Column:
+    """``yyyyMMdd``."""
+    day = utc_date(ts)
+    return _digits(F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.day(day), 8)
 
 
 def time_digits(ts: ColumnLike) -> Column:
     """``HHmm``."""
-    return F.concat(_two_digits(ts, HOUR, 24), _two_digits(ts, MINUTE, 60))
+    return _digits(hour_of_day(ts) * 100 + _minute_of_hour(ts), 4)
 
 
 def second_digits(ts: ColumnLike) -> Column:
     """``yyyyMMddHHmmss``."""
-    return F.concat(day_digits(ts), time_digits(ts), _two_digits(ts, 1, 60))
+    return F.concat(day_digits(ts), time_digits(ts), _digits(F.pmod(F.unix_seconds(ts), 60), 2))
 
 
 def minute_text(ts: ColumnLike) -> Column:
     """``yyyy-MM-dd HH:mm``."""
-    day, hour, minute = utc_date(ts).cast("string"), _two_digits(ts, HOUR, 24), _two_digits(ts, MINUTE, 60)
-    return F.concat(day, F.lit(" "), hour, F.lit(":"), minute)
+    time_of_day = F.concat_ws(":", _digits(hour_of_day(ts), 2), _digits(_minute_of_hour(ts), 2))
+    return F.concat(utc_date(ts).cast("string"), F.lit(" "), time_of_day)
 
 
 def at_time(day: Column, hour: Column, minute: Column) -> Column:

@@ -17,21 +17,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import at_time, day_digits, minute_text, time_digits
-from jamcast.functions.columns import computed_once
+from jamcast.functions.columns import ColumnLike
 from jamcast.functions.speeds import N_CLASSES
 
 ENTRY_KEY = ("hash_key", "hash_field")
+DAY_PREFIX_LENGTH = len("yyyyMMdd_")
 
+# The forms of a bucket entry. Sum and count have at most twelve digits, not all of them zero.
 _BUCKET_KEY = r"\A(?!0000)[0-9]{8}_"
 _BUCKET_FIELD = r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]\z"
 _BUCKET_VALUE = r"\A(?!0+_)[0-9]{1,12}_(?!0+\z)[0-9]{1,12}\z"
 
 
+def bucket_hash_key(day: ColumnLike = "bucket_ts") -> Column:
+    """The key of the hash that holds a monitor's buckets on the day of a timestamp."""
+    return F.concat_ws("_", day_digits(day), "monitor_id").alias("hash_key")
+
+
 @cache
 def bucket_entry() -> tuple[Column, Column, Column]:
     """Key, field and value of a typed bucket."""
     return (
-        F.concat_ws("_", day_digits("bucket_ts"), "monitor_id").alias("hash_key"),
+        bucket_hash_key(),
         time_digits("bucket_ts").alias("hash_field"),
         F.concat_ws("_", "speed_sum", "vehicle_count").alias("hash_value"),
     )
@@ -49,30 +56,33 @@ def prediction_entry() -> tuple[Column, Column, Column]:
 
 def entry_monitor() -> Column:
     """The monitor that a bucket key names: all that follows the day, further underscores included."""
-    return F.substr("hash_key", F.lit(len("yyyyMMdd_") + 1))
+    return F.substr("hash_key", F.lit(DAY_PREFIX_LENGTH + 1))
 
 
 def _entry_date() -> Column:
-    """The day that a bucket key names."""
     key = F.col("hash_key")
     text = F.concat_ws("-", key.substr(1, 4), key.substr(5, 2), key.substr(7, 2))
     return F.when(key.rlike(_BUCKET_KEY), text.try_cast("date"))
 
 
 @cache
-def parsed_bucket() -> Column:
-    """For a ``select``: the ``bucket_ts``, ``speed_sum`` and ``vehicle_count`` of a bucket entry.
-
-    ``bucket_ts`` is null if the key or field is malformed, the two numbers if the value is.
-    """
-    field, value = F.col("hash_field"), F.col("hash_value")
-    minute = at_time(_entry_date(), F.floor(field.try_cast("int") / 100), field.try_cast("int") % 100)
-    totals = F.when(value.rlike(_BUCKET_VALUE), value)
-    return computed_once(
-        bucket_ts=F.when(field.rlike(_BUCKET_FIELD), minute),
-        speed_sum=F.substring_index(totals, "_", 1).cast("long"),
-        vehicle_count=F.substring_index(totals, "_", -1).cast("long"),
-    )
+def entry_minute() -> Column:
+    """The minute that the key and field of a bucket entry name."""
+    field = F.col("hash_field")
+    digits = field.try_cast("int")
+    return F.when(field.rlike(_BUCKET_FIELD), at_time(_entry_date(), F.floor(digits / 100), digits % 100))
+
+
+def has_totals() -> Column:
+    """Whether the value of a bucket entry is well-formed."""
+    return F.col("hash_value").rlike(_BUCKET_VALUE).eqNullSafe(True)
+
+
+@cache
+def entry_totals() -> tuple[Column, Column]:
+    """The speed sum and the vehicle count that a bucket entry holds."""
+    value = F.when(has_totals(), F.col("hash_value"))
+    return F.substring_index(value, "_", 1).cast("long"), F.substring_index(value, "_", -1).cast("long")
 
 
 @cache
@@ -81,7 +91,7 @@ def bucket_defect() -> Column:
     return (
         F.when(_entry_date().isNull(), "bad_key")
         .when(~F.col("hash_field").rlike(_BUCKET_FIELD).eqNullSafe(True), "bad_field")
-        .when(~F.col("hash_value").rlike(_BUCKET_VALUE).eqNullSafe(True), "bad_value")
+        .when(~has_totals(), "bad_value")
     )
 
 

@@ -20,10 +20,15 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_ENVELOPE = "items ARRAY<STRUCT<monitor_id: STRING, speed: STRING, seal: STRING>>, unreadable STRING"
+_ENVELOPE = "items ARRAY<STRUCT<monitor_id: STRING, speed: STRING, checksum: STRING>>, unreadable STRING"
 
 
-def _decoded(status: str, monitor_id: Column | None = None, speed: Column | None = None) -> Column:
+def is_plain_payload(column: str) -> Column:
+    """Whether a payload has the exact form that senders produce, which makes it valid without parsing."""
+    return F.col(column).rlike(_PLAIN_PAYLOAD).eqNullSafe(True)
+
+
+def _result(status: str, monitor_id: Column | None = None, speed: Column | None = None) -> Column:
     return F.struct(
         F.lit(status).alias("status"),
         F.lit(monitor_id).cast("string").alias("monitor_id"),
@@ -34,43 +39,46 @@ def _decoded(status: str, monitor_id: Column | None = None, speed: Column | None
 def _members(payload: Column) -> Column:
     """The text of both members, or null unless the payload is exactly one standard JSON object.
 
-    ``from_json`` stops reading after the first value. The payload is therefore placed in an
-    array before a seal made from its own hash: any trailing text breaks or displaces the seal.
+    ``from_json`` stops reading after the first value and so overlooks trailing text. The payload is
+    therefore parsed as the first item of an array whose second item is its own checksum. Any
+    trailing text either breaks that array or displaces the checksum.
     """
-    seal = F.xxhash64(payload).cast("string")
-    envelope = F.concat(F.lit('{"items":['), payload, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    checksum = F.xxhash64(payload).cast("string")
+    envelope = F.concat(F.lit('{"items":['), payload, F.lit(',{"checksum":'), checksum, F.lit("}]}"))
 
-    def unsealed(parsed: Column) -> Column:
+    def first_item(parsed: Column) -> Column:
         items = parsed["items"]
-        intact = parsed["unreadable"].isNull() & (F.get(items, 1)["seal"] == seal)
+        intact = parsed["unreadable"].isNull() & (F.get(items, 1)["checksum"] == checksum)
         return F.when(intact, F.get(items, 0))
 
-    return bind(F.from_json(envelope, _ENVELOPE, _STANDARD_JSON), unsealed)
+    return bind(F.from_json(envelope, _ENVELOPE, _STANDARD_JSON), first_item)
 
 
 def _monitor_id(payload: Column, text: Column) -> Column:
     """The member's text if it was written as a string or an integer, else null."""
     member = F.from_json(payload, "monitor_id VARIANT")["monitor_id"]
+    is_usable = text.rlike(_INTEGER) | (F.schema_of_variant(member) == "STRING")
     # The parser spells the number -0 as 0; it shows its sign when read as -1.
     signed = F.from_json(F.replace(payload, F.lit("-0"), F.lit("-1")), "monitor_id STRING")["monitor_id"]
-    is_text = text.rlike(_INTEGER) | (F.schema_of_variant(member) == "STRING")
-    return F.when((text == "0") & (signed == "-1"), "-0").when(is_text, text)
+    return F.when((text == "0") & (signed == "-1"), "-0").when(is_usable, text)
 
 
 def _decode_json(payload: Column) -> Column:
-    def judged(members: Column) -> Column:
+    def validate(members: Column) -> Column:
         speed = F.when(members["speed"].rlike(_INTEGER), members["speed"].try_cast("int"))
-        return F.when(members.isNull(), _decoded("malformed")).otherwise(
-            bind(
-                _monitor_id(payload, members["monitor_id"]),
-                lambda monitor_id: F.when(monitor_id.isNull(), _decoded("no_monitor"))
-                .when(members["speed"].isNull(), _decoded("no_speed"))
-                .when(speed.isNull(), _decoded("bad_speed"))
-                .otherwise(_decoded(OK, monitor_id, speed)),
+
+        def with_status(monitor_id: Column) -> Column:
+            return (
+                F.when(monitor_id.isNull(), _result("no_monitor"))
+                .when(members["speed"].isNull(), _result("no_speed"))
+                .when(speed.isNull(), _result("bad_speed"))
+                .otherwise(_result(OK, monitor_id, speed))
             )
-        )
 
-    return bind(_members(payload), judged)
+        checked = bind(_monitor_id(payload, members["monitor_id"]), with_status)
+        return F.when(members.isNull(), _result("malformed")).otherwise(checked)
+
+    return bind(_members(payload), validate)
 
 
 @cache
@@ -84,16 +92,16 @@ def decode_payload(column: str) -> Column:
     * ``no_speed``: no top-level ``speed``, or a null one;
     * ``bad_speed``: anything but an optional sign and ASCII digits within 32 bits.
 
-    Nearly all payloads have the plain form that senders produce. Those are cut at their quotes,
-    which costs a fraction of a JSON parse; only the others go to the parser.
+    Nearly all payloads are plain. Those are cut at their quotes, which costs a fraction of a JSON
+    parse; only the others go to the parser.
     """
     payload = F.col(column)
 
     def before_quote(number: int) -> Column:
         return F.substring_index(F.substring_index(payload, '"', number), '"', -1)
 
-    plain = _decoded(OK, before_quote(4), before_quote(8).try_cast("int"))
-    return F.when(payload.rlike(_PLAIN_PAYLOAD), plain).otherwise(_decode_json(payload))
+    plain = _result(OK, before_quote(4), before_quote(8).try_cast("int"))
+    return F.when(is_plain_payload(column), plain).otherwise(_decode_json(payload))
 
 
 def _zero_padded(digits: Column, length: int) -> Column:
@@ -101,9 +109,14 @@ def _zero_padded(digits: Column, length: int) -> Column:
 
 
 def encode_payload(monitor_id: ColumnLike, speed: ColumnLike) -> Column:
-    """The payload of a reading. Short numeric ids and speeds are zero-padded; nothing is cut off."""
+    """The payload of a reading. Short numeric ids and speeds are zero-padded; nothing is cut off.
+
+    Only an id that is not numeric can need escaping, so only those go through the JSON writer.
+    """
     monitor_id, speed = as_column(monitor_id), as_column(speed).cast("long")
-    padded_id = F.when(monitor_id.rlike(r"\A[0-9]+\z"), _zero_padded(monitor_id, ID_DIGITS))
     sign = F.when(speed < 0, "-").otherwise("")
-    padded_speed = F.concat(sign, _zero_padded(F.abs(speed).cast("string"), SPEED_DIGITS))
-    return F.to_json(F.struct(padded_id.otherwise(monitor_id).alias("monitor_id"), padded_speed.alias("speed")))
+    speed_text = F.concat(sign, _zero_padded(F.abs(speed).cast("string"), SPEED_DIGITS))
+    padded_id = _zero_padded(monitor_id, ID_DIGITS)
+    plain = F.concat(F.lit('{"monitor_id":"'), padded_id, F.lit('","speed":"'), speed_text, F.lit('"}'))
+    escaped = F.to_json(F.struct(monitor_id.alias("monitor_id"), speed_text.alias("speed")))
+    return F.when(monitor_id.rlike(r"\A[0-9]+\z"), plain).otherwise(escaped)

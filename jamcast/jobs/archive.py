@@ -9,13 +9,13 @@ from jamcast.functions.clock import MINUTE, utc_date
 from jamcast.functions.payloads import OK
 from jamcast.functions.speeds import speed_class
 from jamcast.operators import buckets, messages
-from jamcast.parallel import side_by_side
+from jamcast.parallel import run_concurrently
 from jamcast.sources import schemas
 from jamcast.sources.files import read_output, replace_output
 from jamcast.sources.stores import BucketStore
 from jamcast.sources.topics import Topic
 
-_FILES_PER_DAY = 4
+_MIN_FILES_PER_DAY = 8
 
 
 def decode_topic(raw: DataFrame, output: str, *, strict: bool = False) -> DataFrame:
@@ -34,7 +34,7 @@ def decode_topic(raw: DataFrame, output: str, *, strict: bool = False) -> DataFr
 def publish_archive(readings: DataFrame, topic: Topic, set_aside: str) -> None:
     """Publish a message for every reading that has a monitor and a speed, and set the others aside."""
     usable, unusable = buckets.split_incomplete(readings, "monitor_id", "speed")
-    side_by_side(
+    run_concurrently(
         readings.sparkSession,
         lambda: topic.publish(messages.encode_readings(usable)),
         lambda: replace_output(unusable, set_aside),
@@ -42,9 +42,9 @@ def publish_archive(readings: DataFrame, topic: Topic, set_aside: str) -> None:
 
 
 def _write_bucket_table(rows: DataFrame, output: str) -> DataFrame:
-    """Write a folder per day. Adaptive execution splits a large day into more files."""
+    """Write a folder per day, of a few files rather than one per task. Adaptive execution splits large days."""
     dated = rows.withColumns({"bucket_date": utc_date("bucket_ts"), "speed_class": speed_class("avg_speed")})
-    spread = dated.withColumn("file", F.pmod(F.hash("monitor_id"), _FILES_PER_DAY))
+    spread = dated.withColumn("file", F.pmod(F.hash("monitor_id"), _MIN_FILES_PER_DAY))
     balanced = spread.hint("rebalance", "bucket_date", "file").drop("file")
     return replace_output(balanced, output, partition_by=["bucket_date"])
 
@@ -53,14 +53,14 @@ def read_bucket_table(
     spark: SparkSession, path: str, first_day: date, last_day: date, monitors: DataFrame | None = None
 ) -> DataFrame:
     """Some days of a bucket table, optionally only for the ``monitor_id`` values of ``monitors``."""
-    days = read_output(spark, path, schema=schemas.BUCKETS).where(F.col("bucket_date").between(first_day, last_day))
+    days = read_output(spark, path, schemas.BUCKETS).where(F.col("bucket_date").between(first_day, last_day))
     return days if monitors is None else days.join(monitors, "monitor_id", "left_semi")
 
 
 def bucket_archive(readings: DataFrame, output: str, set_aside: str, width: int = MINUTE) -> DataFrame:
     """Reduce archived readings to a bucket table, setting incomplete ones aside. Returns the table."""
     _, incomplete = buckets.split_incomplete(readings, "monitor_id", "speed", "ts")
-    table, _ = side_by_side(
+    table, _ = run_concurrently(
         readings.sparkSession,
         lambda: _write_bucket_table(buckets.speed_buckets(readings, width=width), output),
         lambda: replace_output(incomplete, set_aside),
@@ -70,11 +70,8 @@ def bucket_archive(readings: DataFrame, output: str, set_aside: str, width: int
 
 def import_store(writes: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Turn the bucket store's write log into a bucket table, quarantining malformed entries. Returns the table."""
-    table, _ = side_by_side(
-        writes.sparkSession,
-        lambda: _write_bucket_table(buckets.current_buckets(writes), output),
-        lambda: replace_output(buckets.malformed_entries(writes), quarantine),
-    )
+    table = _write_bucket_table(buckets.current_buckets(writes), output)
+    replace_output(buckets.malformed_entries(writes, table), quarantine)
     return table
 
 
@@ -84,17 +81,22 @@ def export_hashes(readings: DataFrame, output: str) -> DataFrame:
     return replace_output(hashes, output, file_format="json")
 
 
+def load_hashes(exported: str, store: BucketStore) -> int:
+    """Merge the output of :func:`export_hashes` into a bucket store and return the id of that write."""
+    hashes = read_output(store.spark, exported, schemas.HASHES, file_format="json")
+    return store.upsert(buckets.unpack_hashes(hashes))
+
+
 def backfill(raw: DataFrame, store: BucketStore, quarantine: str) -> int:
     """Replay messages into the bucket store and return the id of that write.
 
     Each minute's sum replaces the stored one, so ``raw`` must hold its minutes whole. A minute
     that makes no bucket leaves its entry alone.
     """
-    decoded = messages.decode_messages(raw)
-    totals = buckets.total_readings(messages.accepted(decoded), time="received_at", stamp="end")
-    write_id, _ = side_by_side(
+    totals = buckets.total_readings(messages.valid_readings(raw), time="received_at", stamp="end")
+    write_id, _ = run_concurrently(
         raw.sparkSession,
         lambda: store.put(totals.where(buckets.is_moving())),
-        lambda: replace_output(messages.rejected(decoded), quarantine),
+        lambda: replace_output(messages.invalid_messages(raw), quarantine),
     )
     return write_id

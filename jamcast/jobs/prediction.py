@@ -9,7 +9,7 @@ from jamcast.functions.clock import EPOCH, minute_from_text
 from jamcast.operators.features import MINUTE_FRAME
 from jamcast.operators.forecasts import every_target_at, forecast
 from jamcast.operators.requests import QUESTION, SCORED, answer_requests, distinct_requests
-from jamcast.parallel import side_by_side
+from jamcast.parallel import run_concurrently
 from jamcast.sources.files import replace_output
 from jamcast.sources.folders import checkpointed
 from jamcast.sources.stores import Locations, Stores
@@ -32,7 +32,7 @@ def predict(spark: SparkSession, locations: Locations, minute: str | None = None
     relations = stores.relations().where(F.lit(anchor is not None))
     anchor = anchor or EPOCH
 
-    buckets = stores.buckets.between(*MINUTE_FRAME.inputs_of(anchor))
+    buckets = stores.buckets.within([MINUTE_FRAME.inputs_of(anchor)])
     rows = forecast(every_target_at(relations, anchor), buckets, relations, stores.current_models())
     forecasts = checkpointed(rows.select(*QUESTION, "n_missing", "model_path", "predicted_class", "verdict"))
     stores.predictions.put(forecasts)
@@ -61,7 +61,7 @@ def store_requested(requests: DataFrame, locations: Locations) -> int:
     """
     stores = Stores(requests.sparkSession, locations)
     answers, is_scored = checkpointed(_answers(requests, stores)), F.col("status") == SCORED
-    write_id, _ = side_by_side(
+    write_id, _ = run_concurrently(
         stores.spark,
         lambda: stores.predictions.put(answers.where(is_scored).select(*QUESTION, "predicted_class").distinct()),
         lambda: replace_output(answers.where(~is_scored), f"{locations.quarantine}/unscored_requests"),

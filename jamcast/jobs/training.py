@@ -1,36 +1,28 @@
-"""The training job and the tables of examples around it."""
+"""The training job."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.functions.clock import END_OF_TIME, EPOCH, aggregate_time, instant
+from jamcast.functions.clock import EPOCH, instant
 from jamcast.jobs.publishing import save_and_register
 from jamcast.learning.hourly import PUBLISHED, evaluate_targets
-from jamcast.operators.buckets import current_buckets, parse_writes, writes_between
-from jamcast.operators.examples import blocks_affected_by, holdout_side, report_lines
-from jamcast.operators.features import BLOCK, LOOKBACK, MINUTE_FRAME, labelled_examples, within_lookback
-from jamcast.operators.latest import differences
+from jamcast.operators.examples import EXAMPLE_COLUMNS, holdout_side, report_lines
+from jamcast.operators.features import LOOKBACK, MINUTE_FRAME, labelled_examples, within_lookback
 from jamcast.operators.models import MIN_ACCURACY, versioned_path
-from jamcast.parallel import side_by_side
+from jamcast.parallel import run_concurrently
 from jamcast.sources.files import replace_output
-from jamcast.sources.folders import checkpointed
-from jamcast.sources.keyed import HourlyTable
 from jamcast.sources.stores import Locations, Stores
 
-EXAMPLE_COLUMNS = ("target_id", "anchor_ts", "label", "features")
-
 # A target's lookback is fitted in one task. `jamcast.learning.tuning` learns from longer histories.
 MAX_LOOKBACK = 7 * 24 * 60
 
 
-def write_report(examples: DataFrame, accuracies: DataFrame, output: str) -> DataFrame:
-    """Replace the text report, which has CRLF line ends and each target's lines together. Returns the lines."""
-    lines = checkpointed(report_lines(examples, accuracies))
+def write_report(lines: DataFrame, output: str) -> None:
+    """Replace the text report, which has CRLF line ends and each target's lines together and in order."""
     in_order = lines.repartition("target_id").sortWithinPartitions("target_id", "line_no")
     replace_output(in_order.select("line"), output, file_format="text", lineSep="\r\n")
-    return lines
 
 
 def train(
@@ -54,7 +46,7 @@ def train(
     latest = latest or stores.buckets.latest_minute() or EPOCH
     relations = stores.relations()
 
-    buckets = stores.buckets.between(*MINUTE_FRAME.history(latest, lookback))
+    buckets = stores.buckets.within([MINUTE_FRAME.history(latest, lookback)])
     recent = within_lookback(labelled_examples(buckets, relations), latest, lookback)
     split = recent.select(*EXAMPLE_COLUMNS, holdout_side().alias("side"))
     examples = replace_output(split, f"{locations.report}/examples")
@@ -64,35 +56,9 @@ def train(
     accepted = evaluations.where(F.col("status") == PUBLISHED).withColumns(
         {"model_path": versioned_path(), "feature_layout": MINUTE_FRAME.layout()}
     )
-    side_by_side(
+    run_concurrently(
         spark,
-        lambda: write_report(examples, evaluations, f"{locations.report}/text"),
+        lambda: write_report(report_lines(examples, evaluations), f"{locations.report}/text"),
         lambda: save_and_register(stores, accepted, accepted),
     )
     return evaluations.drop("related_ids", "trained_at").join(stores.registry.read(), "target_id", "left")
-
-
-def examples_table(spark: SparkSession, path: str) -> HourlyTable:
-    """A table of examples that :func:`refresh_examples` keeps up to date."""
-    schema = "target_id STRING, anchor_ts TIMESTAMP, label INT, features ARRAY<DOUBLE>"
-    return HourlyTable(spark, path, schema, ["target_id", "anchor_ts"], "anchor_ts")
-
-
-def refresh_examples(table: HourlyTable, writes: DataFrame, relations: DataFrame, since: datetime) -> DataFrame:
-    """Apply to a table of examples the bucket writes made from ``since`` on, and return the changes.
-
-    Only the hours of targets that read a rewritten bucket are rebuilt and compared, and history
-    before the oldest rewritten minute is not read.
-    """
-    changed = checkpointed(parse_writes(writes.where(F.col("written_at") >= instant(since))))
-    oldest = aggregate_time(changed, F.min("bucket_ts")) or since
-    first = oldest - MINUTE_FRAME.periods(BLOCK + MINUTE_FRAME.lags)
-    affected = checkpointed(blocks_affected_by(changed, relations))
-
-    buckets = current_buckets(writes_between(writes, first, END_OF_TIME))
-    rebuilt = labelled_examples(buckets, relations, attach=affected).select(*EXAMPLE_COLUMNS)
-    stored = table.read_since(first).withColumn("block", MINUTE_FRAME.block_of("anchor_ts"))
-    outdated = stored.join(affected, ["target_id", "block"], "left_semi")
-    changes = checkpointed(differences(outdated, rebuilt, table.keys))
-    table.apply(changes)
-    return changes

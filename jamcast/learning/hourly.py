@@ -1,87 +1,102 @@
 """One independent speed classifier per target, learned from about an hour of examples.
 
 A fit is tiny and there are as many fits as targets, so the parallelism is across targets: Spark
-gathers the examples of each fit into one row, and every task fits the rows that it is dealt.
-Models are then judged by the same expression that later serves them.
+gathers the examples of each fit into one row, and every task fits the rows that it is dealt. One
+Spark ML estimator per target would instead run a hundred jobs for every few dozen examples.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import HOUR, MINUTE, period_end, period_start, periods_between
-from jamcast.functions.scoring import predicted_class
-from jamcast.learning.softmax import PADDING, fit_stack
+from jamcast.learning.softmax import PADDING, accuracy, fit_stack
 from jamcast.operators.examples import TEST, TRAIN
 from jamcast.operators.features import LOOKBACK, MINUTE_FRAME
 from jamcast.operators.models import MIN_ACCURACY, passes_gate
+from jamcast.operators.skew import never_broadcast
 from jamcast.parallel import over_all_cores, ship_by_value
 
 ship_by_value(__name__)
 
 PUBLISHED = "published"
 
-_FITS_PER_STACK = 64
+_RESULT = "coefficients ARRAY<ARRAY<DOUBLE>>, train_accuracy DOUBLE, test_accuracy DOUBLE"
+_FITS_PER_STACK = 96
 _PAD_TO_MULTIPLE = 60
 
 
-def _fit_rows(features: pd.Series, labels: pd.Series) -> pd.Series:
-    """Coefficients for each row of flattened ``features`` and their ``labels``; None for a row without any."""
-    rows_by_shape = defaultdict(list)
-    for row, (values, classes) in enumerate(zip(features, labels)):
-        if len(classes):
-            rows_by_shape[len(classes) + -len(classes) % _PAD_TO_MULTIPLE, len(values) // len(classes)].append(row)
+class _Examples(NamedTuple):
+    features: np.ndarray
+    labels: np.ndarray
 
-    coefficients = [None] * len(labels)
-    for (length, width), rows in rows_by_shape.items():
-        for start in range(0, len(rows), _FITS_PER_STACK):
-            stack = rows[start : start + _FITS_PER_STACK]
-            values, classes = np.zeros((len(stack), length, width)), np.full((len(stack), length), PADDING)
-            for layer, row in enumerate(stack):
-                values[layer, : len(labels.iat[row])] = features.iat[row].reshape(-1, width)
-                classes[layer, : len(labels.iat[row])] = labels.iat[row]
-            for row, fitted in zip(stack, fit_stack(values, classes)):
-                coefficients[row] = list(fitted)
-    return pd.Series(coefficients, dtype=object)
 
+def _train_and_test(row: tuple) -> tuple[_Examples, _Examples]:
+    """The two sides of one gathered row, in time order so that the fit does not depend on the shuffle."""
+    order = np.argsort(row.anchors)
+    features, labels, trains = row.features.reshape(len(order), -1)[order], row.labels[order], row.trains[order]
+    return _Examples(features[trains], labels[trains]), _Examples(features[~trains], labels[~trains])
 
-def _accuracy(side: str) -> Column:
-    right = F.filter(side, lambda example: predicted_class(features=example["features"]) == example["label"])
-    return F.when(F.isnotnull("coefficients"), F.try_divide(F.size(right), F.size(side)))
+
+def _stacks(sets: Sequence[_Examples]) -> Iterator[tuple[list[int], _Examples]]:
+    """The training sets in padded stacks of equal shape, each with the numbers of the sets in it."""
+    by_shape = defaultdict(list)
+    for number, (features, _) in enumerate(sets):
+        length, width = features.shape
+        by_shape[length + -length % _PAD_TO_MULTIPLE, width].append(number)
+    for (length, width), numbers in by_shape.items():
+        for start in range(0, len(numbers), _FITS_PER_STACK):
+            members = numbers[start : start + _FITS_PER_STACK]
+            stack = _Examples(np.zeros((len(members), length, width)), np.full((len(members), length), PADDING))
+            for layer, (features, labels) in enumerate(sets[number] for number in members):
+                stack.features[layer, : len(labels)] = features
+                stack.labels[layer, : len(labels)] = labels
+            yield members, stack
+
+
+def _fit_rows(rows: pd.DataFrame) -> pd.DataFrame:
+    """A row of ``_RESULT`` for each gathered row; it is all null if either side is empty."""
+    results = [(None, None, None)] * len(rows)
+    usable = np.flatnonzero([trains.any() and not trains.all() for trains in rows["trains"]])
+    sides = [_train_and_test(row) for row in rows.iloc[usable].itertuples()]
+    for members, stack in _stacks([train for train, _ in sides]):
+        for number, coefficients in zip(members, fit_stack(*stack)):
+            train, test = sides[number]
+            results[usable[number]] = list(coefficients), accuracy(coefficients, *train), accuracy(coefficients, *test)
+    return pd.DataFrame(results, columns=["coefficients", "train_accuracy", "test_accuracy"])
 
 
 def fit_classifiers(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fit a classifier per value of ``keys`` on the examples whose ``side`` is ``train``.
+    """Fit a classifier per value of ``keys``, which include ``target_id``, on the examples that train.
 
     The examples of a key must come from one lookback, which bounds their number. Returns the keys,
     ``n_train``, ``n_test``, ``coefficients``, ``train_accuracy`` and ``test_accuracy``; the last
-    three are null if either side is empty.
+    three are null if either ``side`` is empty.
     """
-
-    def in_time_order(side: str) -> Column:
-        gathered = f"collect_list(struct(anchor_ts, label, features)) FILTER (WHERE side = '{side}')"
-        return F.expr(f"sort_array({gathered}) AS {side}")
-
-    fit = F.pandas_udf(_fit_rows, "ARRAY<ARRAY<DOUBLE>>")
-    lessons = F.expr(f"if(size({TEST}) > 0, {TRAIN}, array())")
-    return (
-        over_all_cores(examples, *keys)
+    trains = F.col("side") == TRAIN
+    example = F.struct(F.unix_seconds("anchor_ts").alias("anchor"), trains.alias("trains"), "label", "features")
+    gathered = (
+        over_all_cores(examples, "target_id")
         .groupBy(*keys)
-        .agg(in_time_order(TRAIN), in_time_order(TEST))
-        .withColumn("coefficients", fit(F.flatten(lessons["features"]), lessons["label"]))
-        .select(
-            *keys,
-            F.size(TRAIN).cast("long").alias("n_train"),
-            F.size(TEST).cast("long").alias("n_test"),
-            "coefficients",
-            _accuracy(TRAIN).alias("train_accuracy"),
-            _accuracy(TEST).alias("test_accuracy"),
+        .agg(
+            F.count_if(trains).alias("n_train"),
+            F.count_if(~trains).alias("n_test"),
+            F.collect_list(example).alias("examples"),
         )
     )
+    as_arrays = F.struct(
+        F.col("examples.anchor").alias("anchors"),
+        F.col("examples.trains").alias("trains"),
+        F.col("examples.label").alias("labels"),
+        F.flatten("examples.features").alias("features"),
+    )
+    fitted = gathered.withColumn("fit", F.pandas_udf(_fit_rows, _RESULT)(as_arrays))
+    return fitted.select(*keys, "n_train", "n_test", "fit.*")
 
 
 def evaluate_targets(examples: DataFrame, relations: DataFrame, min_accuracy: float = MIN_ACCURACY) -> DataFrame:
@@ -93,7 +108,7 @@ def evaluate_targets(examples: DataFrame, relations: DataFrame, min_accuracy: fl
     fitted = fit_classifiers(examples, ["target_id"]).drop("train_accuracy")
     status = F.when(F.isnull("accuracy"), "skipped").when(passes_gate(min_accuracy), PUBLISHED)
     return (
-        relations.join(fitted.withColumnRenamed("test_accuracy", "accuracy").hint("merge"), "target_id", "left")
+        relations.join(never_broadcast(fitted.withColumnRenamed("test_accuracy", "accuracy")), "target_id", "left")
         .fillna(0, ["n_train", "n_test"])
         .withColumn("status", status.otherwise("rejected"))
     )
@@ -101,8 +116,9 @@ def evaluate_targets(examples: DataFrame, relations: DataFrame, min_accuracy: fl
 
 def walk_forward(examples: DataFrame) -> DataFrame:
     """Retrain every target at the top of each hour and test on that hour, so no frame lies on both sides."""
-    next_hour = period_end("anchor_ts", HOUR)
-    uses = F.stack(F.lit(2), period_start("anchor_ts", HOUR), F.lit(TEST), next_hour, F.lit(TRAIN))
+    # An example tests the model of its own hour and, if the lookback reaches it, trains that of the next.
+    this_hour, next_hour = period_start("anchor_ts", HOUR), period_end("anchor_ts", HOUR)
+    uses = F.stack(F.lit(2), this_hour, F.lit(TEST), next_hour, F.lit(TRAIN)).alias("hour_ts", "side")
     in_lookback = periods_between("anchor_ts", "hour_ts", MINUTE) <= LOOKBACK - MINUTE_FRAME.lags + 1
-    assigned = examples.select("*", uses.alias("hour_ts", "side")).where(in_lookback)
+    assigned = examples.select("*", uses).where(in_lookback)
     return fit_classifiers(assigned, ["target_id", "hour_ts"]).where("n_train > 0 AND n_test > 0")

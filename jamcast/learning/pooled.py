@@ -14,64 +14,76 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.speeds import MISSING_SPEED, N_CLASSES, is_slow, is_slow_class
 from jamcast.operators.examples import SPLIT_SEED, in_last_hour
-from jamcast.parallel import over_all_cores
+from jamcast.operators.features import MINUTE_FRAME, cut_examples, speed_panels
+from jamcast.operators.skew import never_broadcast
 from jamcast.sources.folders import checkpointed
 
-_NEIGHBOUR_OFFSETS = (-2, -1, 1, 2)
-
-
-def _speeds_beside(offset: int) -> str:
-    """SQL for the speeds, oldest first and null if missing, ``offset`` places from the list's ``centre``."""
-    pos = f"int({'ceil' if offset < 0 else 'floor'}(centre + {offset}))"
-    speeds = (f"nullif(features[{period} * size(related_ids) + {pos}], {MISSING_SPEED})" for period in range(3))
-    return f"if({pos} BETWEEN 0 AND size(related_ids) - 1, array({', '.join(speeds)}), NULL)"
-
-
-def with_pooled_inputs(examples: DataFrame) -> DataFrame:
-    """Add the array ``inputs`` to examples of three lags. A target that its list lacks is placed in the middle."""
-    nearby = {f"beside_{number}": offset for number, offset in enumerate(_NEIGHBOUR_OFFSETS)}
-    inputs = ["level", "own_speeds[0]", "own_speeds[1]", "own_speeds[2]"]
-    inputs.append("(level + coalesce(own[1], level) + coalesce(own[0], level)) / 3")
-    for name in nearby:
-        level = f"coalesce({name}[2], {name}[1], {name}[0], level)"
-        inputs += [level, f"{level} - level", f"coalesce({name}[1], level)"]
-        inputs += [f"coalesce({name}[{period}] - {name}[0], 0)" for period in (1, 2)]
-    own = ", ".join(f"nullif(own_speeds[{period}], {MISSING_SPEED})" for period in range(3))
-    return (
-        examples.selectExpr(
-            "*",
-            f"array({own}) AS own",
-            "coalesce(nullif(array_position(related_ids, target_id), 0), (size(related_ids) + 1) / 2) - 1 AS centre",
-        )
-        .selectExpr(
-            "*",
-            f"coalesce(own[2], own[1], own[0], {MISSING_SPEED}) AS level",
-            *(f"{_speeds_beside(offset)} AS {name}" for name, offset in nearby.items()),
-        )
-        .selectExpr(*examples.columns, f"array({', '.join(inputs)}) AS inputs")
-    )
+# The neighbouring places, by how far they lie from the target's own in its list.
+_NEIGHBOURS = {"second_before": -2, "before": -1, "after": 1, "second_after": 2}
+
+# The minutes before the anchor, newest first.
+_LAGS = range(1, MINUTE_FRAME.lags + 1)
+
+
+def _neighbour_positions(relations: DataFrame) -> DataFrame:
+    """The position of each neighbour, null beyond the list. A target that its list lacks is put in the middle."""
+    centre = "coalesce(nullif(array_position(related_ids, target_id), 0), (size(related_ids) + 1) / 2) - 1"
+    centred = relations.selectExpr("target_id", "size(related_ids) AS list_length", f"{centre} AS centre")
+    positions = []
+    for name, offset in _NEIGHBOURS.items():
+        pos = f"int({'ceil' if offset < 0 else 'floor'}(centre + {offset}))"
+        positions.append(f"if({pos} BETWEEN 0 AND list_length - 1, {pos}, NULL) AS {name}")
+    return centred.selectExpr("target_id", "list_length", *positions)
+
+
+def _named_speeds() -> list[str]:
+    """SQL for the speed ``<place>_<lag>`` of the target (``own``) and each neighbour; null if missing."""
+    speeds = {}
+    for lag in _LAGS:
+        period = MINUTE_FRAME.lags - lag
+        speeds[f"own_{lag}"] = f"own_speeds[{period}]"
+        speeds |= {f"{name}_{lag}": f"get(features, {period} * list_length + {name})" for name in _NEIGHBOURS}
+    return [f"nullif({speed}, {MISSING_SPEED}D) AS {name}" for name, speed in speeds.items()]
+
+
+def _inputs() -> list[str]:
+    """SQL for the inputs. A place's level is its newest known speed, and the target's stands in for gaps."""
+    level = f"coalesce(own_1, own_2, own_3, {MISSING_SPEED}D)"
+    inputs = [level, *(f"coalesce(own_{lag}, {MISSING_SPEED}D)" for lag in _LAGS)]
+    inputs.append(f"({level} + coalesce(own_2, {level}) + coalesce(own_3, {level})) / 3")
+    for name in _NEIGHBOURS:
+        there = f"coalesce({name}_1, {name}_2, {name}_3, {level})"
+        trends = (f"coalesce({name}_{lag} - {name}_3, 0D)" for lag in (1, 2))
+        inputs += [there, f"{there} - {level}", f"coalesce({name}_2, {level})", *trends]
+    return inputs
+
+
+def pooled_examples(buckets: DataFrame, relations: DataFrame) -> DataFrame:
+    """Every example as ``target_id``, ``anchor_ts``, ``label``, the ``previous_speed`` and the array ``inputs``."""
+    panels = speed_panels(buckets, relations).join(never_broadcast(_neighbour_positions(relations)), "target_id")
+    example = ["target_id", "anchor_ts", "label"]
+    speeds = cut_examples(panels).selectExpr(*example, *_named_speeds())
+    return speeds.selectExpr(*example, "own_1 AS previous_speed", f"array({', '.join(_inputs())}) AS inputs")
 
 
 def _train_and_test(examples: DataFrame, latest: datetime, n_classes: int) -> tuple[DataFrame, DataFrame]:
     """The examples before the last hour and those in it, ready for an estimator.
 
-    A forest draws its samples by row position. Fixing the positions makes it depend on the
-    training examples alone, not on how they happened to be shuffled.
+    A forest draws its samples by row position. Examples come partitioned by target; sorting them as
+    well makes the forest depend on the training examples alone, not on how they were shuffled.
     """
-    identity = ["target_id", "anchor_ts"]
-    narrow = with_pooled_inputs(examples).select(*identity, "label", "inputs")
-    rows = checkpointed(over_all_cores(narrow, *identity).sortWithinPartitions(*identity))
+    rows = checkpointed(examples.drop("previous_speed").sortWithinPartitions("target_id", "anchor_ts"))
     rows = rows.withColumn("inputs", array_to_vector("inputs"))
     rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
     return rows.where(~in_last_hour(latest)), rows.where(in_last_hour(latest))
 
 
 def _forest() -> RandomForestClassifier:
-    return RandomForestClassifier(featuresCol="inputs", numTrees=10, maxDepth=8, maxBins=48, seed=SPLIT_SEED)
+    return RandomForestClassifier(featuresCol="inputs", numTrees=10, maxDepth=7, maxBins=48, seed=SPLIT_SEED)
 
 
 def classify_pooled(examples: DataFrame, latest: datetime, model_path: str) -> DataFrame:
-    """Fit one speed classifier on all examples before the last hour and classify that hour with it.
+    """Fit one speed classifier on all :func:`pooled_examples` before the last hour and classify that hour.
 
     The model is saved at ``model_path``, which must be new, and the saved copy does the scoring.
     ``predicted_class`` is null if there was nothing to train on.
@@ -86,12 +98,12 @@ def classify_pooled(examples: DataFrame, latest: datetime, model_path: str) -> D
 
 
 def warn_of_jams(examples: DataFrame, latest: datetime) -> DataFrame:
-    """For the last hour's examples whose road was clear a minute before, the ``probability`` that it ``jammed``.
+    """For the last hour's :func:`pooled_examples` of clear roads, the ``probability`` that they ``jammed``.
 
     The model learns from all earlier such examples. The probability is null unless they show both outcomes.
     """
-    clear_before = examples.where(~is_slow(F.element_at("own_speeds", -1)))
-    train, test = _train_and_test(clear_before.withColumn("label", is_slow_class("label").cast("int")), latest, 2)
+    outcomes = examples.where(~is_slow("previous_speed")).withColumn("label", is_slow_class("label").cast("int"))
+    train, test = _train_and_test(outcomes, latest, n_classes=2)
     if train.agg(F.min("label") < F.max("label")).first()[0]:
         scored = _forest().fit(train).transform(test).withColumn("probability", vector_to_array("probability")[1])
     else:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jamcast.functions.clock import DAY, period_index
 from jamcast.functions.scoring import dot
 from jamcast.operators.examples import in_last_hour
+from jamcast.operators.skew import never_broadcast
 from jamcast.parallel import ship_by_value
 
 ship_by_value(__name__)
@@ -71,6 +72,5 @@ def fit_speeds(examples: DataFrame, latest: datetime, penalty: float = 1.0) -> D
 
 def predict_speeds(fits: DataFrame, features: DataFrame) -> DataFrame:
     """Add ``next_speed``, which is not clipped, to each fit from its target's row of ``features``."""
-    return fits.hint("merge").join(features, "target_id").withColumn(
-        "next_speed", F.col("intercept") + dot("weights", "features")
-    )
+    next_speed = F.col("intercept") + dot("weights", "features")
+    return never_broadcast(fits).join(features, "target_id").withColumn("next_speed", next_speed)

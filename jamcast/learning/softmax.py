@@ -94,4 +94,18 @@ def fit_stack(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     varies = ((features != features[:, :1]) & used).any(axis=1, keepdims=True)
     scale = _reciprocal(features.std(axis=1, keepdims=True, where=used)) * varies
     truth = (labels[:, None, :] == np.arange(N_CLASSES)[:, None]) / used.sum(axis=1, keepdims=True)
-    return _minimise(features * scale, truth) * scale
+    weights = _minimise(features * scale, truth)
+
+    # Classes without examples are alike in all but rounding. Making them equal lets the lowest win their ties.
+    unseen = ~truth.any(axis=2, keepdims=True)
+    first_unseen = np.take_along_axis(weights, unseen.argmax(axis=1, keepdims=True), axis=1)
+    return np.where(unseen, first_unseen, weights) * scale
+
+
+def accuracy(coefficients: np.ndarray, features: np.ndarray, labels: np.ndarray) -> float:
+    """The share of examples that one model classes right.
+
+    Terms are added from left to right, as Spark does when it serves the model, so both break ties alike.
+    """
+    scores = np.cumsum(features[:, None, :] * coefficients, axis=2)[:, :, -1]
+    return float(np.mean(scores.argmax(axis=1) == labels))

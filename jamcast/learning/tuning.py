@@ -11,14 +11,16 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import MINUTE, period_index
-from jamcast.functions.scoring import best_class, class_scores
+from jamcast.functions.columns import share
 from jamcast.functions.speeds import N_CLASSES
 from jamcast.learning.newton import MAX_PASSES, Search, advance, pass_sums, prior_weights, standardise, unscale
-from jamcast.operators.examples import in_last_hour
+from jamcast.operators.examples import EXAMPLE_COLUMNS, in_last_hour
+from jamcast.operators.forecasts import classify
+from jamcast.operators.skew import never_broadcast
 from jamcast.parallel import over_all_cores, ship_by_value
 from jamcast.sources.folders import checkpointed
 
@@ -27,6 +29,7 @@ ship_by_value(__name__)
 PENALTIES = (0.001, 0.01, 0.1)
 EXAMPLES_PER_TASK = 50_000
 
+_FIT = ["target_id", "penalty"]
 _MODEL = "target_id STRING, penalty DOUBLE, coefficients ARRAY<ARRAY<DOUBLE>>, intercepts ARRAY<DOUBLE>"
 _SEARCH = (
     "target_id STRING, penalty DOUBLE, mean ARRAY<DOUBLE>, deviation ARRAY<DOUBLE>, "
@@ -97,15 +100,14 @@ def _fit_in_chunks(examples: DataFrame, penalties: Sequence[float], chunk_minute
     chunk_sums = F.pandas_udf(_sum_chunks, "ARRAY<DOUBLE>")(
         F.struct("labels", "features", "mean", "deviation", "weights", "step")
     )
-    fit = ["target_id", "penalty"]
     searches = checkpointed(_first_searches(examples, penalties))
     for _ in range(MAX_PASSES):
         unfinished = searches.where("NOT done")
         if unfinished.isEmpty():
             break
-        parts = chunks.join(unfinished, "target_id").select(*fit, chunk_sums).toDF(*fit, "sums")
-        searches = checkpointed(searches.groupBy(*fit).cogroup(parts.groupBy(*fit)).applyInPandas(_take_step, _SEARCH))
-    return searches.groupBy(*fit).applyInPandas(_finish, _MODEL)
+        parts = chunks.join(unfinished, "target_id").select(*_FIT, chunk_sums).toDF(*_FIT, "sums")
+        searches = checkpointed(searches.groupBy(*_FIT).cogroup(parts.groupBy(*_FIT)).applyInPandas(_take_step, _SEARCH))
+    return searches.groupBy(*_FIT).applyInPandas(_finish, _MODEL)
 
 
 def fit_penalised(
@@ -123,7 +125,7 @@ def fit_penalised(
     if not long.isEmpty():
         long_histories = examples.join(long, "target_id", "left_semi")
         models = models.unionByName(_fit_in_chunks(long_histories, penalties, examples_per_task))
-    return models.hint("merge").join(sizes, "target_id")
+    return never_broadcast(models).join(sizes, "target_id")
 
 
 def tune(examples: DataFrame, latest: datetime, penalties: Sequence[float] = PENALTIES) -> DataFrame:
@@ -131,25 +133,21 @@ def tune(examples: DataFrame, latest: datetime, penalties: Sequence[float] = PEN
 
     The most accurate wins, and of equally accurate ones the largest penalty.
     """
-    examples = checkpointed(examples.select("target_id", "anchor_ts", "label", "features"))
-    held_out = (
-        examples.where(in_last_hour(latest))
-        .groupBy("target_id")
-        .agg(F.collect_list(F.struct("label", "features")).alias("held_out"))
+    examples = checkpointed(examples.select(*EXAMPLE_COLUMNS))
+    models = checkpointed(fit_penalised(examples.where(~in_last_hour(latest)), penalties))
+
+    # An intercept is the weight of one more feature that is always 1.
+    with_intercepts = F.zip_with("coefficients", "intercepts", F.array_append).alias("coefficients")
+    held_out = examples.where(in_last_hour(latest)).withColumn("features", F.array_append("features", 1.0))
+    trials = held_out.join(never_broadcast(models.select(*_FIT, with_intercepts)), "target_id")
+    validated = (
+        classify(trials, *_FIT, "anchor_ts", "label")
+        .groupBy(*_FIT)
+        .agg(F.count("*").alias("n_valid"), share(F.col("predicted_class") == F.col("label")).alias("accuracy"))
     )
-
-    def is_right(example: Column) -> Column:
-        scores = F.zip_with(class_scores(features=example["features"]), "intercepts", lambda score, base: score + base)
-        return best_class(scores) == example["label"]
-
-    validated = fit_penalised(examples.where(~in_last_hour(latest)), penalties).join(held_out, "target_id")
     best_first = Window.partitionBy("target_id").orderBy(F.desc("accuracy"), F.desc("penalty"))
-    return validated.select(
-        "target_id",
-        "penalty",
-        "n_train",
-        F.size("held_out").cast("long").alias("n_valid"),
-        "coefficients",
-        "intercepts",
-        (F.size(F.filter("held_out", is_right)) / F.size("held_out")).alias("accuracy"),
-    ).withColumn("chosen", F.row_number().over(best_first) == 1)
+    return (
+        models.join(never_broadcast(validated), _FIT)
+        .select(*_FIT, "n_train", "n_valid", "coefficients", "intercepts", "accuracy")
+        .withColumn("chosen", F.row_number().over(best_first) == 1)
+    )

@@ -9,10 +9,12 @@ from jamcast.functions import entries
 from jamcast.functions.clock import DAY, MINUTE, instant, period_index, period_start, periods_between, shifted
 from jamcast.functions.speeds import average_speed, is_slow
 from jamcast.operators.buckets import complete_readings, is_moving, total_readings
+from jamcast.operators.latest import group_by_hashed
 from jamcast.operators.models import fits_target
-from jamcast.operators.relations import listed_monitors
+from jamcast.operators.relations import OWN, listed_monitors, own_and_list_places
 from jamcast.operators.series import look_back
-from jamcast.operators.skew import salted_join
+from jamcast.operators.skew import hot_counts, salted_join
+from jamcast.sources.folders import checkpointed
 
 _OFFSETS_PER_SLICE = 4096
 
@@ -20,14 +22,12 @@ _OFFSETS_PER_SLICE = 4096
 def relation_audit(relations: DataFrame, buckets: DataFrame) -> DataFrame:
     """Per target: repeated and silent entries of its list, who lists it, and how much it reports itself."""
     reporting = buckets.groupBy("monitor_id").agg(F.count("*").alias("n_buckets"))
-    # Place 0 is the target itself, so one join answers for it and for its list.
-    places = relations.selectExpr("target_id", "posexplode(array_prepend(related_ids, target_id)) AS (place, monitor_id)")
     coverage = (
-        salted_join(places, reporting, ["monitor_id"], "left", spread_by="target_id")
+        salted_join(own_and_list_places(relations), reporting, ["monitor_id"], "left", spread_by="target_id")
         .groupBy("target_id")
         .agg(
-            F.expr("int(count_if(place > 0 AND n_buckets IS NULL)) AS n_silent"),
-            F.expr("max(n_buckets) FILTER (WHERE place = 0) AS n_own_buckets"),
+            F.expr(f"int(count_if(pos != {OWN} AND n_buckets IS NULL)) AS n_silent"),
+            F.expr(f"max(n_buckets) FILTER (WHERE pos = {OWN}) AS n_own_buckets"),
         )
     )
     listed_by = (
@@ -77,15 +77,24 @@ def registry_audit(registry: DataFrame, saved: DataFrame, relations: DataFrame)
 
 
 def overwritten_entries(writes: DataFrame) -> DataFrame:
-    """The bucket store's entries that were written more than once, and what the last write destroyed."""
-    per_value = writes.groupBy(*entries.ENTRY_KEY, "hash_value").agg(
-        F.count("*").alias("n_writes"), F.min("write_id").alias("first_id"), F.max("write_id").alias("last_id")
-    )
-    vehicles = F.when(F.isnotnull("bucket_ts"), F.col("vehicle_count"))
-    judged = per_value.select("*", entries.parsed_bucket()).withColumns(
-        {"vehicles": F.coalesce(vehicles, F.lit(0)), "congested": is_slow(average_speed("speed_sum", vehicles))}
-    )
-    per_entry = judged.groupBy("hash_field", "hash_key").agg(
+    """The bucket store's entries that were written more than once, and what the last write destroyed.
+
+    Few entries are. They are found by counting hashes, and only their writes are parsed and compared.
+    """
+    hashed = writes.withColumn("entry", F.xxhash64(*entries.ENTRY_KEY))
+    repeated = checkpointed(hashed.groupBy("entry").count().where("count > 1"))
+    rewrites = salted_join(hashed, repeated.select("entry"), ["entry"], spread_by="write_id", hot=hot_counts(repeated))
+
+    speed_sum, vehicle_count = entries.entry_totals()
+    vehicles = F.when(entries.entry_minute().isNotNull(), vehicle_count)
+    per_value = rewrites.groupBy(*entries.ENTRY_KEY, "hash_value").agg(
+        F.count("*").alias("n_writes"),
+        F.min("write_id").alias("first_id"),
+        F.max("write_id").alias("last_id"),
+        F.coalesce(vehicles, F.lit(0)).alias("vehicles"),
+        is_slow(average_speed(speed_sum, vehicles)).alias("congested"),
+    )
+    per_entry = group_by_hashed(per_value, entries.ENTRY_KEY).agg(
         F.expr("sum(n_writes) AS n_writes"),
         F.expr("count(*) AS n_values"),
         F.expr("min_by(hash_value, first_id) AS initial_value"),
@@ -93,7 +102,7 @@ def overwritten_entries(writes: DataFrame) -> DataFrame:
         F.expr("sum(vehicles * n_writes) - max_by(vehicles, last_id) AS overwritten_vehicles"),
         F.expr("min_by(congested, first_id) != max_by(congested, last_id) AS verdict_changed"),
     )
-    return per_entry.where("n_writes > 1").selectExpr("hash_key", "* EXCEPT (hash_key)")
+    return per_entry.where("n_writes > 1").drop("key_hash")
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 A bucket table has one row per ``monitor_id`` and ``bucket_ts``, with ``speed_sum``,
 ``vehicle_count`` and ``avg_speed``. Sums and counts are kept because they add up and averages do
-not. However busy a monitor is, it has at most one bucket per period.
+not. However busy a monitor is, it has at most one bucket per period, so bucketing removes the skew
+of the readings for everything that follows.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal
 
@@ -12,18 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.functions import clock, entries
+from jamcast.functions.columns import computed_once
+from jamcast.functions.spans import Span, in_any
 from jamcast.functions.speeds import average_speed
 from jamcast.operators.latest import last_per_key
+from jamcast.operators.skew import never_broadcast
 
 BUCKET_KEY = ("monitor_id", "bucket_ts")
 Stamp = Literal["start", "end"]
 
 _STAMPS = {"start": clock.period_start, "end": clock.period_end}
-_NEWEST_WRITES = 1000
 
 
 def split_incomplete(readings: DataFrame, *required: str) -> tuple[DataFrame, DataFrame]:
-    """The readings that have all ``required`` columns, and the others with a ``reason`` such as ``no_speed``."""
+    """The readings that have all ``required`` columns, and the others with a ``reason`` like ``no_speed``."""
     whole = " AND ".join(f"{name} IS NOT NULL" for name in required)
     reason = F.coalesce(*(F.when(F.isnull(name), f"no_{name}") for name in required))
     return readings.where(whole), readings.where(f"NOT ({whole})").withColumn("reason", reason)
@@ -39,6 +43,11 @@ def speed_totals() -> list[Column]:
     return [F.sum("speed").alias("speed_sum"), F.count("*").alias("vehicle_count")]
 
 
+def summed_totals() -> list[Column]:
+    """Aggregates: ``speed_sum`` and ``vehicle_count`` of rows that are totals themselves."""
+    return [F.sum("speed_sum").alias("speed_sum"), F.sum("vehicle_count").alias("vehicle_count")]
+
+
 def total_readings(
     readings: DataFrame, *extra: Column, time: str = "ts", width: int = clock.MINUTE, stamp: Stamp = "start"
 ) -> DataFrame:
@@ -71,8 +80,9 @@ def parse_writes(writes: DataFrame, *keep: str) -> DataFrame:
     A malformed value stays, with null totals, because it replaces whatever stood before. A
     malformed key or field can replace no bucket and is left out.
     """
-    monitor_id = entries.entry_monitor().alias("monitor_id")
-    typed = writes.select(monitor_id, entries.parsed_bucket(), "write_id", *keep)
+    speed_sum, vehicle_count = entries.entry_totals()
+    parsed = computed_once(bucket_ts=entries.entry_minute(), speed_sum=speed_sum, vehicle_count=vehicle_count)
+    typed = writes.select(entries.entry_monitor().alias("monitor_id"), parsed, "write_id", *keep)
     return typed.where("bucket_ts IS NOT NULL")
 
 
@@ -81,48 +91,67 @@ def current_buckets(writes: DataFrame) -> DataFrame:
     return as_buckets(last_per_key(parse_writes(writes), BUCKET_KEY, "write_id"))
 
 
-def writes_between(writes: DataFrame, first: datetime, last: datetime) -> DataFrame:
-    """The writes for the minutes from ``first`` through ``last``, picked by their text before any parsing."""
-    start, end = clock.as_digits(first), clock.as_digits(last)
-    key = F.col("hash_key")
-    # The range on the bare key is implied by the second test, but only it reaches the Parquet scan.
-    on_days = key.between(start[:8], f"{end[:8]}~")
-    return writes.where(on_days & F.concat(key.substr(1, 8), "hash_field").between(start, end))
+def writes_within(writes: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """The writes for some spans of minutes, picked by their text so that the Parquet scan can skip the rest."""
+
+    def is_within(span: Span) -> str:
+        (first_day, first_time), (last_day, last_time) = ((text[:8], text[8:]) for text in span.digits())
+        # The keys of a day sort after its bare digits and before those digits followed by '~'.
+        started = f"hash_key > '{first_day}~' OR hash_key > '{first_day}' AND hash_field >= '{first_time}'"
+        not_ended = f"hash_key < '{last_day}' OR hash_key < '{last_day}~' AND hash_field <= '{last_time}'"
+        return f"({started}) AND ({not_ended})"
+
+    return writes.where(in_any(spans, is_within))
 
 
 def latest_minute(writes: DataFrame) -> datetime | None:
     """The latest minute of any current bucket; None if there is none.
 
-    The newest writes settle this without a shuffle: in their order, a key's standing write comes
-    before all that it replaced. Only if none of them stands is the whole log resolved.
+    Nothing replaces the very last write for a minute, so that minute has a bucket if that write is
+    well-formed. This nearly always settles the question from one row per minute. Otherwise only the
+    minutes after the last such one are resolved.
+    """
+    day_prefix = F.substring("hash_key", 1, entries.DAY_PREFIX_LENGTH).alias("hash_key")
+    minutes = writes.groupBy(day_prefix, "hash_field").agg(F.max_by(entries.has_totals(), "write_id").alias("sure"))
+    minute = entries.entry_minute()
+    newest, newest_sure = clock.aggregate_times(minutes, F.max(minute), F.max(F.when(F.col("sure"), minute)))
+    if newest == newest_sure:
+        return newest
+    in_doubt = writes_within(writes, [Span.between(newest_sure or clock.START_OF_TIME)])
+    return clock.aggregate_times(current_buckets(in_doubt), F.max("bucket_ts"))[0]
+
+
+def malformed_entries(writes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The standing entries that are not well-formed, with a ``reason``.
+
+    ``buckets`` are the current buckets of the same writes. The last malformed write of a key stands
+    exactly if that key has no bucket, so only the few malformed writes need to be ranked.
     """
-    parsed = parse_writes(writes)
-    newest = parsed.orderBy(F.desc("bucket_ts"), F.desc("write_id")).limit(_NEWEST_WRITES)
-    for candidates in (newest, parsed):
-        standing = last_per_key(candidates, BUCKET_KEY, "write_id").where(is_moving())
-        if latest := clock.aggregate_time(standing, F.max("bucket_ts")):
-            return latest
-    return None
-
-
-def malformed_entries(writes: DataFrame) -> DataFrame:
-    """The standing entries of the bucket store that are not well-formed, with a ``reason``."""
-    writes = writes.select(*entries.ENTRY_KEY, "hash_value", "write_id")
     defect = entries.bucket_defect()
-    suspects = writes.where(defect.isNotNull()).select(*entries.ENTRY_KEY).distinct()
-    histories = writes.join(suspects, list(entries.ENTRY_KEY), "left_semi")
-    standing = last_per_key(histories, entries.ENTRY_KEY, "write_id")
-    return standing.withColumn("reason", defect).where("reason IS NOT NULL")
+    malformed = writes.where(defect.isNotNull()).select(*entries.ENTRY_KEY, "hash_value", "write_id")
+    last_malformed = last_per_key(malformed, entries.ENTRY_KEY, "write_id").withColumns(
+        {"reason": defect, "monitor_id": entries.entry_monitor(), "bucket_ts": entries.entry_minute()}
+    )
+    unplaced, placed = last_malformed.where("bucket_ts IS NULL"), last_malformed.where("bucket_ts IS NOT NULL")
+    not_repaired = placed.join(never_broadcast(buckets), list(BUCKET_KEY), "left_anti")
+    return unplaced.unionByName(not_repaired).drop(*BUCKET_KEY)
 
 
 def pack_hashes(buckets: DataFrame) -> DataFrame:
     """One row per hash of the store, with its at most 1,440 fields as a JSON object in time order."""
-    fields = F.sort_array(F.collect_list(F.concat(F.lit('"'), "hash_field", F.lit('":"'), "hash_value", F.lit('"'))))
+    member = F.concat(F.lit('"'), "hash_field", F.lit('":"'), "hash_value", F.lit('"'))
+    members = F.array_join(F.sort_array(F.collect_list(member)), ",")
+    day = clock.period_start("bucket_ts", clock.DAY).alias("day")
     return (
-        buckets.select(*entries.bucket_entry())
-        .groupBy("hash_key")
-        .agg(
-            F.count("*").cast("int").alias("n_fields"),
-            F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}")).alias("entries"),
-        )
+        buckets.select("monitor_id", day, *entries.bucket_entry())
+        .repartition("monitor_id", "day")
+        .groupBy("monitor_id", "day")
+        .agg(F.count("*").cast("int").alias("n_fields"), F.concat(F.lit("{"), members, F.lit("}")).alias("entries"))
+        .select(entries.bucket_hash_key("day"), "n_fields", "entries")
     )
+
+
+def unpack_hashes(hashes: DataFrame) -> DataFrame:
+    """The entries of hashes from :func:`pack_hashes`, one row per key and field."""
+    fields = F.explode(F.from_json("entries", "MAP<STRING, STRING>"))
+    return hashes.select("hash_key", fields.alias("hash_field", "hash_value"))

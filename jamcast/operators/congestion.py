@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.clock import HOUR, MINUTE, period_index, period_start, periods_between, shifted
 from jamcast.functions.speeds import is_slow, pooled_speed, speed_class
+from jamcast.operators.buckets import summed_totals
 from jamcast.operators.components import connected_components
+from jamcast.operators.latest import group_by_hashed
 from jamcast.operators.relations import hubs, join_listed, listed_monitors, neighbours
-from jamcast.operators.series import merge_daily_spans, with_margins, with_previous_speed, without_margins
-from jamcast.operators.skew import salted_join
+from jamcast.operators.series import merge_daily_runs, with_margins, with_previous_speed, without_margins
+from jamcast.operators.skew import never_broadcast, salted_join
 from jamcast.sources.folders import checkpointed
 
 
@@ -44,13 +46,12 @@ def episodes(buckets: DataFrame) -> DataFrame:
         "*", "bucket_ts AS first_at", "bucket_ts AS last_at", "avg_speed AS min_speed"
     )
     totals = [
-        F.sum("speed_sum").alias("speed_sum"),
-        F.sum("vehicle_count").alias("vehicle_count"),
+        *summed_totals(),
         F.min("min_speed").alias("min_speed"),
         F.max_by("cleared", "last_at").alias("cleared"),
         pooled_speed().alias("avg_speed"),
     ]
-    return merge_daily_spans(minutes, ["monitor_id"], MINUTE, totals).select(
+    return merge_daily_runs(minutes, ["monitor_id"], MINUTE, totals).select(
         "monitor_id",
         F.col("first_at").alias("start_ts"),
         F.col("last_at").alias("end_ts"),
@@ -74,7 +75,7 @@ def jams(buckets: DataFrame, relations: DataFrame) -> DataFrame:
         "monitor_id AS target_id", "node AS other", "start_ts", "explode(sequence(0, n_minutes - 1)) AS minute"
     ).withColumn("start_ts", shifted("start_ts", F.col("minute") * MINUTE))
     starts_nearby = join_listed(neighbours(relations), nodes.select("monitor_id", "start_ts", "node"))
-    touching = starts_nearby.join(minutes.hint("merge"), ["target_id", "start_ts"])
+    touching = starts_nearby.join(never_broadcast(minutes), ["target_id", "start_ts"])
     return (
         nodes.join(connected_components(touching.select("node", "other")), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("jam"))
@@ -116,9 +117,10 @@ def worst_monitors(buckets: DataFrame, top: int = 10) -> DataFrame:
 def corridors(buckets: DataFrame, relations: DataFrame) -> DataFrame:
     """Per target and minute, the speed over its listed monitors and the slowest one, on a tie the first listed."""
     slowest = F.min(F.struct("avg_speed", "pos", "monitor_id"))
+    # A corridor's monitors come from different tasks, so aggregating before the shuffle would gain nothing.
+    listed = join_listed(listed_monitors(relations), buckets).repartition("target_id", "bucket_ts")
     return (
-        join_listed(listed_monitors(relations), buckets)
-        .groupBy("target_id", "bucket_ts")
+        group_by_hashed(listed, ["target_id", "bucket_ts"])
         .agg(
             F.count("*").alias("n_reporting"),
             F.count_if(is_slow()).alias("n_congested"),
@@ -126,6 +128,7 @@ def corridors(buckets: DataFrame, relations: DataFrame) -> DataFrame:
             slowest["monitor_id"].alias("slowest_id"),
             slowest["avg_speed"].alias("slowest_speed"),
         )
+        .drop("key_hash")
     )
 
 

@@ -5,20 +5,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamcast.functions.clock import HOUR, MINUTE, instant, periods_between, shifted
-from jamcast.functions.columns import computed_once, share
-from jamcast.functions.scoring import class_scores, congestion_probability, predicted_class
+from jamcast.functions.clock import HOUR, MINUTE, instant, period_end, periods_between, shifted
+from jamcast.functions.columns import share
+from jamcast.functions.scoring import class_scores, congestion_probability, each_feature, predicted_class
 from jamcast.functions.speeds import MISSING_SPEED, N_CLASSES, is_slow_class, speed_class
-from jamcast.operators.features import MINUTE_FRAME, labelled_examples, within_lookback
+from jamcast.operators.features import MINUTE_FRAME, cut_examples, speed_panels, within_lookback
+from jamcast.operators.forecasts import classify
 from jamcast.operators.latest import last_per_key
 from jamcast.operators.models import MIN_ACCURACY, fitting, passes_gate
-from jamcast.operators.skew import hot_keys, salted_join
+from jamcast.operators.series import as_of_join
+from jamcast.operators.skew import hot_keys, never_broadcast, salted_join
 
-_CANDIDATES_PER_SHARD = 2000
+# Each candidate is scored on an hour of examples, so a few thousand of them already fill a task.
+_CANDIDATES_PER_SHARD = 1000
 
 
-def _scored_examples(buckets: DataFrame, relations: DataFrame, models: DataFrame) -> DataFrame:
-    return labelled_examples(buckets, relations, attach=models).withColumn("predicted_class", predicted_class())
+def _examples_with(models: DataFrame, buckets: DataFrame, relations: DataFrame) -> DataFrame:
+    """The examples of the targets in ``models``, each beside its target's row."""
+    return cut_examples(speed_panels(buckets, relations).join(never_broadcast(models), "target_id"))
 
 
 def _is_right(prediction: str = "predicted_class") -> Column:
@@ -26,15 +30,20 @@ def _is_right(prediction: str = "predicted_class") -> Column:
 
 
 def recheck_models(
-    buckets: DataFrame, relations: DataFrame, models: DataFrame, latest: datetime, min_accuracy: float = MIN_ACCURACY
+    buckets: DataFrame,
+    relations: DataFrame,
+    models: DataFrame,
+    latest: datetime,
+    min_accuracy: float = MIN_ACCURACY,
 ) -> DataFrame:
     """Each model's accuracy on the hour up to ``latest``, beside that of assuming the class stays the same."""
-    recent = within_lookback(_scored_examples(buckets, relations, models), latest)
-    unchanged = speed_class(F.element_at("own_speeds", -1)) == F.col("label")
-    measured = recent.groupBy("target_id").agg(
+    recent = within_lookback(_examples_with(models, buckets, relations), latest)
+    recent = recent.withColumn("previous_class", speed_class(F.element_at("own_speeds", -1)))
+    classified = classify(recent, "target_id", "anchor_ts", "label", "previous_class")
+    measured = classified.groupBy("target_id").agg(
         F.count("*").alias("n_examples"),
         share(_is_right()).alias("accuracy"),
-        share(unchanged).alias("baseline_accuracy"),
+        share(_is_right("previous_class")).alias("baseline_accuracy"),
     )
     return (
         models.select("target_id", "model_path")
@@ -44,41 +53,48 @@ def recheck_models(
     )
 
 
-def _versions_by_block(versions: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Per target and block with buckets, the at most 61 ``versions`` in force during it, oldest first."""
-    first_anchor = F.timestamp_seconds(F.ceil(F.unix_micros("trained_at").cast("decimal(20)") / (MINUTE * 10**6)) * MINUTE)
-    version = F.struct("trained_at", "model_path", "coefficients").alias("version")
-    effective = last_per_key(
-        versions.select("target_id", first_anchor.alias("anchor_ts"), version), ["target_id", "anchor_ts"], "version"
+def _releases(versions: DataFrame) -> DataFrame:
+    """Per target and block in which a model takes over, the ``versions`` in force, oldest first.
+
+    Only the newest model before each anchor can ever be used, so there are at most 61 of them.
+    """
+    just_before = F.col("trained_at") - F.expr("INTERVAL 1 MICROSECOND")
+    effective = versions.select(
+        "target_id",
+        period_end(just_before, MINUTE).alias("first_anchor"),
+        F.struct("trained_at", "model_path", "coefficients").alias("version"),
     )
-    anchors = buckets.where("avg_speed > 0").selectExpr("monitor_id AS target_id", "bucket_ts AS anchor_ts")
     blocks = (
-        effective.unionByName(anchors, allowMissingColumns=True)
-        .groupBy("target_id", MINUTE_FRAME.block_of("anchor_ts").alias("block"))
+        last_per_key(effective, ["target_id", "first_anchor"], "version")
+        .groupBy("target_id", MINUTE_FRAME.block_of("first_anchor").alias("block"))
         .agg(F.sort_array(F.collect_list("version")).alias("released"))
     )
-    earlier = Window.partitionBy("target_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = F.last(F.try_element_at("released", F.lit(-1)), ignorenulls=True).over(earlier)
-    in_force = F.array_compact(F.array_prepend("released", inherited))
-    return blocks.select("target_id", "block", in_force.alias("versions")).where("size(versions) > 0")
+    inherited = F.lag(F.element_at("released", -1)).over(Window.partitionBy("target_id").orderBy("block"))
+    return blocks.select("target_id", "block", F.array_compact(F.array_prepend("released", inherited)).alias("versions"))
 
 
 def backtest(buckets: DataFrame, relations: DataFrame, saved: DataFrame) -> DataFrame:
     """Score every example with the newest fitting model that existed at its anchor, by model and its age."""
-    versions = _versions_by_block(fitting(saved, relations), buckets)
-    model = "try_element_at(filter(versions, version -> version.trained_at <= anchor_ts), -1) AS model"
-    examples = labelled_examples(buckets, relations, attach=versions).selectExpr("*", model)
-    errors = examples.where("model IS NOT NULL").select(
-        "target_id",
-        "model.model_path",
-        periods_between("model.trained_at", "anchor_ts", HOUR).alias("age_hours"),
-        F.abs(predicted_class("model.coefficients") - F.col("label")).alias("error"),
-    )
-    return errors.groupBy("target_id", "model_path", "age_hours").agg(
-        F.count("*").alias("n_examples"),
-        F.count_if(F.col("error") == 0).alias("n_correct"),
-        share(F.col("error") == 0).alias("accuracy"),
-        F.avg("error").alias("mean_class_error"),
+    releases = _releases(fitting(saved, relations)).withColumn("event", F.struct("block", "versions"))
+    panels = as_of_join(speed_panels(buckets, relations), releases, ["target_id"], at="block", happened="block")
+    in_force = F.expr("try_element_at(filter(known.versions, version -> version.trained_at <= anchor_ts), -1)")
+    examples = (
+        cut_examples(panels.where("known IS NOT NULL"))
+        .where("known.versions[0].trained_at <= anchor_ts")
+        .withColumn("model", in_force)
+        .select("*", "model.*")
+        .withColumn("age_hours", periods_between("trained_at", "anchor_ts", HOUR))
+    )
+    by_age = ["target_id", "model_path", "age_hours"]
+    return (
+        classify(examples, *by_age, "anchor_ts", "label")
+        .groupBy(*by_age)
+        .agg(
+            F.count("*").alias("n_examples"),
+            F.count_if(_is_right()).alias("n_correct"),
+            share(_is_right()).alias("accuracy"),
+            F.avg(F.abs(F.col("predicted_class") - F.col("label"))).alias("mean_class_error"),
+        )
     )
 
 
@@ -86,15 +102,20 @@ def compare_candidates(
     candidates: DataFrame, buckets: DataFrame, relations: DataFrame, models: DataFrame, latest: datetime
 ) -> DataFrame:
     """Pit each fitting candidate against its target's current model on the hour up to ``latest``."""
-    recent = within_lookback(_scored_examples(buckets, relations, models), latest)
-    duels = salted_join(
-        fitting(candidates, relations).select("run_id", "target_id", "coefficients"),
-        recent.select("target_id", "label", "features", "predicted_class"),
+    panels = salted_join(
+        fitting(candidates, relations).selectExpr("run_id", "target_id", "coefficients AS candidate"),
+        speed_panels(buckets, relations).join(never_broadcast(models), "target_id"),
         ["target_id"],
         spread_by="run_id",
         hot=hot_keys(candidates, ["target_id"], _CANDIDATES_PER_SHARD),
-    ).withColumn("candidate_class", predicted_class())
-    tallies = duels.groupBy("run_id", "target_id").agg(
+    )
+    classified = (
+        within_lookback(cut_examples(panels), latest)
+        .select("*", each_feature())
+        .groupBy("run_id", "target_id", "anchor_ts", "label")
+        .agg(predicted_class().alias("predicted_class"), predicted_class("candidate").alias("candidate_class"))
+    )
+    tallies = classified.groupBy("run_id", "target_id").agg(
         F.count("*").alias("n_examples"),
         F.count_if(_is_right("candidate_class")).alias("candidate_right"),
         F.count_if(_is_right()).alias("current_right"),
@@ -105,8 +126,13 @@ def compare_candidates(
 
 def calibration(buckets: DataFrame, relations: DataFrame, models: DataFrame, n_bins: int = 10) -> DataFrame:
     """The models' probability of congestion, in equal bins, against how often congestion followed."""
-    examples = labelled_examples(buckets, relations, attach=models)
-    rated = examples.select("label", computed_once(probability=congestion_probability(class_scores())))
+    rated = (
+        _examples_with(models, buckets, relations)
+        .select("*", each_feature())
+        .groupBy("target_id", "anchor_ts", "label")
+        .agg(class_scores().alias("scores"))
+        .withColumn("probability", congestion_probability("scores"))
+    )
     probability_bin = F.least(F.floor(F.col("probability") * n_bins), F.lit(n_bins - 1)).cast("int")
     return rated.groupBy(probability_bin.alias("bin")).agg(
         F.count("*").alias("n_examples"),
@@ -118,16 +144,20 @@ def calibration(buckets: DataFrame, relations: DataFrame, models: DataFrame, n_b
 
 def outage_sensitivity(buckets: DataFrame, relations: DataFrame, models: DataFrame) -> DataFrame:
     """How each model would have fared, without refitting, had one of its listed monitors been silent."""
-    silenced = F.expr(
-        "transform(features, (speed, place) ->"
-        f" if(related_ids[place % size(related_ids)] = monitor_id, {MISSING_SPEED}, speed))"
-    )
-    trials = (
-        _scored_examples(buckets, relations, models)
+    sources = f"flatten(array_repeat(related_ids, {MINUTE_FRAME.lags}))"
+    outages = (
+        models.join(relations, "target_id")
         .withColumn("monitor_id", F.explode(F.array_distinct(F.array_compact("related_ids"))))
-        .withColumn("class_without", predicted_class(features=silenced))
+        .withColumn("is_lost", F.expr(f"transform({sources}, source -> source <=> monitor_id)"))
+    )
+    classified = (
+        _examples_with(outages, buckets, relations)
+        .select("*", each_feature())
+        .withColumn("remaining", F.expr(f"if(is_lost[feature_index], {MISSING_SPEED}, feature)"))
+        .groupBy("target_id", "monitor_id", "anchor_ts", "label")
+        .agg(predicted_class().alias("predicted_class"), predicted_class(feature="remaining").alias("class_without"))
     )
-    return trials.groupBy("target_id", "monitor_id").agg(
+    return classified.groupBy("target_id", "monitor_id").agg(
         F.count("*").alias("n_examples"),
         share(_is_right()).alias("accuracy"),
         share(_is_right("class_without")).alias("accuracy_without"),
@@ -165,7 +195,7 @@ def with_outcomes(predictions: DataFrame, buckets: DataFrame) -> DataFrame:
         F.col("bucket_ts").alias("anchor_ts"),
         speed_class("avg_speed").alias("actual_class"),
     )
-    return predictions.join(outcomes.hint("merge"), ["target_id", "anchor_ts"], "left")
+    return predictions.join(never_broadcast(outcomes), ["target_id", "anchor_ts"], "left")
 
 
 def confusion_matrix(predictions: DataFrame, buckets: DataFrame) -> DataFrame:

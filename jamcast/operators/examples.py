@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from jamcast.functions.clock import instant
 from jamcast.functions.speeds import speed_class
 from jamcast.operators.features import MINUTE_FRAME, Frame
-from jamcast.operators.relations import join_listed, with_features
+from jamcast.operators.relations import join_listed, own_and_list_places, with_features
+
+EXAMPLE_COLUMNS = ("target_id", "anchor_ts", "label", "features")
 
 TRAIN = "train"
 TEST = "test"
@@ -70,5 +72,4 @@ def report_lines(examples: DataFrame, accuracies: DataFrame) -> DataFrame:
 def blocks_affected_by(changed: DataFrame, relations: DataFrame, frame: Frame = MINUTE_FRAME) -> DataFrame:
     """The ``target_id`` and ``block`` of all examples that read one of the ``changed`` buckets."""
     blocks = changed.select("monitor_id", F.explode(frame.blocks_fed_by("bucket_ts")).alias("block")).distinct()
-    readers = relations.selectExpr("target_id", "explode(array_union(array(target_id), related_ids)) AS monitor_id")
-    return join_listed(readers, blocks).select("target_id", "block").distinct()
+    return join_listed(own_and_list_places(relations), blocks).select("target_id", "block").distinct()

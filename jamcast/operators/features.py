@@ -6,9 +6,14 @@ earlier value, and nothing at or after the anchor is read. Training and predicti
 module, so a model is always scored on the layout that it learned.
 
 Looking up every place of every vector would shuffle each bucket once per lag and listing. Instead
-a monitor's speeds are packed into dense *strips* that serve a block of 60 anchors. The strips of
-a target's monitors are gathered into a *panel*, and all 60 vectors are cut from the panel without
-any further shuffle. No group is larger than one list times one block.
+the work is done for a *block* of 60 anchors at a time:
+
+1. A monitor's speeds for one block are packed into an array, its *strip*.
+2. The strips of a target's monitors are gathered into one row, its *panel*.
+3. The block's vectors are cut from the panel, without any further shuffle.
+
+No group is larger than one list times one block. The results are partitioned by target, so joining
+them to models or aggregating them per target needs no shuffle either.
 """
 
 from dataclasses import dataclass
@@ -17,13 +22,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.functions.clock import MINUTE, instant, period_index, shifted
+from jamcast.functions.clock import MINUTE, instant, period_index
 from jamcast.functions.columns import ColumnLike, bind
+from jamcast.functions.spans import Span
 from jamcast.functions.speeds import MISSING_SPEED, or_missing, speed_class
-from jamcast.operators.relations import hubs, list_places, with_features
+from jamcast.operators.relations import OWN, hubs, list_places, own_and_list_places, with_features
 from jamcast.operators.skew import salted_join
+from jamcast.parallel import over_all_cores
 
 BLOCK = 60
+
+# A training run looks back over this many periods.
 LOOKBACK = 60
 
 
@@ -42,13 +51,13 @@ class Frame:
         """The length of ``count`` periods."""
         return timedelta(seconds=count * self.width)
 
-    def inputs_of(self, anchor: datetime) -> tuple[datetime, datetime]:
-        """The first and last period that the features at ``anchor`` read."""
-        return anchor - self.periods(self.lags), anchor - self.periods(1)
+    def inputs_of(self, anchor: datetime) -> Span:
+        """The time that the features at ``anchor`` read."""
+        return Span.between(anchor - self.periods(self.lags), anchor - self.periods(1))
 
-    def history(self, latest: datetime, lookback: int = LOOKBACK) -> tuple[datetime, datetime]:
-        """The first and last period that a training run at ``latest`` reads."""
-        return latest - self.periods(lookback), latest
+    def history(self, latest: datetime, lookback: int = LOOKBACK) -> Span:
+        """The time that a training run at ``latest`` reads."""
+        return Span.between(latest - self.periods(lookback), latest)
 
     def block_of(self, anchor: ColumnLike) -> Column:
         """The block of an anchor."""
@@ -70,70 +79,58 @@ MINUTE_FRAME = Frame()
 
 def speed_strips(buckets: DataFrame, frame: Frame) -> DataFrame:
     """Per monitor and ``block``, a ``strip``: the speeds from ``lags`` periods before it through its end."""
-    cells = buckets.withColumn("block", F.explode(frame.blocks_fed_by("bucket_ts")))
-    place = (period_index("bucket_ts", frame.width) - F.col("block") * BLOCK + frame.lags).cast("int")
-    by_place = F.map_from_entries(F.collect_list(F.struct(place, "avg_speed")))
-    places = F.expr(f"sequence(0, {BLOCK + frame.lags - 1})")
-    strip = bind(by_place, lambda speeds: F.transform(places, lambda at: or_missing(speeds[at])))
-    return cells.groupBy("monitor_id", "block").agg(strip.alias("strip"))
-
+    slot = (period_index("bucket_ts", frame.width) - F.col("block") * BLOCK + frame.lags).cast("int")
+    cells = buckets.withColumn("block", F.explode(frame.blocks_fed_by("bucket_ts"))).withColumn("slot", slot)
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "avg_speed")))
+    slots = F.sequence(F.lit(0), F.lit(BLOCK + frame.lags - 1))
+    strip = bind(by_slot, lambda speeds: F.transform(slots, lambda at: or_missing(speeds[at])))
+    # A task holds only scattered minutes of a monitor, so collecting before the shuffle would gain nothing.
+    return cells.repartition("monitor_id", "block").groupBy("monitor_id", "block").agg(strip.alias("strip"))
+
+
+def _gather(places: DataFrame, buckets: DataFrame, relations: DataFrame, frame: Frame, *extra: Column) -> DataFrame:
+    """Fetch the strips of ``places``, for their ``block`` if they name one, and gather them into panels."""
+    keys, how = (["monitor_id", "block"], "left") if "block" in places.columns else (["monitor_id"], "inner")
+    strips = speed_strips(buckets, frame)
+    fetched = salted_join(places, strips, keys, how, spread_by="target_id", hot=hubs(list_places(relations)))
+    gathered = (
+        over_all_cores(fetched, "target_id")
+        .groupBy("target_id", "block", "list_length")
+        .agg(F.map_from_entries(F.collect_list(F.struct("pos", "strip"))).alias("by_pos"), *extra)
+    )
+    all_missing = F.expr(f"array_repeat(array_repeat({MISSING_SPEED}D, {BLOCK + frame.lags}), list_length)")
 
-def _panels(targets: DataFrame, buckets: DataFrame, relations: DataFrame, frame: Frame) -> DataFrame:
-    """Per target and block, the target's ``own`` strip and the ``series`` of strips in list order.
+    def in_list_order(by_pos: Column) -> Column:
+        return F.transform(all_missing, lambda missing, pos: F.coalesce(by_pos[pos], missing))
 
-    If ``targets`` has a ``block`` column, exactly those panels are built, else all in which the
-    target has a strip. Its other columns travel once per panel, with the own strip, and are kept.
-    """
-    by_block = "block" in targets.columns
-    keys = ["monitor_id", "block"] if by_block else ["monitor_id"]
-    carried = ", ".join(name for name in targets.columns if name not in ("target_id", "block"))
-    listings = targets.selectExpr(
-        "*", "explode(array_union(array(target_id), array_compact(related_ids))) AS monitor_id"
-    ).selectExpr("target_id", *keys, f"if(monitor_id = target_id, struct({carried}), NULL) AS carried")
-    fetched = salted_join(
-        listings,
-        speed_strips(buckets, frame),
-        keys,
-        "left" if by_block else "inner",
-        spread_by="target_id",
-        hot=hubs(list_places(relations)),
-    )
-    panels = fetched.groupBy("target_id", "block").agg(
-        F.first("carried", ignorenulls=True).alias("carried"),
-        F.map_from_entries(F.collect_list(F.struct("monitor_id", "strip"))).alias("strips"),
-    )
-    silent = f"array_repeat(double({MISSING_SPEED}), {BLOCK + frame.lags})"
-    return panels.where("carried IS NOT NULL").selectExpr(
-        "target_id",
-        "block",
-        "carried.*",
-        "strips[target_id] AS own",
-        f"transform(carried.related_ids, id -> coalesce(strips[id], {silent})) AS series",
+    by_pos = F.col("by_pos")
+    return gathered.withColumns({"own_strip": by_pos[OWN], "strips": bind(by_pos, in_list_order)}).drop(
+        "by_pos", "list_length"
     )
 
 
 def _features(frame: Frame) -> Column:
     """The features of a panel's anchor number ``offset``."""
-    periods = (f"transform(series, strip -> strip[offset + {lag}])" for lag in range(frame.lags))
+    periods = (f"transform(strips, strip -> strip[offset + {lag}])" for lag in range(frame.lags))
     return F.expr(f"concat({', '.join(periods)})")
 
 
-def labelled_examples(
-    buckets: DataFrame, relations: DataFrame, frame: Frame = MINUTE_FRAME, *, attach: DataFrame | None = None
+def speed_panels(
+    buckets: DataFrame, relations: DataFrame, frame: Frame = MINUTE_FRAME, blocks: DataFrame | None = None
 ) -> DataFrame:
-    """One example per bucket of each target with a non-empty list, whether or not it lists itself.
-
-    Columns: ``target_id``, ``related_ids``, ``anchor_ts``, the target's ``speed`` at the anchor,
-    its class as ``label``, ``features``, and ``own_speeds``, the target's in the periods of the frame.
+    """The panels that hold examples: ``target_id``, ``block``, ``own_strip`` and the listed ``strips``.
 
-    ``attach`` has one row per target, or per target and ``block``. It limits the examples to those
-    and adds its other columns, such as a model, without a shuffle of the examples.
+    ``blocks`` limits them to its pairs of ``target_id`` and ``block``.
     """
     targets = with_features(relations)
-    if attach is not None:
-        targets = targets.join(attach, "target_id")
-    panels = _panels(targets, buckets, relations, frame)
-    anchors = F.posexplode(F.slice("own", frame.lags + 1, BLOCK)).alias("offset", "speed")
+    if blocks is not None:
+        targets = blocks.join(targets, "target_id")
+    return _gather(own_and_list_places(targets), buckets, relations, frame).where("own_strip IS NOT NULL")
+
+
+def cut_examples(panels: DataFrame, frame: Frame = MINUTE_FRAME) -> DataFrame:
+    """The examples in :func:`speed_panels`. Columns that were joined to the panels are kept."""
+    anchors = F.posexplode(F.slice("own_strip", frame.lags + 1, BLOCK)).alias("offset", "speed")
     offset = F.col("offset")
     return (
         panels.select("*", anchors)
@@ -143,47 +140,41 @@ def labelled_examples(
                 "anchor_ts": F.timestamp_seconds((F.col("block") * BLOCK + offset) * frame.width),
                 "label": speed_class("speed"),
                 "features": _features(frame),
-                "own_speeds": F.slice("own", offset + 1, frame.lags),
+                "own_speeds": F.slice("own_strip", offset + 1, frame.lags),
             }
         )
-        .drop("block", "own", "series", "offset")
+        .drop("block", "own_strip", "strips", "offset")
     )
 
 
-def features_at(
-    anchors: DataFrame,
-    buckets: DataFrame,
-    relations: DataFrame,
-    frame: Frame = MINUTE_FRAME,
-    *,
-    attach: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``related_ids`` and ``features`` to ``anchors``, which has one row per ``target_id`` and ``anchor_ts``.
+def labelled_examples(buckets: DataFrame, relations: DataFrame, frame: Frame = MINUTE_FRAME) -> DataFrame:
+    """One example per bucket of each target with a non-empty list, whether or not it lists itself.
+
+    Columns: ``target_id``, ``anchor_ts``, the target's ``speed`` at the anchor, its class as
+    ``label``, ``features``, and ``own_speeds``, the target's in the periods of the frame.
+    """
+    return cut_examples(speed_panels(buckets, relations, frame), frame)
+
+
+def features_at(anchors: DataFrame, buckets: DataFrame, relations: DataFrame, frame: Frame = MINUTE_FRAME) -> DataFrame:
+    """Add ``features`` to ``anchors``, which has one row per ``target_id`` and ``anchor_ts``.
 
     Anchors of unknown targets are left out. An anchor far from any data gets a vector of missing
-    speeds, and a target with an empty list an empty one. ``attach`` is as for
-    :func:`labelled_examples`, with one row per target.
+    speeds, and a target with an empty list an empty one.
     """
     anchor = F.struct(*(name for name in anchors.columns if name != "target_id"))
-    wanted = anchors.groupBy("target_id", frame.block_of("anchor_ts").alias("block"))
-    targets = wanted.agg(F.collect_list(anchor).alias("anchors")).join(relations, "target_id")
-    if attach is not None:
-        targets = targets.join(attach, "target_id")
+    blocks = anchors.groupBy("target_id", frame.block_of("anchor_ts").alias("block"))
+    targets = blocks.agg(F.collect_list(anchor).alias("anchors")).join(relations, "target_id")
+    # A block's anchors travel once, with the target's own place.
+    places = own_and_list_places(targets).withColumn("anchors", F.when(F.col("pos") == OWN, F.col("anchors")))
     return (
-        _panels(targets, buckets, relations, frame)
+        _gather(places, buckets, relations, frame, F.first("anchors", ignorenulls=True).alias("anchors"))
         .select("*", F.inline("anchors"))
         .withColumn("offset", F.pmod(period_index("anchor_ts", frame.width), BLOCK).cast("int"))
-        .withColumn("features", _features(frame))
-        .drop("block", "own", "series", "anchors", "offset")
+        .select(*anchors.columns, _features(frame).alias("features"))
     )
 
 
-def input_times(anchors: DataFrame, frame: Frame = MINUTE_FRAME) -> DataFrame:
-    """The ``bucket_ts`` of every period that the features of ``anchors`` read, with repeats."""
-    periods = (shifted("anchor_ts", -lag * frame.width) for lag in range(1, frame.lags + 1))
-    return anchors.where("anchor_ts IS NOT NULL").select(F.explode(F.array(*periods)).alias("bucket_ts"))
-
-
 def within_lookback(
     examples: DataFrame, latest: datetime, lookback: int = LOOKBACK, frame: Frame = MINUTE_FRAME
 ) -> DataFrame:

@@ -6,22 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import instant, parse_minute, shifted
-from jamcast.functions.columns import computed_once
+from jamcast.functions.columns import bind, computed_once
 from jamcast.functions.entries import stored_class
-from jamcast.functions.scoring import predicted_class
-from jamcast.functions.speeds import class_midpoint, class_verdict, count_missing, speed_class
+from jamcast.functions.scoring import best_class, dot, each_feature, predicted_class
+from jamcast.functions.speeds import MISSING_SPEED, class_midpoint, class_verdict
 from jamcast.operators.features import MINUTE_FRAME, Frame, features_at
 from jamcast.operators.latest import last_per_key
-from jamcast.operators.relations import hubs, join_listed, listed_monitors
-from jamcast.operators.skew import salted_join
+from jamcast.operators.relations import OWN, hubs, join_listed, list_places, own_and_list_places
+from jamcast.operators.skew import never_broadcast, salted_join
 from jamcast.sources.folders import checkpointed
 
 _STEPS_PER_CHECKPOINT = 3
 
 
-def scored(rows: DataFrame) -> DataFrame:
-    """Add ``predicted_class`` and ``verdict`` from ``coefficients`` and ``features``; null without a model."""
-    return rows.withColumn("predicted_class", predicted_class()).withColumn("verdict", class_verdict())
+def classify(vectors: DataFrame, *identity: str) -> DataFrame:
+    """Score each row's ``features`` with its ``coefficients``.
+
+    Returns the ``identity`` columns, in which no two rows may agree, with ``n_missing``,
+    ``predicted_class`` and ``verdict``. The last two are null without coefficients.
+    """
+    return (
+        vectors.select("*", each_feature())
+        .groupBy(*identity)
+        .agg(
+            F.count_if(F.col("feature") == MISSING_SPEED).cast("int").alias("n_missing"),
+            predicted_class().alias("predicted_class"),
+        )
+        .withColumn("verdict", class_verdict())
+    )
+
+
+def apply_models(vectors: DataFrame, models: DataFrame) -> DataFrame:
+    """Replace each vector's ``features`` by its target's ``model_path`` and what :func:`classify` adds."""
+    identity = [name for name in vectors.columns if name != "features"]
+    return classify(vectors.join(never_broadcast(models), "target_id", "left"), *identity, "model_path")
 
 
 def forecast(
@@ -29,13 +47,10 @@ def forecast(
 ) -> DataFrame:
     """Forecast each row of ``anchors``, one per ``target_id`` and ``anchor_ts``, with its target's model.
 
-    Adds ``features``, ``n_missing``, ``model_path``, ``predicted_class`` and ``verdict``. A target
-    is scored even if every feature is missing. Without a model the last three are null, and
-    anchors of unknown targets are left out.
+    Adds ``model_path``, ``n_missing``, ``predicted_class`` and ``verdict``. A target is scored even if
+    every feature is missing. One without a model gets only ``n_missing``, and an unknown one no row.
     """
-    targets = relations.select("target_id").join(models, "target_id", "left")
-    rows = features_at(anchors, buckets, relations, frame, attach=targets)
-    return scored(rows).withColumn("n_missing", count_missing()).drop("coefficients")
+    return apply_models(features_at(anchors, buckets, relations, frame), models)
 
 
 def every_target_at(relations: DataFrame, anchor: datetime) -> DataFrame:
@@ -43,27 +58,44 @@ def every_target_at(relations: DataFrame, anchor: datetime) -> DataFrame:
     return relations.select("target_id", instant(anchor).alias("anchor_ts"))
 
 
-def anchors_reading(changed: DataFrame, relations: DataFrame, frame: Frame = MINUTE_FRAME) -> DataFrame:
-    """The anchors whose features read one of the ``changed`` buckets, with the least ``lag`` at which they do."""
-    readers = join_listed(listed_monitors(relations), changed.select("monitor_id", "bucket_ts"))
+def anchors_after(changed: DataFrame, relations: DataFrame, max_lag: int) -> DataFrame:
+    """The anchors that read a ``changed`` minute bucket at most ``max_lag`` back, with the least such ``lag``."""
+    readers = join_listed(list_places(relations), changed.select("monitor_id", "bucket_ts"))
     return (
-        readers.selectExpr("*", f"explode(sequence(1, {frame.lags})) AS lag")
-        .groupBy("target_id", shifted("bucket_ts", F.col("lag") * frame.width).alias("anchor_ts"))
+        readers.select("target_id", "bucket_ts")
+        .repartition("target_id")
+        .distinct()
+        .withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(max_lag))))
+        .groupBy("target_id", shifted("bucket_ts", F.col("lag") * MINUTE_FRAME.width).alias("anchor_ts"))
         .agg(F.min("lag").alias("lag"))
     )
 
 
-def _rolled_features(frame: Frame) -> Column:
-    """A target's ``features`` moved on by as many periods as it has forecast.
+def _with_next_class(targets: DataFrame, features: Column) -> DataFrame:
+    """Move targets on to new ``features`` and append the class that those give to their ``classes``."""
+    scores = F.transform("coefficients", lambda weights: dot(weights, "features"))
+    moved_on = targets.withColumn("features", features)
+    classes = F.array_append("classes", bind(scores, best_class)).alias("classes")
+    return moved_on.select("target_id", "coefficients", "features", classes)
 
-    ``forecasts`` maps each listed monitor that has a model to its forecast speeds so far. The
-    other monitors repeat their last known value.
-    """
-    n, done = "size(related_ids)", "size(forecasts[target_id])"
-    last_known = f"features[{frame.lags - 1} * {n} + pos]"
-    period = f"transform(related_ids, (id, pos) -> coalesce(forecasts[id][step], {last_known}))"
-    future = f"flatten(transform(sequence(0, {done} - 1), step -> {period}))"
-    return F.expr(f"slice(concat(features, {future}), {done} * {n} + 1, size(features))")
+
+def _step(targets: DataFrame, places: DataFrame, hot: DataFrame) -> DataFrame:
+    """Hand each target's newest forecast to the targets that list it, and forecast the period after."""
+    sent = targets.select(
+        F.col("target_id").alias("monitor_id"),
+        class_midpoint(F.element_at("classes", -1)).alias("speed"),
+        F.struct("coefficients", "features", "classes").alias("state"),
+    )
+    # A target gets its own state back through its own place, so the plan reads `targets` only once.
+    received = salted_join(places, sent, ["monitor_id"], "left", spread_by="target_id", hot=hot)
+    gathered = received.groupBy("target_id").agg(
+        F.expr(f"first(state) FILTER (WHERE pos = {OWN}) AS state"),
+        F.expr(f"sort_array(collect_list(struct(pos, speed)) FILTER (WHERE pos != {OWN})).speed AS forecasts"),
+    )
+    length, n_features = F.size("forecasts"), F.size("features")
+    newest = F.zip_with("forecasts", F.slice("features", -length, length), lambda new, last: F.coalesce(new, last))
+    features = F.slice(F.concat("features", newest), length + 1, n_features)
+    return _with_next_class(gathered.select("*", "state.*"), features)
 
 
 def forecast_ahead(
@@ -76,46 +108,28 @@ def forecast_ahead(
 ) -> DataFrame:
     """Forecast ``steps`` periods past ``latest``, feeding each period's forecasts back in as speeds.
 
-    A forecast class stands for the middle of its band. All targets advance together: in every
-    step each one hands its forecasts so far to the targets that list it.
+    All targets advance together. A forecast class stands for the middle of its band, and a monitor
+    without a model repeats its last value.
     """
-    anchors = every_target_at(relations, latest + frame.periods(1))
-    start = features_at(anchors, buckets, relations, frame, attach=models.select("target_id", "coefficients"))
-    listings = checkpointed(
-        start.selectExpr(
-            "*", "explode(array_union(array(target_id), array_compact(related_ids))) AS monitor_id"
-        ).selectExpr(
-            "target_id",
-            "monitor_id",
-            "if(monitor_id = target_id, struct(related_ids, coefficients, features), NULL) AS start",
-        )
-    )
-    hot = checkpointed(hubs(listings))
-    first_speed = class_midpoint(predicted_class("start.coefficients", "start.features"))
-    next_speed = class_midpoint(predicted_class(features=_rolled_features(frame)))
-    extended = F.array_append(F.expr("forecasts[target_id]"), next_speed).alias("speeds")
-
-    so_far = listings.where("start IS NOT NULL").select("monitor_id", F.array(first_speed).alias("speeds"))
+    if steps < 1:
+        raise ValueError(f"there must be at least one step, not {steps}")
+    vectors = features_at(every_target_at(relations, latest + frame.periods(1)), buckets, relations, frame)
+    start = vectors.join(never_broadcast(models), "target_id").withColumn("classes", F.array().cast("ARRAY<INT>"))
+    targets = checkpointed(_with_next_class(start, F.col("features")))
+    places = checkpointed(own_and_list_places(relations.join(targets, "target_id", "left_semi")))
+    hot = checkpointed(hubs(places))
     for done in range(1, steps):
-        heard = salted_join(listings, so_far, ["monitor_id"], spread_by="target_id", hot=hot)
-        gathered = heard.groupBy("target_id").agg(
-            F.expr("first(start, true) AS start"),
-            F.expr("map_from_entries(collect_list(struct(monitor_id, speeds))) AS forecasts"),
-        )
-        so_far = gathered.select("*", "start.*").select(F.col("target_id").alias("monitor_id"), extended)
+        targets = _step(targets, places, hot)
         if done % _STEPS_PER_CHECKPOINT == 0:
-            so_far = checkpointed(so_far)
+            targets = checkpointed(targets)
 
     step = F.col("pos") + 1
-    return (
-        so_far.select("monitor_id", F.posexplode("speeds").alias("pos", "speed"))
-        .select(
-            F.col("monitor_id").alias("target_id"),
-            step.alias("step"),
-            shifted(instant(latest), step * frame.width).alias("anchor_ts"),
-            speed_class("speed").alias("predicted_class"),
-        )
-        .withColumn("verdict", class_verdict())
+    return targets.select("target_id", F.posexplode("classes").alias("pos", "predicted_class")).select(
+        "target_id",
+        step.alias("step"),
+        shifted(instant(latest), step * frame.width).alias("anchor_ts"),
+        "predicted_class",
+        class_verdict().alias("verdict"),
     )
 
 

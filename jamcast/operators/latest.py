@@ -2,20 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from jamcast.functions.columns import ColumnLike, as_column
 
 
+def group_by_hashed(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by ``keys``, led by a column ``key_hash``, for aggregates that hold text, arrays or structs.
+
+    Spark sorts for such aggregates and compares the first eight bytes of the first key before it looks
+    at whole rows. Store keys and model paths all begin alike, whereas their hashes differ at once.
+    """
+    return rows.groupBy(F.hash(*keys).alias("key_hash"), *keys)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnLike) -> DataFrame:
     """For each key the row that is greatest in ``order``; rows that tie must be equal.
 
     This is an aggregate rather than a ranking, so a key that is written over and over is reduced
     before the shuffle.
     """
-    values = [F.expr(f"max_by({name}, recency) AS {name}") for name in rows.columns if name not in keys]
-    return rows.withColumn("recency", as_column(order)).groupBy(*keys).agg(*values)
+    values = [field for field in rows.schema if field.name not in keys]
+    last_values = [F.expr(f"max_by({field.name}, recency) AS {field.name}") for field in values]
+    ranked = rows.withColumn("recency", as_column(order))
+    if any(isinstance(field.dataType, StringType | ArrayType | StructType) for field in values):
+        return group_by_hashed(ranked, keys).agg(*last_values).drop("key_hash")
+    return ranked.groupBy(*keys).agg(*last_values)
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,10 +39,10 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     null for a deletion. Equal rows are left out.
     """
     values = F.struct(*(name for name in new.columns if name not in keys))
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS action"
+    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     return (
         old.select(*keys, values.alias("old"))
         .join(new.select(*keys, values.alias("new")), list(keys), "full")
         .where("old IS DISTINCT FROM new")
-        .selectExpr(*keys, action, "new.*")
+        .select(*keys, action.alias("action"), "new.*")
     )

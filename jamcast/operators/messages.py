@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.functions.payloads import OK, decode_payload, encode_payload
+from jamcast.functions.payloads import OK, decode_payload, encode_payload, is_plain_payload
 
 
 def decode_messages(messages: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -13,26 +13,22 @@ def decode_messages(messages: DataFrame, *, strict: bool = False) -> DataFrame:
     """
     decoded = F.col("decoded")
     if strict:
-        complaint = F.format_string("invalid message (%s): %.200s", decoded["status"], "payload")
+        complaint = F.format_string("invalid message (%s): %s", decoded["status"], "payload")
         decoded = F.when(decoded["status"] == OK, decoded).otherwise(F.raise_error(complaint))
     # Unpacking with a generator keeps filters on the status from decoding each payload again.
     packed = messages.withColumn("decoded", decode_payload("payload"))
     return packed.select(*messages.columns, F.inline(F.array(decoded)))
 
 
-def accepted(decoded: DataFrame) -> DataFrame:
-    """The valid ones among decoded messages, as readings."""
-    return decoded.where(F.col("status") == OK).drop("status", "payload", "message_key")
-
-
-def rejected(decoded: DataFrame) -> DataFrame:
-    """The invalid ones among decoded messages, as they came, with a ``reason``."""
-    return decoded.where(F.col("status") != OK).drop("monitor_id", "speed").withColumnRenamed("status", "reason")
-
-
 def valid_readings(messages: DataFrame) -> DataFrame:
     """The readings that the valid messages carry."""
-    return accepted(decode_messages(messages))
+    return decode_messages(messages).where(F.col("status") == OK).drop("status", "payload", "message_key")
+
+
+def invalid_messages(messages: DataFrame) -> DataFrame:
+    """The invalid messages as they came, with a ``reason``. Plain payloads are passed over undecoded."""
+    decoded = decode_messages(messages.where(~is_plain_payload("payload")))
+    return decoded.where(F.col("status") != OK).select(*messages.columns, F.col("status").alias("reason"))
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """The road network that the lists of related monitors imply."""
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jamcast.functions.clock import HOUR, MINUTE, period_index
 from jamcast.operators.buckets import BUCKET_KEY
 from jamcast.operators.components import connected_components
-from jamcast.operators.relations import hubs, neighbours
+from jamcast.operators.relations import hubs, join_listed, neighbours
 from jamcast.operators.skew import salted_join
 from jamcast.sources.folders import checkpointed
 
+# A wave of estimates is counted, and broadcast if it has at most this many rows: a few megabytes.
+MAX_BROADCAST_WAVE = 50_000
+
 
 def road_networks(relations: DataFrame) -> DataFrame:
     """Every monitor with the network that chains of lists tie it to, named after its smallest id."""
@@ -37,43 +40,83 @@ def road_networks(relations: DataFrame) -> DataFrame:
 def widen(relations: DataFrame, max_hops: int = 3) -> DataFrame:
     """The monitors that each target reaches by following lists, numbered by distance and then id."""
     lists = relations.selectExpr("target_id AS monitor_id", "array_compact(related_ids) AS onward")
-    reached = relations.selectExpr("target_id", "target_id AS monitor_id", "0 AS hops")
-    for hops in range(1, max_hops + 1):
-        if hops > 2:
-            reached = checkpointed(reached)
+    reached = relations.selectExpr(
+        "target_id", "explode(array_union(array(target_id), array_compact(related_ids))) AS monitor_id"
+    ).selectExpr("*", "if(monitor_id = target_id, 0, 1) AS hops")
+    for hops in range(2, max_hops + 1):
+        reached = checkpointed(reached)
         frontier = reached.where(F.col("hops") == hops - 1)
         stepped = salted_join(frontier, lists, ["monitor_id"], spread_by="target_id").selectExpr(
             "target_id", "explode(onward) AS monitor_id", f"{hops} AS hops"
         )
         reached = reached.unionByName(stepped).groupBy("target_id", "monitor_id").agg(F.min("hops").alias("hops"))
     nearest_first = Window.partitionBy("target_id").orderBy("hops", "monitor_id")
-    return reached.withColumn("pos", F.row_number().over(nearest_first) - 1)
+    return reached.where(F.col("hops") <= max_hops).withColumn("pos", F.row_number().over(nearest_first) - 1)
+
+
+def _minute_bit() -> Column:
+    """The bit that stands for a bucket's minute in a mask of one hour."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(period_index("bucket_ts", MINUTE), 60))
+
+
+def _reported_hours(buckets: DataFrame) -> DataFrame:
+    """Per monitor and ``hour``, its ``speeds`` and a mask of the minutes that it ``reported``."""
+    return (
+        buckets.withColumn("hour", period_index("bucket_ts", HOUR))
+        .repartition("monitor_id", "hour")
+        .groupBy("monitor_id", "hour")
+        .agg(
+            F.collect_list(F.struct("bucket_ts", F.col("avg_speed").alias("offer"))).alias("speeds"),
+            F.bit_or(_minute_bit()).alias("reported"),
+        )
+    )
+
+
+def _next_wave(offers: DataFrame, waves: list[DataFrame]) -> DataFrame:
+    """The mean offer for each monitor and minute that no earlier wave has set.
+
+    Offers come from the last wave and travel one link, so they can only run into the last two.
+    """
+    taken = [wave.selectExpr(*BUCKET_KEY, "NULL AS offer") for wave in waves[-2:]]
+    places = reduce(DataFrame.unionByName, taken, offers.select(*BUCKET_KEY, "offer")).groupBy(*BUCKET_KEY)
+    estimates = places.agg(
+        F.avg("offer").alias("estimated_speed"),
+        F.lit(len(waves) + 1).alias("hops"),
+        F.count("offer").alias("n_sources"),
+        F.bool_or(F.isnull("offer")).alias("is_taken"),
+    )
+    return checkpointed(estimates.where("NOT is_taken").drop("is_taken"))
 
 
 def estimate_silent(buckets: DataFrame, relations: DataFrame) -> DataFrame:
     """Speeds for monitors without a bucket, spread outwards from those with one, each minute on its own.
 
-    In each wave, a monitor without a value takes the mean of its neighbours that have one. All
-    of those were set in the wave before, and a wave can only run into the last two, so the work
-    per wave follows the shrinking holes rather than the whole table.
+    In each wave, a monitor without a value takes the mean of its neighbours that have one. Reported
+    speeds travel to the neighbours an hour to a row and are unpacked only where they fill a hole.
+    After that, the work per wave follows the shrinking holes rather than the whole table.
     """
     links = checkpointed(neighbours(relations))
     hot = hubs(links)
-    waves = [checkpointed(buckets.select(*BUCKET_KEY, F.col("avg_speed").alias("estimated_speed")))]
-    for hops in count(1):
-        offers = salted_join(links, waves[-1], ["monitor_id"], spread_by="target_id", hot=hot).selectExpr(
-            "target_id AS monitor_id", "bucket_ts", "estimated_speed AS offer"
-        )
-        # A row without an offer marks a place that has its value already.
-        taken = [wave.selectExpr(*BUCKET_KEY, "NULL AS offer") for wave in waves[-2:]]
-        places = reduce(DataFrame.unionByName, taken, offers).groupBy(*BUCKET_KEY)
-        estimates = places.agg(
-            F.avg("offer").alias("estimated_speed"),
-            F.count("offer").alias("n_sources"),
-            F.bool_and(F.isnotnull("offer")).alias("is_open"),
-        )
-        wave = checkpointed(estimates.where("is_open"))
-        waves.append(wave.selectExpr(*BUCKET_KEY, "estimated_speed", f"{hops} AS hops", "n_sources"))
-        if wave.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, waves[1:])
+    hours = checkpointed(_reported_hours(buckets))
+
+    def received(sent: DataFrame) -> DataFrame:
+        return sent.withColumnRenamed("monitor_id", "sender_id").withColumnRenamed("target_id", "monitor_id")
+
+    def with_reported(offers: DataFrame) -> DataFrame:
+        masks = hours.drop("speeds")
+        return salted_join(offers, masks, ["monitor_id", "hour"], "left", spread_by="sender_id", hot=hot)
+
+    is_hole = F.coalesce("reported", F.lit(0)).bitwiseAND(_minute_bit()) == 0
+    offers = with_reported(received(join_listed(links, hours.drop("reported"))))
+    waves = [_next_wave(offers.select("*", F.inline("speeds")).where(is_hole), [])]
+    while size := waves[-1].count():
+        frontier = waves[-1].select(*BUCKET_KEY, F.col("estimated_speed").alias("offer"))
+        if size <= MAX_BROADCAST_WAVE:
+            offers = received(links.join(F.broadcast(frontier), "monitor_id"))
+        else:
+            offers = received(join_listed(links, frontier))
+        if len(waves) == 1:
+            # Only the first wave borders on reporting monitors.
+            offers = with_reported(offers.withColumn("hour", period_index("bucket_ts", HOUR))).where(is_hole)
+        waves.append(_next_wave(offers, waves))
+    return reduce(DataFrame.unionByName, waves)

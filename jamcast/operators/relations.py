@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.operators.skew import hot_keys, salted_join
+from jamcast.operators.skew import hot_keys, salted
 
 # Each listing fetches a monitor's whole series, so a few hundred of them already fill a task.
 LISTINGS_PER_SHARD = 256
 
+# The position that stands for a target itself, just before its list.
+OWN = -1
+
 
 def with_features(relations: DataFrame) -> DataFrame:
     """The targets that can be modelled: those whose list is not empty."""
@@ -19,6 +22,12 @@ def list_places(relations: DataFrame) -> DataFrame:
     return relations.select("target_id", F.posexplode("related_ids").alias("pos", "monitor_id"))
 
 
+def own_and_list_places(targets: DataFrame) -> DataFrame:
+    """Like :func:`list_places`, with the target itself at ``OWN``. Adds ``list_length``; other columns stay."""
+    places = targets.selectExpr("*", "posexplode(array_prepend(related_ids, target_id)) AS (pos, monitor_id)")
+    return places.withColumns({"pos": F.col("pos") + OWN, "list_length": F.size("related_ids")}).drop("related_ids")
+
+
 def listed_monitors(relations: DataFrame) -> DataFrame:
     """Each monitor of each list once, with the ``pos`` at which it first appears."""
     distinct = F.array_distinct(F.array_compact("related_ids"))
@@ -39,8 +48,13 @@ def hubs(listings: DataFrame) -> DataFrame:
 
 
 def join_listed(listings: DataFrame, rows: DataFrame) -> DataFrame:
-    """Hand each monitor's ``rows`` to every target that lists it."""
-    return salted_join(listings, rows, ["monitor_id"], spread_by="target_id", hot=hubs(listings))
+    """Hand each monitor's ``rows`` to every target that lists it.
+
+    Both sides are shuffled. The listings are the smaller, and even once hubs are split, so each task
+    hashes its share of them and the rows need no sorting.
+    """
+    dealt, copied = salted(listings, rows, ["monitor_id"], "target_id", hubs(listings))
+    return dealt.hint("shuffle_hash").join(copied, ["monitor_id", "shard"]).drop("shard")
 
 
 def related_series(buckets: DataFrame, relations: DataFrame) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import parse_minute, shifted
+from jamcast.functions.entries import entry_monitor
 from jamcast.functions.speeds import average_speed, count_missing, or_missing
 from jamcast.operators.buckets import BUCKET_KEY, parse_writes
 from jamcast.operators.features import MINUTE_FRAME, features_at
-from jamcast.operators.forecasts import forecast, scored
+from jamcast.operators.forecasts import classify, forecast
 from jamcast.operators.relations import with_features
 from jamcast.operators.series import as_of_join
-from jamcast.operators.skew import salted_join
+from jamcast.operators.skew import hot_keys, never_broadcast, salted_join
+from jamcast.sources.folders import checkpointed
 
 QUESTION = ("target_id", "anchor_ts")
 SCORED = "scored"
@@ -42,8 +44,8 @@ def with_problem(requests: DataFrame, relations: DataFrame) -> DataFrame:
 
 def request_features(requests: DataFrame, buckets: DataFrame, relations: DataFrame) -> DataFrame:
     """The feature vector for every valid question about a target with a non-empty list."""
-    rows = features_at(questions(requests), buckets, with_features(relations))
-    return rows.select(*QUESTION, "n_requests", "features", count_missing().alias("n_missing"))
+    vectors = features_at(questions(requests), buckets, with_features(relations))
+    return vectors.withColumn("n_missing", count_missing())
 
 
 def answer_requests(requests: DataFrame, buckets: DataFrame, relations: DataFrame, models: DataFrame) -> DataFrame:
@@ -69,14 +71,25 @@ def answer_as_submitted(
 ) -> DataFrame:
     """Answer valid requests, each with the newest of the fitting ``versions`` when it was submitted."""
     releases = versions.select("target_id", "trained_at", F.struct("trained_at", "model_path").alias("event"))
-    assigned = as_of_join(requests, releases, ["target_id"], at="submitted_at", happened="trained_at")
-    assigned = assigned.select(*requests.columns, "known.model_path")
-    features = features_at(questions(requests).select(*QUESTION), buckets, relations).drop("related_ids")
-    cases = assigned.select(*QUESTION, "model_path").distinct()
-    answers = scored(
-        cases.join(features, list(QUESTION)).join(versions.select("model_path", "coefficients"), "model_path")
-    ).drop("features", "coefficients")
-    return salted_join(assigned, answers, [*QUESTION, "model_path"], "left", spread_by="request_id")
+    hot = hot_keys(requests.select("target_id").union(versions.select("target_id")), ["target_id"])
+    with_model = as_of_join(requests, releases, ["target_id"], at="submitted_at", happened="trained_at", hot=hot)
+    assigned = checkpointed(with_model.select(*requests.columns, "known.model_path"))
+
+    case = [*QUESTION, "model_path"]
+    vectors = features_at(questions(assigned).select(*QUESTION), buckets, relations)
+    cases = assigned.select(*case).distinct().join(never_broadcast(vectors), list(QUESTION))
+    answers = classify(cases.join(never_broadcast(versions.drop("target_id")), "model_path"), *case)
+    return salted_join(assigned, answers.drop("n_missing"), case, "left", spread_by="request_id")
+
+
+def _lookups(requests: DataFrame) -> DataFrame:
+    """A row per request and ``feature_index``, with the ``monitor_id`` and ``bucket_ts`` that it reads."""
+    lags, width = MINUTE_FRAME.lags, MINUTE_FRAME.width
+    places = f"posexplode(flatten(array_repeat(related_ids, {lags}))) AS (feature_index, monitor_id)"
+    lag = F.expr(f"{lags} - feature_index div size(related_ids)")
+    return requests.selectExpr("*", places).select(
+        "request_id", "submitted_at", "feature_index", "monitor_id", shifted("anchor_ts", -lag * width).alias("bucket_ts")
+    )
 
 
 def features_as_known(requests: DataFrame, writes: DataFrame, relations: DataFrame) -> DataFrame:
@@ -85,20 +98,27 @@ def features_as_known(requests: DataFrame, writes: DataFrame, relations: DataFra
     Only writes made by ``submitted_at`` count. ``n_changed`` says at how many places the
     features built from all writes differ.
     """
-    lags, width = MINUTE_FRAME.lags, MINUTE_FRAME.width
-    valid = requests.dropna(subset=QUESTION).join(with_features(relations), "target_id")
-    place = f"posexplode(flatten(array_repeat(related_ids, {lags}))) AS (place, monitor_id)"
-    minute = shifted("anchor_ts", F.expr(f"(place div size(related_ids) - {lags}) * {width}"))
-    places = valid.selectExpr("*", place).select(
-        "request_id", *QUESTION, "submitted_at", "place", "monitor_id", minute.alias("bucket_ts")
+    timed = requests.dropna(subset=QUESTION)
+    valid = checkpointed(salted_join(timed, with_features(relations), ["target_id"], spread_by="request_id"))
+    lookups = _lookups(valid)
+    history = parse_writes(writes, "written_at").withColumn("event", F.struct("write_id", average_speed().alias("speed")))
+    hot = hot_keys(lookups.select("monitor_id").union(writes.select(entry_monitor())), ["monitor_id"])
+    found = as_of_join(lookups, history, BUCKET_KEY, at="submitted_at", happened="written_at", hot=hot)
+
+    speeds = found.select(
+        "request_id",
+        "feature_index",
+        or_missing("known.speed").alias("speed"),
+        F.expr("known.speed IS DISTINCT FROM final.speed AS changed"),
     )
-    history = parse_writes(writes, "written_at").withColumn(
-        "event", F.struct("write_id", average_speed().alias("speed"))
+    vectors = (
+        speeds.repartition("request_id")
+        .groupBy("request_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("feature_index", "speed")))["speed"].alias("features"),
+            F.count_if("changed").cast("int").alias("n_changed"),
+        )
     )
-    looked_up = as_of_join(places, history, BUCKET_KEY, at="submitted_at", happened="written_at")
-    known, final = or_missing("known.speed"), or_missing("final.speed")
-    return looked_up.groupBy("request_id", *QUESTION).agg(
-        F.sort_array(F.collect_list(F.struct("place", known.alias("speed"))))["speed"].alias("features"),
-        F.count_if(F.isnull("known.speed")).cast("int").alias("n_missing"),
-        F.count_if(known != final).cast("int").alias("n_changed"),
+    return valid.join(never_broadcast(vectors), "request_id").select(
+        "request_id", *QUESTION, "features", count_missing().alias("n_missing"), "n_changed"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import DAY, MINUTE, period_index, shifted
+from jamcast.operators.skew import with_shard_count
 
 
 def with_margins(buckets: DataFrame, *, back: int = 0, ahead: int = 0) -> DataFrame:
@@ -47,32 +48,34 @@ def look_back(
     The first pass looks within slices of ``slice_length`` positions. Only each slice's last row and
     the wanted rows that found nothing then meet per key.
     """
-
-    def last_before(known: Column) -> Column:
-        return F.last(known, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-
     in_order = Window.partitionBy(*keys, "slice").orderBy("position")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     previous, ends_slice = F.col("previous"), F.col("ends_slice")
-    return (
-        rows.withColumns({"position": position, "slice": F.floor(position / slice_length)})
-        .withColumns({"previous": last_before(value), "ends_slice": F.lead("position").over(in_order).isNull()})
-        .where(ends_slice | F.coalesce(keep, F.lit(True)))
-        .withColumn("slice", F.when(previous.isNotNull() & ~ends_slice, F.col("slice")))
-        .withColumn("previous", F.coalesce(previous, last_before(F.coalesce(value, previous))))
-        .where(keep)
-        .drop("position", "slice", "ends_slice")
-    )
+
+    sliced = rows.withColumns({"position": position, "slice": F.floor(position / slice_length)})
+    within_slices = sliced.withColumns(
+        {
+            "previous": F.last(value, ignorenulls=True).over(before),
+            "ends_slice": F.lead("position").over(in_order).isNull(),
+        }
+    ).where(ends_slice | F.coalesce(keep, F.lit(True)))
+
+    # A null slice puts the rows that have to look further, and those they may find, into one window.
+    regrouped = within_slices.withColumn("slice", F.when(previous.isNotNull() & ~ends_slice, F.col("slice")))
+    across_slices = F.last(F.coalesce(value, previous), ignorenulls=True).over(before)
+    answered = regrouped.withColumn("previous", F.coalesce(previous, across_slices))
+    return answered.where(keep).drop("position", "slice", "ends_slice")
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], max_pause: int, totals: Sequence[Column]) -> DataFrame:
-    """Unite spans from ``first_at`` to ``last_at`` that overlap or lie at most ``max_pause`` seconds apart.
+def merge_runs(runs: DataFrame, keys: Sequence[str], max_pause: int, totals: Sequence[Column]) -> DataFrame:
+    """Unite runs from ``first_at`` to ``last_at`` that overlap or lie at most ``max_pause`` seconds apart.
 
     ``totals`` are aggregates that combine the other columns and keep their names.
     """
     in_order = Window.partitionBy(*keys).orderBy("first_at")
     reach = F.max(shifted("last_at", max_pause)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("breaks", F.col("first_at") > reach)
+        runs.withColumn("breaks", F.col("first_at") > reach)
         .withColumn("run", F.count_if("breaks").over(in_order))
         .groupBy(*keys, "run")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *totals)
@@ -80,43 +83,61 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], max_pause: int, totals: S
     )
 
 
-def merge_daily_spans(spans: DataFrame, keys: Sequence[str], max_pause: int, totals: Sequence[Column]) -> DataFrame:
-    """:func:`merge_spans` for many short spans, each within its ``day``: first per day, then across midnight."""
-    per_day = merge_spans(spans, [*keys, "day"], max_pause, totals)
+def merge_daily_runs(runs: DataFrame, keys: Sequence[str], max_pause: int, totals: Sequence[Column]) -> DataFrame:
+    """:func:`merge_runs` for many short runs, each within its ``day``: first per day, then across midnight."""
+    per_day = merge_runs(runs, [*keys, "day"], max_pause, totals)
     earliest, latest = shifted("first_at", -max_pause), shifted("last_at", max_pause)
     inside_day = period_index(earliest, DAY) == period_index(latest, DAY)
     regrouped = per_day.withColumn("day", F.when(inside_day, F.col("day")))
-    return merge_spans(regrouped, [*keys, "day"], max_pause, totals).drop("day")
-
-
-def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], *, at: str, happened: str) -> DataFrame:
+    return merge_runs(regrouped, [*keys, "day"], max_pause, totals).drop("day")
+
+
+def _earlier_slices(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each probed slice of a key, the greatest ``event`` before that slice and the ``final`` one."""
+    slices = timeline.groupBy(*keys, "slice").agg(F.max("event").alias("event"), F.max("is_probe").alias("probed"))
+    in_order = Window.partitionBy(*keys).orderBy("slice")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summaries = slices.withColumns({"event": F.max("event").over(before), "final": F.max("event").over(whole)})
+    return summaries.where("probed").drop("probed")
+
+
+def as_of_join(
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    *,
+    at: str,
+    happened: str,
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """Give each probe the greatest ``event`` of its key that ``happened`` no later than it looks (``at``).
 
     ``event`` is a struct that sorts by precedence. It is added as ``known``, and the greatest of
     all time as ``final``.
 
     Probes and events are sorted together rather than paired, so many probes on a key with many
-    events cost their sum and not their product. Each key is cut into clock minutes, and a minute
-    learns all earlier history from one summary row.
+    events cost their sum and not their product. The ``hot`` keys, from
+    :func:`~jamcast.operators.skew.hot_keys`, are cut into slices of one second, each of which learns
+    the rest of its key's history from a single summary row.
     """
     timeline = (
         probes.withColumn("moment", F.col(at))
         .unionByName(events.select(*keys, "event", F.col(happened).alias("moment")), allowMissingColumns=True)
-        .withColumns({"minute": period_index("moment", MINUTE), "is_probe": F.isnull("event")})
-    )
-    minutes = timeline.groupBy(*keys, "minute").agg(F.max("event").alias("event"), F.max("is_probe").alias("probed"))
-    history = Window.partitionBy(*keys).orderBy("minute")
-    summaries = minutes.withColumns(
-        {
-            "event": F.max("event").over(history.rowsBetween(Window.unboundedPreceding, -1)),
-            "final": F.max("event").over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
+        .withColumns({"is_probe": F.isnull("event"), "slice": F.lit(0), "final": F.lit(None)})
     )
+    if hot is not None:
+        hot_columns = [name for name in keys if name in hot.columns]
+        second = F.unix_seconds("moment")
+        crowded = timeline.join(F.broadcast(hot), hot_columns, "left_semi").withColumn("slice", second)
+        sliced = with_shard_count(timeline, hot).withColumn("slice", F.when(F.isnotnull("n_shards"), second))
+        timeline = sliced.unionByName(_earlier_slices(crowded, keys), allowMissingColumns=True)
+
     # A summary has no moment and so sorts first; an event sorts before a probe of the same instant.
-    so_far = Window.partitionBy(*keys, "minute").orderBy("moment", "is_probe").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        timeline.unionByName(summaries.where("probed").drop("probed"), allowMissingColumns=True)
-        .withColumns({"known": F.max("event").over(so_far), "final": F.first("final").over(so_far)})
-        .where("is_probe")
-        .select(*probes.columns, "known", "final")
+    in_order = Window.partitionBy(F.hash(*keys, "slice"), *keys, "slice").orderBy("moment", "is_probe")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    answered = timeline.withColumns(
+        {"known": F.max("event").over(so_far), "final": F.greatest(F.max("event").over(whole), F.max("final").over(whole))}
     )
+    return answered.where("is_probe").select(*probes.columns, "known", "final")

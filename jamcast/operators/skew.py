@@ -10,17 +10,61 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 100_000
+from jamcast.parallel import shuffle_partitions
 
-# Bounds the one table that is broadcast. A key that misses the cut holds less than
+ROWS_PER_SHARD = 50_000
+
+# Bounds the table of hot keys, which is broadcast. A key that misses the cut holds less than
 # 1 / MAX_HOT_KEYS of the rows and simply joins unsalted.
 MAX_HOT_KEYS = 10_000
 
+# More shards than this per shuffle partition would only add copies without evening out the load.
+_SHARDS_PER_PARTITION = 4
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data.
+
+    Spark estimates sizes from the compressed input files, and so takes parsed, exploded or fitted
+    rows to be far smaller than they are.
+    """
+    return rows.hint("merge")
+
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int | None = None) -> DataFrame:
     """The keys with more than ``rows_per_shard`` rows, and in ``n_shards`` how many ways to split each."""
-    sized = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("n_shards"))
-    return sized.where("n_shards > 1").orderBy(F.desc("n_shards"), *keys).limit(MAX_HOT_KEYS)
+    return hot_counts(rows.groupBy(*keys).count(), rows_per_shard)
+
+
+def hot_counts(counts: DataFrame, rows_per_shard: int | None = None) -> DataFrame:
+    """:func:`hot_keys` from a table of keys and their ``count``."""
+    rows_per_shard = rows_per_shard or ROWS_PER_SHARD
+    max_shards = _SHARDS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    keys = [name for name in counts.columns if name != "count"]
+    largest = counts.where(f"count > {rows_per_shard}").orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    return largest.selectExpr(*keys, f"least(ceil(count / {rows_per_shard}), {max_shards}) AS n_shards")
+
+
+def with_shard_count(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add the ``n_shards`` of each row's key from :func:`hot_keys`; it is null unless the key is hot."""
+    return rows.join(F.broadcast(hot), [name for name in hot.columns if name != "n_shards"], "left")
+
+
+def salted(
+    crowded: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further join column, ``shard``, that splits the ``hot`` keys.
+
+    The crowded rows of a hot key are dealt to shards by the hash of ``spread_by``, and its partners
+    in ``other`` are copied to every shard. Rows with a null key match nothing and are scattered freely.
+    """
+    unmatchable = " OR ".join(f"{name} IS NULL" for name in on)
+    dealt = f"if({unmatchable}, xxhash64({spread_by}), pmod(xxhash64({spread_by}), coalesce(n_shards, 1)))"
+    copied = "explode(sequence(0, coalesce(n_shards, 1) - 1))"
+    return (
+        with_shard_count(crowded, hot).withColumn("shard", F.expr(dealt)).drop("n_shards"),
+        with_shard_count(other, hot).withColumn("shard", F.expr(copied)).drop("n_shards"),
+    )
 
 
 def salted_join(
@@ -34,18 +78,9 @@ def salted_join(
 ) -> DataFrame:
     """The same rows as ``crowded.join(other, on, how)``, with hot keys split over many tasks.
 
-    The rows of a hot key are dealt to shards by the hash of ``spread_by``, and its partners in
-    ``other`` are copied to every shard. Other keys are not copied. ``hot`` comes from
-    :func:`hot_keys` over some of the join columns; by default it is measured on ``crowded``.
+    ``hot`` comes from :func:`hot_keys` over some of the join columns; by default it is measured on ``crowded``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    hot = F.broadcast(hot_keys(crowded, on) if hot is None else hot)
-    hot_columns = [name for name in hot.columns if name != "n_shards"]
-
-    def sharded(rows: DataFrame, shard: str) -> DataFrame:
-        return rows.join(hot, hot_columns, "left").withColumn("shard", F.expr(shard)).drop("n_shards")
-
-    dealt = sharded(crowded, f"pmod(xxhash64({spread_by}), coalesce(n_shards, 1))")
-    copied = sharded(other, "explode(sequence(0, coalesce(n_shards, 1) - 1))")
-    return dealt.join(copied.hint("merge"), [*on, "shard"], how).drop("shard")
+    dealt, copied = salted(crowded, other, on, spread_by, hot_keys(crowded, on) if hot is None else hot)
+    return dealt.join(never_broadcast(copied), [*on, "shard"], how).drop("shard")

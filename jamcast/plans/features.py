@@ -3,12 +3,12 @@
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jamcast.functions.clock import HOUR, instant
-from jamcast.jobs import training
+from jamcast.functions.clock import HOUR
+from jamcast.functions.spans import Span
+from jamcast.jobs.examples import build_examples, examples_table, refresh_examples
 from jamcast.operators import examples, requests
-from jamcast.operators.buckets import current_buckets, speed_buckets, writes_between
+from jamcast.operators.buckets import speed_buckets
 from jamcast.operators.features import Frame, labelled_examples
 from jamcast.operators.relations import related_series
 from jamcast.plans.inputs import Inputs
@@ -18,21 +18,21 @@ from jamcast.sources.files import replace_output
 def related_monitor_series(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 10)) -> DataFrame:
     """One UTC day of minute speeds at every place of every target's list."""
     data = Inputs(spark, data_dir)
-    writes = writes_between(data.writes, datetime.combine(day, time.min), datetime.combine(day, time.max))
-    return related_series(current_buckets(writes), data.relations)
+    whole_day = Span.between(datetime.combine(day, time.min), datetime.combine(day, time.max))
+    return related_series(data.buckets_within(whole_day), data.relations)
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example: three minutes of speeds at a target's related monitors, and the class that followed."""
     data = Inputs(spark, data_dir)
-    return replace_output(data.examples.select(*training.EXAMPLE_COLUMNS), data.workspace)
+    return replace_output(data.examples.select(*examples.EXAMPLE_COLUMNS), data.workspace)
 
 
 def hourly_training_examples(spark: SparkSession, data_dir: str, width: int = HOUR, lags: int = 3) -> DataFrame:
     """Examples straight from the archive with buckets of ``width`` seconds, to forecast further ahead."""
     data = Inputs(spark, data_dir)
     rows = labelled_examples(speed_buckets(data.readings, width=width), data.relations, Frame(width, lags))
-    return rows.select(*training.EXAMPLE_COLUMNS)
+    return rows.select(*examples.EXAMPLE_COLUMNS)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,9 @@ def refresh_training_examples(
 ) -> DataFrame:
     """The changes that bring a table of examples, built from the writes before ``built_at``, up to date."""
     data = Inputs(spark, data_dir)
-    table = training.examples_table(spark, data.workspace)
-    known_then = data.writes.where(F.col("written_at") < instant(built_at))
-    table.seed(labelled_examples(current_buckets(known_then), data.relations))
-    return training.refresh_examples(table, data.writes, data.relations, since=built_at)
+    table = examples_table(spark, data.workspace)
+    build_examples(table, data.writes, data.relations, before=built_at)
+    return refresh_examples(table, data.writes, data.relations, since=built_at)
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,4 +35,4 @@ def multi_step_forecast(spark: SparkSession, data_dir: str, steps: int = 10) ->
     """Forecasts for the coming ``steps`` minutes, each built on the forecasts before it."""
     data = Inputs(spark, data_dir)
     models = data.models.where(F.lit(data.latest_minute is not None))
-    return forecast_ahead(data.recent_buckets, data.relations, models, data.now, steps)
+    return forecast_ahead(data.newest_frame, data.relations, models, data.now, steps)

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from jamcast.functions.clock import EPOCH
+from jamcast.functions.spans import Span
 from jamcast.operators import buckets, models
 from jamcast.operators.features import MINUTE_FRAME, labelled_examples
 from jamcast.sources import schemas
@@ -58,7 +59,7 @@ class Inputs:
     @cached_property
     def workspace(self) -> str:
         """A fresh folder for everything that the query writes."""
-        return new_workspace(self.spark, "jamcast")
+        return new_workspace(self.spark)
 
     def locations(self, *read_only: str) -> Locations:
         """Stores in the workspace, except that the lists and the ``read_only`` stores are the folder's own."""
@@ -88,17 +89,26 @@ class Inputs:
     @cached_property
     def latest_minute(self) -> datetime | None:
         """The latest minute of any current bucket, if there is one."""
-        return buckets.latest_minute(self.writes)
+        return buckets.latest_minute(self.read("bucket_writes"))
 
     @property
     def now(self) -> datetime:
         """The latest minute. Without buckets there are no examples either, and any time will do."""
         return self.latest_minute or EPOCH
 
-    @cached_property
+    def buckets_within(self, span: Span) -> DataFrame:
+        """The current buckets of some minutes."""
+        return buckets.current_buckets(buckets.writes_within(self.read("bucket_writes"), [span]))
+
+    @property
     def recent_buckets(self) -> DataFrame:
         """The current buckets of the last lookback."""
-        return buckets.current_buckets(buckets.writes_between(self.writes, *MINUTE_FRAME.history(self.now)))
+        return self.buckets_within(MINUTE_FRAME.history(self.now))
+
+    @property
+    def newest_frame(self) -> DataFrame:
+        """The current buckets that a forecast for the coming minute reads."""
+        return self.buckets_within(MINUTE_FRAME.inputs_of(self.now + MINUTE_FRAME.periods(1)))
 
     @cached_property
     def examples(self) -> DataFrame:

@@ -4,12 +4,13 @@ WITH delivered AS (
                 WHEN received_at < TIMESTAMP '2025-03-11 00:40:00' THEN 2 ELSE 3 END AS delivery
     FROM valid_messages WHERE ts IS NOT NULL
 ),
-marked AS (
-    SELECT *, max(ts) OVER (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before,
-           max(ts) OVER () AS newest
-    FROM delivered
+watermarks AS (
+    SELECT delivery,
+           (SELECT max(ts) FROM delivered earlier WHERE earlier.delivery < d.delivery) - INTERVAL 1 MINUTE AS watermark
+    FROM (SELECT DISTINCT delivery FROM delivered) d
 )
 SELECT monitor_id, bucket_ts, sum(speed)::BIGINT AS speed_sum, count(*) AS vehicle_count
-FROM marked
-WHERE bucket_ts + INTERVAL 2 MINUTE <= newest AND coalesce(bucket_ts + INTERVAL 2 MINUTE > newest_before, true)
+FROM delivered JOIN watermarks USING (delivery)
+WHERE (watermark IS NULL OR bucket_ts + INTERVAL 1 MINUTE > watermark)
+  AND bucket_ts + INTERVAL 1 MINUTE <= (SELECT max(ts) FROM delivered) - INTERVAL 1 MINUTE
 GROUP BY ALL HAVING sum(speed) > 0

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamcast.parallel import side_by_side
+from jamcast.parallel import run_concurrently
 from jamcast.plans.inputs import Inputs
 from jamcast.sources import schemas
 from jamcast.sources.files import read_table
@@ -154,7 +154,7 @@ def stream_continuous_retraining(spark: SparkSession, data_dir: str, n_deliverie
     """
     data = _Replay(spark, data_dir)
     stores = Stores(spark, data.locations())
-    side_by_side(
+    run_concurrently(
         spark,
         lambda: stores.buckets.seed_from_log(data.writes),
         lambda: stores.models.seed(data.read("saved_models")),

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamcast.jobs import cycle, publishing, training
 from jamcast.learning import clustering, discovery, hourly, pooled, ridge, tuning
+from jamcast.operators.examples import report_lines
 from jamcast.operators.features import MINUTE_FRAME, features_at, labelled_examples, within_lookback
 from jamcast.operators.forecasts import every_target_at
 from jamcast.operators.models import newest_per_target
 from jamcast.operators.profiles import slow_share_profiles
 from jamcast.plans.inputs import Inputs
+from jamcast.sources.folders import checkpointed
 from jamcast.sources.stores import Locations, Stores
 from jamcast.sources.topics import FolderTopic
 
@@ -28,7 +30,9 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report: each target's examples of the last hour, then the accuracy of its latest run."""
     data = Inputs(spark, data_dir)
     recent = within_lookback(labelled_examples(data.recent_buckets, data.relations), data.now)
-    return training.write_report(recent, newest_per_target(data.read("candidate_models")), data.workspace)
+    lines = checkpointed(report_lines(recent, newest_per_target(data.read("candidate_models"))))
+    training.write_report(lines, data.workspace)
+    return lines
 
 
 def publish_accepted_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,20 +61,20 @@ def tune_monitor_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour as classified by one model for the whole network, a fallback for targets without their own."""
     data = Inputs(spark, data_dir)
-    return pooled.classify_pooled(data.examples, data.now, data.workspace)
+    return pooled.classify_pooled(pooled.pooled_examples(data.buckets, data.relations), data.now, data.workspace)
 
 
 def train_jam_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each clear minute of the last hour, the learned chance that the next is congested."""
     data = Inputs(spark, data_dir)
-    return pooled.warn_of_jams(data.examples, data.now)
+    return pooled.warn_of_jams(pooled.pooled_examples(data.buckets, data.relations), data.now)
 
 
 def train_speed_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's speed in km/h for the coming minute, with its regression's error on the last hour."""
     data = Inputs(spark, data_dir)
     coming = every_target_at(data.relations, data.now + MINUTE_FRAME.periods(1))
-    features = features_at(coming, data.recent_buckets, data.relations)
+    features = features_at(coming, data.newest_frame, data.relations)
     predicted = ridge.predict_speeds(ridge.fit_speeds(data.examples, data.now), features)
     return predicted.select("target_id", "n_train", "n_test", "test_rmse", "next_speed")
 

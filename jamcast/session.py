@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The library gives the same results in any session; these settings only make it faster.
+The library gives the same results in any session; these settings only make it faster and leaner.
 """
 
 from collections.abc import Mapping
@@ -8,17 +8,35 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Settings that must be known before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # The default, INT96, has no column statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming jobs checkpoint intermediate rows in every batch; Spark clears those that are no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One streaming batch uses more generated classes than the default of 100, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the cluster or the command line has chosen a value.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, has no column statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Ingest holds a row per monitor and open minute, which outgrows the heap on a large network.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(name: str = "jamcast", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` override the recommended ones."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """Start or reuse a session. ``settings`` override all others."""
+    conf = SparkConf().setAll(list({**STARTUP_SETTINGS, **(settings or {})}.items()))
+    spark = SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -4,19 +4,18 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jamcast.sources import folders
 
-SMALL_INPUT_BYTES = 32 << 20
+SMALL_INPUT_BYTES = 12 << 20
 BYTES_PER_BATCH = 256 << 30
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    blank = F.from_json(F.lit("{}"), schema).alias("blank")
-    return spark.range(0).select(blank).select("blank.*").limit(0)
+    """An empty DataFrame that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(schema))
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -27,32 +26,33 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Like :func:`read_table`, for rows that cost much more to parse than to read.
 
-    A few megabytes of Parquet hold millions of such rows but are scanned by one or two tasks.
-    A small input is therefore dealt out to all cores first, by row position so that no key can
-    crowd a task. Large inputs have enough splits and are read as they are.
+    A few megabytes of Parquet hold millions of such rows but are scanned by one or two tasks. A small
+    input is therefore dealt out to all cores by its first column. A large one has enough splits.
     """
     rows = read_table(spark, path, schema)
     if folders.size_in_bytes(spark, path) > SMALL_INPUT_BYTES:
         return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, F.shiftright("_metadata.row_index", 9))
+    return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
 
 
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
-    """A Parquet file, or the files that arrive in a folder, as a stream. A backlog is taken in bounded batches."""
+    """A Parquet file, or the files that arrive in a folder, as a stream. A backlog comes in bounded batches."""
     # The file source refuses the path of a single file but accepts a pattern that matches it.
-    parent, slash, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
+    escaped = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path.rstrip("/"))
+    parent, slash, name = escaped.rpartition("/")
     limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
     return spark.readStream.schema(schema).options(**limits).parquet(f"{parent}{slash}{{{name}}}")
 
 
-def _editions(spark: SparkSession, path: str) -> list[int]:
-    return sorted((int(value) for value in folders.partition_values(spark, path, "edition")), reverse=True)
-
-
 def replace_output(
-    rows: DataFrame, path: str, *, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
+    rows: DataFrame,
+    path: str,
+    *,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options: str,
 ) -> DataFrame:
     """Make ``rows`` the content of the output at ``path`` and return them as read back.
 
@@ -61,22 +61,30 @@ def replace_output(
     editions is left to the file system's retention rules.
     """
     spark = rows.sparkSession
-    edition = f"{path}/edition={max(_editions(spark, path), default=0) + 1}"
+    number = max(folders.numbered_folders(spark, path, "edition"), default=0) + 1
+    edition = f"{path}/edition={number}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.save(edition, format=file_format, partitionBy=list(partition_by) or None, **options)
     return spark.read.load(edition, format=file_format, schema=rows.schema, **options).select(*rows.columns)
 
 
-def current_edition(spark: SparkSession, path: str) -> str:
-    """The folder that holds the present content of an output."""
-    for number in _editions(spark, path):
+def current_edition(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the present content of an output; None before any run has completed."""
+    for number in reversed(folders.numbered_folders(spark, path, "edition")):
         if folders.exists(spark, f"{path}/edition={number}/_SUCCESS"):
             return f"{path}/edition={number}"
-    raise FileNotFoundError(f"no complete output under {path}")
+    return None
 
 
-def read_output(
-    spark: SparkSession, path: str, *, file_format: str = "parquet", schema: StructType | str | None = None
-) -> DataFrame:
+def read_output(spark: SparkSession, path: str, schema: str | None = None, file_format: str = "parquet") -> DataFrame:
     """The present content of an output written with :func:`replace_output`."""
-    return spark.read.load(current_edition(spark, path), format=file_format, schema=schema)
+    edition = current_edition(spark, path)
+    if edition is None:
+        raise FileNotFoundError(f"no complete output under {path}")
+    return spark.read.load(edition, format=file_format, schema=schema)
+
+
+def read_output_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like :func:`read_output`, for a Parquet output that starts out empty."""
+    edition = current_edition(spark, path)
+    return no_rows(spark, schema) if edition is None else read_table(spark, edition, schema)

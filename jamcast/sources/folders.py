@@ -1,15 +1,15 @@
 """Folders on the cluster's file system, and the shared place for intermediate results."""
 
-import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _located(spark: SparkSession, path: str):
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for any supported URI."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -17,34 +17,34 @@ def _located(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, hadoop_path = _located(spark, path)
+    file_system, hadoop_path = _hadoop_path(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
-    file_system, hadoop_path = _located(spark, path)
+    file_system, hadoop_path = _hadoop_path(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly under ``path``."""
-    file_system, hadoop_path = _located(spark, path)
+def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers of the ``<name>=<number>`` folders directly under ``path``, in order."""
+    file_system, hadoop_path = _hadoop_path(spark, path)
     if not file_system.exists(hadoop_path):
         return []
-    names = (child.getPath().getName() for child in file_system.listStatus(hadoop_path))
-    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+    children = (child.getPath().getName().partition("=") for child in file_system.listStatus(hadoop_path))
+    return sorted(int(number) for prefix, _, number in children if prefix == name)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    A cluster has to name it. Only a local session falls back to a temporary folder.
+    A cluster has to name it. Only a session on one machine falls back to a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
         folder = tempfile.mkdtemp(prefix="jamcast-")
     if context.getCheckpointDir() is None:
@@ -52,9 +52,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_workspace(spark: SparkSession, name: str) -> str:
+def new_workspace(spark: SparkSession) -> str:
     """An unused path in the shared folder, for the stores and outputs of one run."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/jamcast-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

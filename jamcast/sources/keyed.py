@@ -6,35 +6,39 @@ nothing that readers see. A table takes one writer at a time.
 """
 
 import time
-from collections.abc import Collection, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jamcast.functions.clock import as_digits, hour_digits, instant
+from jamcast.functions.clock import MINUTE, period_index
+from jamcast.functions.columns import ColumnLike
+from jamcast.functions.spans import MINUTES_PER_HOUR, Span, in_any, spans_of
 from jamcast.operators.latest import last_per_key
 from jamcast.sources import folders
 from jamcast.sources.files import no_rows
 
-_MAX_PUSHED_RANGES = 50
+SEED_WRITE_ID = -1
 
 
 class KeyedTable:
     """A table with one row per value of ``keys``.
 
-    ``period`` names the folder of a row, such as its day, and must be the same for all writes of
-    a key. Readers that name their periods list and open only those folders.
+    ``filed_by`` is a time that all writes of a key share. It gives the table a folder per hour, and
+    reads that name ``spans`` of time open only the folders that those touch.
 
     Reads take ``before``, a write id, to see the table as it was before that write. A stream that
     writes under its batch numbers thus never sees the first attempt of a batch that it retries.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], period: Column | None = None
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], filed_by: ColumnLike | None = None
     ) -> None:
-        self.spark, self.path, self.keys, self.period = spark, path, list(keys), period
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.filed_by = filed_by
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._log_schema = f"{schema}, write_id BIGINT, deleted BOOLEAN"
 
@@ -42,133 +46,87 @@ class KeyedTable:
         """Whether anything was ever written."""
         return folders.exists(self.spark, self.path)
 
-    def periods(self) -> list[str]:
-        """The periods that have a folder, in order."""
-        return sorted(folders.partition_values(self.spark, self.path, "period"))
+    def hours(self) -> list[int]:
+        """The hours, counted from the epoch, that have a folder."""
+        return folders.numbered_folders(self.spark, self.path, "epoch_hour")
 
-    def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, write_id: int | None = None) -> int:
+    def upsert(self, rows: DataFrame, write_id: int | None = None, *, delete_where: Column | None = None) -> int:
         """Insert or replace ``rows``, one per key, but remove the keys of those that match ``delete_where``.
 
         Returns the ``write_id`` that orders the write, by default the wall clock in microseconds.
         """
-        write_id = time.time_ns() // 1000 if write_id is None else write_id
+        if write_id is None:
+            write_id = time.time_ns() // 1000
         self.append(rows.withColumn("write_id", F.lit(write_id).cast("long")), delete_where)
         return write_id
 
     def apply(self, changes: DataFrame, write_id: int | None = None) -> None:
         """Upsert the output of :func:`~jamcast.operators.latest.differences`."""
-        self.upsert(changes, delete_where=F.col("action") == "deleted", write_id=write_id)
+        self.upsert(changes, write_id, delete_where=F.col("action") == "deleted")
 
     def seed(self, rows: DataFrame) -> None:
         """Load starting rows. They rank below every upsert, so seeding again undoes nothing."""
-        self.upsert(rows, write_id=-1)
+        self.upsert(rows, SEED_WRITE_ID)
 
     def append(self, writes: DataFrame, delete_where: Column | None = None) -> None:
         """Add writes that bring their own ``write_id``."""
         self._write(writes.withColumn("deleted", F.lit(delete_where).cast("boolean")), self.path)
 
-    def _write(self, writes: DataFrame, path: str) -> None:
-        folder = [] if self.period is None else [self.period.alias("period")]
-        rows = writes.select(*self.columns, "write_id", "deleted", *folder)
-        rows.write.parquet(path, mode="append", partitionBy="period" if folder else None)
-
-    def log(self, periods: Collection[str] | None = None) -> DataFrame:
-        """Every write, with its ``write_id`` and ``deleted`` flag, optionally of some periods only.
+    def compact_into(self, path: str) -> None:
+        """Copy the standing writes to a new table of few, large files, leaving behind all that were replaced."""
+        self._write(last_per_key(self.log(), self.keys, "write_id"), path, clustered=True)
+
+    def _write(self, writes: DataFrame, path: str, clustered: bool = False) -> None:
+        rows, folder = writes.select(*self.columns, "write_id", "deleted"), []
+        if self.filed_by is not None:
+            # Unlike a timestamp, a plain number has column statistics under any session's settings.
+            rows = rows.withColumn("epoch_minute", F.coalesce(period_index(self.filed_by, MINUTE), F.lit(0)))
+            rows = rows.withColumn("epoch_hour", F.floor(F.col("epoch_minute") / MINUTES_PER_HOUR))
+            folder = ["epoch_hour"]
+        if clustered:
+            rows = rows.hint("rebalance", *folder)
+        rows.write.parquet(path, mode="append", partitionBy=folder)
+
+    def log(self, spans: Sequence[Span] | None = None, *, before: int | None = None) -> DataFrame:
+        """The writes with their ``write_id`` and ``deleted`` flag: all, or at least those within ``spans``.
 
         A plain Parquet table with the declared columns, such as an export, is read whole, as if seeded.
         """
-        if periods is not None and (present := self.periods()):
-            paths = [f"{self.path}/period={period}" for period in present if period in periods]
+        hours = [] if spans is None else self.hours()
+        if hours:
+            wanted = [span.hours() for span in spans]
+            paths = [f"{self.path}/epoch_hour={hour}" for hour in hours if any(hour in some for some in wanted)]
         else:
             paths = [self.path] if self.exists() else []
         if not paths:
             return no_rows(self.spark, self._log_schema)
-        writes = self.spark.read.schema(self._log_schema).parquet(*paths)
-        return writes.selectExpr(*self.columns, "coalesce(write_id, -1) AS write_id", "deleted IS TRUE AS deleted")
-
-    def log_near(self, rows: DataFrame) -> DataFrame:
-        """A part of the log that holds every write to the keys of ``rows``."""
-        return self.log()
-
-    def _standing(self, writes: DataFrame, before: int | None, with_deleted: bool = False) -> DataFrame:
-        if before is not None:
-            writes = writes.where(f"write_id < {before}")
-        standing = last_per_key(writes, self.keys, "write_id")
-        return (standing if with_deleted else standing.where("NOT deleted")).selectExpr(*self.columns)
-
-    def read(self, *, before: int | None = None) -> DataFrame:
-        """All rows that stand."""
-        return self._standing(self.log(), before)
-
-    def lookup(self, wanted: DataFrame, *, before: int | None = None, with_deleted: bool = False) -> DataFrame:
-        """The rows that stand for the keys in ``wanted``; ``with_deleted`` adds the last values of removed ones."""
-        writes = self.log_near(wanted).join(wanted.select(*self.keys), self.keys, "left_semi")
-        return self._standing(writes, before, with_deleted)
-
-    def fold(self, increments: DataFrame, combine: Sequence[Column], *, before: int) -> DataFrame:
-        """``increments``, one per key, merged with the stored rows of their keys by the aggregates ``combine``."""
+
+        writes = self.spark.read.schema(f"{self._log_schema}, epoch_minute BIGINT").parquet(*paths)
+        if hours:
+            writes = writes.where(in_any(spans, lambda span: f"epoch_minute BETWEEN {span.first} AND {span.last}"))
+        writes = writes.selectExpr(
+            *self.columns, f"coalesce(write_id, {SEED_WRITE_ID}) AS write_id", "deleted IS TRUE AS deleted"
+        )
+        return writes if before is None else writes.where(f"write_id < {before}")
+
+    def read(self, spans: Sequence[Span] | None = None, *, before: int | None = None) -> DataFrame:
+        """The rows that stand: all, or at least those within ``spans``."""
+        standing = last_per_key(self.log(spans, before=before), self.keys, "write_id")
+        return standing.where("NOT deleted").select(*self.columns)
+
+    def merged_with(
+        self, increments: DataFrame, combine: Sequence[Column], *, before: int, spans: Sequence[Span] | None = None
+    ) -> DataFrame:
+        """``increments``, one per key, combined by some aggregates with the values last written for their keys.
+
+        The values of a removed key count too, so a row that is only hidden can come back. A caller
+        that has checkpointed the increments and knows their ``spans`` saves both steps by passing them.
+        """
         if not self.exists():
             return increments
-        increments = folders.checkpointed(increments)
-        stored = self.lookup(increments, before=before, with_deleted=True).select(*increments.columns)
+        if spans is None:
+            increments = folders.checkpointed(increments)
+            spans = spans_of(increments, self.filed_by)
+        writes = self.log(spans, before=before).join(increments, self.keys, "left_semi")
+        stored = last_per_key(writes, self.keys, "write_id").select(*increments.columns)
         return increments.unionByName(stored).groupBy(*self.keys).agg(*combine)
-
-    def compact_into(self, path: str) -> None:
-        """Copy the standing writes to a new table, leaving behind all that were replaced."""
-        standing = last_per_key(self.log(), self.keys, "write_id")
-        order = self.keys if self.period is None else [self.period, *self.keys]
-        self._write(standing.repartitionByRange(*order), path)
-
-
-class HourlyTable(KeyedTable):
-    """A keyed table with a folder per UTC hour of ``time_column``. A lookup reads only the times it asks about."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time_column: str) -> None:
-        super().__init__(spark, path, schema, keys, hour_digits(time_column))
-        self.time_column = time_column
-
-    def log_near(self, rows: DataFrame) -> DataFrame:
-        """The writes that lie, hour by hour, between the earliest and the latest time of ``rows``."""
-        if not self.exists():
-            return self.log()
-        micros = F.unix_micros(self.time_column)
-        hours = rows.groupBy(self.period).agg(F.min(micros), F.max(micros)).collect()
-        writes = self.log({hour for hour, _, _ in hours})
-        if len(hours) > _MAX_PUSHED_RANGES:
-            return writes
-        ranges = (f"{self.time_column} BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for _, a, b in hours)
-        return writes.where(" OR ".join(ranges) or "false")
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The rows of all keys that stand at the times of ``rows``, and possibly others close by."""
-        return self._standing(self.log_near(rows), None)
-
-    def read_since(self, first: datetime, *, before: int | None = None) -> DataFrame:
-        """The rows that stand from the time ``first`` on."""
-        writes = self.log({hour for hour in self.periods() if hour >= as_digits(first)[:10]})
-        return self._standing(writes.where(F.col(self.time_column) >= instant(first)), before)
-
-
-class RollingTable(KeyedTable):
-    """A keyed table that a stream updates in every batch, such as one with a row per monitor.
-
-    Its log would grow without end. Every ``batches_per_folder`` batches the standing rows are
-    therefore copied to a new folder, and readers need only the last two folders.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], batches_per_folder: int = 20
-    ) -> None:
-        folder = F.expr(f"lpad(write_id div {batches_per_folder}, 12, '0')")
-        super().__init__(spark, path, schema, keys, folder)
-        self.batches_per_folder = batches_per_folder
-
-    def log(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The writes of the last two folders, among which are all that stand."""
-        return super().log(self.periods()[-2:] if periods is None else periods)
-
-    def update(self, rows: DataFrame, batch_id: int, *, delete_where: Column | None = None) -> None:
-        """Upsert the changes of one batch. Every batch has to call this, even one without changes."""
-        if batch_id and batch_id % self.batches_per_folder == 0:
-            self.upsert(self.read(before=batch_id).join(rows, self.keys, "left_anti"), write_id=batch_id)
-        self.upsert(rows, delete_where=delete_where, write_id=batch_id)

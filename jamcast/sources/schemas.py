@@ -35,3 +35,6 @@ BUCKETS = (
     "monitor_id STRING, bucket_ts TIMESTAMP, speed_sum BIGINT, vehicle_count BIGINT, "
     "avg_speed DOUBLE, speed_class INT, bucket_date DATE"
 )
+
+# A whole hash of the bucket store, with its fields as a JSON object.
+HASHES = "hash_key STRING, n_fields INT, entries STRING"

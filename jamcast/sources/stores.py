@@ -1,19 +1,20 @@
 """The stores through which ingest, training and prediction talk to each other."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from datetime import datetime
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.functions.clock import as_digits, hour_digits
-from jamcast.functions.entries import ENTRY_KEY, bucket_entry, prediction_entry
+from jamcast.functions.clock import parse_minute
+from jamcast.functions.entries import ENTRY_KEY, bucket_entry, entry_minute, prediction_entry
+from jamcast.functions.spans import MINUTES_PER_HOUR, Span, spans_of
 from jamcast.operators import buckets
-from jamcast.operators.features import MINUTE_FRAME, Frame, input_times
-from jamcast.operators.latest import last_per_key
+from jamcast.operators.features import MINUTE_FRAME
+from jamcast.operators.latest import group_by_hashed, last_per_key
 from jamcast.operators.models import current_models
 from jamcast.sources import schemas
 from jamcast.sources.files import read_table
@@ -21,15 +22,14 @@ from jamcast.sources.keyed import KeyedTable
 
 
 class EntryStore(KeyedTable):
-    """A key-value store of hashes, with a folder for each day that the keys begin with."""
+    """A key-value store of hashes, filed by the minute that each entry is about."""
 
-    def __init__(self, spark: SparkSession, path: str, day_pattern: str) -> None:
-        day = F.expr(f"coalesce(regexp_substr(hash_key, '^{day_pattern}'), 'malformed')")
-        super().__init__(spark, path, schemas.ENTRIES, ENTRY_KEY, day)
+    def __init__(self, spark: SparkSession, path: str, minute: Column) -> None:
+        super().__init__(spark, path, schemas.ENTRIES, ENTRY_KEY, filed_by=minute)
 
-    def writes(self, days: Collection[str] | None = None) -> DataFrame:
+    def writes(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """The write log, in which a removal is a write without a value."""
-        return self.log(days).withColumn("hash_value", F.expr("if(deleted, NULL, hash_value)"))
+        return self.log(spans).withColumn("hash_value", F.expr("if(deleted, NULL, hash_value)"))
 
     def seed_from_log(self, writes: DataFrame) -> None:
         """Start from the standing entries of another store's write log, malformed ones too."""
@@ -40,48 +40,48 @@ class EntryStore(KeyedTable):
 
         ``action`` is ``inserted``, ``replaced`` (even by an equal value) or ``kept``.
         """
-        entries = self.writes().groupBy(*self.keys).agg(
+        entries = group_by_hashed(self.writes(), self.keys).agg(
             F.expr("max_by(hash_value, write_id) AS hash_value"),
             F.expr(f"max_by(hash_value, write_id) FILTER (WHERE write_id < {write_id}) AS previous_value"),
             F.expr(f"max(write_id) >= {write_id} AS written"),
         )
-        action = "if(written, nvl2(previous_value, 'replaced', 'inserted'), 'kept') AS action"
-        return entries.where("hash_value IS NOT NULL").selectExpr("* EXCEPT (written)", action)
+        action = F.when(~F.col("written"), "kept").when(F.isnull("previous_value"), "inserted").otherwise("replaced")
+        return entries.where("hash_value IS NOT NULL").select(*self.columns, "previous_value", action.alias("action"))
 
 
 class BucketStore(EntryStore):
     """Speed sums and vehicle counts: a hash per day and monitor, with a field per minute."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "[0-9]{8}")
+        super().__init__(spark, path, entry_minute())
 
     def put(self, totals: DataFrame) -> int:
         """Replace the entries of these minute totals; a total that makes no bucket removes its entry."""
         return self.upsert(totals.select(*bucket_entry(), "speed_sum"), delete_where=~buckets.is_moving())
 
-    def between(self, first: datetime, last: datetime) -> DataFrame:
-        """The current buckets of the minutes from ``first`` through ``last``."""
-        days = {day for day in self.periods() if as_digits(first)[:8] <= day <= as_digits(last)[:8]}
-        return buckets.current_buckets(buckets.writes_between(self.writes(days), first, last))
+    def within(self, spans: Sequence[Span]) -> DataFrame:
+        """The current buckets of some spans of minutes."""
+        return buckets.current_buckets(buckets.writes_within(self.writes(spans), spans))
 
     def feeding(self, anchors: DataFrame) -> DataFrame:
-        """The current buckets of just those hours that the features of ``anchors`` read."""
-        needed = input_times(anchors).select(hour_digits("bucket_ts")).distinct()
-        hours = [hour for (hour,) in needed.collect()]
-        in_hours = F.expr("concat(left(hash_key, 8), left(hash_field, 2))").isin(hours)
-        return buckets.current_buckets(self.writes({hour[:8] for hour in hours}).where(in_hours))
+        """The current buckets of the minutes that the features of ``anchors`` read."""
+        asked = spans_of(anchors, "anchor_ts")
+        return self.within([Span(span.first - MINUTE_FRAME.lags, span.last - 1) for span in asked])
 
     def latest_minute(self) -> datetime | None:
-        """The latest minute of any current bucket, found by going back one day at a time."""
-        newest_first = [{day} for day in reversed(self.periods()) if day.isdigit()] or [None]
-        return next(filter(None, (buckets.latest_minute(self.writes(days)) for days in newest_first)), None)
+        """The latest minute of any current bucket. The rest is searched only if the newest hour has none."""
+        if hours := self.hours():
+            newest_hour = Span(hours[-1] * MINUTES_PER_HOUR)
+            if latest := buckets.latest_minute(self.writes([newest_hour])):
+                return latest
+        return buckets.latest_minute(self.writes())
 
 
 class PredictionStore(EntryStore):
     """Predicted classes: a hash per minute, with a field per target."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "[0-9]{4}-[0-9]{2}-[0-9]{2}")
+        super().__init__(spark, path, parse_minute("hash_key"))
 
     def put(self, forecasts: DataFrame) -> int:
         """Replace the entries of those forecasts that have a class."""
@@ -107,11 +107,12 @@ class Locations:
         return cls(**{field.name: f"{root}/{field.name}" for field in fields(cls)} | elsewhere)
 
 
+@dataclass(frozen=True)
 class Stores:
     """The tables at some locations. Every read sees them as they are at that moment."""
 
-    def __init__(self, spark: SparkSession, locations: Locations) -> None:
-        self.spark, self.locations = spark, locations
+    spark: SparkSession
+    locations: Locations
 
     @cached_property
     def buckets(self) -> BucketStore:
@@ -137,7 +138,6 @@ class Stores:
         """The targets and their lists."""
         return read_table(self.spark, self.locations.relations, schemas.RELATIONS)
 
-    def current_models(self, frame: Frame = MINUTE_FRAME) -> DataFrame:
+    def current_models(self) -> DataFrame:
         """Each target's usable published model, loaded through the registry."""
-        registry = self.registry.read()
-        return current_models(registry, self.models.lookup(registry), self.relations(), frame)
+        return current_models(self.registry.read(), self.models.read(), self.relations())

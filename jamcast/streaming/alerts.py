@@ -4,51 +4,50 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jamcast.functions.clock import END_OF_TIME, aggregate_time
+from jamcast.functions.spans import Span
 from jamcast.functions.speeds import CLEAR, CONGESTED, speed_verdict
 from jamcast.operators.buckets import BUCKET_KEY, as_buckets
 from jamcast.operators.latest import differences, last_per_key
 from jamcast.operators.messages import valid_readings
-from jamcast.parallel import side_by_side
+from jamcast.parallel import run_concurrently
+from jamcast.sources.files import read_output_or_empty, replace_output
 from jamcast.sources.folders import checkpointed
-from jamcast.sources.keyed import HourlyTable, RollingTable
+from jamcast.sources.keyed import KeyedTable
 from jamcast.streaming.corrections import add_arrivals
 from jamcast.streaming.ingest import totals_table
 from jamcast.streaming.runner import LIVE, Pace, start_batches
 
+# A monitor's state is its last alert. One that has had none is clear.
 _STATE = "monitor_id STRING, bucket_ts TIMESTAMP, verdict STRING"
 
 
-def alerts_table(spark: SparkSession, path: str) -> HourlyTable:
+def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
     """What :func:`start_alerts` writes."""
-    return HourlyTable(spark, path, f"{_STATE}, avg_speed DOUBLE, previous_alert_ts TIMESTAMP", BUCKET_KEY, "bucket_ts")
+    schema = f"{_STATE}, avg_speed DOUBLE, previous_alert_ts TIMESTAMP"
+    return KeyedTable(spark, path, schema, BUCKET_KEY, filed_by="bucket_ts")
 
 
-def _states_before(touched: DataFrame, last_alerts: DataFrame, in_doubt: DataFrame) -> DataFrame:
-    """Each touched monitor's last alert before those ``in_doubt``; without one it is clear, with a null time.
+def _states_before(recent_alerts: DataFrame, states: DataFrame) -> DataFrame:
+    """The monitors' ``states`` as they were before their most recent alerts.
 
-    Verdicts alternate, so the first alert in doubt tells both the time and the verdict of the one before it.
+    Verdicts alternate, so the first of those alerts tells both the time and the verdict of the one before it.
     """
     opposite = F.when(F.min_by("verdict", "bucket_ts") == CLEAR, CONGESTED).otherwise(CLEAR)
-    rewound = in_doubt.groupBy("monitor_id").agg(
+    rewound = recent_alerts.groupBy("monitor_id").agg(
         F.min_by("previous_alert_ts", "bucket_ts").alias("bucket_ts"), opposite.alias("verdict")
     )
-    options = (
-        touched.selectExpr("monitor_id", "timestamp(NULL) AS bucket_ts", f"'{CLEAR}' AS verdict", "0 AS precedence")
-        .unionByName(last_alerts.selectExpr("*", "1 AS precedence"))
-        .unionByName(rewound.selectExpr("*", "2 AS precedence"))
-    )
-    return last_per_key(options, ["monitor_id"], "precedence").drop("precedence")
+    unchanged = states.join(rewound, "monitor_id", "left_anti")
+    return unchanged.unionByName(rewound.where("bucket_ts IS NOT NULL"))
 
 
-def _turns(states: DataFrame, buckets: DataFrame) -> DataFrame:
+def _verdict_changes(states: DataFrame, buckets: DataFrame) -> DataFrame:
     """The starting ``states``, which have no speed, and each later bucket that changes its monitor's verdict."""
     verdicts = buckets.select(*BUCKET_KEY, speed_verdict().alias("verdict"), "avg_speed")
     in_order = Window.partitionBy("monitor_id").orderBy("bucket_ts")
     return (
         states.unionByName(verdicts, allowMissingColumns=True)
-        .withColumn("verdict_before", F.lag("verdict").over(in_order))
-        .where("verdict IS DISTINCT FROM verdict_before")
+        .withColumn("verdict_before", F.lag("verdict", default=CLEAR).over(in_order))
+        .where("avg_speed IS NULL OR verdict != verdict_before")
         .select(*verdicts.columns, F.lag("bucket_ts").over(in_order).alias("previous_alert_ts"))
     )
 
@@ -57,30 +56,28 @@ def start_alerts(messages: DataFrame, path: str, checkpoint: str, pace: Pace = L
     """Keep a row for every minute in which a monitor's verdict turns. All start clear; silence changes nothing.
 
     An alert is raised as soon as the open minute warrants it, so more readings can revise or
-    withdraw it. A batch reconsiders each monitor from its earliest touched minute on and writes
-    only the alerts that are new or differ.
+    withdraw it. A batch reconsiders the time from its earliest minute on, and writes only the
+    alerts that are new or differ.
     """
     spark = messages.sparkSession
-    alerts, buckets = alerts_table(spark, path), totals_table(spark, f"{checkpoint}/buckets")
-    last_alerts = RollingTable(spark, f"{checkpoint}/last_alerts", _STATE, ["monitor_id"])
+    alerts = alerts_table(spark, path)
+    buckets = totals_table(spark, f"{checkpoint}/buckets")
 
     def update(readings: DataFrame, batch_id: int) -> None:
-        changed = add_arrivals(buckets, readings, batch_id)
-        earliest = aggregate_time(changed, F.min("bucket_ts")) or END_OF_TIME
-        touched = changed.groupBy("monitor_id").agg(F.min("bucket_ts").alias("since"))
-
-        def reconsidered(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "monitor_id").where("bucket_ts >= since").drop("since")
-
-        in_doubt = reconsidered(alerts.read_since(earliest, before=batch_id))
-        states = _states_before(touched, last_alerts.lookup(touched, before=batch_id), in_doubt)
-        turns = checkpointed(_turns(states, reconsidered(as_buckets(buckets.read_since(earliest)))))
-        revisions = differences(in_doubt, turns.where("avg_speed IS NOT NULL"), BUCKET_KEY)
-        new_states = last_per_key(turns, ["monitor_id"], F.struct("bucket_ts"))
-        side_by_side(
+        _, touched = add_arrivals(buckets, readings, batch_id)
+        onwards = [Span(touched[0].first)] if touched else []
+        recent_alerts = alerts.read(onwards, before=batch_id)
+        states = read_output_or_empty(spark, f"{checkpoint}/states/{batch_id}", _STATE)
+        changes = checkpointed(
+            _verdict_changes(_states_before(recent_alerts, states), as_buckets(buckets.read(onwards)))
+        )
+        revisions = differences(recent_alerts, changes.where("avg_speed IS NOT NULL"), BUCKET_KEY)
+        new_states = last_per_key(changes.select(*states.columns), ["monitor_id"], "bucket_ts")
+        run_concurrently(
             spark,
             lambda: alerts.apply(revisions, batch_id),
-            lambda: last_alerts.update(new_states, batch_id),
+            lambda: replace_output(new_states, f"{checkpoint}/states/{batch_id + 1}"),
         )
 
-    return start_batches(valid_readings(messages), update, f"{checkpoint}/query", pace)
+    readings = valid_readings(messages.select("payload", "received_at"))
+    return start_batches(readings, update, f"{checkpoint}/query", pace)

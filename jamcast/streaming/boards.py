@@ -1,74 +1,64 @@
 """Live tables that follow the write logs of the two stores."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jamcast.functions.clock import EPOCH, aggregate_time, instant, periods_between
+from jamcast.functions.clock import EPOCH, aggregate_times, instant, periods_between
+from jamcast.functions.spans import MINUTES_PER_HOUR, Span, spans_of
 from jamcast.functions.speeds import average_speed, speed_class, speed_verdict
 from jamcast.operators.buckets import BUCKET_KEY, is_moving, parse_writes
 from jamcast.operators.forecasts import parse_prediction_writes
 from jamcast.operators.latest import last_per_key
+from jamcast.sources.files import read_output_or_empty, replace_output
 from jamcast.sources.folders import checkpointed
-from jamcast.sources.keyed import HourlyTable, RollingTable
+from jamcast.sources.keyed import KeyedTable
 from jamcast.streaming.ingest import TOTALS, totals_table
 from jamcast.streaming.runner import LIVE, Pace, start_batches
 
 
-def _status_table(spark: SparkSession, path: str) -> RollingTable:
-    return RollingTable(spark, path, TOTALS, ["monitor_id"])
-
-
 def _newest_buckets(entries: DataFrame) -> DataFrame:
-    """Per monitor its latest well-formed entry, or a row of nulls if there is none among ``entries``."""
-    return last_per_key(entries, ["monitor_id"], F.when(is_moving(), F.col("bucket_ts")))
+    """Per monitor, the latest of its standing entries that is well-formed."""
+    return last_per_key(entries.where(is_moving()), ["monitor_id"], "bucket_ts")
 
 
-def _fall_back(lost: DataFrame, entries: HourlyTable) -> DataFrame:
-    """The newest remaining buckets of monitors that lost the one ``shown``. One is usually in the hour before."""
-    oldest = aggregate_time(lost, F.min("shown"))
-    recent = checkpointed(
-        _newest_buckets(entries.read_since(oldest - timedelta(hours=1)).join(lost, "monitor_id", "left_semi"))
-    )
-    if recent.where("bucket_ts IS NULL").isEmpty():
-        return recent
-    return _newest_buckets(entries.read().join(lost, "monitor_id", "left_semi"))
+def _next_newest(lost: DataFrame, history: KeyedTable) -> DataFrame:
+    """The newest remaining bucket of each monitor that has ``lost`` one.
+
+    Nearly always there is one in the hour before, and only otherwise is the whole history searched.
+    """
+    hour_before = [Span(span.first - MINUTES_PER_HOUR) for span in spans_of(lost, "bucket_ts")[:1]]
+    found = _newest_buckets(history.read(hour_before).join(lost, "monitor_id", "left_semi"))
+    if not hour_before or lost.join(found, "monitor_id", "left_anti").isEmpty():
+        return found
+    return _newest_buckets(history.read().join(lost, "monitor_id", "left_semi"))
 
 
 def start_status_board(writes: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE) -> StreamingQuery:
     """Keep each monitor's latest current bucket, from the bucket store's write log.
 
-    A batch compares what it touched with what is shown. Older entries are searched only for a
-    monitor whose shown bucket was destroyed by a malformed write.
+    A batch merges the minutes that it touched into the board. Older entries are searched only for
+    a monitor whose shown bucket was destroyed by a malformed write.
     """
     spark = writes.sparkSession
-    board, entries = _status_table(spark, path), totals_table(spark, f"{checkpoint}/entries")
-
-    def update(parsed: DataFrame, batch_id: int) -> None:
-        touched = checkpointed(last_per_key(parsed, BUCKET_KEY, "write_id"))
-        entries.append(touched)
-        if not batch_id:
-            board.update(_newest_buckets(touched).dropna(), batch_id)
-            return
-        shown = board.lookup(touched, before=batch_id).select(*BUCKET_KEY)
-        contenders = entries.lookup(shown.unionByName(touched.select(*BUCKET_KEY)))
-        newest = checkpointed(
-            _newest_buckets(contenders).join(shown.withColumnRenamed("bucket_ts", "shown"), "monitor_id", "left")
-        )
-        is_lost = F.expr("shown IS NOT NULL AND (bucket_ts >= shown) IS NOT TRUE")
-        if not (lost := newest.where(is_lost)).isEmpty():
-            newest = newest.where(~is_lost).drop("shown").unionByName(_fall_back(lost, entries))
-        board.update(newest, batch_id, delete_where=F.isnull("bucket_ts"))
+    history = totals_table(spark, f"{checkpoint}/history")
+
+    def update(parsed: DataFrame, _: int) -> None:
+        parsed = checkpointed(parsed)
+        history.append(parsed)
+        touched = checkpointed(history.read(spans_of(parsed, "bucket_ts")))
+        shown = read_output_or_empty(spark, path, TOTALS)
+        untouched = shown.join(touched, list(BUCKET_KEY), "left_anti")
+        lost = shown.join(touched.where("speed_sum IS NULL"), list(BUCKET_KEY), "left_semi")
+        replace_output(_newest_buckets(touched.unionByName(untouched).unionByName(_next_newest(lost, history))), path)
 
     return start_batches(parse_writes(writes), update, f"{checkpoint}/query", pace)
 
 
 def read_status_board(spark: SparkSession, path: str) -> DataFrame:
     """The board, with each monitor's verdict and how many minutes it lags behind the freshest."""
-    board = _status_table(spark, path).read()
-    freshest = aggregate_time(board, F.max("bucket_ts")) or EPOCH
+    board = read_output_or_empty(spark, path, TOTALS)
+    freshest = aggregate_times(board, F.max("bucket_ts"))[0] or EPOCH
     return board.select(
         *BUCKET_KEY,
         "vehicle_count",
@@ -78,13 +68,13 @@ def read_status_board(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def outcomes_table(spark: SparkSession, path: str) -> HourlyTable:
+def outcomes_table(spark: SparkSession, path: str) -> KeyedTable:
     """What :func:`start_outcomes` writes. The two ids are those of the writes that stand on each side."""
     schema = (
         "target_id STRING, anchor_ts TIMESTAMP, predicted_class INT, actual_speed DOUBLE, actual_class INT, "
         "status STRING, prediction_id BIGINT, bucket_id BIGINT"
     )
-    return HourlyTable(spark, path, schema, ["target_id", "anchor_ts"], "anchor_ts")
+    return KeyedTable(spark, path, schema, ["target_id", "anchor_ts"], filed_by="anchor_ts")
 
 
 def start_outcomes(
@@ -114,7 +104,7 @@ def start_outcomes(
 
     def match(writes: DataFrame, batch_id: int) -> None:
         touched = writes.groupBy(*table.keys).agg(*last_of_each_side)
-        matched = table.fold(touched, last_of_each_side, before=batch_id)
+        matched = table.merged_with(touched, last_of_each_side, before=batch_id)
         judged = matched.withColumns({"actual_class": actual_class, "status": status.otherwise("wrong")})
         table.upsert(judged, delete_where=F.isnull("predicted_class"), write_id=batch_id)
 

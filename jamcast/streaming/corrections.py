@@ -1,36 +1,39 @@
 """Bucket tables that stay exact however late, or however often, a message comes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jamcast.functions.clock import MINUTE, period_start, shifted
-from jamcast.operators.buckets import BUCKET_KEY, is_moving, total_readings
+from jamcast.functions.spans import Span, spans_of
+from jamcast.operators.buckets import BUCKET_KEY, is_moving, summed_totals, total_readings
 from jamcast.operators.messages import valid_readings
-from jamcast.parallel import side_by_side
+from jamcast.operators.skew import never_broadcast
+from jamcast.parallel import run_concurrently
 from jamcast.sources.folders import checkpointed
-from jamcast.sources.keyed import HourlyTable
+from jamcast.sources.keyed import KeyedTable
 from jamcast.streaming.ingest import TOTALS, totals_table
 from jamcast.streaming.runner import LIVE, Pace, start_batches
 
 LATE_AFTER = 2 * MINUTE
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("speed_sum", "vehicle_count", *names)]
+def add_arrivals(table: KeyedTable, readings: DataFrame, batch_id: int) -> tuple[DataFrame, list[Span]]:
+    """Add a batch to a table of totals by minute of arrival, stamped with its end.
 
-
-def add_arrivals(table: HourlyTable, readings: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch to a table of totals by minute of arrival, stamped with its end. Returns the new totals."""
-    increments = total_readings(readings, time="received_at", stamp="end")
-    totals = checkpointed(table.fold(increments, _sums(), before=batch_id))
-    table.upsert(totals, delete_where=~is_moving(), write_id=batch_id)
-    return totals
+    Returns what the batch added to each bucket, and the minutes that those span.
+    """
+    increments = checkpointed(total_readings(readings, time="received_at", stamp="end"))
+    spans = spans_of(increments, "bucket_ts")
+    totals = table.merged_with(increments, summed_totals(), before=batch_id, spans=spans)
+    table.upsert(totals, batch_id, delete_where=~is_moving())
+    return increments, spans
 
 
-def corrected_table(spark: SparkSession, path: str) -> HourlyTable:
+def corrected_table(spark: SparkSession, path: str) -> KeyedTable:
     """What :func:`start_late_corrections` writes."""
-    return HourlyTable(spark, path, f"{TOTALS}, n_late BIGINT, last_received_at TIMESTAMP", BUCKET_KEY, "bucket_ts")
+    schema = f"{TOTALS}, n_late BIGINT, last_received_at TIMESTAMP"
+    return KeyedTable(spark, path, schema, BUCKET_KEY, filed_by="bucket_ts")
 
 
 def start_late_corrections(messages: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE) -> StreamingQuery:
@@ -41,41 +44,48 @@ def start_late_corrections(messages: DataFrame, path: str, checkpoint: str, pace
     table = corrected_table(messages.sparkSession, path)
     is_late = F.col("received_at") >= shifted(period_start("ts", MINUTE), LATE_AFTER)
     lateness = [F.count_if(is_late).alias("n_late"), F.max("received_at").alias("last_received_at")]
-    combine = [*_sums("n_late"), F.max("last_received_at").alias("last_received_at")]
+    combine = [
+        *summed_totals(),
+        F.sum("n_late").alias("n_late"),
+        F.max("last_received_at").alias("last_received_at"),
+    ]
 
     def correct(readings: DataFrame, batch_id: int) -> None:
-        totals = table.fold(total_readings(readings, *lateness), combine, before=batch_id)
-        table.upsert(totals, delete_where=~is_moving(), write_id=batch_id)
+        totals = table.merged_with(total_readings(readings, *lateness), combine, before=batch_id)
+        table.upsert(totals, batch_id, delete_where=~is_moving())
 
-    return start_batches(valid_readings(messages.where("ts IS NOT NULL")), correct, checkpoint, pace)
+    timed = messages.select("payload", "ts", "received_at").where("ts IS NOT NULL")
+    return start_batches(valid_readings(timed), correct, checkpoint, pace)
 
 
-def not_seen_before(rows: DataFrame, ledger: HourlyTable, batch_id: int) -> DataFrame:
-    """The ``rows`` whose key no earlier batch wrote to the ledger.
+def not_seen_before(rows: DataFrame, ledger: KeyedTable, batch_id: int) -> DataFrame:
+    """The ``rows``, one per key, whose key no earlier batch wrote to the ledger.
 
     A copy carries the time of its original, so only that part of the ledger is consulted.
     """
     rows = checkpointed(rows)
     if not ledger.exists():
         return rows
-    earlier = ledger.log_near(rows).where(F.col("write_id") < batch_id)
-    return checkpointed(rows.join(earlier, ledger.keys, "left_anti"))
+    earlier = ledger.log(spans_of(rows, ledger.filed_by), before=batch_id)
+    return checkpointed(rows.join(never_broadcast(earlier), ledger.keys, "left_anti"))
 
 
 def start_deduplicated_buckets(
     messages: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE
 ) -> StreamingQuery:
-    """Keep a table of totals by minute of arrival in which each ``message_id`` counts once."""
+    """Keep a table of totals by minute of arrival in which each ``message_id`` counts once.
+
+    Spark's streaming ``dropDuplicates`` would hold every id in its state for ever and send all copies
+    of a message to one task. Here copies collapse before the shuffle, and counted ids go to a table.
+    """
     spark = messages.sparkSession
     table = totals_table(spark, path)
     schema = "message_id BIGINT, received_at TIMESTAMP"
-    counted = HourlyTable(spark, f"{checkpoint}/counted", schema, ["message_id"], "received_at")
+    counted = KeyedTable(spark, f"{checkpoint}/counted", schema, ["message_id"], filed_by="received_at")
 
     def count_new(readings: DataFrame, batch_id: int) -> None:
-        fresh = not_seen_before(readings.distinct(), counted, batch_id)
-        side_by_side(
-            spark, lambda: add_arrivals(table, fresh, batch_id), lambda: counted.upsert(fresh, write_id=batch_id)
-        )
+        new = not_seen_before(readings.distinct(), counted, batch_id)
+        run_concurrently(spark, lambda: add_arrivals(table, new, batch_id), lambda: counted.upsert(new, batch_id))
 
-    readings = valid_readings(messages).select("message_id", "received_at", "monitor_id", "speed")
+    readings = valid_readings(messages.select("message_id", "payload", "received_at"))
     return start_batches(readings, count_new, f"{checkpoint}/query", pace)

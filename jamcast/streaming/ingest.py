@@ -9,24 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from jamcast.functions.clock import MINUTE, utc_date
 from jamcast.functions.speeds import average_speed, speed_class, speed_verdict
 from jamcast.operators.buckets import BUCKET_KEY, as_buckets, is_moving, speed_totals
-from jamcast.operators.messages import accepted, decode_messages, rejected, valid_readings
+from jamcast.operators.messages import invalid_messages, valid_readings
 from jamcast.sources.folders import checkpointed
-from jamcast.sources.keyed import HourlyTable
+from jamcast.sources.keyed import KeyedTable
 from jamcast.sources.stores import BucketStore, Locations
 from jamcast.streaming.runner import LIVE, Pace, start_appending, start_batches
 
 TOTALS = "monitor_id STRING, bucket_ts TIMESTAMP, speed_sum BIGINT, vehicle_count BIGINT"
 
 
-def totals_table(spark: SparkSession, path: str) -> HourlyTable:
+def totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """Typed totals per monitor and minute."""
-    return HourlyTable(spark, path, TOTALS, BUCKET_KEY, "bucket_ts")
+    return KeyedTable(spark, path, TOTALS, BUCKET_KEY, filed_by="bucket_ts")
 
 
-def sliding_table(spark: SparkSession, path: str) -> HourlyTable:
+def sliding_table(spark: SparkSession, path: str) -> KeyedTable:
     """What :func:`start_sliding_speed` writes."""
     schema = "monitor_id STRING, window_end TIMESTAMP, vehicle_count BIGINT, avg_speed DOUBLE, verdict STRING"
-    return HourlyTable(spark, path, schema, ["monitor_id", "window_end"], "window_end")
+    return KeyedTable(spark, path, schema, ["monitor_id", "window_end"], filed_by="window_end")
 
 
 def _window_totals(
@@ -47,11 +47,10 @@ def _start_minute_totals(
 
     Invalid messages go through a query of their own, so that a flood of them never enters the state.
     """
-    decoded = decode_messages(messages)
-    totals = _window_totals(accepted(decoded), "received_at", pace.horizon)
+    totals = _window_totals(valid_readings(messages), "received_at", pace.horizon)
     return [
         start_batches(totals, lambda batch, _: write(batch), f"{checkpoint}/totals", pace),
-        start_appending(rejected(decoded), quarantine, f"{checkpoint}/quarantine", pace),
+        start_appending(invalid_messages(messages), quarantine, f"{checkpoint}/quarantine", pace),
     ]
 
 

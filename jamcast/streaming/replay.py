@@ -1,29 +1,29 @@
 """Replaying a stored table through a streaming job, as it would have arrived."""
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.functions.clock import EPOCH, instant
+from jamcast.functions.clock import aggregate_times, instant
 from jamcast.sources.files import stream_table
 
 
 def even_cuts(rows: DataFrame, time_column: str, n_deliveries: int) -> list[datetime]:
     """The times that cut the span of ``rows`` into equally long deliveries."""
-    micros = F.unix_micros(time_column)
-    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    first, last = aggregate_times(rows, F.min(time_column), F.max(time_column))
     if first is None:
         return []
-    return [EPOCH + timedelta(microseconds=first + (last - first) * n // n_deliveries) for n in range(1, n_deliveries)]
+    return [first + (last - first) * part / n_deliveries for part in range(1, n_deliveries)]
 
 
 def deliveries(rows: DataFrame, time_column: str, cuts: Sequence[datetime], folder: str) -> Iterator[DataFrame]:
-    """Add the rows to ``folder`` up to one cut after another, yielding the folder's stream after each.
+    """Add the rows, which all have a time, to ``folder`` up to one cut after another.
 
-    The caller drains that stream with one and the same checkpoint, so every delivery is a restart.
+    Yields the folder's stream after each delivery. The caller drains it with one and the same
+    checkpoint, so every delivery is a restart.
     """
     arrival = F.col(time_column)
     for start, end in pairwise([None, *cuts, None]):

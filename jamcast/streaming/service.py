@@ -3,11 +3,10 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jamcast.jobs.training import train
-from jamcast.operators.forecasts import anchors_reading, forecast
-from jamcast.parallel import side_by_side
+from jamcast.operators.forecasts import anchors_after, forecast
+from jamcast.parallel import run_concurrently
 from jamcast.sources.folders import checkpointed
 from jamcast.sources.stores import Locations, Stores
 from jamcast.streaming.ingest import start_ingest
@@ -34,10 +33,10 @@ def run_service(
 
     def forecast_next_minute(changed: DataFrame) -> None:
         relations = stores.relations()
-        anchors = checkpointed(anchors_reading(changed, relations).where(F.col("lag") == 1))
+        anchors = checkpointed(anchors_after(changed, relations, max_lag=1))
         rows = forecast(anchors, stores.buckets.feeding(anchors), relations, stores.current_models())
         forecasts = checkpointed(rows.where("model_path IS NOT NULL").select(*table.columns))
-        side_by_side(spark, lambda: table.upsert(forecasts), lambda: stores.predictions.put(forecasts))
+        run_concurrently(spark, lambda: table.upsert(forecasts), lambda: stores.predictions.put(forecasts))
 
     queries, running = start_ingest(messages, locations, pace, on_stored=forecast_next_minute), True
     try:

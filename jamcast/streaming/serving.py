@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jamcast.functions.spans import Span
 from jamcast.functions.speeds import MISSING_SPEED
 from jamcast.operators.buckets import as_buckets
-from jamcast.operators.features import input_times
-from jamcast.operators.forecasts import anchors_reading, forecast
+from jamcast.operators.features import MINUTE_FRAME, features_at
+from jamcast.operators.forecasts import anchors_after, apply_models
 from jamcast.operators.messages import valid_readings
 from jamcast.operators.models import fitting
 from jamcast.operators.requests import QUESTION, answer_as_submitted, distinct_requests, with_problem
-from jamcast.parallel import side_by_side
+from jamcast.parallel import run_concurrently
 from jamcast.sources import schemas
 from jamcast.sources.folders import checkpointed
-from jamcast.sources.keyed import HourlyTable
+from jamcast.sources.keyed import KeyedTable
 from jamcast.sources.stores import Locations, Stores
 from jamcast.streaming.corrections import add_arrivals, not_seen_before
 from jamcast.streaming.ingest import totals_table
@@ -23,10 +24,10 @@ from jamcast.streaming.runner import LIVE, Pace, start_batches
 _FORECAST = "model_path STRING, predicted_class INT, verdict STRING"
 
 
-def forecasts_table(spark: SparkSession, path: str) -> HourlyTable:
+def forecasts_table(spark: SparkSession, path: str) -> KeyedTable:
     """Forecasts by target and minute."""
     schema = f"target_id STRING, anchor_ts TIMESTAMP, n_missing INT, {_FORECAST}"
-    return HourlyTable(spark, path, schema, QUESTION, "anchor_ts")
+    return KeyedTable(spark, path, schema, QUESTION, filed_by="anchor_ts")
 
 
 def start_rolling_forecast(
@@ -37,49 +38,60 @@ def start_rolling_forecast(
     A batch rescores just the forecasts that read a bucket which it changed, and withdraws one
     whose last minute has lost all its buckets.
     """
-    spark = messages.sparkSession
-    table, buckets = forecasts_table(spark, path), totals_table(spark, f"{checkpoint}/buckets")
-    is_due = F.expr(f"exists(slice(features, -size(related_ids), size(related_ids)), speed -> speed != {MISSING_SPEED})")
+    spark, lags = messages.sparkSession, MINUTE_FRAME.lags
+    table = forecasts_table(spark, path)
+    buckets = totals_table(spark, f"{checkpoint}/buckets")
+    list_length = (F.size("features") / lags).cast("int")
+    is_due = F.array_max(F.slice("features", -list_length, list_length)) > MISSING_SPEED
 
     def rescore(readings: DataFrame, batch_id: int) -> None:
-        anchors = checkpointed(anchors_reading(add_arrivals(buckets, readings, batch_id), relations))
-        recent = as_buckets(buckets.read_near(input_times(anchors)))
-        forecasts = forecast(anchors, recent, relations, models).where("model_path IS NOT NULL")
-        table.upsert(forecasts.where(is_due | (F.col("lag") == 1)), delete_where=~is_due, write_id=batch_id)
+        changed, touched = add_arrivals(buckets, readings, batch_id)
+        # A minute shares a frame with those less than `lags` minutes away.
+        nearby = buckets.read([Span(span.first - lags + 1, span.last + lags - 1) for span in touched])
+        vectors = features_at(anchors_after(changed, relations, lags), as_buckets(nearby), relations)
+        due_or_withdrawn = vectors.withColumn("is_due", is_due).where("is_due OR lag = 1")
+        forecasts = apply_models(due_or_withdrawn, models).where("model_path IS NOT NULL")
+        table.upsert(forecasts, batch_id, delete_where=~F.col("is_due"))
 
-    return start_batches(valid_readings(messages), rescore, f"{checkpoint}/query", pace)
+    readings = valid_readings(messages.select("payload", "received_at"))
+    return start_batches(readings, rescore, f"{checkpoint}/query", pace)
 
 
-def answers_table(spark: SparkSession, path: str) -> HourlyTable:
+def answers_table(spark: SparkSession, path: str) -> KeyedTable:
     """What :func:`start_request_serving` answers."""
     schema = f"request_id BIGINT, target_id STRING, anchor_ts TIMESTAMP, {_FORECAST}, submitted_at TIMESTAMP"
-    return HourlyTable(spark, path, schema, ["request_id"], "submitted_at")
+    return KeyedTable(spark, path, schema, ["request_id"], filed_by="submitted_at")
 
 
-def refusals_table(spark: SparkSession, locations: Locations) -> HourlyTable:
+def refusals_table(spark: SparkSession, locations: Locations) -> KeyedTable:
     """The requests that :func:`start_request_serving` quarantines, with their ``problem``."""
-    path = f"{locations.quarantine}/requests"
-    return HourlyTable(spark, path, f"{schemas.REQUESTS}, problem STRING", ["request_id"], "submitted_at")
+    schema = f"{schemas.REQUESTS}, problem STRING"
+    return KeyedTable(spark, f"{locations.quarantine}/requests", schema, ["request_id"], filed_by="submitted_at")
 
 
-def start_request_serving(requests: DataFrame, locations: Locations, path: str, pace: Pace = LIVE) -> StreamingQuery:
+def start_request_serving(
+    requests: DataFrame, locations: Locations, path: str, pace: Pace = LIVE
+) -> StreamingQuery:
     """Answer each request once, with the newest fitting model that had been saved when it was submitted.
 
     The stores are read anew for every batch, so new versions serve without a restart.
     """
     spark = requests.sparkSession
-    stores, answers, refusals = Stores(spark, locations), answers_table(spark, path), refusals_table(spark, locations)
+    stores = Stores(spark, locations)
+    answers, refusals = answers_table(spark, path), refusals_table(spark, locations)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         relations = stores.relations()
-        fresh = not_seen_before(with_problem(distinct_requests(batch), relations), answers, batch_id)
-        valid = fresh.where("problem IS NULL").select("request_id", *QUESTION, "submitted_at")
-        versions = checkpointed(fitting(stores.models.read(), relations))
-        answered = answer_as_submitted(valid, stores.buckets.feeding(valid), relations, versions)
-        side_by_side(
+        new, versions = run_concurrently(
             spark,
-            lambda: answers.upsert(answered, write_id=batch_id),
-            lambda: refusals.upsert(fresh.where("problem IS NOT NULL"), write_id=batch_id),
+            lambda: not_seen_before(with_problem(checkpointed(distinct_requests(batch)), relations), answers, batch_id),
+            lambda: checkpointed(fitting(stores.models.read(), relations)),
         )
+        valid = new.where("problem IS NULL").select("request_id", *QUESTION, "submitted_at")
+
+        def answer_valid() -> None:
+            answers.upsert(answer_as_submitted(valid, stores.buckets.feeding(valid), relations, versions), batch_id)
+
+        run_concurrently(spark, answer_valid, lambda: refusals.upsert(new.where("problem IS NOT NULL"), batch_id))
 
     return start_batches(requests, serve, f"{locations.checkpoints}/requests", pace)

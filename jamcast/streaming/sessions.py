@@ -4,25 +4,26 @@ Spark's own session windows emit a session only after it has closed, which hides
 monitors that are reporting now. This job merges each batch into a table that shows open sessions too.
 """
 
-from datetime import timedelta
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jamcast.functions.clock import DAY, END_OF_TIME, MINUTE, aggregate_time, period_index
+from jamcast.functions.clock import MINUTE, period_index
+from jamcast.functions.spans import Span, spans_of
 from jamcast.operators.latest import differences
 from jamcast.operators.messages import valid_readings
-from jamcast.operators.series import merge_daily_spans, merge_spans
+from jamcast.operators.series import merge_runs
 from jamcast.sources.folders import checkpointed
-from jamcast.sources.keyed import HourlyTable
+from jamcast.sources.keyed import KeyedTable
 from jamcast.streaming.runner import LIVE, Pace, start_batches
 
 
-def sessions_table(spark: SparkSession, path: str) -> HourlyTable:
+def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
     """What :func:`start_sessions` writes. Sessions are filed by their end, so a batch finds those it can extend."""
     schema = "monitor_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, n_messages BIGINT"
-    return HourlyTable(spark, path, schema, ["monitor_id", "last_at"], "last_at")
+    return KeyedTable(spark, path, schema, ["monitor_id", "last_at"], filed_by="last_at")
 
 
 def start_sessions(
@@ -33,18 +34,20 @@ def start_sessions(
     totals = [F.sum("n_messages").alias("n_messages")]
 
     def extend(readings: DataFrame, batch_id: int) -> None:
-        # No pause fits inside a cell of this length, so cells can be totalled before any sorting.
-        cells = readings.groupBy(
-            "monitor_id", period_index("received_at", DAY).alias("day"), period_index("received_at", max_pause)
-        ).agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("n_messages"),
+        # No pause fits inside a period of its own length, so such periods can be totalled before any sorting.
+        bursts = checkpointed(
+            readings.groupBy("monitor_id", period_index("received_at", max_pause))
+            .agg(
+                F.min("received_at").alias("first_at"),
+                F.max("received_at").alias("last_at"),
+                F.count("*").alias("n_messages"),
+            )
+            .select(*table.columns)
         )
-        arrived = checkpointed(merge_daily_spans(cells, ["monitor_id"], max_pause, totals))
-        earliest = aggregate_time(arrived, F.min("first_at")) or END_OF_TIME
-        within_reach = table.read_since(earliest - timedelta(seconds=max_pause), before=batch_id)
-        merged = merge_spans(arrived.unionByName(within_reach), ["monitor_id"], max_pause, totals)
-        table.apply(differences(within_reach, merged, table.keys), batch_id)
+        touched = spans_of(bursts, "first_at")
+        within_reach = [Span(touched[0].first - math.ceil(max_pause / MINUTE))] if touched else []
+        stored = table.read(within_reach, before=batch_id)
+        merged = merge_runs(bursts.unionByName(stored), ["monitor_id"], max_pause, totals)
+        table.apply(differences(stored, merged, table.keys), batch_id)
 
-    return start_batches(valid_readings(messages), extend, checkpoint, pace)
+    return start_batches(valid_readings(messages.select("payload", "received_at")), extend, checkpoint, pace)
