@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -14,8 +15,8 @@ from jamcast.functions.columns import ColumnLike
 
 MINUTES_PER_HOUR = HOUR // MINUTE
 
-# A longer chain of ranges would cost more to evaluate than it saves.
-_MAX_RANGES = 40
+# A longer chain of ranges makes the generated scan too large for the JVM to compile.
+_MAX_RANGES = 3
 
 
 def _minute_number(moment: datetime) -> int:
@@ -55,8 +56,17 @@ def spans_of(rows: DataFrame, time: ColumnLike) -> list[Span]:
     return spans
 
 
+def _coarsened(spans: Sequence[Span]) -> list[Span]:
+    """At most ``_MAX_RANGES`` spans that cover the given ones, which are in order, but not their widest gaps."""
+    if len(spans) <= _MAX_RANGES:
+        return list(spans)
+    gaps = sorted(pairwise(spans), key=lambda gap: gap[1].first - gap[0].last, reverse=True)
+    kept = sorted(gaps[: _MAX_RANGES - 1])
+    firsts = [spans[0].first, *(after.first for _, after in kept)]
+    lasts = [*(before.last for before, _ in kept), spans[-1].last]
+    return list(map(Span, firsts, lasts))
+
+
 def in_any(spans: Sequence[Span], condition: Callable[[Span], str]) -> Column:
-    """Whether the SQL ``condition`` holds for any span. Very many spans are tested as one that covers them."""
-    if len(spans) > _MAX_RANGES:
-        spans = [Span(min(span.first for span in spans), max(span.last for span in spans))]
-    return F.expr(" OR ".join(f"({condition(span)})" for span in spans) or "false")
+    """Whether the SQL ``condition`` holds for any span. Among many spans, narrow gaps pass as well."""
+    return F.expr(" OR ".join(f"({condition(span)})" for span in _coarsened(spans)) or "false")

@@ -11,23 +11,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import HOUR, MINUTE, period_end, period_start, periods_between
-from jamcast.learning.softmax import PADDING, accuracy, fit_stack
-from jamcast.operators.examples import TEST, TRAIN
+from jamcast.learning.softmax import PADDING, fit_stack, predict
+from jamcast.operators.examples import EXAMPLE_COLUMNS, TEST, TRAIN, holdout_side
 from jamcast.operators.features import LOOKBACK, MINUTE_FRAME
+from jamcast.operators.forecasts import classify
 from jamcast.operators.models import MIN_ACCURACY, passes_gate
 from jamcast.operators.skew import never_broadcast
 from jamcast.parallel import over_all_cores, ship_by_value
+from jamcast.sources.folders import checkpointed
 
 ship_by_value(__name__)
 
 PUBLISHED = "published"
 
+_HOURLY_FIT = ["target_id", "hour_ts"]
 _RESULT = "coefficients ARRAY<ARRAY<DOUBLE>>, train_accuracy DOUBLE, test_accuracy DOUBLE"
-_FITS_PER_STACK = 96
+_FITS_PER_STACK = 64
 _PAD_TO_MULTIPLE = 60
 
 
@@ -35,6 +38,9 @@ class _Examples(NamedTuple):
     features: np.ndarray
     labels: np.ndarray
 
+    def accuracy(self, coefficients: np.ndarray) -> float:
+        return np.mean(predict(coefficients, self.features) == self.labels)
+
 
 def _train_and_test(row: tuple) -> tuple[_Examples, _Examples]:
     """The two sides of one gathered row, in time order so that the fit does not depend on the shuffle."""
@@ -66,8 +72,8 @@ def _fit_rows(rows: pd.DataFrame) -> pd.DataFrame:
     sides = [_train_and_test(row) for row in rows.iloc[usable].itertuples()]
     for members, stack in _stacks([train for train, _ in sides]):
         for number, coefficients in zip(members, fit_stack(*stack)):
-            train, test = sides[number]
-            results[usable[number]] = list(coefficients), accuracy(coefficients, *train), accuracy(coefficients, *test)
+            accuracies = (side.accuracy(coefficients) for side in sides[number])
+            results[usable[number]] = list(coefficients), *accuracies
     return pd.DataFrame(results, columns=["coefficients", "train_accuracy", "test_accuracy"])
 
 
@@ -114,11 +120,35 @@ def evaluate_targets(examples: DataFrame, relations: DataFrame, min_accuracy: fl
     )
 
 
+def _trains_next_hour() -> Column:
+    """Whether an example is in the lookback of a training run just before the next clock hour."""
+    minutes_left = periods_between("anchor_ts", period_end("anchor_ts", HOUR), MINUTE)
+    return minutes_left <= LOOKBACK - MINUTE_FRAME.lags + 1
+
+
 def walk_forward(examples: DataFrame) -> DataFrame:
     """Retrain every target at the top of each hour and test on that hour, so no frame lies on both sides."""
-    # An example tests the model of its own hour and, if the lookback reaches it, trains that of the next.
     this_hour, next_hour = period_start("anchor_ts", HOUR), period_end("anchor_ts", HOUR)
     uses = F.stack(F.lit(2), this_hour, F.lit(TEST), next_hour, F.lit(TRAIN)).alias("hour_ts", "side")
-    in_lookback = periods_between("anchor_ts", "hour_ts", MINUTE) <= LOOKBACK - MINUTE_FRAME.lags + 1
-    assigned = examples.select("*", uses).where(in_lookback)
-    return fit_classifiers(assigned, ["target_id", "hour_ts"]).where("n_train > 0 AND n_test > 0")
+    assigned = examples.select("*", uses).where((F.col("side") == TEST) | _trains_next_hour())
+    return fit_classifiers(assigned, _HOURLY_FIT).where("n_train > 0 AND n_test > 0")
+
+
+def replay_training_runs(examples: DataFrame) -> DataFrame:
+    """The training job, with its holdout split, as if it had run at the top of every hour.
+
+    One row per fitted target and ``hour_ts``: the holdout ``accuracy`` that the gate would have seen,
+    and how many of the ``n_later`` examples of the following hour it got right (``n_later_right``).
+    """
+    examples = checkpointed(examples.select(*EXAMPLE_COLUMNS))
+    split = examples.where(_trains_next_hour()).withColumns(
+        {"hour_ts": period_end("anchor_ts", HOUR), "side": holdout_side()}
+    )
+    models = fit_classifiers(split, _HOURLY_FIT).where("n_train > 0 AND n_test > 0")
+    later = examples.withColumn("hour_ts", period_start("anchor_ts", HOUR))
+    trials = models.withColumnRenamed("test_accuracy", "accuracy").join(never_broadcast(later), _HOURLY_FIT, "left")
+    return (
+        classify(trials, *_HOURLY_FIT, "accuracy", "anchor_ts", "label")
+        .groupBy(*_HOURLY_FIT, "accuracy")
+        .agg(F.count("label").alias("n_later"), F.expr("count_if(predicted_class = label) AS n_later_right"))
+    )

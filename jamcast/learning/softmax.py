@@ -5,8 +5,6 @@ shape are therefore stacked along a leading axis and take their L-BFGS steps tog
 nothing else: a fit gives the same weights whatever it is stacked with.
 """
 
-from collections import deque
-
 import numpy as np
 
 from jamcast.functions.speeds import N_CLASSES
@@ -21,66 +19,81 @@ TOLERANCE = 1e-6
 _MEMORY = 10
 _MAX_HALVINGS = 30
 _SUFFICIENT_DECREASE = 1e-4
+_STEPS_PER_CHECK = 5
 
 
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("fck,fck->f", left, right)[:, None, None]
+    """One inner product per fit, shaped to multiply that fit's weights."""
+    return left.reshape(len(left), 1, -1) @ right.reshape(len(right), -1, 1)
 
 
 def _reciprocal(values: np.ndarray) -> np.ndarray:
+    """One over each positive value, else zero."""
     return np.divide(1.0, values, out=np.zeros_like(values), where=values > 1e-300)
 
 
 def _log_loss(weights: np.ndarray, inputs: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each fit's loss and gradient. ``truth`` holds, by class and example, an example's weight at its label."""
+    """Each fit's loss and gradient. ``truth`` is indexed by class and example, and is 1 / n at the label."""
     scores = weights @ inputs.transpose(0, 2, 1)
     scores -= scores.max(axis=1, keepdims=True)
-    odds = np.exp(scores)
+    # Odds below this are nothing beside the top class, and denormal numbers are slow.
+    odds = np.exp(np.maximum(scores, -200))
     total, importance = odds.sum(axis=1, keepdims=True), truth.sum(axis=1, keepdims=True)
     loss = _dots(importance, np.log(total)) - _dots(truth, scores)
     return loss, (odds * (importance / total) - truth) @ inputs
 
 
-def _descent_direction(gradient: np.ndarray, memory: deque, scale: np.ndarray) -> np.ndarray:
+def _descent_direction(gradient: np.ndarray, memory: list[tuple], scale: np.ndarray) -> np.ndarray:
     """Minus the gradient, bent by the curvature seen in the remembered steps."""
     direction, pulls = -gradient, []
-    for move, change, inverse_curvature in reversed(memory):
-        pulls.append(inverse_curvature * _dots(move, direction))
+    for step, change, inverse_curvature in reversed(memory):
+        pulls.append(inverse_curvature * _dots(step, direction))
         direction -= pulls[-1] * change
     direction *= scale
-    for move, change, inverse_curvature in memory:
-        direction += (pulls.pop() - inverse_curvature * _dots(change, direction)) * move
+    for step, change, inverse_curvature in memory:
+        direction += (pulls.pop() - inverse_curvature * _dots(change, direction)) * step
     return direction
 
 
+def _line_search(
+    weights: np.ndarray, loss: np.ndarray, gradient: np.ndarray, step: np.ndarray, data: tuple
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Halve each fit's step until it lowers the loss, or else take none. Returns step, loss and gradient."""
+    new_loss, new_gradient = _log_loss(weights + step, *data)
+    for factor in [0.5] * _MAX_HALVINGS + [0.0]:
+        too_far = np.flatnonzero(~(new_loss <= loss + _SUFFICIENT_DECREASE * _dots(step, gradient)))
+        if not too_far.size:
+            break
+        step[too_far] *= factor
+        retried = _log_loss(weights[too_far] + step[too_far], *(part[too_far] for part in data))
+        new_loss[too_far], new_gradient[too_far] = retried
+    return step, new_loss, new_gradient
+
+
 def _minimise(inputs: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """The weights after at most ``MAX_ITERATIONS`` steps from zero. A fit that stops improving stands still."""
-    weights, running = np.zeros((len(inputs), N_CLASSES, inputs.shape[2])), np.arange(len(inputs))
-    loss, gradient = _log_loss(weights, inputs, truth)
-    memory, scale = deque(maxlen=_MEMORY), _reciprocal(np.sqrt(_dots(gradient, gradient)))
-    for _ in range(MAX_ITERATIONS):
+    """The weights after at most ``MAX_ITERATIONS`` steps from zero. Finished fits leave the stack."""
+    fitted = np.zeros((len(inputs), N_CLASSES, inputs.shape[2]))
+    running, weights, data, memory = np.arange(len(inputs)), fitted.copy(), (inputs, truth), []
+    loss, gradient = _log_loss(weights, *data)
+    scale = _reciprocal(np.sqrt(_dots(gradient, gradient)))
+    for iteration in range(1, MAX_ITERATIONS + 1):
         direction = _descent_direction(gradient, memory, scale)
-        move, change, searching = np.zeros_like(weights), np.zeros_like(weights), running
-        for halvings in range(_MAX_HALVINGS):
-            step = direction[searching] * 0.5**halvings
-            new_loss, new_gradient = _log_loss(weights[searching] + step, inputs[searching], truth[searching])
-            required = loss[searching] + _SUFFICIENT_DECREASE * _dots(step, gradient[searching])
-            better = (new_loss <= required).ravel()
-            moved, searching = searching[better], searching[~better]
-            move[moved], loss[moved] = step[better], new_loss[better]
-            change[moved] = new_gradient[better] - gradient[moved]
-            if not searching.size:
-                break
-        weights, gradient = weights + move, gradient + change
+        step, loss, new_gradient = _line_search(weights, loss, gradient, direction, data)
+        weights, change, gradient = weights + step, new_gradient - gradient, new_gradient
+        fitted[running] = weights
 
-        curvature = _dots(move, change)
-        memory.append((move, change, _reciprocal(curvature)))
+        curvature = _dots(step, change)
+        memory = [*memory, (step, change, _reciprocal(curvature))][-_MEMORY:]
         scale = np.where(curvature > 0, curvature * _reciprocal(_dots(change, change)), scale)
-        running = np.setdiff1d(running, searching)
-        running = running[np.abs(gradient[running]).max(axis=(1, 2)) > TOLERANCE]
-        if not running.size:
-            break
-    return weights
+
+        if iteration % _STEPS_PER_CHECK == 0:
+            stays = (np.abs(gradient).max(axis=(1, 2)) > TOLERANCE) & step.any(axis=(1, 2))
+            if not stays.any():
+                break
+            state = running, weights, loss, gradient, scale, *data
+            running, weights, loss, gradient, scale, *data = (part[stays] for part in state)
+            memory = [tuple(part[stays] for part in remembered) for remembered in memory]
+    return fitted
 
 
 def fit_stack(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -88,7 +101,7 @@ def fit_stack(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
     ``features`` is indexed by fit, example and feature; ``labels`` by fit and example, with
     ``PADDING`` after the last example. Features are scaled to unit deviation for the fit, and one
-    that never varies gets no weight.
+    that never varies gets no weight, as in Spark ML.
     """
     used = (labels != PADDING)[:, :, None]
     varies = ((features != features[:, :1]) & used).any(axis=1, keepdims=True)
@@ -96,16 +109,15 @@ def fit_stack(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     truth = (labels[:, None, :] == np.arange(N_CLASSES)[:, None]) / used.sum(axis=1, keepdims=True)
     weights = _minimise(features * scale, truth)
 
-    # Classes without examples are alike in all but rounding. Making them equal lets the lowest win their ties.
+    # Classes without examples differ only by rounding. Making them equal lets the lowest win their ties.
     unseen = ~truth.any(axis=2, keepdims=True)
     first_unseen = np.take_along_axis(weights, unseen.argmax(axis=1, keepdims=True), axis=1)
     return np.where(unseen, first_unseen, weights) * scale
 
 
-def accuracy(coefficients: np.ndarray, features: np.ndarray, labels: np.ndarray) -> float:
-    """The share of examples that one model classes right.
+def predict(coefficients: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The class that one model gives each vector along the last axis of ``features``.
 
     Terms are added from left to right, as Spark does when it serves the model, so both break ties alike.
     """
-    scores = np.cumsum(features[:, None, :] * coefficients, axis=2)[:, :, -1]
-    return float(np.mean(scores.argmax(axis=1) == labels))
+    return np.cumsum(features[..., None, :] * coefficients, axis=-1)[..., -1].argmax(axis=-1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jamcast.functions import entries
 from jamcast.functions.clock import DAY, MINUTE, instant, period_index, period_start, periods_between, shifted
 from jamcast.functions.speeds import average_speed, is_slow
-from jamcast.operators.buckets import complete_readings, is_moving, total_readings
+from jamcast.operators.buckets import BUCKET_KEY, complete_readings, is_moving, total_readings
 from jamcast.operators.latest import group_by_hashed
 from jamcast.operators.models import fits_target
 from jamcast.operators.relations import OWN, listed_monitors, own_and_list_places
@@ -105,6 +105,24 @@ def overwritten_entries(writes: DataFrame) -> DataFrame:
     return per_entry.where("n_writes > 1").drop("key_hash")
 
 
+def store_disagreements(received: DataFrame, stored: DataFrame) -> DataFrame:
+    """The minutes for which the buckets ``received`` from the topic and those ``stored`` are not the same.
+
+    ``finding`` is ``not_stored``, ``not_received`` or ``differs``.
+    """
+
+    def totals(buckets: DataFrame, side: str) -> DataFrame:
+        return buckets.selectExpr(*BUCKET_KEY, f"speed_sum AS {side}_sum", f"vehicle_count AS {side}_count")
+
+    finding = (
+        F.when(F.isnull("stored_sum"), "not_stored")
+        .when(F.isnull("received_sum"), "not_received")
+        .when(F.expr("received_sum != stored_sum OR received_count != stored_count"), "differs")
+    )
+    compared = totals(received, "received").join(totals(stored, "stored"), list(BUCKET_KEY), "full")
+    return compared.withColumn("finding", finding).where("finding IS NOT NULL")
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The stretches of each topic partition that were never received, with the arrival times around them."""
     arrivals = messages.groupBy("topic_partition", "topic_offset").agg(F.min("received_at").alias("received_at"))

@@ -129,12 +129,13 @@ def malformed_entries(writes: DataFrame, buckets: DataFrame) -> DataFrame:
     """
     defect = entries.bucket_defect()
     malformed = writes.where(defect.isNotNull()).select(*entries.ENTRY_KEY, "hash_value", "write_id")
+    # An entry that names no minute matches no bucket. Its whole key stands in for the monitor to spread it out.
+    minute = entries.entry_minute()
+    monitor_id = F.when(minute.isNull(), F.concat(*entries.ENTRY_KEY)).otherwise(entries.entry_monitor())
     last_malformed = last_per_key(malformed, entries.ENTRY_KEY, "write_id").withColumns(
-        {"reason": defect, "monitor_id": entries.entry_monitor(), "bucket_ts": entries.entry_minute()}
+        {"reason": defect, "monitor_id": monitor_id, "bucket_ts": minute}
     )
-    unplaced, placed = last_malformed.where("bucket_ts IS NULL"), last_malformed.where("bucket_ts IS NOT NULL")
-    not_repaired = placed.join(never_broadcast(buckets), list(BUCKET_KEY), "left_anti")
-    return unplaced.unionByName(not_repaired).drop(*BUCKET_KEY)
+    return last_malformed.join(never_broadcast(buckets), list(BUCKET_KEY), "left_anti").drop(*BUCKET_KEY)
 
 
 def pack_hashes(buckets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jamcast.functions.clock import HOUR, MINUTE, instant, period_end, periods_between, shifted
 from jamcast.functions.columns import share
 from jamcast.functions.scoring import class_scores, congestion_probability, each_feature, predicted_class
-from jamcast.functions.speeds import MISSING_SPEED, N_CLASSES, is_slow_class, speed_class
+from jamcast.functions.speeds import N_CLASSES, is_slow_class, speed_class
 from jamcast.operators.features import MINUTE_FRAME, cut_examples, speed_panels, within_lookback
 from jamcast.operators.forecasts import classify
 from jamcast.operators.latest import last_per_key
@@ -142,26 +142,28 @@ def calibration(buckets: DataFrame, relations: DataFrame, models: DataFrame, n_b
     )
 
 
-def outage_sensitivity(buckets: DataFrame, relations: DataFrame, models: DataFrame) -> DataFrame:
-    """How each model would have fared, without refitting, had one of its listed monitors been silent."""
-    sources = f"flatten(array_repeat(related_ids, {MINUTE_FRAME.lags}))"
-    outages = (
-        models.join(relations, "target_id")
-        .withColumn("monitor_id", F.explode(F.array_distinct(F.array_compact("related_ids"))))
-        .withColumn("is_lost", F.expr(f"transform({sources}, source -> source <=> monitor_id)"))
-    )
-    classified = (
-        _examples_with(outages, buckets, relations)
-        .select("*", each_feature())
-        .withColumn("remaining", F.expr(f"if(is_lost[feature_index], {MISSING_SPEED}, feature)"))
-        .groupBy("target_id", "monitor_id", "anchor_ts", "label")
-        .agg(predicted_class().alias("predicted_class"), predicted_class(feature="remaining").alias("class_without"))
-    )
-    return classified.groupBy("target_id", "monitor_id").agg(
-        F.count("*").alias("n_examples"),
-        share(_is_right()).alias("accuracy"),
-        share(_is_right("class_without")).alias("accuracy_without"),
-        F.count_if(is_slow_class("predicted_class") != is_slow_class("class_without")).alias("verdict_flips"),
+def gate_sweep(trials: DataFrame) -> DataFrame:
+    """What each accuracy threshold from 0 to 0.9 would have published, and how those models then did.
+
+    ``trials`` has a row per fitted model with its holdout ``accuracy``, and the ``n_later`` examples
+    that followed its training, of which it got ``n_later_right``.
+    """
+    passes = F.col("accuracy") > F.col("min_accuracy")
+
+    def later_accuracy(chosen: Column) -> Column:
+        return F.try_divide(F.sum(F.when(chosen, F.col("n_later_right"))), F.sum(F.when(chosen, F.col("n_later"))))
+
+    thresholds = F.explode(F.lit([tenths / 10 for tenths in range(10)]))
+    return (
+        trials.withColumn("min_accuracy", thresholds)
+        .groupBy("min_accuracy")
+        .agg(
+            F.count("*").alias("n_models"),
+            F.count_if(passes).alias("n_published"),
+            F.avg(F.when(passes, F.col("accuracy"))).alias("holdout_accuracy"),
+            later_accuracy(passes).alias("later_accuracy"),
+            later_accuracy(~passes).alias("later_accuracy_if_rejected"),
+        )
     )
 
 

@@ -1,8 +1,13 @@
 """Queries that check the topic, the archive, the stores and the lists."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jamcast.functions.clock import END_OF_TIME, MINUTE, aggregate_times, instant, period_end
+from jamcast.functions.spans import Span
 from jamcast.operators import audits
+from jamcast.operators.buckets import as_buckets, total_readings
+from jamcast.operators.messages import valid_readings
 from jamcast.plans.inputs import Inputs
 
 
@@ -23,6 +28,15 @@ def bucket_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.overwritten_entries(Inputs(spark, data_dir).read("bucket_writes"))
 
 
+def reconcile_bucket_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the store disagrees with the topic in the minutes that both cover, to decide on a backfill."""
+    data = Inputs(spark, data_dir)
+    messages = data.read("speed_messages").where(F.col("received_at") < instant(data.now))
+    (first_stamp,) = aggregate_times(messages, F.min(period_end("received_at", MINUTE)))
+    received = as_buckets(total_readings(valid_readings(messages), time="received_at", stamp="end"))
+    return audits.store_disagreements(received, data.buckets_within(Span.between(first_stamp or END_OF_TIME)))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the topic that were never received and need a replay."""
     return audits.offset_gaps(Inputs(spark, data_dir).read("speed_messages"))

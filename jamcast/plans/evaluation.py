@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamcast.learning import hourly, sensitivity
 from jamcast.operators import evaluation, signals
 from jamcast.operators.forecasts import current_predictions
 from jamcast.plans.inputs import Inputs
@@ -26,6 +27,11 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_candidates(candidates, data.recent_buckets, data.relations, data.models, data.now)
 
 
+def accuracy_gate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hourly models each accuracy threshold would publish, and how right they are an hour later."""
+    return evaluation.gate_sweep(hourly.replay_training_runs(Inputs(spark, data_dir).examples))
+
+
 def forecast_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecasts against the classes that followed, over the whole network."""
     data = Inputs(spark, data_dir)
@@ -47,7 +53,7 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def outage_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each target's forecasts would suffer if one of its related monitors went silent."""
     data = Inputs(spark, data_dir)
-    return evaluation.outage_sensitivity(data.buckets, data.relations, data.models)
+    return sensitivity.outage_sensitivity(data.examples, data.relations, data.models)
 
 
 def class_drift(spark: SparkSession, data_dir: str) -> DataFrame:

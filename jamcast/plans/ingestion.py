@@ -45,6 +45,15 @@ def export_bucket_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.export_hashes(data.readings, data.workspace)
 
 
+def bulk_load_bucket_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of a new bucket store after the archive's exported hashes were loaded into it."""
+    data = Inputs(spark, data_dir)
+    store = BucketStore(spark, f"{data.workspace}/buckets")
+    archive.export_hashes(data.readings, f"{data.workspace}/hashes")
+    archive.load_hashes(f"{data.workspace}/hashes", store)
+    return store.read()
+
+
 def backfill_bucket_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the bucket store after the topic was replayed into it, with what happened to each entry."""
     data = Inputs(spark, data_dir)

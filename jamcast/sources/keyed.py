@@ -74,6 +74,8 @@ class KeyedTable:
 
     def compact_into(self, path: str) -> None:
         """Copy the standing writes to a new table of few, large files, leaving behind all that were replaced."""
+        if folders.exists(self.spark, path):
+            raise FileExistsError(f"{path} exists; a table is compacted into a new folder")
         self._write(last_per_key(self.log(), self.keys, "write_id"), path, clustered=True)
 
     def _write(self, writes: DataFrame, path: str, clustered: bool = False) -> None:

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jamcast.functions.clock import MINUTE, utc_date
 from jamcast.functions.speeds import average_speed, speed_class, speed_verdict
-from jamcast.operators.buckets import BUCKET_KEY, as_buckets, is_moving, speed_totals
-from jamcast.operators.messages import invalid_messages, valid_readings
+from jamcast.operators.buckets import BUCKET_KEY, as_buckets, is_moving, speed_totals, split_incomplete
+from jamcast.operators.messages import encode_readings, invalid_messages, valid_readings
 from jamcast.sources.folders import checkpointed
 from jamcast.sources.keyed import KeyedTable
 from jamcast.sources.stores import BucketStore, Locations
-from jamcast.streaming.runner import LIVE, Pace, start_appending, start_batches
+from jamcast.sources.topics import Topic
+from jamcast.streaming.runner import LIVE, Pace, start, start_appending, start_batches
 
 TOTALS = "monitor_id STRING, bucket_ts TIMESTAMP, speed_sum BIGINT, vehicle_count BIGINT"
 
@@ -79,6 +80,18 @@ def start_ingest(
     )
 
 
+def start_publishing(
+    readings: DataFrame, topic: Topic, locations: Locations, pace: Pace = LIVE
+) -> list[StreamingQuery]:
+    """Feed the topic from a stream of readings. Those without a monitor or speed are quarantined."""
+    usable, unusable = split_incomplete(readings, "monitor_id", "speed")
+    checkpoint = f"{locations.checkpoints}/publish"
+    return [
+        start(topic.publisher(encode_readings(usable)), f"{checkpoint}/messages", pace),
+        start_appending(unusable, f"{locations.quarantine}/readings", f"{checkpoint}/quarantine", pace),
+    ]
+
+
 def start_bucket_table(
     messages: DataFrame, path: str, quarantine: str, checkpoint: str, pace: Pace = LIVE
 ) -> list[StreamingQuery]:

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from jamcast.plans.definitions import with_terms
+from jamcast.plans.catalog import with_terms
 from jamcast.plans.inputs import TABLES
 
 
