@@ -40,18 +40,19 @@ def _members(payload: Column) -> Column:
     """The text of both members, or null unless the payload is exactly one standard JSON object.
 
     ``from_json`` stops reading after the first value and so overlooks trailing text. The payload is
-    therefore parsed as the first item of an array whose second item is its own checksum. Any
-    trailing text either breaks that array or displaces the checksum.
+    therefore parsed in an array, between two items that hold its checksum. Anything but a single
+    value either breaks that array or displaces a checksum.
     """
     checksum = F.xxhash64(payload).cast("string")
-    envelope = F.concat(F.lit('{"items":['), payload, F.lit(',{"checksum":'), checksum, F.lit("}]}"))
+    guard = F.concat(F.lit('{"checksum":'), checksum, F.lit("}"))
+    envelope = F.concat(F.lit('{"items":['), guard, F.lit(","), payload, F.lit(","), guard, F.lit("]}"))
 
-    def first_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        intact = parsed["unreadable"].isNull() & (F.get(items, 1)["checksum"] == checksum)
-        return F.when(intact, F.get(items, 0))
+    def middle_item(parsed: Column) -> Column:
+        before, members, after = (F.get(parsed["items"], number) for number in range(3))
+        guarded = (before["checksum"] == checksum) & (after["checksum"] == checksum)
+        return F.when(guarded & parsed["unreadable"].isNull(), members)
 
-    return bind(F.from_json(envelope, _ENVELOPE, _STANDARD_JSON), first_item)
+    return bind(F.from_json(envelope, _ENVELOPE, _STANDARD_JSON), middle_item)
 
 
 def _monitor_id(payload: Column, text: Column) -> Column:

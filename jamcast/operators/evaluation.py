@@ -17,7 +17,7 @@ from jamcast.operators.series import as_of_join
 from jamcast.operators.skew import hot_keys, never_broadcast, salted_join
 
 # Each candidate is scored on an hour of examples, so a few thousand of them already fill a task.
-_CANDIDATES_PER_SHARD = 1000
+CANDIDATES_PER_SHARD = 1000
 
 
 def _examples_with(models: DataFrame, buckets: DataFrame, relations: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def compare_candidates(
         speed_panels(buckets, relations).join(never_broadcast(models), "target_id"),
         ["target_id"],
         spread_by="run_id",
-        hot=hot_keys(candidates, ["target_id"], _CANDIDATES_PER_SHARD),
+        hot=hot_keys(candidates, ["target_id"], CANDIDATES_PER_SHARD),
     )
     classified = (
         within_lookback(cut_examples(panels), latest)
