@@ -38,6 +38,8 @@ _SEARCH = (
 
 
 def _fit_whole(examples: DataFrame, penalties: Sequence[float]) -> DataFrame:
+    """Fit each target in one task, from the largest penalty down so that each fit starts near its answer."""
+
     def fit(history: pd.DataFrame) -> pd.DataFrame:
         history = history.sort_values("minute")
         features, labels = np.stack(history["features"]), history["label"].to_numpy()
@@ -68,11 +70,15 @@ def _first_searches(examples: DataFrame, penalties: Sequence[float]) -> DataFram
 
     one_hot = F.array(*((F.col("label") == band).cast("double") for band in range(N_CLASSES)))
     summary = Summarizer.metrics("mean", "std").summary(array_to_vector(F.concat(one_hot, "features")))
-    moments = examples.groupBy("target_id").agg(*(vector_to_array(summary[name]).alias(name) for name in ("mean", "std")))
+    moments = examples.groupBy("target_id").agg(
+        vector_to_array(summary["mean"]).alias("means"), vector_to_array(summary["std"]).alias("deviations")
+    )
     return moments.groupBy("target_id").applyInPandas(begin, _SEARCH)
 
 
 def _sum_chunks(chunks: pd.DataFrame) -> pd.Series:
+    """Each chunk's share of one pass."""
+
     def summed(chunk: tuple) -> np.ndarray:
         inputs = standardise(chunk.features.reshape(len(chunk.labels), -1), chunk.mean, chunk.deviation)
         return pass_sums(chunk.weights + chunk.step, inputs, chunk.labels)
@@ -93,10 +99,13 @@ def _finish(state: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fit_in_chunks(examples: DataFrame, penalties: Sequence[float], chunk_minutes: int) -> DataFrame:
+    """Fit all targets together, with one Spark job per pass. Only the sums of each chunk meet per target."""
     gathered = examples.groupBy("target_id", F.floor(F.col("minute") / chunk_minutes)).agg(
         F.collect_list(F.struct("label", "features")).alias("rows")
     )
-    chunks = checkpointed(gathered.selectExpr("target_id", "rows.label AS labels", "flatten(rows.features) AS features"))
+    chunks = checkpointed(
+        gathered.selectExpr("target_id", "rows.label AS labels", "flatten(rows.features) AS features")
+    )
     chunk_sums = F.pandas_udf(_sum_chunks, "ARRAY<DOUBLE>")(
         F.struct("labels", "features", "mean", "deviation", "weights", "step")
     )
@@ -106,7 +115,8 @@ def _fit_in_chunks(examples: DataFrame, penalties: Sequence[float], chunk_minute
         if unfinished.isEmpty():
             break
         parts = chunks.join(unfinished, "target_id").select(*_FIT, chunk_sums).toDF(*_FIT, "sums")
-        searches = checkpointed(searches.groupBy(*_FIT).cogroup(parts.groupBy(*_FIT)).applyInPandas(_take_step, _SEARCH))
+        stepped = searches.groupBy(*_FIT).cogroup(parts.groupBy(*_FIT)).applyInPandas(_take_step, _SEARCH)
+        searches = checkpointed(stepped)
     return searches.groupBy(*_FIT).applyInPandas(_finish, _MODEL)
 
 

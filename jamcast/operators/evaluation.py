@@ -70,7 +70,7 @@ def _releases(versions: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("version")).alias("released"))
     )
     inherited = F.lag(F.element_at("released", -1)).over(Window.partitionBy("target_id").orderBy("block"))
-    return blocks.select("target_id", "block", F.array_compact(F.array_prepend("released", inherited)).alias("versions"))
+    return blocks.withColumn("versions", F.array_compact(F.array_prepend("released", inherited))).drop("released")
 
 
 def backtest(buckets: DataFrame, relations: DataFrame, saved: DataFrame) -> DataFrame:

@@ -87,9 +87,8 @@ def _lookups(requests: DataFrame) -> DataFrame:
     lags, width = MINUTE_FRAME.lags, MINUTE_FRAME.width
     places = f"posexplode(flatten(array_repeat(related_ids, {lags}))) AS (feature_index, monitor_id)"
     lag = F.expr(f"{lags} - feature_index div size(related_ids)")
-    return requests.selectExpr("*", places).select(
-        "request_id", "submitted_at", "feature_index", "monitor_id", shifted("anchor_ts", -lag * width).alias("bucket_ts")
-    )
+    minute = shifted("anchor_ts", -lag * width).alias("bucket_ts")
+    return requests.selectExpr("*", places).select("request_id", "submitted_at", "feature_index", "monitor_id", minute)
 
 
 def features_as_known(requests: DataFrame, writes: DataFrame, relations: DataFrame) -> DataFrame:
@@ -101,7 +100,8 @@ def features_as_known(requests: DataFrame, writes: DataFrame, relations: DataFra
     timed = requests.dropna(subset=QUESTION)
     valid = checkpointed(salted_join(timed, with_features(relations), ["target_id"], spread_by="request_id"))
     lookups = _lookups(valid)
-    history = parse_writes(writes, "written_at").withColumn("event", F.struct("write_id", average_speed().alias("speed")))
+    event = F.struct("write_id", average_speed().alias("speed"))
+    history = parse_writes(writes, "written_at").withColumn("event", event)
     hot = hot_keys(lookups.select("monitor_id").union(writes.select(entry_monitor())), ["monitor_id"])
     found = as_of_join(lookups, history, BUCKET_KEY, at="submitted_at", happened="written_at", hot=hot)
 

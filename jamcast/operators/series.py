@@ -137,7 +137,6 @@ def as_of_join(
     in_order = Window.partitionBy(F.hash(*keys, "slice"), *keys, "slice").orderBy("moment", "is_probe")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    answered = timeline.withColumns(
-        {"known": F.max("event").over(so_far), "final": F.greatest(F.max("event").over(whole), F.max("final").over(whole))}
-    )
+    final = F.max(F.coalesce("final", "event")).over(whole)
+    answered = timeline.withColumns({"known": F.max("event").over(so_far), "final": final})
     return answered.where("is_probe").select(*probes.columns, "known", "final")

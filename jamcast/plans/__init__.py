@@ -2,5 +2,7 @@
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. None changes the data folder: one that
 runs a job gives it a fresh workspace under ``spark.checkpoint.dir`` and returns what the job
-stored there. ``sql/`` states most results a second time, in DuckDB's SQL, for the tests.
+stored there.
+
+Beside most queries lies ``<name>.sql``, which states the same result in DuckDB's SQL for the tests.
 """

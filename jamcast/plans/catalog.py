@@ -10,30 +10,30 @@ from jamcast.plans import audits, evaluation, features, forecasting, ingestion,
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ingestion, features, training, forecasting, evaluation, audits, roads, streams
-_SQL_FOLDER = files(__package__) / "sql"
-_TERMS = "_terms.sql"
+_PACKAGES = ingestion, features, training, forecasting, evaluation, audits, roads, streams
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules, by its name."""
+    """Every public function of the query packages, by its name."""
     return {
         name: query
-        for module in _MODULES
-        for name, query in vars(module).items()
-        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+        for package in _PACKAGES
+        for name, query in vars(package).items()
+        if inspect.isfunction(query) and query.__module__ == package.__name__ and not name.startswith("_")
     }
 
 
 def with_terms(query: str) -> str:
     """A whole statement from a query that uses the shared terms, such as ``buckets`` or ``examples``."""
-    return f"{(_SQL_FOLDER / _TERMS).read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+    terms = (files(__package__) / "shared_terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{query}\n)"
 
 
 def sql_definitions() -> dict[str, str]:
     """The statement of each query that has one, over views that are named after the input tables."""
     return {
         file.name.removesuffix(".sql"): with_terms(file.read_text(encoding="utf-8"))
-        for file in sorted(_SQL_FOLDER.iterdir(), key=str)
-        if file.name.endswith(".sql") and file.name != _TERMS
+        for package in _PACKAGES
+        for file in sorted(files(package).iterdir(), key=str)
+        if file.name.endswith(".sql")
     }

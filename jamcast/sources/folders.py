@@ -1,17 +1,22 @@
 """Folders on the cluster's file system, and the shared place for intermediate results."""
 
+import re
 import tempfile
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for any supported URI."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -21,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     file_system, hadoop_path = _hadoop_path(spark, path)
@@ -30,10 +41,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers of the ``<name>=<number>`` folders directly under ``path``, in order."""
     file_system, hadoop_path = _hadoop_path(spark, path)
-    if not file_system.exists(hadoop_path):
+    if not file_system.isDirectory(hadoop_path):
         return []
-    children = (child.getPath().getName().partition("=") for child in file_system.listStatus(hadoop_path))
-    return sorted(int(number) for prefix, _, number in children if prefix == name)
+    # The paths cross from the JVM as one string, "{a,b}", instead of in several calls for each of thousands.
+    children = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(hadoop_path))
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    return sorted(map(int, re.findall(rf"/{name}=(-?[0-9]+)[,}}]", listing)))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -16,7 +19,8 @@ class Pace:
 
     ``horizon`` is how long a window stays in the state store after newer messages have arrived.
     A live topic is in order of arrival, so the horizon only has to cover one partition lagging
-    behind the others. Without one, nothing is forgotten and input may come in any order.
+    behind the others. Older messages are left out with a warning, and a backfill recovers them.
+    Without a horizon, nothing is forgotten and input may come in any order.
     """
 
     interval: str | None
@@ -46,13 +50,24 @@ def start_appending(rows: DataFrame, path: str, checkpoint: str, pace: Pace, *pa
     return start(writer.partitionBy(*partition_by), checkpoint, pace)
 
 
+def _report_late_rows(query: StreamingQuery, reported: dict[str, int]) -> None:
+    """Warn, once, if the watermark turned rows of the query's latest batch away."""
+    progress = query.lastProgress
+    if progress and reported.get(query.id) != progress.batchId:
+        reported[query.id] = progress.batchId
+        if n_late := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            _LOG.warning("batch %d of query %s left out %d totals as too late", progress.batchId, query.id, n_late)
+
+
 def still_running_after(seconds: float, *queries: StreamingQuery) -> bool:
     """Wait until all queries have ended or the time is up. The failure of any of them is raised at once."""
-    deadline = time.monotonic() + seconds
-    while not all([query.awaitTermination(1) for query in queries]):
-        if time.monotonic() >= deadline:
-            return True
-    return False
+    deadline, reported = time.monotonic() + seconds, {}
+    while True:
+        ended = [query.awaitTermination(1) for query in queries]
+        for query in queries:
+            _report_late_rows(query, reported)
+        if all(ended) or time.monotonic() >= deadline:
+            return not all(ended)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -1,7 +1,6 @@
 """Minute buckets, speed classes and the text form of the stores."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from jamcast.functions.clock import minute_from_text, minute_text, parse_minute
 from jamcast.functions.entries import bucket_entry

@@ -185,7 +185,7 @@ def test_the_command_line_leads_from_readings_to_answers(spark, stores, tmp_path
     def run(command, *options):
         cli.main([command, "--root", str(tmp_path), *map(str, options)])
 
-    readings = [(number, monitor, speed, time - minutes(0.5)) for number, (monitor, time, speed) in enumerate(_speeds())]
+    readings = [(n, monitor, speed, time - minutes(0.5)) for n, (monitor, time, speed) in enumerate(_speeds())]
     add_file(tmp_path / "readings", arrow_table(schemas.READINGS, [*readings, (-1, None, 50, START)]))
     asked = [(1, "r5", "2024-06-03 10:29", END), (2, "r5", "soon", END)]
     add_file(tmp_path / "requests", arrow_table(schemas.REQUESTS, asked))

@@ -156,7 +156,8 @@ def test_outcomes_match_whichever_side_comes_first(spark, job, awkward_dir):
 
 @pytest.mark.parametrize("order", [None, "write_id"])
 def test_the_status_board_follows_the_write_log(spark, job, awkward_dir, order):
-    job.feed_in_parts(awkward_dir, ["bucket_writes"], lambda: job.drain(boards.start_status_board, "bucket_writes"), order)
+    log = "bucket_writes"
+    job.feed_in_parts(awkward_dir, [log], lambda: job.drain(boards.start_status_board, log), order)
     _assert_matches(boards.read_status_board(spark, job.output), awkward_dir, "stream_monitor_status")
 
 
@@ -184,7 +185,7 @@ def test_an_alert_outlasts_silence_and_is_written_once(spark, job):
     )
 
 
-def test_closed_minutes_are_appended_once_and_late_readings_dropped(spark, job):
+def test_closed_minutes_are_appended_once_and_late_readings_dropped(spark, job, caplog):
     deliveries = [
         ([(38, "10:00:00"), (48, "10:00:59"), (15, "10:01:59.999")], []),
         ([(10, "10:00:30"), (20, "10:03:00")], [(at("10:00"), 96, 3), (at("10:01"), 15, 1)]),
@@ -198,6 +199,7 @@ def test_closed_minutes_are_appended_once_and_late_readings_dropped(spark, job):
         closed += newly_closed
         table = spark.read.schema(schemas.BUCKETS).parquet(job.output)
         assert_rows(table.select("bucket_ts", "speed_sum", "vehicle_count"), closed)
+    assert caplog.text.count("too late") == 1
 
 
 def test_wall_clock_buckets_lose_nothing_between_batches(spark, job, awkward_dir):
