@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -22,13 +22,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def computed_once(**columns: Column) -> Column:
-    """Named columns for a ``select`` that later filters and projections cannot inline.
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, with later filters on ``column`` kept from moving any further down the plan.
 
-    Pushing a filter through a projection copies the projected expression into the filter,
-    which doubles the cost of parsing. Nothing is pushed through a generator's output.
+    Pushing a filter through a projection copies the projected expression into the filter, which
+    doubles the cost of parsing. Nothing is pushed through the output of a generator.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return rows.withColumn(column, F.explode(F.array(column)))
 
 
 def share(condition: Column) -> Column:

@@ -13,7 +13,10 @@ OK = "ok"
 ID_DIGITS = 4
 SPEED_DIGITS = 3
 
-_PLAIN_PAYLOAD = r'\A\{"monitor_id":"[0-9A-Za-z_-]*","speed":"[0-9]{1,9}"\}\z'
+# The text around the id and the speed in the plain form that senders produce.
+_OPENING, _MIDDLE, _CLOSING = '{"monitor_id":"', '","speed":"', '"}'
+
+_PLAIN_PAYLOAD = rf"\A\Q{_OPENING}\E[0-9A-Za-z_-]*\Q{_MIDDLE}\E[0-9]{{{SPEED_DIGITS}}}\Q{_CLOSING}\E\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -64,7 +67,19 @@ def _monitor_id(payload: Column, text: Column) -> Column:
     return F.when((text == "0") & (signed == "-1"), "-0").when(is_usable, text)
 
 
-def _decode_json(payload: Column) -> Column:
+@cache
+def parse_payload(column: str) -> Column:
+    """A struct of ``status``, ``monitor_id`` and ``speed``; the last two are null unless it is ``ok``.
+
+    The other statuses, the first that applies:
+
+    * ``malformed``: null, or not one standard JSON object;
+    * ``no_monitor``: no top-level ``monitor_id`` that is a string or an integer;
+    * ``no_speed``: no top-level ``speed``, or a null one;
+    * ``bad_speed``: anything but an optional sign and ASCII digits within 32 bits.
+    """
+    payload = F.col(column)
+
     def validate(members: Column) -> Column:
         speed = F.when(members["speed"].rlike(_INTEGER), members["speed"].try_cast("int"))
 
@@ -82,27 +97,13 @@ def _decode_json(payload: Column) -> Column:
     return bind(_members(payload), validate)
 
 
-@cache
-def decode_payload(column: str) -> Column:
-    """A struct of ``status``, ``monitor_id`` and ``speed``; the last two are null unless it is ``ok``.
-
-    The other statuses, the first that applies:
-
-    * ``malformed``: null, or not one standard JSON object;
-    * ``no_monitor``: no top-level ``monitor_id`` that is a string or an integer;
-    * ``no_speed``: no top-level ``speed``, or a null one;
-    * ``bad_speed``: anything but an optional sign and ASCII digits within 32 bits.
-
-    Nearly all payloads are plain. Those are cut at their quotes, which costs a fraction of a JSON
-    parse; only the others go to the parser.
-    """
-    payload = F.col(column)
-
-    def before_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(payload, '"', number), '"', -1)
-
-    plain = _result(OK, before_quote(4), before_quote(8).try_cast("int"))
-    return F.when(is_plain_payload(column), plain).otherwise(_decode_json(payload))
+def cut_plain_payload(column: str) -> tuple[Column, Column]:
+    """The monitor id and speed of a plain payload, by position. This costs a fraction of a JSON parse."""
+    payload = F.col(column).cast("binary")
+    speed_and_closing = SPEED_DIGITS + len(_CLOSING)
+    id_length = F.length(payload) - len(_OPENING) - len(_MIDDLE) - speed_and_closing
+    monitor_id = payload.substr(F.lit(len(_OPENING) + 1), id_length).cast("string")
+    return monitor_id, payload.substr(-speed_and_closing, SPEED_DIGITS).cast("string").try_cast("int")
 
 
 def _zero_padded(digits: Column, length: int) -> Column:
@@ -118,6 +119,6 @@ def encode_payload(monitor_id: ColumnLike, speed: ColumnLike) -> Column:
     sign = F.when(speed < 0, "-").otherwise("")
     speed_text = F.concat(sign, _zero_padded(F.abs(speed).cast("string"), SPEED_DIGITS))
     padded_id = _zero_padded(monitor_id, ID_DIGITS)
-    plain = F.concat(F.lit('{"monitor_id":"'), padded_id, F.lit('","speed":"'), speed_text, F.lit('"}'))
+    plain = F.concat(F.lit(_OPENING), padded_id, F.lit(_MIDDLE), speed_text, F.lit(_CLOSING))
     escaped = F.to_json(F.struct(monitor_id.alias("monitor_id"), speed_text.alias("speed")))
     return F.when(monitor_id.rlike(r"\A[0-9]+\z"), plain).otherwise(escaped)

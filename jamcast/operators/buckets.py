@@ -81,9 +81,15 @@ def parse_writes(writes: DataFrame, *keep: str) -> DataFrame:
     malformed key or field can replace no bucket and is left out.
     """
     speed_sum, vehicle_count = entries.entry_totals()
-    parsed = computed_once(bucket_ts=entries.entry_minute(), speed_sum=speed_sum, vehicle_count=vehicle_count)
-    typed = writes.select(entries.entry_monitor().alias("monitor_id"), parsed, "write_id", *keep)
-    return typed.where("bucket_ts IS NOT NULL")
+    typed = writes.select(
+        entries.entry_monitor().alias("monitor_id"),
+        entries.entry_minute().alias("bucket_ts"),
+        speed_sum.alias("speed_sum"),
+        vehicle_count.alias("vehicle_count"),
+        "write_id",
+        *keep,
+    )
+    return computed_once(typed, "bucket_ts").where("bucket_ts IS NOT NULL")
 
 
 def current_buckets(writes: DataFrame) -> DataFrame:

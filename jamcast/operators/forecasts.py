@@ -135,8 +135,13 @@ def forecast_ahead(
 
 def parse_prediction_writes(writes: DataFrame) -> DataFrame:
     """The prediction store's writes in typed columns. A malformed value stays, as a null class."""
-    typed = computed_once(anchor_ts=parse_minute("hash_key"), predicted_class=stored_class())
-    return writes.select(F.col("hash_field").alias("target_id"), typed, "write_id").where("anchor_ts IS NOT NULL")
+    typed = writes.select(
+        F.col("hash_field").alias("target_id"),
+        parse_minute("hash_key").alias("anchor_ts"),
+        stored_class().alias("predicted_class"),
+        "write_id",
+    )
+    return computed_once(typed, "anchor_ts").where("anchor_ts IS NOT NULL")
 
 
 def current_predictions(writes: DataFrame) -> DataFrame:

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.functions.payloads import OK, decode_payload, encode_payload, is_plain_payload
+from jamcast.functions.columns import computed_once
+from jamcast.functions.payloads import OK, cut_plain_payload, encode_payload, is_plain_payload, parse_payload
 
 
 def decode_messages(messages: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Add ``status``, ``monitor_id`` and ``speed`` to every message.
+    """Add ``status``, ``monitor_id`` and ``speed``, as :func:`~jamcast.functions.payloads.parse_payload` gives them.
 
-    With ``strict``, the first invalid payload fails the job instead of getting a status.
+    Nearly all payloads are plain and need no parser. With ``strict``, the first invalid one fails
+    the job instead of getting a status.
     """
-    decoded = F.col("decoded")
+    parsed = F.col("parsed")
+    rows = messages.withColumn("parsed", F.when(~is_plain_payload("payload"), parse_payload("payload")))
     if strict:
-        complaint = F.format_string("invalid message (%s): %s", decoded["status"], "payload")
-        decoded = F.when(decoded["status"] == OK, decoded).otherwise(F.raise_error(complaint))
-    # Unpacking with a generator keeps filters on the status from decoding each payload again.
-    packed = messages.withColumn("decoded", decode_payload("payload"))
-    return packed.select(*messages.columns, F.inline(F.array(decoded)))
+        complaint = F.format_string("invalid message (%s): %s", parsed["status"], "payload")
+        rows = rows.withColumn("parsed", F.when(parsed["status"] != OK, F.raise_error(complaint)).otherwise(parsed))
+    plain_id, plain_speed = cut_plain_payload("payload")
+    plain = {"status": OK, "monitor_id": plain_id, "speed": plain_speed}
+    fields = (F.when(parsed.isNull(), value).otherwise(parsed[name]).alias(name) for name, value in plain.items())
+    return computed_once(rows, "parsed").select(*messages.columns, *fields)
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:
