@@ -17,12 +17,22 @@ from jamcast.sources import schemas
 from jamcast.sources.files import read_table, replace_output, stream_table
 from jamcast.sources.stores import Locations, Stores
 from jamcast.sources.topics import topic_at
-from jamcast.streaming import ingest, service, serving
+from jamcast.streaming import alerts, boards, corrections, ingest, service, serving, sessions
 from jamcast.streaming.runner import LIVE, Pace, wait_for
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
+_TOPIC_JOBS = {
+    "alerts": alerts.start_alerts,
+    "sessions": sessions.start_sessions,
+    "sliding-speed": ingest.start_sliding_speed,
+    "closed-buckets": ingest.start_closed_buckets,
+    "wall-clock-buckets": ingest.start_wall_clock_buckets,
+    "corrected-buckets": corrections.start_late_corrections,
+    "deduplicated-buckets": corrections.start_deduplicated_buckets,
+}
+
 
 def _locations(args: Arguments) -> Locations:
     given = {field.name: getattr(args, field.name) for field in fields(Locations)}
@@ -69,6 +79,27 @@ def _service(spark: SparkSession, args: Arguments) -> None:
     service.run_service(args.topic.stream(spark), _locations(args), args.output, _pace(args), retrain_every)
 
 
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a further table up to date from the topic."""
+    stores, messages = Stores(spark, _locations(args)), args.topic.stream(spark)
+    destination = args.output, f"{stores.locations.checkpoints}/{args.job}", _pace(args)
+    if args.job == "forecasts":
+        wait_for(serving.start_rolling_forecast(messages, stores.relations(), stores.current_models(), *destination))
+    else:
+        wait_for(_TOPIC_JOBS[args.job](messages, *destination))
+
+
+def _board(spark: SparkSession, args: Arguments) -> None:
+    """Keep the monitors' status, or the forecasts' outcomes, up to date from the stores."""
+    stores = Stores(spark, _locations(args))
+    destination = args.output, f"{stores.locations.checkpoints}/{args.board}", _pace(args)
+    bucket_writes = stores.buckets.stream_writes()
+    if args.board == "status":
+        wait_for(boards.start_status_board(bucket_writes, *destination))
+    else:
+        wait_for(boards.start_outcomes(stores.predictions.stream_writes(), bucket_writes, *destination))
+
+
 def _answer(spark: SparkSession, args: Arguments) -> None:
     """Answer a table of forecast requests with the published models."""
     requests = read_table(spark, args.requests, schemas.REQUESTS)
@@ -152,9 +183,13 @@ def _training_options(parser: argparse.ArgumentParser) -> None:
     _gate_options(parser)
 
 
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="the folder for the result")
+
+
 def _request_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--requests", required=True, help="a Parquet file or folder of requests")
-    parser.add_argument("--output", required=True, help="where the answers go")
+    _output_options(parser)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -180,10 +215,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("cycle", _cycle, *from_topic, _training_options)
 
-    command = add("service", _service, *from_topic, _pace_options)
-    command.add_argument("--output", required=True, help="where the forecasts go")
+    command = add("service", _service, *from_topic, _pace_options, _output_options)
     command.add_argument("--retrain-minutes", type=float, default=15, help="(default: %(default)s)")
 
+    command = add("stream", _stream, *from_topic, _pace_options, _output_options)
+    command.add_argument("job", choices=[*_TOPIC_JOBS, "forecasts"])
+
+    command = add("board", _board, _store_options, _pace_options, _output_options)
+    command.add_argument("board", choices=["status", "outcomes"])
+
     add("answer", _answer, _store_options, _request_options)
     add("serve", _serve, _store_options, _request_options, _pace_options)
 

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.functions.speeds import MISSING_SPEED, N_CLASSES, is_slow, is_slow_class
+from jamcast.functions.speeds import MISSING_SPEED, N_CLASSES, class_verdict, is_slow, is_slow_class
 from jamcast.operators.examples import SPLIT_SEED, in_last_hour
 from jamcast.operators.features import MINUTE_FRAME, cut_examples, speed_panels
 from jamcast.operators.skew import never_broadcast
@@ -58,43 +58,73 @@ def _inputs() -> list[str]:
     return inputs
 
 
+def _restated(vectors: DataFrame, *keep: str) -> DataFrame:
+    """Vectors that have their neighbours' positions as the array ``inputs``, with the target's ``previous_speed``."""
+    speeds = vectors.selectExpr(*keep, *_named_speeds())
+    return speeds.selectExpr(*keep, "own_1 AS previous_speed", f"array({', '.join(_inputs())}) AS inputs")
+
+
 def pooled_examples(buckets: DataFrame, relations: DataFrame) -> DataFrame:
-    """Every example as ``target_id``, ``anchor_ts``, ``label``, the ``previous_speed`` and the array ``inputs``."""
+    """Every example as ``target_id``, ``anchor_ts``, ``label``, ``previous_speed`` and ``inputs``."""
     panels = speed_panels(buckets, relations).join(never_broadcast(_neighbour_positions(relations)), "target_id")
-    example = ["target_id", "anchor_ts", "label"]
-    speeds = cut_examples(panels).selectExpr(*example, *_named_speeds())
-    return speeds.selectExpr(*example, "own_1 AS previous_speed", f"array({', '.join(_inputs())}) AS inputs")
+    return _restated(cut_examples(panels), "target_id", "anchor_ts", "label")
 
 
-def _train_and_test(examples: DataFrame, latest: datetime, n_classes: int) -> tuple[DataFrame, DataFrame]:
-    """The examples before the last hour and those in it, ready for an estimator.
+def _for_estimator(examples: DataFrame, n_classes: int) -> DataFrame:
+    """Examples with their ``inputs`` as vectors, computed once.
 
     A forest draws its samples by row position. Examples come partitioned by target; sorting them as
     well makes the forest depend on the training examples alone, not on how they were shuffled.
     """
     rows = checkpointed(examples.drop("previous_speed").sortWithinPartitions("target_id", "anchor_ts"))
     rows = rows.withColumn("inputs", array_to_vector("inputs"))
-    rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-    return rows.where(~in_last_hour(latest)), rows.where(in_last_hour(latest))
+    return rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
 
 
 def _forest() -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol="inputs", numTrees=10, maxDepth=7, maxBins=48, seed=SPLIT_SEED)
 
 
-def classify_pooled(examples: DataFrame, latest: datetime, model_path: str) -> DataFrame:
-    """Fit one speed classifier on all :func:`pooled_examples` before the last hour and classify that hour.
+def _fit_and_classify(train: DataFrame, rows: DataFrame, model_path: str) -> DataFrame:
+    """Add ``predicted_class`` to ``rows``; it is null if there is nothing to train on.
 
     The model is saved at ``model_path``, which must be new, and the saved copy does the scoring.
-    ``predicted_class`` is null if there was nothing to train on.
     """
-    train, test = _train_and_test(examples, latest, N_CLASSES)
     if train.isEmpty():
-        scored = test.withColumn("prediction", F.lit(None))
+        scored = rows.withColumn("prediction", F.lit(None))
     else:
         _forest().fit(train).save(model_path)
-        scored = RandomForestClassificationModel.load(model_path).transform(test)
-    return scored.selectExpr("target_id", "anchor_ts", "int(label) AS label", "int(prediction) AS predicted_class")
+        scored = RandomForestClassificationModel.load(model_path).transform(rows)
+    return scored.withColumn("predicted_class", F.col("prediction").cast("int"))
+
+
+def classify_pooled(examples: DataFrame, latest: datetime, model_path: str) -> DataFrame:
+    """Fit one speed classifier on all :func:`pooled_examples` before the last hour, and classify that hour."""
+    rows, is_tested = _for_estimator(examples, N_CLASSES), in_last_hour(latest)
+    classified = _fit_and_classify(rows.where(~is_tested), rows.where(is_tested), model_path)
+    return classified.selectExpr("target_id", "anchor_ts", "int(label) AS label", "predicted_class")
+
+
+def forecast_pooled(examples: DataFrame, vectors: DataFrame, relations: DataFrame, model_path: str) -> DataFrame:
+    """Fit one speed classifier on all :func:`pooled_examples`, and classify unlabelled feature ``vectors``."""
+    placed = vectors.join(never_broadcast(_neighbour_positions(relations)), "target_id")
+    rows = _restated(placed, "target_id", "anchor_ts").withColumn("inputs", array_to_vector("inputs"))
+    classified = _fit_and_classify(_for_estimator(examples, N_CLASSES), rows, model_path)
+    return classified.select("target_id", "anchor_ts", "predicted_class")
+
+
+def with_fallback(forecasts: DataFrame, fallbacks: DataFrame) -> DataFrame:
+    """Fill in the forecasts that have no class. ``model`` says which was used: ``own``, ``pooled`` or neither."""
+    spare = fallbacks.withColumnRenamed("predicted_class", "pooled_class")
+    model = F.when(F.isnotnull("predicted_class"), "own").when(F.isnotnull("pooled_class"), "pooled")
+    band = F.coalesce("predicted_class", "pooled_class")
+    return forecasts.join(never_broadcast(spare), ["target_id", "anchor_ts"], "left").select(
+        "target_id",
+        "anchor_ts",
+        model.alias("model"),
+        band.alias("predicted_class"),
+        class_verdict(band).alias("verdict"),
+    )
 
 
 def warn_of_jams(examples: DataFrame, latest: datetime) -> DataFrame:
@@ -103,7 +133,8 @@ def warn_of_jams(examples: DataFrame, latest: datetime) -> DataFrame:
     The model learns from all earlier such examples. The probability is null unless they show both outcomes.
     """
     outcomes = examples.where(~is_slow("previous_speed")).withColumn("label", is_slow_class("label").cast("int"))
-    train, test = _train_and_test(outcomes, latest, n_classes=2)
+    rows, is_tested = _for_estimator(outcomes, n_classes=2), in_last_hour(latest)
+    train, test = rows.where(~is_tested), rows.where(is_tested)
     if train.agg(F.min("label") < F.max("label")).first()[0]:
         scored = _forest().fit(train).transform(test).withColumn("probability", vector_to_array("probability")[1])
     else:

@@ -115,6 +115,11 @@ def _features(frame: Frame) -> Column:
     return F.expr(f"concat({', '.join(periods)})")
 
 
+def _own_speeds(frame: Frame) -> Column:
+    """The target's own speeds in the periods of those features."""
+    return F.slice("own_strip", F.col("offset") + 1, frame.lags)
+
+
 def speed_panels(
     buckets: DataFrame, relations: DataFrame, frame: Frame = MINUTE_FRAME, blocks: DataFrame | None = None
 ) -> DataFrame:
@@ -131,16 +136,15 @@ def speed_panels(
 def cut_examples(panels: DataFrame, frame: Frame = MINUTE_FRAME) -> DataFrame:
     """The examples in :func:`speed_panels`. Columns that were joined to the panels are kept."""
     anchors = F.posexplode(F.slice("own_strip", frame.lags + 1, BLOCK)).alias("offset", "speed")
-    offset = F.col("offset")
     return (
         panels.select("*", anchors)
         .where(F.col("speed") != MISSING_SPEED)
         .withColumns(
             {
-                "anchor_ts": F.timestamp_seconds((F.col("block") * BLOCK + offset) * frame.width),
+                "anchor_ts": F.timestamp_seconds((F.col("block") * BLOCK + F.col("offset")) * frame.width),
                 "label": speed_class("speed"),
                 "features": _features(frame),
-                "own_speeds": F.slice("own_strip", offset + 1, frame.lags),
+                "own_speeds": _own_speeds(frame),
             }
         )
         .drop("block", "own_strip", "strips", "offset")
@@ -157,7 +161,7 @@ def labelled_examples(buckets: DataFrame, relations: DataFrame, frame: Frame = M
 
 
 def features_at(anchors: DataFrame, buckets: DataFrame, relations: DataFrame, frame: Frame = MINUTE_FRAME) -> DataFrame:
-    """Add ``features`` to ``anchors``, which has one row per ``target_id`` and ``anchor_ts``.
+    """Add ``features`` and ``own_speeds`` to ``anchors``, which has one row per ``target_id`` and ``anchor_ts``.
 
     Anchors of unknown targets are left out. An anchor far from any data gets a vector of missing
     speeds, and a target with an empty list an empty one.
@@ -171,7 +175,7 @@ def features_at(anchors: DataFrame, buckets: DataFrame, relations: DataFrame, fr
         _gather(places, buckets, relations, frame, F.first("anchors", ignorenulls=True).alias("anchors"))
         .select("*", F.inline("anchors"))
         .withColumn("offset", F.pmod(period_index("anchor_ts", frame.width), BLOCK).cast("int"))
-        .select(*anchors.columns, _features(frame).alias("features"))
+        .select(*anchors.columns, _features(frame).alias("features"), _own_speeds(frame).alias("own_speeds"))
     )
 
 

@@ -37,8 +37,8 @@ def classify(vectors: DataFrame, *identity: str) -> DataFrame:
 
 
 def apply_models(vectors: DataFrame, models: DataFrame) -> DataFrame:
-    """Replace each vector's ``features`` by its target's ``model_path`` and what :func:`classify` adds."""
-    identity = [name for name in vectors.columns if name != "features"]
+    """Replace each vector's speeds by its target's ``model_path`` and what :func:`classify` adds."""
+    identity = [name for name in vectors.columns if name not in ("features", "own_speeds")]
     return classify(vectors.join(never_broadcast(models), "target_id", "left"), *identity, "model_path")
 
 

@@ -45,7 +45,7 @@ def with_problem(requests: DataFrame, relations: DataFrame) -> DataFrame:
 def request_features(requests: DataFrame, buckets: DataFrame, relations: DataFrame) -> DataFrame:
     """The feature vector for every valid question about a target with a non-empty list."""
     vectors = features_at(questions(requests), buckets, with_features(relations))
-    return vectors.withColumn("n_missing", count_missing())
+    return vectors.drop("own_speeds").withColumn("n_missing", count_missing())
 
 
 def answer_requests(requests: DataFrame, buckets: DataFrame, relations: DataFrame, models: DataFrame) -> DataFrame:

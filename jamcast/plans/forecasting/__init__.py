@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.jobs import prediction
+from jamcast.learning import pooled
+from jamcast.operators.features import features_at
 from jamcast.operators.forecasts import forecast_ahead
 from jamcast.plans.inputs import Inputs
 from jamcast.sources.stores import PredictionStore
@@ -14,6 +16,20 @@ def predict_all_targets(spark: SparkSession, data_dir: str, minute: str | None =
     return prediction.predict(spark, Inputs(spark, data_dir).locations("buckets", "models", "registry"), minute)
 
 
+def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every target's coming minute, from the network's pooled model where it has no usable one of its own."""
+    data = Inputs(spark, data_dir)
+    forecasts = prediction.predict(spark, data.locations("buckets", "models", "registry"))
+    unscored = forecasts.where("model_path IS NULL").select("target_id", "anchor_ts")
+    fallbacks = pooled.forecast_pooled(
+        pooled.pooled_examples(data.buckets, data.relations),
+        features_at(unscored, data.newest_frame, data.relations),
+        data.relations,
+        f"{data.workspace}/pooled_model",
+    )
+    return pooled.with_fallback(forecasts, fallbacks)
+
+
 def predict_requested_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every forecast request, or the reason why it has none."""
     data = Inputs(spark, data_dir)

@@ -22,6 +22,8 @@ STARTUP_SETTINGS = {
 # Settings that apply unless the cluster or the command line has chosen a value.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The plan is described anew after every stage, although there is no UI to show it.
+    "spark.sql.ui.explainMode": "simple",
     # The default, INT96, has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Ingest holds a row per monitor and open minute, which outgrows the heap on a large network.

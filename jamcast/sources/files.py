@@ -38,14 +38,14 @@ def read_for_parsing(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
-    """A Parquet file, or the files that arrive in a folder, as a stream. A backlog comes in bounded batches."""
+    """A Parquet file, or the files that arrive under a folder, as a stream. A backlog comes in bounded batches."""
     if not folders.is_folder(spark, path):
         # The file source refuses a single file, or a folder that is yet to come, but accepts a pattern for it.
         escaped = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path.rstrip("/"))
         parent, slash, name = escaped.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
-    return spark.readStream.schema(schema).options(**limits).parquet(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limits).parquet(path)
 
 
 def replace_output(

@@ -17,10 +17,14 @@ from jamcast.operators.features import MINUTE_FRAME
 from jamcast.operators.latest import group_by_hashed, last_per_key
 from jamcast.operators.models import current_models
 from jamcast.sources import schemas
-from jamcast.sources.files import read_table
+from jamcast.sources.files import read_table, stream_table
 from jamcast.sources.keyed import KeyedTable
 
 
+def _without_removed_values(log: DataFrame) -> DataFrame:
+    return log.withColumn("hash_value", F.expr("if(deleted, NULL, hash_value)"))
+
+
 class EntryStore(KeyedTable):
     """A key-value store of hashes, filed by the minute that each entry is about."""
 
@@ -29,7 +33,12 @@ class EntryStore(KeyedTable):
 
     def writes(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """The write log, in which a removal is a write without a value."""
-        return self.log(spans).withColumn("hash_value", F.expr("if(deleted, NULL, hash_value)"))
+        return _without_removed_values(self.log(spans))
+
+    def stream_writes(self) -> DataFrame:
+        """The write log as a stream."""
+        log = stream_table(self.spark, self.path, f"{schemas.WRITES}, deleted BOOLEAN")
+        return _without_removed_values(log)
 
     def seed_from_log(self, writes: DataFrame) -> None:
         """Start from the standing entries of another store's write log, malformed ones too."""
@@ -135,8 +144,11 @@ class Stores:
         return KeyedTable(self.spark, self.locations.registry, schemas.REGISTRY, ["target_id"])
 
     def relations(self) -> DataFrame:
-        """The targets and their lists."""
-        return read_table(self.spark, self.locations.relations, schemas.RELATIONS)
+        """The targets and their lists, from Parquet or, if they are kept by hand, from a ``.jsonl`` file."""
+        path = self.locations.relations
+        if path.endswith(".jsonl"):
+            return self.spark.read.json(path, schemas.RELATIONS, mode="FAILFAST")
+        return read_table(self.spark, path, schemas.RELATIONS)
 
     def current_models(self) -> DataFrame:
         """Each target's usable published model, loaded through the registry."""

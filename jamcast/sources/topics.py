@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +71,14 @@ Topic = FolderTopic | KafkaTopic
 
 
 def topic_at(location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name`` or at any file system path."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or at any file system path."""
     if not location.startswith(_KAFKA_SCHEME):
         return FolderTopic(location)
-    brokers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not brokers or not name:
+    address = urlsplit(location)
+    name = address.path.strip("/")
+    if not address.netloc or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}<brokers>/<topic>, got {location!r}")
-    return KafkaTopic(brokers, name)
+    return KafkaTopic(address.netloc, name, dict(parse_qsl(address.query)))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "2g",
             # The tests are too short for the JVM's optimizing compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Lets restarted streaming queries reuse the code that earlier runs compiled.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             # A zone that is off by part of an hour exposes any result that depends on the session's.

@@ -52,8 +52,9 @@ def test_examples_follow_the_list_and_never_bridge_a_gap(spark, shape):
 
 def test_prediction_sees_the_features_that_training_saw(spark):
     relations = frame(spark, schemas.RELATIONS, [("m5", ROAD), ("m3", ["m4", None])])
-    examples = labelled_examples(_buckets(spark), relations).select("target_id", "anchor_ts", "features")
-    assert_rows(features_at(examples.drop("features"), _buckets(spark), relations), rows_of(examples))
+    examples = labelled_examples(_buckets(spark), relations).drop("speed", "label")
+    anchors = examples.select("target_id", "anchor_ts")
+    assert_rows(features_at(anchors, _buckets(spark), relations), rows_of(examples))
 
 
 def test_an_examples_side_depends_on_nothing_else(spark):

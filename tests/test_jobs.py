@@ -15,6 +15,7 @@ from jamcast.sources import schemas
 from jamcast.sources.files import current_edition, read_output
 from jamcast.sources.keyed import KeyedTable
 from jamcast.sources.stores import BucketStore, Locations, Stores
+from jamcast.streaming import alerts, boards, serving
 from tests.compare import assert_rows, rows_of, select
 from tests.tables import add_file, arrow_table, at, bucket_frame, frame, minutes
 
@@ -82,9 +83,11 @@ def test_training_takes_its_time_lookback_and_threshold_as_arguments(spark, fill
 
 def test_a_model_is_not_used_once_its_list_is_reordered(spark, filled, tmp_path):
     training.train(spark, filled.locations)
-    reordered = add_file(tmp_path / "reordered", arrow_table(schemas.RELATIONS, [("r5", ROAD[::-1])]))
-    assert filled.current_models().count() == 1
-    assert Stores(spark, Locations.under(str(tmp_path), relations=reordered)).current_models().count() == 0
+    lists = tmp_path / "lists.jsonl"
+    edited = Stores(spark, Locations.under(str(tmp_path), relations=str(lists)))
+    for related, n_usable in [(ROAD, 1), (ROAD[::-1], 0)]:
+        lists.write_text(json.dumps({"target_id": "r5", "related_ids": related}))
+        assert edited.current_models().count() == n_usable
 
 
 def test_prediction_refuses_an_invalid_minute(spark, stores):
@@ -199,12 +202,21 @@ def test_the_command_line_leads_from_readings_to_answers(spark, stores, tmp_path
     run("cycle", *topic)
     run("answer", *requests, "--output", tmp_path / "answers")
     run("serve", *requests, "--output", tmp_path / "served", "--drain")
+    run("predict", "--minute", "2024-06-03 10:29")
+    run("stream", "alerts", *topic, "--output", tmp_path / "alerts", "--drain")
+    run("stream", "forecasts", *topic, "--output", tmp_path / "forecasts", "--drain")
+    run("board", "status", "--output", tmp_path / "status", "--drain")
+    run("board", "outcomes", "--output", tmp_path / "outcomes", "--drain")
     run("compact", "buckets", "--output", tmp_path / "compact")
 
     assert "published" in capsys.readouterr().out
     assert spark.read.parquet(f"{stores.locations.quarantine}/readings").count() == 1
     assert stores.models.read().count() == 1
-    assert_rows(stores.predictions.read(), [("2024-06-03 10:30", "r5", "4.0")])
+    assert_rows(stores.predictions.read(), [("2024-06-03 10:29", "r5", "1.0"), ("2024-06-03 10:30", "r5", "4.0")])
+    assert alerts.alerts_table(spark, f"{tmp_path}/alerts").read().where("monitor_id = 'r5'").count() == 61
+    assert serving.forecasts_table(spark, f"{tmp_path}/forecasts").read().count() == 61
+    assert boards.read_status_board(spark, f"{tmp_path}/status").count() == 6
+    assert_rows(boards.outcomes_table(spark, f"{tmp_path}/outcomes").read().select("status"), zip(["right", "pending"]))
     answers = read_output(spark, f"{tmp_path}/answers").select("request_id", "table", "verdict")
     assert_rows(answers, [(1, "predictions", "congested"), (2, "rejects", None)])
     assert_rows(spark.read.parquet(f"{tmp_path}/served").select("request_id", "verdict"), [(1, "congested")])

@@ -11,12 +11,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from jamcast.learning import discovery, hourly, pooled, softmax, tuning
-from jamcast.plans import evaluation, training
+from jamcast.plans import evaluation, forecasting, training
 from jamcast.plans.catalog import with_terms
 from jamcast.plans.inputs import Inputs
 from jamcast.sources import schemas
 from tests.compare import assert_rows, rows_of, run_sql, select
-from tests.tables import at, bucket_frame, frame, minutes
+from tests.tables import at, bucket_frame, bucket_writes, frame, minutes, write_tables
 
 EXAMPLES = "target_id STRING, anchor_ts TIMESTAMP, label INT, features ARRAY<DOUBLE>"
 
@@ -185,6 +185,27 @@ def test_the_pooled_model_classifies_the_last_hour_without_seeing_it(spark, samp
     assert_rows(again.drop("label"), rows_of(classified.drop("label")))
 
 
+def test_the_pooled_model_stands_in_only_where_a_target_has_none(spark, tmp_path):
+    steady = {"modelled": 55, "slow": 15, "fast": 55, "unlisted": 15}
+    totals = [(name, at("10:00") + minutes(n), speed, 1) for name, speed in steady.items() for n in range(90)]
+    data_dir = write_tables(
+        tmp_path,
+        bucket_writes=bucket_writes(totals),
+        monitor_relations=[("modelled", ["fast"]), ("slow", ["slow", "fast"]), ("fast", [None]), ("unlisted", [])],
+        saved_models=[("zeros", "modelled", at("09:00"), [[0.0] * 3] * 7)],
+        model_registry=[("modelled", "zeros")],
+    )
+    assert_rows(
+        forecasting.forecast_with_fallback(spark, data_dir),
+        [
+            ("modelled", at("11:30"), "own", 0, "congested"),
+            ("slow", at("11:30"), "pooled", 1, "congested"),
+            ("fast", at("11:30"), "pooled", 5, "clear"),
+            ("unlisted", at("11:30"), "pooled", 1, "congested"),
+        ],
+    )
+
+
 def test_the_jam_warning_ranks_jams_above_clear_minutes(spark, sample_dir):
     warnings = training.train_jam_warning(spark, sample_dir)
     assert_rows(

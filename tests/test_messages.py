@@ -3,6 +3,7 @@
 import json
 import re
 from random import Random
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -154,6 +155,18 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert_rows(to_kafka_records(messages), [(None, payload)] * 2)
 
 
+def test_a_kafka_stream_subscribes_with_the_options_of_its_location():
+    session = MagicMock()
+    topic_at("kafka://a:9092/speeds?startingOffsets=latest&maxOffsetsPerTrigger=1000").stream(session)
+    assert session.readStream.load.call_args.kwargs == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "a:9092",
+        "subscribe": "speeds",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "1000",
+    }
+
+
 def test_a_location_names_a_kafka_topic_or_a_folder():
     assert topic_at("kafka://a:9092,b:9092/speeds") == KafkaTopic("a:9092,b:9092", "speeds")
     assert topic_at("hdfs:///roads/topic") == FolderTopic("hdfs:///roads/topic")

@@ -1,25 +1,19 @@
 """Every query against its SQL, on realistic, awkward and empty tables."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from jamcast.operators import evaluation, network, relations, skew
 from jamcast.plans.catalog import all_queries, sql_definitions
 from tests.compare import assert_same_table, run_sql
+from tests.overlap import start_selected
 
 QUERIES = all_queries()
 SQL = sql_definitions()
 
 
-def _run_selected(request: pytest.FixtureRequest, data_dir: str) -> Iterator[dict[str, Future]]:
-    """Start the queries of all selected tests that use a fixture. Small queries mostly wait, so they overlap well."""
+def _run_selected(request, data_dir):
     spark = request.getfixturevalue("spark")
-    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
-        pool.shutdown(cancel_futures=True)
+    return start_selected(request, lambda name: QUERIES[name](spark, data_dir).toArrow())
 
 
 def test_every_statement_belongs_to_a_query():

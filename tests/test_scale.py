@@ -11,8 +11,9 @@ from jamcast.operators.components import connected_components
 from jamcast.operators.series import as_of_join, look_back
 from jamcast.operators.skew import hot_keys, salted, salted_join
 from jamcast.plans import evaluation, features, roads
+from jamcast.plans.catalog import all_queries, sql_definitions
 from jamcast.plans.inputs import Inputs
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, assert_same_table, rows_of, run_sql
 from tests.tables import at, frame, minutes
 
 
@@ -94,6 +95,22 @@ def test_components_span_tasks_along_chains_and_through_hubs(spark):
     assert_rows(members, [(sorted(nodes),) for nodes in (chain, star, "xy")])
 
 
+@pytest.mark.parametrize("name", ["congestion_clusters", "estimate_silent_monitors"])
+def test_iterative_queries_survive_losing_everything_that_executors_hold(spark, awkward_dir, monkeypatch, name):
+    environment, frame_type = spark._jsc.sc().env(), type(spark.range(1))
+    checkpoint = frame_type.checkpoint
+
+    def checkpoint_then_lose_executor(rows):
+        saved = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().removeRdd(cached)
+        return saved
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_then_lose_executor)
+    assert_same_table(all_queries()[name](spark, awkward_dir), run_sql(awkward_dir, sql_definitions()[name]))
+
+
 def test_reading_a_day_of_buckets_prunes_the_other_folders(spark, awkward_dir, tmp_path, plan_of):
     archive.bucket_archive(Inputs(spark, awkward_dir).readings, f"{tmp_path}/table", f"{tmp_path}/aside")
     day = archive.read_bucket_table(spark, f"{tmp_path}/table", date(2025, 3, 10), date(2025, 3, 10))

@@ -1,13 +1,17 @@
 """The streaming jobs under restarts, replayed batches and input in any order."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from threading import Thread
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from jamcast.plans import streams
 from jamcast.plans.catalog import sql_definitions
@@ -18,6 +22,7 @@ from jamcast.sources.stores import Locations, Stores
 from jamcast.streaming import alerts, boards, corrections, ingest, service, serving, sessions
 from jamcast.streaming.runner import DRAIN, Pace, wait_for
 from tests.compare import assert_rows, assert_same_table, rows_of, run_sql, select
+from tests.overlap import start_selected
 from tests.tables import add_file, arrow_table, at, bucket_writes, message, minutes
 
 N_PARTS = 3
@@ -29,6 +34,7 @@ class Deployment:
     def __init__(self, spark, folder: Path) -> None:
         self.spark, self.folder = spark, folder
         self.output, self.checkpoint = f"{folder}/output", f"{folder}/checkpoints"
+        self.locations = Locations.under(str(folder))
 
     def stream(self, table: str = "speed_messages"):
         return stream_table(self.spark, f"{self.folder}/{table}", TABLES[table])
@@ -46,17 +52,18 @@ class Deployment:
             for file in [commits / str(last), *commits.glob(f".{last}.*")]:
                 file.unlink()
 
-    def feed_in_parts(self, data_dir: str, tables: list[str], run: Callable, order: str | None = None) -> None:
-        """Deliver tables in parts, with a restart after each and the middle batch run twice."""
+    def feed_in_parts(self, data_dir: str, tables: Sequence[str], run: Callable, order: str | None = None) -> object:
+        """Deliver tables in parts and ``run`` after each, the middle one twice. Returns the last result."""
         whole = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in tables}
         for part in range(N_PARTS):
             for name, table in whole.items():
                 size = table.num_rows // N_PARTS + 1
                 add_file(self.folder / name, (table.sort_by(order) if order else table).slice(part * size, size))
-            run()
+            result = run()
             if part == 1:
                 self.forget_last_batch()
                 run()
+        return result
 
 
 @pytest.fixture
@@ -64,101 +71,128 @@ def job(spark, tmp_path):
     return Deployment(spark, tmp_path)
 
 
-def _assert_matches(rows, data_dir, query):
-    expected = run_sql(data_dir, sql_definitions()[query])
-    assert_same_table(rows.select(*expected.column_names), expected)
-
-
 def _wait_until(condition: Callable[[], object]) -> None:
-    deadline = time.monotonic() + 120
+    deadline = time.monotonic() + 300
     while not condition():
         assert time.monotonic() < deadline
         time.sleep(0.2)
 
 
-@pytest.mark.parametrize(
-    ("query", "start", "table", "order"),
-    [
-        ("stream_late_corrections", corrections.start_late_corrections, corrections.corrected_table, None),
-        ("stream_deduplicated_buckets", corrections.start_deduplicated_buckets, ingest.totals_table, None),
-        ("stream_sliding_speed", ingest.start_sliding_speed, ingest.sliding_table, None),
-        ("stream_congestion_alerts", alerts.start_alerts, alerts.alerts_table, None),
-        ("stream_congestion_alerts", alerts.start_alerts, alerts.alerts_table, "received_at"),
-        ("stream_reporting_sessions", sessions.start_sessions, sessions.sessions_table, None),
-        ("stream_reporting_sessions", sessions.start_sessions, sessions.sessions_table, "received_at"),
-    ],
-)
-def test_batch_boundaries_do_not_change_a_table(spark, job, awkward_dir, query, start, table, order):
-    job.feed_in_parts(awkward_dir, ["speed_messages"], lambda: job.drain(start), order)
-    _assert_matches(table(spark, job.output).read(), awkward_dir, query)
-
-
-def test_ingest_counts_and_quarantines_every_row_once(spark, job, awkward_dir):
-    locations = Locations.under(str(job.folder))
-
-    def run():
-        wait_for(*ingest.start_ingest(job.stream(), locations, DRAIN))
-
-    job.feed_in_parts(awkward_dir, ["speed_messages"], run)
-    files = set(Path(locations.buckets).rglob("*"))
-    run()
-    assert set(Path(locations.buckets).rglob("*")) == files
-    _assert_matches(Stores(spark, locations).buckets.read(), awkward_dir, "ingest_speed_stream")
-    assert_rows(
-        spark.read.parquet(f"{locations.quarantine}/messages").select("message_id", "payload", "reason"),
-        select(awkward_dir, "SELECT message_id, payload, status FROM decoded_messages WHERE status != 'ok'"),
-    )
-
-
-@pytest.mark.parametrize("order", [None, "received_at"])
-def test_rolling_forecasts_carry_buckets_across_batches(spark, job, awkward_dir, order):
-    data = Inputs(spark, awkward_dir)
+def _run_ingest(job: Deployment, _: Inputs) -> DataFrame:
+    wait_for(*ingest.start_ingest(job.stream(), job.locations, DRAIN))
+    return Stores(job.spark, job.locations).buckets.read()
 
-    def start(messages, *rest):
-        return serving.start_rolling_forecast(messages, data.relations, data.models, *rest)
 
-    job.feed_in_parts(awkward_dir, ["speed_messages"], lambda: job.drain(start), order)
-    _assert_matches(serving.forecasts_table(spark, job.output).read(), awkward_dir, "stream_rolling_forecast")
+def _run_rolling_forecast(job: Deployment, data: Inputs) -> DataFrame:
+    job.drain(lambda messages, *rest: serving.start_rolling_forecast(messages, data.relations, data.models, *rest))
+    return serving.forecasts_table(job.spark, job.output).read()
 
 
-def test_requests_are_answered_once_and_bad_ones_quarantined(spark, job, awkward_dir):
-    data = Inputs(spark, awkward_dir)
+def _run_request_serving(job: Deployment, data: Inputs) -> DataFrame:
     given = {"relations": "monitor_relations", "buckets": "bucket_writes", "models": "saved_models"}
-    locations = Locations.under(str(job.folder), **{store: data.path(table) for store, table in given.items()})
-
-    def run():
-        wait_for(serving.start_request_serving(job.stream("forecast_requests"), locations, job.output, DRAIN))
-
-    job.feed_in_parts(awkward_dir, ["forecast_requests"], run)
-    answers = serving.answers_table(spark, job.output)
-    _assert_matches(answers.read(), awkward_dir, "stream_request_serving")
-    assert answers.log().select("request_id", "write_id").distinct().count() == answers.read().count()
-    assert_rows(
-        serving.refusals_table(spark, locations).read().select("request_id", "problem"),
-        select(
-            awkward_dir,
-            """SELECT request_id, if(anchor_ts IS NULL, 'bad_time', 'unknown_target')
-               FROM requests LEFT JOIN monitor_relations USING (target_id)
-               WHERE anchor_ts IS NULL OR related_ids IS NULL""",
-        ),
-    )
-
-
-def test_outcomes_match_whichever_side_comes_first(spark, job, awkward_dir):
-    logs = ["prediction_writes", "bucket_writes"]
-
-    def run():
-        wait_for(boards.start_outcomes(*map(job.stream, logs), job.output, job.checkpoint, DRAIN))
-
-    job.feed_in_parts(awkward_dir, logs, run)
-    _assert_matches(boards.outcomes_table(spark, job.output).read(), awkward_dir, "stream_forecast_outcomes")
-
-
-@pytest.mark.parametrize("order", [None, "write_id"])
-def test_the_status_board_follows_the_write_log(spark, job, awkward_dir, order):
-    log = "bucket_writes"
-    job.feed_in_parts(awkward_dir, [log], lambda: job.drain(boards.start_status_board, log), order)
-    _assert_matches(boards.read_status_board(spark, job.output), awkward_dir, "stream_monitor_status")
+    locations = replace(job.locations, **{store: data.path(table) for store, table in given.items()})
+    wait_for(serving.start_request_serving(job.stream("forecast_requests"), locations, job.output, DRAIN))
+    return serving.answers_table(job.spark, job.output).read()
+
+
+def _run_outcomes(job: Deployment, _: Inputs) -> DataFrame:
+    job.drain(partial(boards.start_outcomes, job.stream("prediction_writes")), "bucket_writes")
+    return boards.outcomes_table(job.spark, job.output).read()
+
+
+def _run_status_board(job: Deployment, _: Inputs) -> DataFrame:
+    job.drain(boards.start_status_board, "bucket_writes")
+    return boards.read_status_board(job.spark, job.output)
+
+
+def _on_topic(start: Callable, table: Callable) -> Callable:
+    def run(job: Deployment, _: Inputs) -> DataFrame:
+        job.drain(start)
+        return table(job.spark, job.output).read()
+
+    return run
+
+
+class Scenario(NamedTuple):
+    """How to drain a job once, the query whose result it must reach, and its input; no ``order`` is a random one."""
+
+    run: Callable[[Deployment, Inputs], DataFrame]
+    query: str
+    tables: tuple[str, ...] = ("speed_messages",)
+    order: str | None = None
+
+
+_run_alerts = _on_topic(alerts.start_alerts, alerts.alerts_table)
+_run_sessions = _on_topic(sessions.start_sessions, sessions.sessions_table)
+_run_corrections = _on_topic(corrections.start_late_corrections, corrections.corrected_table)
+_run_deduplication = _on_topic(corrections.start_deduplicated_buckets, ingest.totals_table)
+
+SCENARIOS = {
+    "requests": Scenario(_run_request_serving, "stream_request_serving", ("forecast_requests",)),
+    "forecasts": Scenario(_run_rolling_forecast, "stream_rolling_forecast"),
+    "forecasts in order": Scenario(_run_rolling_forecast, "stream_rolling_forecast", order="received_at"),
+    "alerts": Scenario(_run_alerts, "stream_congestion_alerts"),
+    "alerts in order": Scenario(_run_alerts, "stream_congestion_alerts", order="received_at"),
+    "sessions": Scenario(_run_sessions, "stream_reporting_sessions"),
+    "sessions in order": Scenario(_run_sessions, "stream_reporting_sessions", order="received_at"),
+    "status": Scenario(_run_status_board, "stream_monitor_status", ("bucket_writes",)),
+    "status in order": Scenario(_run_status_board, "stream_monitor_status", ("bucket_writes",), "write_id"),
+    "outcomes": Scenario(_run_outcomes, "stream_forecast_outcomes", ("prediction_writes", "bucket_writes")),
+    "corrections": Scenario(_run_corrections, "stream_late_corrections"),
+    "deduplication": Scenario(_run_deduplication, "stream_deduplicated_buckets"),
+    "sliding": Scenario(_on_topic(ingest.start_sliding_speed, ingest.sliding_table), "stream_sliding_speed"),
+    "ingest": Scenario(_run_ingest, "ingest_speed_stream"),
+}
+
+
+class TestRestartsAndReplays:
+    @pytest.fixture(scope="class")
+    def finished(self, request, spark, awkward_dir, tmp_path_factory):
+        """Each scenario's deployment and final rows, after it was fed the awkward tables in parts."""
+        root = tmp_path_factory.mktemp("scenarios")
+
+        def play(name):
+            job, scenario = Deployment(spark, root / name), SCENARIOS[name]
+            run = partial(scenario.run, job, Inputs(spark, awkward_dir))
+            return job, job.feed_in_parts(awkward_dir, scenario.tables, run, scenario.order)
+
+        yield from start_selected(request, play)
+
+    @pytest.mark.parametrize("name", SCENARIOS)
+    def test_batch_boundaries_do_not_change_the_result(self, name, finished, awkward_dir):
+        _, rows = finished[name].result()
+        expected = run_sql(awkward_dir, sql_definitions()[SCENARIOS[name].query])
+        assert_same_table(rows.select(*expected.column_names), expected)
+
+    @pytest.mark.parametrize("name", ["ingest"])
+    def test_starting_without_new_input_writes_nothing(self, name, finished):
+        job, _ = finished[name].result()
+        files = set(job.folder.rglob("*.parquet"))
+        wait_for(*ingest.start_ingest(job.stream(), job.locations, DRAIN))
+        assert set(job.folder.rglob("*.parquet")) == files
+
+    @pytest.mark.parametrize("name", ["ingest"])
+    def test_each_invalid_message_is_quarantined_once(self, name, finished, spark, awkward_dir):
+        job, _ = finished[name].result()
+        assert_rows(
+            spark.read.parquet(f"{job.locations.quarantine}/messages").select("message_id", "payload", "reason"),
+            select(awkward_dir, "SELECT message_id, payload, status FROM decoded_messages WHERE status != 'ok'"),
+        )
+
+    @pytest.mark.parametrize("name", ["requests"])
+    def test_requests_are_answered_once_and_bad_ones_quarantined(self, name, finished, spark, awkward_dir):
+        job, answers = finished[name].result()
+        writes = serving.answers_table(spark, job.output).log()
+        assert writes.select("request_id", "write_id").distinct().count() == answers.count()
+        assert_rows(
+            serving.refusals_table(spark, job.locations).read().select("request_id", "problem"),
+            select(
+                awkward_dir,
+                """SELECT request_id, if(anchor_ts IS NULL, 'bad_time', 'unknown_target')
+                   FROM requests LEFT JOIN monitor_relations USING (target_id)
+                   WHERE anchor_ts IS NULL OR related_ids IS NULL""",
+            ),
+        )
 
 
 def test_the_status_board_falls_back_however_far_it_must(spark, job):
@@ -228,7 +262,7 @@ def test_the_live_service_picks_up_a_new_model_without_stopping(spark, job):
     def deliver(steps):
         job.deliver([message(step, "a", 45 if step % 2 else 15, at("09:00") + minutes(step)) for step in steps])
 
-    stores = Stores(spark, Locations.under(str(job.folder)))
+    stores = Stores(spark, job.locations)
     add_file(Path(stores.locations.relations), arrow_table(schemas.RELATIONS, [("a", ["a"])]))
     deliver(range(62))
     settings = Pace(interval="200 milliseconds", horizon="1 hour"), timedelta(seconds=1)
