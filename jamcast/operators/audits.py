@@ -16,7 +16,7 @@ from jamcast.operators.series import look_back
 from jamcast.operators.skew import hot_counts, salted_join
 from jamcast.sources.folders import checkpointed
 
-_OFFSETS_PER_SLICE = 4096
+_OFFSETS_PER_SLICE = 32_768
 
 
 def relation_audit(relations: DataFrame, buckets: DataFrame) -> DataFrame:

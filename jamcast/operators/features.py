@@ -12,8 +12,9 @@ the work is done for a *block* of 60 anchors at a time:
 2. The strips of a target's monitors are gathered into one row, its *panel*.
 3. The block's vectors are cut from the panel, without any further shuffle.
 
-No group is larger than one list times one block. The results are partitioned by target, so joining
-them to models or aggregating them per target needs no shuffle either.
+No group is larger than one list times one block. However busy or popular a target is, it has only
+one panel per block, so the panels can be partitioned by target without skew. Joining the results
+to models, or aggregating them per target, then needs no shuffle either.
 """
 
 from dataclasses import dataclass

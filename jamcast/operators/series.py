@@ -114,7 +114,7 @@ def as_of_join(
     """Give each probe the greatest ``event`` of its key that ``happened`` no later than it looks (``at``).
 
     ``event`` is a struct that sorts by precedence. It is added as ``known``, and the greatest of
-    all time as ``final``.
+    all time as ``final``. The keys of events are never null.
 
     Probes and events are sorted together rather than paired, so many probes on a key with many
     events cost their sum and not their product. The ``hot`` keys, from
@@ -130,7 +130,9 @@ def as_of_join(
         hot_columns = [name for name in keys if name in hot.columns]
         second = F.unix_seconds("moment")
         crowded = timeline.join(F.broadcast(hot), hot_columns, "left_semi").withColumn("slice", second)
-        sliced = with_shard_count(timeline, hot).withColumn("slice", F.when(F.isnotnull("n_shards"), second))
+        # A null key has no events to summarise, but it may have many probes.
+        is_cut = F.expr(" OR ".join(["n_shards IS NOT NULL", *(f"{name} IS NULL" for name in keys)]))
+        sliced = with_shard_count(timeline, hot).withColumn("slice", F.when(is_cut, second))
         timeline = sliced.unionByName(_earlier_slices(crowded, keys), allowMissingColumns=True)
 
     # A summary has no moment and so sorts first; an event sorts before a probe of the same instant.

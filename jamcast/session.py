@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # Settings that must be known before Spark starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
     # Streaming jobs checkpoint intermediate rows in every batch; Spark clears those that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
@@ -38,7 +39,10 @@ def build_session(name: str = "jamcast", settings: Mapping[str, str] | None = No
     """Start or reuse a session. ``settings`` override all others."""
     conf = SparkConf().setAll(list({**STARTUP_SETTINGS, **(settings or {})}.items()))
     spark = SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

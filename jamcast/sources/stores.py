@@ -152,4 +152,5 @@ class Stores:
 
     def current_models(self) -> DataFrame:
         """Each target's usable published model, loaded through the registry."""
+        # Listing the registry first means that a publication in progress cannot name a model that is not seen.
         return current_models(self.registry.read(), self.models.read(), self.relations())

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from jamcast.functions.clock import aggregate_times, instant
 from jamcast.sources.files import stream_table
 
+# Small row groups let many tasks share the decoding of one delivered file.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def even_cuts(rows: DataFrame, time_column: str, n_deliveries: int) -> list[datetime]:
     """The times that cut the span of ``rows`` into equally long deliveries."""
@@ -29,5 +32,5 @@ def deliveries(rows: DataFrame, time_column: str, cuts: Sequence[datetime], fold
     for start, end in pairwise([None, *cuts, None]):
         due = rows.where(arrival >= instant(start)) if start else rows
         due = due.where(arrival < instant(end)) if end else due
-        due.write.parquet(folder, mode="append")
+        due.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, mode="append")
         yield stream_table(rows.sparkSession, folder, rows.schema, max_batch_bytes=None)

@@ -2,13 +2,14 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _LOG = logging.getLogger(__name__)
+_SECONDS_BETWEEN_CHECKS = 60
 
 
 @dataclass(frozen=True)
@@ -50,24 +51,33 @@ def start_appending(rows: DataFrame, path: str, checkpoint: str, pace: Pace, *pa
     return start(writer.partitionBy(*partition_by), checkpoint, pace)
 
 
-def _report_late_rows(query: StreamingQuery, reported: dict[str, int]) -> None:
-    """Warn, once, if the watermark turned rows of the query's latest batch away."""
-    progress = query.lastProgress
-    if progress and reported.get(query.id) != progress.batchId:
-        reported[query.id] = progress.batchId
-        if n_late := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            _LOG.warning("batch %d of query %s left out %d totals as too late", progress.batchId, query.id, n_late)
+def _all_end_within(seconds: float, queries: Sequence[StreamingQuery]) -> bool:
+    deadline = time.monotonic() + seconds
+    while not all([query.awaitTermination(1) for query in queries]):
+        if time.monotonic() >= deadline:
+            return False
+    return True
+
+
+def _warn_of_late_rows(query: StreamingQuery, reported: set[tuple[str, int]]) -> None:
+    """Warn about each recent batch, unless already ``reported``, in which the watermark turned rows away."""
+    for progress in query.recentProgress:
+        batch = query.id, progress.batchId
+        n_late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if n_late and batch not in reported:
+            reported.add(batch)
+            _LOG.warning("query %s, batch %d: left out %d totals as too late", *batch, n_late)
 
 
 def still_running_after(seconds: float, *queries: StreamingQuery) -> bool:
     """Wait until all queries have ended or the time is up. The failure of any of them is raised at once."""
-    deadline, reported = time.monotonic() + seconds, {}
+    deadline, reported = time.monotonic() + seconds, set()
     while True:
-        ended = [query.awaitTermination(1) for query in queries]
+        ended = _all_end_within(min(deadline - time.monotonic(), _SECONDS_BETWEEN_CHECKS), queries)
         for query in queries:
-            _report_late_rows(query, reported)
-        if all(ended) or time.monotonic() >= deadline:
-            return not all(ended)
+            _warn_of_late_rows(query, reported)
+        if ended or time.monotonic() >= deadline:
+            return not ended
 
 
 def wait_for(*queries: StreamingQuery) -> None:

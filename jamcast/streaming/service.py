@@ -13,6 +13,20 @@ from jamcast.streaming.ingest import start_ingest
 from jamcast.streaming.runner import LIVE, Pace, still_running_after
 from jamcast.streaming.serving import forecasts_table
 
+_POOL_PROPERTY = "spark.scheduler.pool"
+
+
+def _retrain(stores: Stores) -> None:
+    """Train on the last closed minute. Under fair scheduling, its own pool keeps it from starving the stream."""
+    context = stores.spark.sparkContext
+    pool_before = context.getLocalProperty(_POOL_PROPERTY)
+    context.setLocalProperty(_POOL_PROPERTY, "training")
+    try:
+        if open_minute := stores.buckets.latest_minute():
+            train(stores.spark, stores.locations, open_minute - timedelta(minutes=1))
+    finally:
+        context.setLocalProperty(_POOL_PROPERTY, pool_before)
+
 
 def run_service(
     messages: DataFrame,
@@ -25,8 +39,8 @@ def run_service(
 
     Every batch of ingest forecasts the next minute for the targets that it touched, into the
     prediction store and, with the model that was used, into a forecasts table at ``path``.
-    Training runs beside the stream on the last closed minute. Batches read the registry anew, so
-    an accepted model takes over with the next batch and nothing stops for it.
+    Training runs beside the stream. Batches read the registry anew, so an accepted
+    model takes over with the next batch and nothing stops for it.
     """
     spark = messages.sparkSession
     stores, table = Stores(spark, locations), forecasts_table(spark, path)
@@ -38,12 +52,11 @@ def run_service(
         forecasts = checkpointed(rows.where("model_path IS NOT NULL").select(*table.columns))
         run_concurrently(spark, lambda: table.upsert(forecasts), lambda: stores.predictions.put(forecasts))
 
-    queries, running = start_ingest(messages, locations, pace, on_stored=forecast_next_minute), True
+    queries = start_ingest(messages, locations, pace, on_stored=forecast_next_minute)
     try:
-        while running:
-            running = still_running_after(retrain_every.total_seconds(), *queries)
-            if open_minute := stores.buckets.latest_minute():
-                train(spark, locations, open_minute - timedelta(minutes=1))
+        while still_running_after(retrain_every.total_seconds(), *queries):
+            _retrain(stores)
+        _retrain(stores)
     finally:
         for query in queries:
             query.stop()

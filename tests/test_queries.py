@@ -22,7 +22,8 @@ def test_every_statement_belongs_to_a_query():
 
 class TestRealisticTables:
     @pytest.fixture(scope="class")
-    def sample_results(self, request, sample_dir):
+    @classmethod
+    def sample_results(cls, request, sample_dir):
         yield from _run_selected(request, sample_dir)
 
     @pytest.mark.parametrize("name", SQL)
@@ -34,7 +35,8 @@ class TestRealisticTables:
 
 class TestAwkwardTables:
     @pytest.fixture(scope="class")
-    def awkward_results(self, request, awkward_dir):
+    @classmethod
+    def awkward_results(cls, request, awkward_dir):
         """The limits are lowered so that these few rows take the paths meant for hot keys and large waves."""
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(skew, "ROWS_PER_SHARD", 20)
@@ -53,7 +55,8 @@ class TestAwkwardTables:
 
 class TestEmptyTables:
     @pytest.fixture(scope="class")
-    def empty_results(self, request, empty_dir):
+    @classmethod
+    def empty_results(cls, request, empty_dir):
         yield from _run_selected(request, empty_dir)
 
     @pytest.mark.parametrize("name", QUERIES)

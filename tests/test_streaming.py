@@ -147,7 +147,8 @@ SCENARIOS = {
 
 class TestRestartsAndReplays:
     @pytest.fixture(scope="class")
-    def finished(self, request, spark, awkward_dir, tmp_path_factory):
+    @classmethod
+    def finished(cls, request, spark, awkward_dir, tmp_path_factory):
         """Each scenario's deployment and final rows, after it was fed the awkward tables in parts."""
         root = tmp_path_factory.mktemp("scenarios")
 
@@ -224,7 +225,7 @@ def test_closed_minutes_are_appended_once_and_late_readings_dropped(spark, job,
         ([(38, "10:00:00"), (48, "10:00:59"), (15, "10:01:59.999")], []),
         ([(10, "10:00:30"), (20, "10:03:00")], [(at("10:00"), 96, 3), (at("10:01"), 15, 1)]),
         ([(99, "10:01:59"), (7, "10:02:00"), ("fog", "23:00:00")], []),
-        ([(30, "10:10:00")], [(at("10:02"), 7, 1), (at("10:03"), 20, 1)]),
+        ([(99, "10:00:40"), (30, "10:10:00")], [(at("10:02"), 7, 1), (at("10:03"), 20, 1)]),
     ]
     closed = []
     for readings, newly_closed in deliveries:
@@ -233,7 +234,7 @@ def test_closed_minutes_are_appended_once_and_late_readings_dropped(spark, job,
         closed += newly_closed
         table = spark.read.schema(schemas.BUCKETS).parquet(job.output)
         assert_rows(table.select("bucket_ts", "speed_sum", "vehicle_count"), closed)
-    assert caplog.text.count("too late") == 1
+    assert caplog.text.count("too late") == 2
 
 
 def test_wall_clock_buckets_lose_nothing_between_batches(spark, job, awkward_dir):
