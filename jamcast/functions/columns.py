@@ -39,7 +39,7 @@ def share(condition: Column) -> Column:
 def correlation(left: str, right: str) -> Column:
     """Aggregate: the Pearson correlation of two columns without nulls; null if either is constant.
 
-    Constancy is judged on the values, because rounding can leave a constant a tiny variance.
+    Constancy is tested on the values, because rounding can leave a constant a tiny variance.
     """
     both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
     ratio = F.try_divide(F.covar_pop(left, right), F.sqrt(F.var_pop(left) * F.var_pop(right)))

@@ -106,7 +106,7 @@ def fit_classifiers(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def evaluate_targets(examples: DataFrame, relations: DataFrame, min_accuracy: float = MIN_ACCURACY) -> DataFrame:
-    """Fit and judge a model for every target from one lookback of split examples.
+    """Fit and evaluate a model for every target from one lookback of split examples.
 
     ``status`` is ``skipped`` if a side has no examples, ``published`` if the held-out ``accuracy``
     passes the gate, and otherwise ``rejected``.

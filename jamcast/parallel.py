@@ -25,7 +25,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for work that is heavy on arithmetic.
 
-    Left to itself, adaptive execution would judge such rows by their bytes and merge them into few tasks.
+    Left to itself, adaptive execution would weigh such rows by their bytes and merge them into few tasks.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 

@@ -1,4 +1,4 @@
-"""Queries that judge models, their inputs and their stored forecasts."""
+"""Queries that evaluate models, their inputs and their stored forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
 

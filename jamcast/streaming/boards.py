@@ -105,7 +105,7 @@ def start_outcomes(
     def match(writes: DataFrame, batch_id: int) -> None:
         touched = writes.groupBy(*table.keys).agg(*last_of_each_side)
         matched = table.merged_with(touched, last_of_each_side, before=batch_id)
-        judged = matched.withColumns({"actual_class": actual_class, "status": status.otherwise("wrong")})
-        table.upsert(judged, delete_where=F.isnull("predicted_class"), write_id=batch_id)
+        outcomes = matched.withColumns({"actual_class": actual_class, "status": status.otherwise("wrong")})
+        table.upsert(outcomes, batch_id, delete_where=F.isnull("predicted_class"))
 
     return start_batches(forecasts.unionByName(speeds, allowMissingColumns=True), match, checkpoint, pace)

@@ -7,11 +7,6 @@ from jamcast.plans import audits, roads
 from tests.compare import rows_of, select
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def _assert_quantiles(estimates, quantiles, values, rank_error):
     for estimate, quantile in zip(estimates, quantiles, strict=True):
         assert estimate in values

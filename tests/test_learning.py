@@ -35,6 +35,12 @@ def _chances(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+@pytest.fixture
+def learnable(data_dir, sample_dir):
+    """Whether accuracy can be demanded too. The awkward tables' speeds are largely drawn at random."""
+    return data_dir == sample_dir
+
+
 @pytest.fixture(scope="module")
 def noisy(spark):
     """Examples of all classes that no model separates, so the best fit is unique. One feature is constant."""
@@ -80,10 +86,10 @@ def test_the_penalised_fit_agrees_with_spark_ml_whole_or_in_chunks(noisy, exampl
     np.testing.assert_allclose(_chances(scores), _chances(expected), atol=1e-3)
 
 
-def test_training_reports_the_accuracy_of_its_coefficients(spark, sample_dir):
-    examples = _examples(sample_dir).query("in_lookback")
+def test_training_reports_the_accuracy_of_its_coefficients(spark, data_dir, learnable):
+    examples = _examples(data_dir).query("in_lookback")
     right = {True: 0, False: 0}
-    for model in training.train_monitor_models(spark, sample_dir).collect():
+    for model in training.train_monitor_models(spark, data_dir).collect():
         own = examples[examples.target_id == model.target_id]
         train, test = own[own.trains], own[~own.trains]
         assert (model.n_train, model.n_test) == (len(train), len(test))
@@ -94,39 +100,52 @@ def test_training_reports_the_accuracy_of_its_coefficients(spark, sample_dir):
         assert model.status == ("published" if model.accuracy > 0.6 else "rejected")
         right[True] += len(train) * _accuracy(train, model.coefficients)
         right[False] += len(test) * model.accuracy
-    assert right[True] / examples.trains.sum() > 0.95
-    assert right[False] / (~examples.trains).sum() > 0.65
+    if learnable:
+        assert right[True] / examples.trains.sum() > 0.95
+        assert right[False] / (~examples.trains).sum() > 0.65
 
 
-def test_the_whole_cycle_forecasts_for_exactly_the_published_targets(spark, sample_dir):
-    summary = training.ingest_train_forecast(spark, sample_dir)
+def test_the_whole_cycle_forecasts_for_exactly_the_published_targets(spark, data_dir, learnable):
+    summary = training.ingest_train_forecast(spark, data_dir)
     assert summary.where("(status = 'published') != (verdict IS NOT NULL)").isEmpty()
-    assert summary.agg(F.avg("accuracy")).first()[0] > 0.6
-    coming = select(sample_dir, "SELECT max(bucket_ts) + INTERVAL 1 MINUTE FROM arrival_buckets")
-    assert_rows(summary.select("anchor_ts").distinct(), coming)
-
-
-def test_walking_forward_tests_each_model_on_the_hour_after_it(spark, sample_dir):
+    if learnable:
+        assert summary.agg(F.avg("accuracy")).first()[0] > 0.6
+
+    buckets = select(data_dir, "SELECT monitor_id, bucket_ts, speed_sum / vehicle_count FROM arrival_buckets")
+    speeds = {(monitor, minute): speed for monitor, minute, speed in buckets}
+    lists = dict(select(data_dir, "SELECT target_id, related_ids FROM monitor_relations"))
+    coming = max(minute for _, minute in speeds) + minutes(1)
+    assert summary.count() == len(lists)
+    for target, n_examples, coefficients, _, status, anchor, band, _ in rows_of(summary):
+        n_buckets = sum((target, coming - minutes(back)) in speeds for back in range(1, 59))
+        assert (anchor, n_examples) == (coming, n_buckets if lists[target] else 0)
+        if status == "published":
+            features = [speeds.get((id_, coming - minutes(lag)), -59) for lag in (3, 2, 1) for id_ in lists[target]]
+            assert band == (np.array(coefficients) * features).sum(axis=1).argmax()
+
+
+def test_walking_forward_tests_each_model_on_the_hour_after_it(spark, data_dir, learnable):
     expected = {}
-    for target, own in _examples(sample_dir).groupby("target_id"):
+    for target, own in _examples(data_dir).groupby("target_id"):
         for hour, test in own.groupby(own.anchor_ts.dt.floor("h")):
             train = own[own.anchor_ts.between(hour - minutes(58), hour - minutes(1))]
             if len(train):
                 expected[target, hour] = train, test
-    fits = rows_of(training.walk_forward_retraining(spark, sample_dir))
+    fits = rows_of(training.walk_forward_retraining(spark, data_dir))
     assert {fit[:2] for fit in fits} == set(expected)
     for target, hour, n_train, n_test, coefficients, *accuracies in fits:
         sides = expected[target, hour]
         assert [n_train, n_test] == [len(side) for side in sides]
         assert accuracies == pytest.approx([_accuracy(side, coefficients) for side in sides])
-    assert np.average([fit[5] for fit in fits], weights=[fit[2] for fit in fits]) > 0.9
-    assert np.average([fit[6] for fit in fits], weights=[fit[3] for fit in fits]) > 0.5
+    if learnable:
+        assert np.average([fit[5] for fit in fits], weights=[fit[2] for fit in fits]) > 0.9
+        assert np.average([fit[6] for fit in fits], weights=[fit[3] for fit in fits]) > 0.5
 
 
-def test_a_stricter_gate_publishes_fewer_and_better_models(spark, sample_dir):
-    sweep = evaluation.accuracy_gate_sweep(spark, sample_dir).toPandas().set_index("min_accuracy").sort_index()
+def test_a_stricter_gate_publishes_fewer_and_better_models(spark, data_dir, learnable):
+    sweep = evaluation.accuracy_gate_sweep(spark, data_dir).toPandas().set_index("min_accuracy").sort_index()
     ((n_runs,),) = select(
-        sample_dir,
+        data_dir,
         """SELECT count(*) FROM (
                SELECT 1 FROM examples WHERE minute(anchor_ts) >= 2
                GROUP BY target_id, date_trunc('hour', anchor_ts) HAVING count(DISTINCT trains) = 2
@@ -134,13 +153,14 @@ def test_a_stricter_gate_publishes_fewer_and_better_models(spark, sample_dir):
     )
     assert list(sweep.n_models) == [n_runs] * 10
     assert sweep.n_published.is_monotonic_decreasing
-    assert (sweep.holdout_accuracy > sweep.index).all()
-    assert sweep.later_accuracy[0.6] > sweep.later_accuracy_if_rejected[0.6]
+    assert list(sweep.holdout_accuracy > sweep.index) == list(sweep.n_published > 0)
+    if learnable:
+        assert sweep.later_accuracy[0.6] > sweep.later_accuracy_if_rejected[0.6]
 
 
-def test_tuning_chooses_the_most_accurate_and_then_the_largest_penalty(spark, sample_dir):
-    examples = _examples(sample_dir)
-    models = training.tune_monitor_models(spark, sample_dir).toPandas()
+def test_tuning_chooses_the_most_accurate_and_then_the_largest_penalty(spark, data_dir, learnable):
+    examples = _examples(data_dir)
+    models = training.tune_monitor_models(spark, data_dir).toPandas()
     for target, tried in models.groupby("target_id"):
         own = examples[examples.target_id == target]
         assert sorted(tried.penalty) == list(tuning.PENALTIES)
@@ -149,13 +169,12 @@ def test_tuning_chooses_the_most_accurate_and_then_the_largest_penalty(spark, sa
             assert (model.n_train, model.n_valid) == ((~own.in_last_hour).sum(), own.in_last_hour.sum())
             held_out = own[own.in_last_hour]
             assert model.accuracy == pytest.approx(_accuracy(held_out, list(model.coefficients), model.intercepts))
-    chosen = models[models.chosen]
-    assert np.average(chosen.accuracy, weights=chosen.n_valid) > 0.65
+    if learnable:
+        chosen = models[models.chosen]
+        assert np.average(chosen.accuracy, weights=chosen.n_valid) > 0.65
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_regression_solves_the_normal_equations(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_the_regression_solves_the_normal_equations(spark, data_dir):
     upcoming = "SELECT target_id, features FROM vectors WHERE anchor_ts = (FROM latest) + INTERVAL 1 MINUTE"
     coming, expected = dict(select(data_dir, upcoming)), []
     for target, own in _examples(data_dir).groupby("target_id"):
@@ -171,13 +190,14 @@ def test_the_regression_solves_the_normal_equations(spark, request, tables):
     assert_rows(training.train_speed_regression(spark, data_dir), expected)
 
 
-def test_the_pooled_model_classifies_the_last_hour_without_seeing_it(spark, sample_dir, tmp_path):
-    classified = training.train_pooled_model(spark, sample_dir)
-    last_hour = select(sample_dir, "SELECT target_id, anchor_ts, label FROM examples WHERE in_last_hour")
+def test_the_pooled_model_classifies_the_last_hour_without_seeing_it(spark, data_dir, learnable, tmp_path):
+    classified = training.train_pooled_model(spark, data_dir)
+    last_hour = select(data_dir, "SELECT target_id, anchor_ts, label FROM examples WHERE in_last_hour")
     assert_rows(classified.drop("predicted_class"), last_hour)
-    assert classified.where("label = predicted_class").count() > 0.8 * len(last_hour)
+    if learnable:
+        assert classified.where("label = predicted_class").count() > 0.8 * len(last_hour)
 
-    data = Inputs(spark, sample_dir)
+    data = Inputs(spark, data_dir)
     is_tested = F.col("anchor_ts") > F.lit(data.now - timedelta(hours=1))
     examples = pooled.pooled_examples(data.buckets, data.relations)
     relabelled = examples.withColumn("label", F.when(is_tested, 0).otherwise(F.col("label")))
@@ -206,12 +226,12 @@ def test_the_pooled_model_stands_in_only_where_a_target_has_none(spark, tmp_path
     )
 
 
-def test_the_jam_warning_ranks_jams_above_clear_minutes(spark, sample_dir):
-    warnings = training.train_jam_warning(spark, sample_dir)
+def test_the_jam_warning_ranks_jams_above_clear_minutes(spark, data_dir, learnable):
+    warnings = training.train_jam_warning(spark, data_dir)
     assert_rows(
         warnings.drop("probability"),
         select(
-            sample_dir,
+            data_dir,
             """SELECT target_id, anchor_ts, label <= 3
                FROM examples JOIN successive_buckets ON monitor_id = target_id AND bucket_ts = anchor_ts
                WHERE in_last_hour AND previous_speed >= 40""",
@@ -219,14 +239,16 @@ def test_the_jam_warning_ranks_jams_above_clear_minutes(spark, sample_dir):
     )
     rated = warnings.toPandas()
     jams, others = (rated.probability[rated.jammed == outcome].to_numpy() for outcome in (True, False))
-    assert (jams[:, None] > others).mean() > 0.9
+    assert rated.probability.between(0, 1).all()
+    if learnable:
+        assert (jams[:, None] > others).mean() > 0.9
 
 
-def test_monitors_lie_in_the_cluster_with_the_nearest_mean(spark, sample_dir):
-    clustered = training.cluster_monitor_profiles(spark, sample_dir)
+def test_monitors_lie_in_the_cluster_with_the_nearest_mean(spark, data_dir, learnable):
+    clustered = training.cluster_monitor_profiles(spark, data_dir)
     expected = defaultdict(lambda: [0.0] * 24)
     shares = "SELECT monitor_id, hour(ts), avg((speed < 40)::INTEGER) FROM complete_readings GROUP BY ALL"
-    for monitor, hour, slow_share in select(sample_dir, shares):
+    for monitor, hour, slow_share in select(data_dir, shares):
         expected[monitor][hour] = slow_share
     assert_rows(clustered.select("monitor_id", "profile"), expected.items())
 
@@ -237,7 +259,8 @@ def test_monitors_lie_in_the_cluster_with_the_nearest_mean(spark, sample_dir):
     nearest = ((profiles[:, None] - means.to_numpy()) ** 2).sum(axis=2).min(axis=1)
     np.testing.assert_allclose(members.distance, own, atol=1e-12)
     np.testing.assert_allclose(own, nearest, atol=1e-12)
-    assert own.sum() < 0.35 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    if learnable:
+        assert own.sum() < 0.35 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
 def test_discovery_finds_nearly_all_that_comparing_every_pair_finds(spark, sample_dir):
