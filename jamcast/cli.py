@@ -58,7 +58,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit a model for every target and publish those that pass the accuracy gate."""
-    evaluations = training.train(spark, _locations(args), args.at, args.lookback, args.min_accuracy)
+    latest = minute_from_text(args.at) if args.at else None
+    evaluations = training.train(spark, _locations(args), latest, args.lookback, args.min_accuracy)
     _print_counts(evaluations, "status")
 
 
@@ -208,7 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, *from_topic, _pace_options)
 
     command = add("train", _train, _store_options, _training_options)
-    command.add_argument("--at", type=minute_from_text, help="'yyyy-MM-dd HH:mm' in UTC (default: newest)")
+    command.add_argument("--at", type=_minute, help="'yyyy-MM-dd HH:mm' in UTC (default: the newest, even if open)")
 
     command = add("predict", _predict, _store_options)
     command.add_argument("--minute", type=_minute, help="'yyyy-MM-dd HH:mm' in UTC (default: the next)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import EPOCH, minute_from_text
-from jamcast.operators.features import MINUTE_FRAME
+from jamcast.operators.features import MINUTE_FRAME, input_spans
 from jamcast.operators.forecasts import every_target_at, forecast
 from jamcast.operators.requests import QUESTION, SCORED, answer_requests, distinct_requests
 from jamcast.parallel import run_concurrently
@@ -32,7 +32,7 @@ def predict(spark: SparkSession, locations: Locations, minute: str | None = None
     relations = stores.relations().where(F.lit(anchor is not None))
     anchor = anchor or EPOCH
 
-    buckets = stores.buckets.within([MINUTE_FRAME.inputs_of(anchor)])
+    buckets = stores.listed_buckets([MINUTE_FRAME.inputs_of(anchor)])
     rows = forecast(every_target_at(relations, anchor), buckets, relations, stores.current_models())
     forecasts = checkpointed(rows.select(*QUESTION, "n_missing", "model_path", "predicted_class", "verdict"))
     stores.predictions.put(forecasts)
@@ -41,7 +41,8 @@ def predict(spark: SparkSession, locations: Locations, minute: str | None = None
 
 def _answers(requests: DataFrame, stores: Stores) -> DataFrame:
     requests = checkpointed(distinct_requests(requests))
-    return answer_requests(requests, stores.buckets.feeding(requests), stores.relations(), stores.current_models())
+    buckets = stores.listed_buckets(input_spans(requests))
+    return answer_requests(requests, buckets, stores.relations(), stores.current_models())
 
 
 def answer(requests: DataFrame, locations: Locations, output: str) -> DataFrame:

@@ -46,7 +46,7 @@ def train(
     latest = latest or stores.buckets.latest_minute() or EPOCH
     relations = stores.relations()
 
-    buckets = stores.buckets.within([MINUTE_FRAME.history(latest, lookback)])
+    buckets = stores.listed_buckets([MINUTE_FRAME.history(latest, lookback)])
     recent = within_lookback(labelled_examples(buckets, relations), latest, lookback)
     split = recent.select(*EXAMPLE_COLUMNS, holdout_side().alias("side"))
     examples = replace_output(split, f"{locations.report}/examples")

@@ -2,7 +2,7 @@
 
 Least squares needs only the triangular factor of its data: a small square matrix that gives every
 weight vector the same squared error as all the examples do. Each target's week is reduced to such
-a factor, and the factors are stacked and solved. No task sees a whole history, and unlike summed
+a factor, and the factors are stacked and solved. No group holds a whole history, and unlike summed
 cross products the factors stay accurate beside an absurd speed.
 """
 
@@ -25,6 +25,7 @@ _FIT = "n_train BIGINT, n_test BIGINT, test_rmse DOUBLE, intercept DOUBLE, weigh
 
 
 def _factor_rows(values: pd.Series, n_examples: pd.Series) -> pd.Series:
+    """The flat triangular factor of each flat matrix of examples."""
     factors = (np.linalg.qr(flat.reshape(n, -1), mode="r").ravel() for flat, n in zip(values, n_examples))
     return pd.Series(factors, dtype=object)
 
@@ -32,7 +33,8 @@ def _factor_rows(values: pd.Series, n_examples: pd.Series) -> pd.Series:
 def _solve(train: np.ndarray, test: np.ndarray, n_train: int, n_test: int, penalty: float) -> tuple:
     """One target's row of ``_FIT``. The columns of both factors are 1, the features and the speed."""
     shrinkage = np.sqrt(penalty * n_train) * np.eye(train.shape[1])[1:-1]
-    factor, n_unknowns = np.linalg.qr(np.vstack([train, shrinkage]), mode="r"), train.shape[1] - 1
+    factor = np.linalg.qr(np.vstack([train, shrinkage]), mode="r")
+    n_unknowns = train.shape[1] - 1
     solution = np.linalg.solve(factor[:n_unknowns, :-1], factor[:n_unknowns, -1])
     rmse = np.linalg.norm(test @ np.append(solution, -1)) / np.sqrt(n_test) if n_test else None
     return n_train, n_test, rmse, solution[0], solution[1:]

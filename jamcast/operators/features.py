@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.clock import MINUTE, instant, period_index
 from jamcast.functions.columns import ColumnLike, bind
-from jamcast.functions.spans import Span
+from jamcast.functions.spans import Span, spans_of
 from jamcast.functions.speeds import MISSING_SPEED, or_missing, speed_class
 from jamcast.operators.relations import OWN, hubs, list_places, own_and_list_places, with_features
 from jamcast.operators.skew import salted_join
@@ -180,6 +180,11 @@ def features_at(anchors: DataFrame, buckets: DataFrame, relations: DataFrame, fr
     )
 
 
+def input_spans(anchors: DataFrame) -> list[Span]:
+    """The minutes whose buckets the features of ``anchors`` read, in the frame of minutes."""
+    return [Span(span.first - MINUTE_FRAME.lags, span.last - 1) for span in spans_of(anchors, "anchor_ts")]
+
+
 def within_lookback(
     examples: DataFrame, latest: datetime, lookback: int = LOOKBACK, frame: Frame = MINUTE_FRAME
 ) -> DataFrame:

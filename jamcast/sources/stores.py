@@ -10,16 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import parse_minute
-from jamcast.functions.entries import ENTRY_KEY, bucket_entry, entry_minute, prediction_entry
-from jamcast.functions.spans import MINUTES_PER_HOUR, Span, spans_of
+from jamcast.functions.entries import ENTRY_KEY, bucket_entry, entry_minute, entry_monitor, prediction_entry
+from jamcast.functions.spans import MINUTES_PER_HOUR, Span
 from jamcast.operators import buckets
-from jamcast.operators.features import MINUTE_FRAME
 from jamcast.operators.latest import group_by_hashed, last_per_key
 from jamcast.operators.models import current_models
+from jamcast.operators.relations import own_and_list_places
 from jamcast.sources import schemas
 from jamcast.sources.files import read_table, stream_table
 from jamcast.sources.keyed import KeyedTable
 
+MAX_BROADCAST_MONITORS = 250_000
+
 
 def _without_removed_values(log: DataFrame) -> DataFrame:
     return log.withColumn("hash_value", F.expr("if(deleted, NULL, hash_value)"))
@@ -68,14 +70,17 @@ class BucketStore(EntryStore):
         """Replace the entries of these minute totals; a total that makes no bucket removes its entry."""
         return self.upsert(totals.select(*bucket_entry(), "speed_sum"), delete_where=~buckets.is_moving())
 
-    def within(self, spans: Sequence[Span]) -> DataFrame:
-        """The current buckets of some spans of minutes."""
-        return buckets.current_buckets(buckets.writes_within(self.writes(spans), spans))
+    def within(self, spans: Sequence[Span], monitors: DataFrame | None = None) -> DataFrame:
+        """The current buckets of some spans of minutes: of all monitors, or at least of those in ``monitors``.
 
-    def feeding(self, anchors: DataFrame) -> DataFrame:
-        """The current buckets of the minutes that the features of ``anchors`` read."""
-        asked = spans_of(anchors, "anchor_ts")
-        return self.within([Span(span.first - MINUTE_FRAME.lags, span.last - 1) for span in asked])
+        The others are dropped at the scan if the wanted ones are few enough to broadcast. Beyond
+        that, a join would cost a shuffle of its own, and they are left for later joins to drop.
+        """
+        writes = buckets.writes_within(self.writes(spans), spans)
+        if monitors is not None and monitors.count() <= MAX_BROADCAST_MONITORS:
+            wanted = F.broadcast(monitors.select("monitor_id"))
+            writes = writes.join(wanted, entry_monitor() == F.col("monitor_id"), "left_semi")
+        return buckets.current_buckets(writes)
 
     def latest_minute(self) -> datetime | None:
         """The latest minute of any current bucket. The rest is searched only if the newest hour has none."""
@@ -150,6 +155,10 @@ class Stores:
             return self.spark.read.json(path, schemas.RELATIONS, mode="FAILFAST")
         return read_table(self.spark, path, schemas.RELATIONS)
 
+    def listed_buckets(self, spans: Sequence[Span]) -> DataFrame:
+        """The current buckets that the targets and their lists have in some spans of minutes."""
+        return self.buckets.within(spans, own_and_list_places(self.relations()))
+
     def current_models(self) -> DataFrame:
         """Each target's usable published model, loaded through the registry."""
         # Listing the registry first means that a publication in progress cannot name a model that is not seen.

@@ -10,7 +10,7 @@ from jamcast.functions.speeds import average_speed, speed_class, speed_verdict
 from jamcast.operators.buckets import BUCKET_KEY, is_moving, parse_writes
 from jamcast.operators.forecasts import parse_prediction_writes
 from jamcast.operators.latest import last_per_key
-from jamcast.sources.files import read_output_or_empty, replace_output
+from jamcast.sources.files import read_output, read_output_or_empty, replace_output
 from jamcast.sources.folders import checkpointed
 from jamcast.sources.keyed import KeyedTable
 from jamcast.streaming.ingest import TOTALS, totals_table
@@ -34,23 +34,36 @@ def _next_newest(lost: DataFrame, history: KeyedTable) -> DataFrame:
     return _newest_buckets(history.read().join(lost, "monitor_id", "left_semi"))
 
 
+def _upserted(board: DataFrame, arrived: DataFrame, history: KeyedTable) -> DataFrame:
+    """The board after some entries have ``arrived`` and were added to the ``history``.
+
+    An entry that is older than its monitor's shown bucket changes nothing, so its minute is not read.
+    """
+    shown = board.select("monitor_id", F.col("bucket_ts").alias("shown_ts"))
+    relevant = arrived.join(shown, "monitor_id", "left").where("shown_ts IS NULL OR bucket_ts >= shown_ts")
+    standing = checkpointed(history.read(spans_of(relevant, "bucket_ts")))
+    untouched = board.join(standing, list(BUCKET_KEY), "left_anti")
+    lost = board.join(standing.where("speed_sum IS NULL"), list(BUCKET_KEY), "left_semi")
+    return _newest_buckets(standing.unionByName(untouched).unionByName(_next_newest(lost, history)))
+
+
 def start_status_board(writes: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE) -> StreamingQuery:
     """Keep each monitor's latest current bucket, from the bucket store's write log.
 
-    A batch merges the minutes that it touched into the board. Older entries are searched only for
-    a monitor whose shown bucket was destroyed by a malformed write.
+    Nearly every row changes every minute, so a log of upserts would soon dwarf the board. Each
+    batch instead merges its entries into the board by monitor and writes the next edition.
     """
     spark = writes.sparkSession
     history = totals_table(spark, f"{checkpoint}/history")
 
-    def update(parsed: DataFrame, _: int) -> None:
-        parsed = checkpointed(parsed)
-        history.append(parsed)
-        touched = checkpointed(history.read(spans_of(parsed, "bucket_ts")))
-        shown = read_output_or_empty(spark, path, TOTALS)
-        untouched = shown.join(touched, list(BUCKET_KEY), "left_anti")
-        lost = shown.join(touched.where("speed_sum IS NULL"), list(BUCKET_KEY), "left_semi")
-        replace_output(_newest_buckets(touched.unionByName(untouched).unionByName(_next_newest(lost, history))), path)
+    def update(parsed: DataFrame, batch_id: int) -> None:
+        arrived = checkpointed(last_per_key(parsed, BUCKET_KEY, "write_id"))
+        history.append(arrived)
+        if batch_id == 0:
+            board = _newest_buckets(arrived.drop("write_id"))
+        else:
+            board = _upserted(read_output(spark, path, TOTALS), arrived, history)
+        replace_output(board, path)
 
     return start_batches(parse_writes(writes), update, f"{checkpoint}/query", pace)
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from jamcast.jobs.training import train
+from jamcast.operators.features import input_spans
 from jamcast.operators.forecasts import anchors_after, forecast
 from jamcast.parallel import run_concurrently
 from jamcast.sources.folders import checkpointed
@@ -48,7 +49,7 @@ def run_service(
     def forecast_next_minute(changed: DataFrame) -> None:
         relations = stores.relations()
         anchors = checkpointed(anchors_after(changed, relations, max_lag=1))
-        rows = forecast(anchors, stores.buckets.feeding(anchors), relations, stores.current_models())
+        rows = forecast(anchors, stores.listed_buckets(input_spans(anchors)), relations, stores.current_models())
         forecasts = checkpointed(rows.where("model_path IS NOT NULL").select(*table.columns))
         run_concurrently(spark, lambda: table.upsert(forecasts), lambda: stores.predictions.put(forecasts))
 

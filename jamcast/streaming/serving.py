@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jamcast.functions.spans import Span
 from jamcast.functions.speeds import MISSING_SPEED
 from jamcast.operators.buckets import as_buckets
-from jamcast.operators.features import MINUTE_FRAME, features_at
+from jamcast.operators.features import MINUTE_FRAME, features_at, input_spans
 from jamcast.operators.forecasts import anchors_after, apply_models
 from jamcast.operators.messages import valid_readings
 from jamcast.operators.models import fitting
@@ -80,18 +80,23 @@ def start_request_serving(
     stores = Stores(spark, locations)
     answers, refusals = answers_table(spark, path), refusals_table(spark, locations)
 
-    def serve(batch: DataFrame, batch_id: int) -> None:
-        relations = stores.relations()
-        new, versions = run_concurrently(
+    def answer(valid: DataFrame, relations: DataFrame, batch_id: int) -> None:
+        buckets, versions = run_concurrently(
             spark,
-            lambda: not_seen_before(with_problem(checkpointed(distinct_requests(batch)), relations), answers, batch_id),
+            lambda: stores.listed_buckets(input_spans(valid)),
             lambda: checkpointed(fitting(stores.models.read(), relations)),
         )
-        valid = new.where("problem IS NULL").select("request_id", *QUESTION, "submitted_at")
+        answers.upsert(answer_as_submitted(valid, buckets, relations, versions), batch_id)
 
-        def answer_valid() -> None:
-            answers.upsert(answer_as_submitted(valid, stores.buckets.feeding(valid), relations, versions), batch_id)
-
-        run_concurrently(spark, answer_valid, lambda: refusals.upsert(new.where("problem IS NOT NULL"), batch_id))
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        relations = stores.relations()
+        validated = with_problem(checkpointed(distinct_requests(batch)), relations)
+        new = not_seen_before(validated, answers, batch_id)
+        valid = new.where("problem IS NULL").select("request_id", *QUESTION, "submitted_at")
+        run_concurrently(
+            spark,
+            lambda: answer(valid, relations, batch_id),
+            lambda: refusals.upsert(new.where("problem IS NOT NULL"), batch_id),
+        )
 
     return start_batches(requests, serve, f"{locations.checkpoints}/requests", pace)

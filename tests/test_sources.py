@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jamcast.functions.spans import Span
-from jamcast.sources import folders
+from jamcast.sources import folders, stores
 from jamcast.sources.files import read_output, replace_output
 from jamcast.sources.keyed import KeyedTable
 from jamcast.sources.stores import BucketStore
@@ -77,6 +77,17 @@ def test_the_latest_minute_skips_hours_whose_buckets_were_all_removed(spark, tmp
     assert store.latest_minute() == at("08:15")
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(2, "ab"), (1, "abc")])
+def test_unwanted_monitors_are_dropped_only_if_the_wanted_can_be_broadcast(
+    spark, tmp_path, monkeypatch, limit, expected
+):
+    monkeypatch.setattr(stores, "MAX_BROADCAST_MONITORS", limit)
+    store = BucketStore(spark, str(tmp_path / "store"))
+    store.put(bucket_frame(spark, [(name, at(time), 50, 1) for name in "abc" for time in ("10:00", "10:01")]))
+    found = store.within([Span.between(at("10:01"))], frame(spark, "monitor_id STRING", zip("ab")))
+    assert_rows(found.select("monitor_id"), zip(expected))
+
+
 def test_an_output_is_replaced_whole_or_not_at_all(spark, tmp_path):
     bystander = tmp_path / "notes.txt"
     bystander.write_text("not ours")
