@@ -11,14 +11,19 @@ from jamcast.parallel import over_all_cores
 from jamcast.sources.folders import checkpointed
 
 
+def _with_cluster_id(points: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    # Spark's k-means fails on fewer than two different points.
+    if not points.agg(F.min("profile") < F.max("profile")).first()[0]:
+        return points.withColumn("cluster_id", F.lit(0))
+    vectors = points.withColumn("features", array_to_vector("profile"))
+    return KMeans(k=n_clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(vectors).transform(vectors)
+
+
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 6, seed: int = 11) -> DataFrame:
     """Add each monitor's k-means ``cluster_id`` and the squared ``distance`` from its profile to the cluster's mean."""
+    # The starting centres are drawn by row position, so fixing the positions makes the result repeatable.
     points = checkpointed(over_all_cores(profiles, "monitor_id").sortWithinPartitions("monitor_id"))
-    if points.isEmpty():
-        return points.selectExpr("*", "int(NULL) AS cluster_id", "double(NULL) AS distance")
-    points = points.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)
-    members = model.transform(points)
+    members = _with_cluster_id(points, n_clusters, seed)
     mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS_PER_DAY))}) AS mean")
     one_mean_per_cluster = members.groupBy("cluster_id").agg(mean)
     distance = array_sum(F.zip_with("profile", "mean", lambda own, usual: (own - usual) * (own - usual)))

@@ -6,6 +6,7 @@ A history can therefore be summed in one task or in many, with the same result.
 Weights are indexed by class and standardised feature, with the intercept last.
 """
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -82,3 +83,23 @@ def advance(search: Search, sums: np.ndarray, penalty: float) -> Search:
     gradient = means[1 : 1 + size] + shrinkage * trial
     step = -np.linalg.solve(means[1 + size :].reshape(size, size) + np.diag(shrinkage + _FLOOR), gradient)
     return Search(trial, loss, step, bool(-gradient @ step < _TOLERANCE))
+
+
+def fit_path(inputs: np.ndarray, labels: np.ndarray, penalties: Sequence[float]) -> Iterator[tuple[float, np.ndarray]]:
+    """Each penalty with its weights, for examples that are all at hand. Each fit starts from the one before.
+
+    Penalised weights lie in the span of the examples. Fitting in a basis of that span changes nothing
+    but the cost, which would otherwise grow with the cube of a long list's length.
+    """
+    basis, _ = np.linalg.qr(np.linalg.qr(inputs[:, :-1], mode="r").T)
+    inputs = np.column_stack([inputs[:, :-1] @ basis, inputs[:, -1]])
+    weights = prior_weights(np.eye(N_CLASSES)[labels].mean(axis=0), basis.shape[1])
+    for penalty in sorted(penalties, reverse=True):
+        search = Search.starting_at(weights)
+        for _ in range(MAX_PASSES):
+            search = advance(search, pass_sums(search.weights + search.step, inputs, labels), penalty)
+            if search.done:
+                break
+        weights = search.weights
+        by_class = weights.reshape(N_CLASSES, -1)
+        yield penalty, np.column_stack([by_class[:, :-1] @ basis.T, by_class[:, -1]])

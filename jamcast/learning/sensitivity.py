@@ -25,9 +25,9 @@ def _count_outcomes(hour: tuple) -> tuple[int, np.ndarray, np.ndarray]:
     features = hour.features.reshape(len(hour.labels), -1)
     coefficients = hour.coefficients.reshape(N_CLASSES, -1)
     sources = np.resize(hour.sources, features.shape[1])
-    is_lost = sources == np.arange(1, sources.max() + 1)[:, None, None]
     intact = predict(coefficients, features)
-    impaired = predict(coefficients, np.where(is_lost, MISSING_SPEED, features))
+    outages = (np.where(sources == lost, MISSING_SPEED, features) for lost in range(1, sources.max() + 1))
+    impaired = np.reshape([predict(coefficients, remaining) for remaining in outages], (-1, len(intact)))
     flipped = (impaired < FIRST_CLEAR_CLASS) != (intact < FIRST_CLEAR_CLASS)
     return (intact == hour.labels).sum(), (impaired == hour.labels).sum(axis=1), flipped.sum(axis=1)
 

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from jamcast.functions.clock import MINUTE, period_index
 from jamcast.functions.columns import share
 from jamcast.functions.speeds import N_CLASSES
-from jamcast.learning.newton import MAX_PASSES, Search, advance, pass_sums, prior_weights, standardise, unscale
+from jamcast.learning.newton import (
+    MAX_PASSES,
+    Search,
+    advance,
+    fit_path,
+    pass_sums,
+    prior_weights,
+    standardise,
+    unscale,
+)
 from jamcast.operators.examples import EXAMPLE_COLUMNS, in_last_hour
 from jamcast.operators.forecasts import classify
 from jamcast.operators.skew import never_broadcast
@@ -44,17 +53,9 @@ def _fit_whole(examples: DataFrame, penalties: Sequence[float]) -> DataFrame:
         history = history.sort_values("minute")
         features, labels = np.stack(history["features"]), history["label"].to_numpy()
         mean, deviation = features.mean(axis=0), features.std(axis=0, ddof=min(1, len(labels) - 1))
-        inputs = standardise(features, mean, deviation)
-        weights, models = prior_weights(np.eye(N_CLASSES)[labels].mean(axis=0), len(mean)), []
-        for penalty in sorted(penalties, reverse=True):
-            search = Search.starting_at(weights)
-            for _ in range(MAX_PASSES):
-                search = advance(search, pass_sums(search.weights + search.step, inputs, labels), penalty)
-                if search.done:
-                    break
-            weights = search.weights
-            models.append((history["target_id"].iat[0], penalty, *unscale(weights, mean, deviation)))
-        return pd.DataFrame(models)
+        path = fit_path(standardise(features, mean, deviation), labels, penalties)
+        target_id = history["target_id"].iat[0]
+        return pd.DataFrame((target_id, penalty, *unscale(weights, mean, deviation)) for penalty, weights in path)
 
     return over_all_cores(examples, "target_id").groupBy("target_id").applyInPandas(fit, _MODEL)
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them.
 
-    Executors then need NumPy, pandas and Arrow, but not this package.
+    Executors then need NumPy, pandas and Arrow, but not this package. For that to hold, those
+    functions may use only constants and functions, not whole modules, of the package, and the
+    functions must come from modules that are shipped too.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 

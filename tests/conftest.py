@@ -1,3 +1,4 @@
+import contextlib
 import os
 from collections.abc import Iterator
 
@@ -12,24 +13,24 @@ from tests.tables import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "2g",
-            # The tests are too short for the JVM's optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            # Lets restarted streaming queries reuse the code that earlier runs compiled.
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.default.parallelism": "2",
-            "spark.sql.shuffle.partitions": "2",
-            # A zone that is off by part of an hour exposes any result that depends on the session's.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "2g",
+        # The tests are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Lets restarted streaming queries reuse the code that earlier runs compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "2",
+        # A zone that is off by part of an hour exposes any result that depends on the session's.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # Workers start in Spark's own folder. From there they cannot import the package, just as on a cluster.
+    with contextlib.chdir(scratch):
+        session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

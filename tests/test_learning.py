@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from jamcast.learning import discovery, hourly, pooled, softmax, tuning
+from jamcast.learning import clustering, discovery, hourly, pooled, softmax, tuning
 from jamcast.plans import evaluation, forecasting, training
 from jamcast.plans.catalog import with_terms
 from jamcast.plans.inputs import Inputs
@@ -86,6 +86,17 @@ def test_the_penalised_fit_agrees_with_spark_ml_whole_or_in_chunks(noisy, exampl
     np.testing.assert_allclose(_chances(scores), _chances(expected), atol=1e-3)
 
 
+def test_the_penalised_fit_reaches_its_optimum_with_more_features_than_examples(spark):
+    random = np.random.default_rng(9)
+    features, labels = random.uniform(1, 70, (40, 3000)), random.integers(0, 5, 40)
+    rows = [("t", at("00:00") + minutes(n), int(labels[n]), list(features[n])) for n in range(40)]
+    model = tuning.fit_penalised(frame(spark, EXAMPLES, rows), [0.1]).first()
+    coefficients = np.array(model.coefficients)
+    errors = _chances(features @ coefficients.T + model.intercepts) - np.eye(7)[labels]
+    gradient = errors.T @ (features - features.mean(axis=0)) / 40 + 0.1 * coefficients * features.var(axis=0, ddof=1)
+    assert np.abs(gradient).max() < 1e-4 and np.isfinite(model.intercepts).all()
+
+
 def test_training_reports_the_accuracy_of_its_coefficients(spark, data_dir, learnable):
     examples = _examples(data_dir).query("in_lookback")
     right = {True: 0, False: 0}
@@ -263,6 +274,11 @@ def test_monitors_lie_in_the_cluster_with_the_nearest_mean(spark, data_dir, lear
         assert own.sum() < 0.35 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_monitors_that_are_all_alike_form_one_cluster(spark):
+    profiles = frame(spark, "monitor_id STRING, profile ARRAY<DOUBLE>", [(name, [0.5] * 24) for name in "abc"])
+    assert_rows(clustering.cluster_profiles(profiles).drop("profile"), [(name, 0, 0.0) for name in "abc"])
+
+
 def test_discovery_finds_nearly_all_that_comparing_every_pair_finds(spark, sample_dir):
     every_pair = select(
         sample_dir,
