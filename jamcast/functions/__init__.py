@@ -1,4 +1,4 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM.
+"""Column expressions, built from Spark's own functions, and small helpers for times.
 
-The larger ones are cached, because streaming jobs build their plans anew for every batch.
+The larger expressions are cached, because streaming jobs build their plans anew for every batch.
 """

@@ -29,8 +29,10 @@ def predict(spark: SparkSession, locations: Locations, minute: str | None = None
     """
     stores = Stores(spark, locations)
     anchor = _next_minute(stores) if minute is None else minute_from_text(minute)
-    relations = stores.relations().where(F.lit(anchor is not None))
-    anchor = anchor or EPOCH
+    relations = stores.relations()
+    if anchor is None:
+        # With no target to ask about, any minute gives the empty result its columns.
+        relations, anchor = relations.where("false"), EPOCH
 
     buckets = stores.listed_buckets([MINUTE_FRAME.inputs_of(anchor)])
     rows = forecast(every_target_at(relations, anchor), buckets, relations, stores.current_models())
@@ -61,7 +63,8 @@ def store_requested(requests: DataFrame, locations: Locations) -> int:
     Requests that cannot be scored go to ``unscored_requests`` in the quarantine.
     """
     stores = Stores(requests.sparkSession, locations)
-    answers, is_scored = checkpointed(_answers(requests, stores)), F.col("status") == SCORED
+    answers = checkpointed(_answers(requests, stores))
+    is_scored = F.col("status") == SCORED
     write_id, _ = run_concurrently(
         stores.spark,
         lambda: stores.predictions.put(answers.where(is_scored).select(*QUESTION, "predicted_class").distinct()),

@@ -47,7 +47,7 @@ _SEARCH = (
 
 
 def _fit_whole(examples: DataFrame, penalties: Sequence[float]) -> DataFrame:
-    """Fit each target in one task, from the largest penalty down so that each fit starts near its answer."""
+    """Fit each target, which has at most a task's worth of examples, in one go."""
 
     def fit(history: pd.DataFrame) -> pd.DataFrame:
         history = history.sort_values("minute")
@@ -88,6 +88,7 @@ def _sum_chunks(chunks: pd.DataFrame) -> pd.Series:
 
 
 def _take_step(state: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+    """One search moved on by the sums of its chunks. A finished search has none."""
     ((target_id, penalty, mean, deviation, *search),) = state.itertuples(index=False)
     if len(parts):
         search = advance(Search(*search), parts["sums"].sum(), penalty)
@@ -95,6 +96,7 @@ def _take_step(state: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def _finish(state: pd.DataFrame) -> pd.DataFrame:
+    """The model that one search has arrived at."""
     ((target_id, penalty, mean, deviation, weights, *_),) = state.itertuples(index=False)
     return pd.DataFrame([(target_id, penalty, *unscale(weights, mean, deviation))])
 

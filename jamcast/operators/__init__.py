@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and keep no state."""
+"""Transformations from DataFrames to DataFrames.
+
+They know no table locations. Most are lazy; those that iterate or use a result twice checkpoint it
+in the shared folder.
+"""

@@ -53,6 +53,7 @@ def _name_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _contract(edges: DataFrame, edges_per_task: int, depth: int) -> DataFrame:
+    """One pass, and those that follow it. Each ``depth`` hashes the nodes differently."""
     edges = checkpointed(edges.where("node != other").distinct())
     n_pieces = max(1, math.ceil(edges.count() / edges_per_task))
     names = (

@@ -9,8 +9,8 @@ Looking up every place of every vector would shuffle each bucket once per lag an
 the work is done for a *block* of 60 anchors at a time:
 
 1. A monitor's speeds for one block are packed into an array, its *strip*.
-2. The strips of a target's monitors are gathered into one row, its *panel*.
-3. The block's vectors are cut from the panel, without any further shuffle.
+2. The strips of a target's monitors are gathered and interleaved into one array, its *panel*.
+3. Each of the block's vectors is then a plain slice of the panel.
 
 No group is larger than one list times one block. However busy or popular a target is, it has only
 one panel per block, so the panels can be partitioned by target without skew. Joining the results
@@ -78,53 +78,59 @@ class Frame:
 MINUTE_FRAME = Frame()
 
 
+def _slots(frame: Frame) -> Column:
+    """The positions in a strip."""
+    return F.sequence(F.lit(0), F.lit(BLOCK + frame.lags - 1))
+
+
 def speed_strips(buckets: DataFrame, frame: Frame) -> DataFrame:
     """Per monitor and ``block``, a ``strip``: the speeds from ``lags`` periods before it through its end."""
     slot = (period_index("bucket_ts", frame.width) - F.col("block") * BLOCK + frame.lags).cast("int")
     cells = buckets.withColumn("block", F.explode(frame.blocks_fed_by("bucket_ts"))).withColumn("slot", slot)
     by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "avg_speed")))
-    slots = F.sequence(F.lit(0), F.lit(BLOCK + frame.lags - 1))
-    strip = bind(by_slot, lambda speeds: F.transform(slots, lambda at: or_missing(speeds[at])))
+    strip = bind(by_slot, lambda speeds: F.transform(_slots(frame), lambda at: or_missing(speeds[at])))
     # A task holds only scattered minutes of a monitor, so collecting before the shuffle would gain nothing.
     return cells.repartition("monitor_id", "block").groupBy("monitor_id", "block").agg(strip.alias("strip"))
 
 
+def _interleaved(by_pos: Column, frame: Frame) -> Column:
+    """A map from list positions to strips as one array, period by period and in list order within each."""
+    positions = F.array_repeat(F.lit(None), F.col("list_length"))
+    in_list_order = bind(by_pos, lambda found: F.transform(positions, lambda _, pos: found[pos]))
+
+    def by_period(strips: Column) -> Column:
+        return F.transform(_slots(frame), lambda slot: F.transform(strips, lambda strip: or_missing(strip[slot])))
+
+    return F.flatten(bind(in_list_order, by_period))
+
+
 def _gather(places: DataFrame, buckets: DataFrame, relations: DataFrame, frame: Frame, *extra: Column) -> DataFrame:
     """Fetch the strips of ``places``, for their ``block`` if they name one, and gather them into panels."""
     keys, how = (["monitor_id", "block"], "left") if "block" in places.columns else (["monitor_id"], "inner")
     strips = speed_strips(buckets, frame)
     fetched = salted_join(places, strips, keys, how, spread_by="target_id", hot=hubs(list_places(relations)))
-    gathered = (
+    by_pos = F.map_from_entries(F.collect_list(F.struct("pos", "strip")))
+    return (
         over_all_cores(fetched, "target_id")
         .groupBy("target_id", "block", "list_length")
-        .agg(F.map_from_entries(F.collect_list(F.struct("pos", "strip"))).alias("by_pos"), *extra)
-    )
-    all_missing = F.expr(f"array_repeat(array_repeat({MISSING_SPEED}D, {BLOCK + frame.lags}), list_length)")
-
-    def in_list_order(by_pos: Column) -> Column:
-        return F.transform(all_missing, lambda missing, pos: F.coalesce(by_pos[pos], missing))
-
-    by_pos = F.col("by_pos")
-    return gathered.withColumns({"own_strip": by_pos[OWN], "strips": bind(by_pos, in_list_order)}).drop(
-        "by_pos", "list_length"
+        .agg(by_pos[OWN].alias("own_strip"), _interleaved(by_pos, frame).alias("panel"), *extra)
+        .drop("list_length")
     )
 
 
-def _features(frame: Frame) -> Column:
-    """The features of a panel's anchor number ``offset``."""
-    periods = (f"transform(strips, strip -> strip[offset + {lag}])" for lag in range(frame.lags))
-    return F.expr(f"concat({', '.join(periods)})")
-
-
-def _own_speeds(frame: Frame) -> Column:
-    """The target's own speeds in the periods of those features."""
-    return F.slice("own_strip", F.col("offset") + 1, frame.lags)
+def _vectors(frame: Frame) -> dict[str, Column]:
+    """The ``features`` of a panel's anchor number ``offset``, and the target's ``own_speeds`` in their periods."""
+    list_length = f"int(size(panel) div {BLOCK + frame.lags})"
+    return {
+        "features": F.expr(f"slice(panel, offset * {list_length} + 1, {frame.lags} * {list_length})"),
+        "own_speeds": F.expr(f"slice(own_strip, offset + 1, {frame.lags})"),
+    }
 
 
 def speed_panels(
     buckets: DataFrame, relations: DataFrame, frame: Frame = MINUTE_FRAME, blocks: DataFrame | None = None
 ) -> DataFrame:
-    """The panels that hold examples: ``target_id``, ``block``, ``own_strip`` and the listed ``strips``.
+    """The panels that hold examples: one per ``target_id`` and ``block`` in which the target has a strip.
 
     ``blocks`` limits them to its pairs of ``target_id`` and ``block``.
     """
@@ -144,11 +150,10 @@ def cut_examples(panels: DataFrame, frame: Frame = MINUTE_FRAME) -> DataFrame:
             {
                 "anchor_ts": F.timestamp_seconds((F.col("block") * BLOCK + F.col("offset")) * frame.width),
                 "label": speed_class("speed"),
-                "features": _features(frame),
-                "own_speeds": _own_speeds(frame),
+                **_vectors(frame),
             }
         )
-        .drop("block", "own_strip", "strips", "offset")
+        .drop("block", "own_strip", "panel", "offset")
     )
 
 
@@ -176,7 +181,8 @@ def features_at(anchors: DataFrame, buckets: DataFrame, relations: DataFrame, fr
         _gather(places, buckets, relations, frame, F.first("anchors", ignorenulls=True).alias("anchors"))
         .select("*", F.inline("anchors"))
         .withColumn("offset", F.pmod(period_index("anchor_ts", frame.width), BLOCK).cast("int"))
-        .select(*anchors.columns, _features(frame).alias("features"), _own_speeds(frame).alias("own_speeds"))
+        .withColumns(_vectors(frame))
+        .select(*anchors.columns, "features", "own_speeds")
     )
 
 

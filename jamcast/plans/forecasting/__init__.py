@@ -1,7 +1,6 @@
 """Queries that forecast with the published models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jamcast.jobs import prediction
 from jamcast.learning import pooled
@@ -50,5 +49,5 @@ def upsert_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_step_forecast(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
     """Forecasts for the coming ``steps`` minutes, each built on the forecasts before it."""
     data = Inputs(spark, data_dir)
-    models = data.models.where(F.lit(data.latest_minute is not None))
+    models = data.models if data.latest_minute else data.models.where("false")
     return forecast_ahead(data.newest_frame, data.relations, models, data.now, steps)
