@@ -84,7 +84,7 @@ def export_hashes(readings: DataFrame, output: str) -> DataFrame:
 def load_hashes(exported: str, store: BucketStore) -> int:
     """Merge the output of :func:`export_hashes` into a bucket store and return the id of that write."""
     hashes = read_output(store.spark, exported, schemas.HASHES, file_format="json")
-    return store.upsert(buckets.unpack_hashes(hashes))
+    return store.upsert(buckets.unpack_hashes(hashes), clustered=True)
 
 
 def backfill(raw: DataFrame, store: BucketStore, quarantine: str) -> int:

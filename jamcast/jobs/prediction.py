@@ -65,9 +65,10 @@ def store_requested(requests: DataFrame, locations: Locations) -> int:
     stores = Stores(requests.sparkSession, locations)
     answers = checkpointed(_answers(requests, stores))
     is_scored = F.col("status") == SCORED
+    forecasts = answers.where(is_scored).select(*QUESTION, "predicted_class").distinct()
     write_id, _ = run_concurrently(
         stores.spark,
-        lambda: stores.predictions.put(answers.where(is_scored).select(*QUESTION, "predicted_class").distinct()),
+        lambda: stores.predictions.put(forecasts, clustered=True),
         lambda: replace_output(answers.where(~is_scored), f"{locations.quarantine}/unscored_requests"),
     )
     return write_id

@@ -50,14 +50,25 @@ class KeyedTable:
         """The hours, counted from the epoch, that have a folder."""
         return folders.numbered_folders(self.spark, self.path, "epoch_hour")
 
-    def upsert(self, rows: DataFrame, write_id: int | None = None, *, delete_where: Column | None = None) -> int:
+    def upsert(
+        self,
+        rows: DataFrame,
+        write_id: int | None = None,
+        *,
+        delete_where: Column | None = None,
+        clustered: bool = False,
+    ) -> int:
         """Insert or replace ``rows``, one per key, but remove the keys of those that match ``delete_where``.
 
+        Rows that span many hours should be ``clustered``. That costs a shuffle, but keeps every task
+        from writing a small file for every hour.
+
         Returns the ``write_id`` that orders the write, by default the wall clock in microseconds.
         """
         if write_id is None:
             write_id = time.time_ns() // 1000
-        self.append(rows.withColumn("write_id", F.lit(write_id).cast("long")), delete_where)
+        stamps = {"write_id": F.lit(write_id).cast("long"), "deleted": F.lit(delete_where).cast("boolean")}
+        self._write(rows.withColumns(stamps), self.path, clustered)
         return write_id
 
     def apply(self, changes: DataFrame, write_id: int | None = None) -> None:
@@ -68,9 +79,9 @@ class KeyedTable:
         """Load starting rows. They rank below every upsert, so seeding again undoes nothing."""
         self.upsert(rows, SEED_WRITE_ID)
 
-    def append(self, writes: DataFrame, delete_where: Column | None = None) -> None:
+    def append(self, writes: DataFrame) -> None:
         """Add writes that bring their own ``write_id``."""
-        self._write(writes.withColumn("deleted", F.lit(delete_where).cast("boolean")), self.path)
+        self._write(writes.withColumn("deleted", F.lit(False)), self.path)
 
     def compact_into(self, path: str) -> None:
         """Copy the standing writes to a new table of few, large files, leaving behind all that were replaced."""

@@ -97,9 +97,10 @@ class PredictionStore(EntryStore):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, parse_minute("hash_key"))
 
-    def put(self, forecasts: DataFrame) -> int:
+    def put(self, forecasts: DataFrame, *, clustered: bool = False) -> int:
         """Replace the entries of those forecasts that have a class."""
-        return self.upsert(forecasts.where("predicted_class IS NOT NULL").select(*prediction_entry()))
+        entries = forecasts.where("predicted_class IS NOT NULL").select(*prediction_entry())
+        return self.upsert(entries, clustered=clustered)
 
 
 @dataclass(frozen=True)
