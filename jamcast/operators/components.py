@@ -56,12 +56,10 @@ def _contract(edges: DataFrame, edges_per_task: int, depth: int) -> DataFrame:
     """One pass, and those that follow it. Each ``depth`` hashes the nodes differently."""
     edges = checkpointed(edges.where("node != other").distinct())
     n_pieces = max(1, math.ceil(edges.count() / edges_per_task))
-    names = (
-        edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        .repartitionByRange(n_pieces, "node", "other")
-        .selectExpr("*", f"xxhash64({depth}, node) AS node_hash", f"xxhash64({depth}, other) AS other_hash")
-        .mapInArrow(_name_components, "node STRING, component STRING")
-    )
+    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    pieces = edges.repartition(1) if n_pieces == 1 else both_ways.repartitionByRange(n_pieces, "node", "other")
+    hashed = pieces.selectExpr("*", f"xxhash64({depth}, node) AS node_hash", f"xxhash64({depth}, other) AS other_hash")
+    names = hashed.mapInArrow(_name_components, "node STRING, component STRING")
     if n_pieces == 1:
         return names
     names = checkpointed(names)
