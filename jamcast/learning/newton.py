@@ -18,18 +18,19 @@ ship_by_value(__name__)
 
 MAX_PASSES = 60
 
-_TOLERANCE = 1e-10
+# A fit has converged when no weight changes the objective faster than this.
+_TOLERANCE = 1e-6
 # Keeps the intercept of a class that never occurs finite, and the curvature invertible.
 _FLOOR = 1e-11
 
 
 class Search(NamedTuple):
-    """The best flat ``weights`` so far, their ``loss``, the ``step`` to try next, and whether to stop."""
+    """The best flat ``weights`` so far, their ``loss``, the ``step`` to try next, and whether they are the optimum."""
 
     weights: np.ndarray
     loss: float
     step: np.ndarray
-    done: bool
+    converged: bool
 
     @classmethod
     def starting_at(cls, weights: np.ndarray) -> "Search":
@@ -37,7 +38,7 @@ class Search(NamedTuple):
         return cls(weights, np.inf, np.zeros_like(weights), False)
 
 
-def prior_weights(class_shares: np.ndarray, n_features: int) -> np.ndarray:
+def _prior_weights(class_shares: np.ndarray, n_features: int) -> np.ndarray:
     """The best model that ignores the features."""
     return np.column_stack([np.zeros((N_CLASSES, n_features)), np.log(class_shares + _FLOOR)]).ravel()
 
@@ -58,31 +59,35 @@ def unscale(weights: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> tup
     return list(coefficients), weights[:, -1] - coefficients @ mean
 
 
-def pass_sums(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The count, log-loss, gradient and curvature of some examples, flat so that parts simply add."""
+def pass_sums(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, curved: bool = True) -> np.ndarray:
+    """The count, log-loss, gradient and, if ``curved``, curvature of some examples, flat so that parts simply add."""
     scores = inputs @ weights.reshape(N_CLASSES, -1).T
     scores -= scores.max(axis=1, keepdims=True)
     log_chances = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
     chances, truth = np.exp(log_chances), np.eye(N_CLASSES)[labels]
+    sums = np.concatenate([[len(inputs), -(log_chances * truth).sum()], ((chances - truth).T @ inputs).ravel()])
+    if not curved:
+        return sums
     weighted = (chances[:, :, None] * inputs[:, None, :]).reshape(len(inputs), -1)
     curvature, width = -(weighted.T @ weighted), inputs.shape[1]
     for start in range(0, len(curvature), width):
         own = slice(start, start + width)
         curvature[own, own] += weighted[:, own].T @ inputs
-    gradient = (chances - truth).T @ inputs
-    return np.concatenate([[len(inputs), -(log_chances * truth).sum()], gradient.ravel(), curvature.ravel()])
+    return np.concatenate([sums, curvature.ravel()])
 
 
-def advance(search: Search, sums: np.ndarray, penalty: float) -> Search:
+def advance(search: Search, sums: np.ndarray, penalty: float, tolerance: float = _TOLERANCE) -> Search:
     """The search after a pass over all examples at ``weights + step``. A step that overshoots is halved."""
     trial, size, means = search.weights + search.step, len(search.weights), sums[1:] / sums[0]
     shrinkage = np.tile(np.append(np.full(size // N_CLASSES - 1, penalty), 0), N_CLASSES)
     loss = means[0] + shrinkage @ trial**2 / 2
-    if loss > search.loss:
+    gradient, curvature = means[1 : 1 + size] + shrinkage * trial, means[1 + size :]
+    if np.abs(gradient).max() < tolerance:
+        return Search(trial, loss, np.zeros(size), True)
+    if loss > search.loss or not len(curvature):
         return search._replace(step=search.step / 2)
-    gradient = means[1 : 1 + size] + shrinkage * trial
-    step = -np.linalg.solve(means[1 + size :].reshape(size, size) + np.diag(shrinkage + _FLOOR), gradient)
-    return Search(trial, loss, step, bool(-gradient @ step < _TOLERANCE))
+    step = -np.linalg.solve(curvature.reshape(size, size) + np.diag(shrinkage + _FLOOR), gradient)
+    return Search(trial, loss, step, False)
 
 
 def fit_path(inputs: np.ndarray, labels: np.ndarray, penalties: Sequence[float]) -> Iterator[tuple[float, np.ndarray]]:
@@ -93,12 +98,12 @@ def fit_path(inputs: np.ndarray, labels: np.ndarray, penalties: Sequence[float])
     """
     basis, _ = np.linalg.qr(np.linalg.qr(inputs[:, :-1], mode="r").T)
     inputs = np.column_stack([inputs[:, :-1] @ basis, inputs[:, -1]])
-    weights = prior_weights(np.eye(N_CLASSES)[labels].mean(axis=0), basis.shape[1])
+    weights = _prior_weights(np.eye(N_CLASSES)[labels].mean(axis=0), basis.shape[1])
     for penalty in sorted(penalties, reverse=True):
         search = Search.starting_at(weights)
         for _ in range(MAX_PASSES):
-            search = advance(search, pass_sums(search.weights + search.step, inputs, labels), penalty)
-            if search.done:
+            search = advance(search, pass_sums(search.weights + search.step, inputs, labels), penalty, _TOLERANCE / 10)
+            if search.converged:
                 break
         weights = search.weights
         by_class = weights.reshape(N_CLASSES, -1)

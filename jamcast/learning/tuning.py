@@ -1,32 +1,25 @@
 """Per-target classifiers trained on all history, with the penalty chosen on the last hour.
 
-A target whose history fits one task is fitted there, start to finish. Longer histories are cut
-into chunks: each pass sums over all chunks of all such targets at once and takes one step.
+A history is cut into chunks that fit a task. Every chunk is fitted on its own, and a target's search
+starts from the mean of its chunks' fits. Each pass then sums over all chunks of the unfinished
+searches and takes one Newton step, until the gradient over the whole history has vanished.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import MINUTE, period_index
 from jamcast.functions.columns import share
-from jamcast.functions.speeds import N_CLASSES
-from jamcast.learning.newton import (
-    MAX_PASSES,
-    Search,
-    advance,
-    fit_path,
-    pass_sums,
-    prior_weights,
-    standardise,
-    unscale,
-)
+from jamcast.learning.newton import MAX_PASSES, Search, advance, fit_path, pass_sums, standardise, unscale
 from jamcast.operators.examples import EXAMPLE_COLUMNS, in_last_hour
 from jamcast.operators.forecasts import classify
 from jamcast.operators.skew import never_broadcast
@@ -36,109 +29,103 @@ from jamcast.sources.folders import checkpointed
 ship_by_value(__name__)
 
 PENALTIES = (0.001, 0.01, 0.1)
-EXAMPLES_PER_TASK = 50_000
+CHUNK_MINUTES = 50_000
 
+_LOG = logging.getLogger(__name__)
 _FIT = ["target_id", "penalty"]
-_MODEL = "target_id STRING, penalty DOUBLE, coefficients ARRAY<ARRAY<DOUBLE>>, intercepts ARRAY<DOUBLE>"
-_SEARCH = (
-    "target_id STRING, penalty DOUBLE, mean ARRAY<DOUBLE>, deviation ARRAY<DOUBLE>, "
-    "weights ARRAY<DOUBLE>, loss DOUBLE, step ARRAY<DOUBLE>, done BOOLEAN"
-)
+_SEARCH = "weights ARRAY<DOUBLE>, loss DOUBLE, step ARRAY<DOUBLE>, converged BOOLEAN"
+_MODEL = "coefficients ARRAY<ARRAY<DOUBLE>>, intercepts ARRAY<DOUBLE>"
 
 
-def _fit_whole(examples: DataFrame, penalties: Sequence[float]) -> DataFrame:
-    """Fit each target, which has at most a task's worth of examples, in one go."""
+def _each(compute: Callable[[tuple], tuple], fields: str, *columns: str) -> Column:
+    """A struct of ``fields``, computed from each row's ``columns``."""
 
-    def fit(history: pd.DataFrame) -> pd.DataFrame:
-        history = history.sort_values("minute")
-        features, labels = np.stack(history["features"]), history["label"].to_numpy()
-        mean, deviation = features.mean(axis=0), features.std(axis=0, ddof=min(1, len(labels) - 1))
-        path = fit_path(standardise(features, mean, deviation), labels, penalties)
-        target_id = history["target_id"].iat[0]
-        return pd.DataFrame((target_id, penalty, *unscale(weights, mean, deviation)) for penalty, weights in path)
+    def apply(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([tuple(compute(row)) for row in rows.itertuples()])
 
-    return over_all_cores(examples, "target_id").groupBy("target_id").applyInPandas(fit, _MODEL)
+    return F.pandas_udf(apply, fields)(F.struct(*columns))
 
 
-def _first_searches(examples: DataFrame, penalties: Sequence[float]) -> DataFrame:
-    """Per target and penalty, the features' moments and a search that starts from the class shares."""
+def _inputs(chunk: tuple) -> np.ndarray:
+    return standardise(chunk.features.reshape(len(chunk.labels), -1), chunk.mean, chunk.deviation)
 
-    def begin(moments: pd.DataFrame) -> pd.DataFrame:
-        ((target_id, means, deviations),) = moments.itertuples(index=False)
-        mean, deviation = means[N_CLASSES:], deviations[N_CLASSES:]
-        search = Search.starting_at(prior_weights(means[:N_CLASSES], len(mean)))
-        return pd.DataFrame([(target_id, penalty, mean, deviation, *search) for penalty in penalties])
 
-    one_hot = F.array(*((F.col("label") == band).cast("double") for band in range(N_CLASSES)))
-    summary = Summarizer.metrics("mean", "std").summary(array_to_vector(F.concat(one_hot, "features")))
-    moments = examples.groupBy("target_id").agg(
-        vector_to_array(summary["mean"]).alias("means"), vector_to_array(summary["std"]).alias("deviations")
-    )
-    return moments.groupBy("target_id").applyInPandas(begin, _SEARCH)
-
-
-def _sum_chunks(chunks: pd.DataFrame) -> pd.Series:
-    """Each chunk's share of one pass."""
-
-    def summed(chunk: tuple) -> np.ndarray:
-        inputs = standardise(chunk.features.reshape(len(chunk.labels), -1), chunk.mean, chunk.deviation)
-        return pass_sums(chunk.weights + chunk.step, inputs, chunk.labels)
+def _fit_chunk(penalties: Sequence[float], chunk: tuple) -> tuple[list[float], list[np.ndarray]]:
+    """The penalties, and for each the chunk's share of the mean of its target's fits."""
+    path = dict(fit_path(_inputs(chunk), chunk.labels, penalties))
+    return list(path), [weights.ravel() * (len(chunk.labels) / chunk.n_train) for weights in path.values()]
 
-    return pd.Series(map(summed, chunks.itertuples()), dtype=object)
 
+def _sum_chunk(curved: bool, chunk: tuple) -> tuple[np.ndarray]:
+    return (pass_sums(chunk.weights + chunk.step, _inputs(chunk), chunk.labels, curved),)
 
-def _take_step(state: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
-    """One search moved on by the sums of its chunks. A finished search has none."""
-    ((target_id, penalty, mean, deviation, *search),) = state.itertuples(index=False)
-    if len(parts):
-        search = advance(Search(*search), parts["sums"].sum(), penalty)
-    return pd.DataFrame([(target_id, penalty, mean, deviation, *search)])
 
+def _take_step(row: tuple) -> Search:
+    return advance(Search(row.weights, row.loss, row.step, False), row.parts.sum(axis=0), row.penalty)
 
-def _finish(state: pd.DataFrame) -> pd.DataFrame:
-    """The model that one search has arrived at."""
-    ((target_id, penalty, mean, deviation, weights, *_),) = state.itertuples(index=False)
-    return pd.DataFrame([(target_id, penalty, *unscale(weights, mean, deviation))])
 
-
-def _fit_in_chunks(examples: DataFrame, penalties: Sequence[float], chunk_minutes: int) -> DataFrame:
-    """Fit all targets together, with one Spark job per pass. Only the sums of each chunk meet per target."""
-    gathered = examples.groupBy("target_id", F.floor(F.col("minute") / chunk_minutes)).agg(
-        F.collect_list(F.struct("label", "features")).alias("rows")
-    )
-    chunks = checkpointed(
-        gathered.selectExpr("target_id", "rows.label AS labels", "flatten(rows.features) AS features")
+def _chunks(examples: DataFrame, chunk_minutes: int) -> tuple[DataFrame, DataFrame]:
+    """Each target's ``n_train`` and its features' moments; and those beside each chunk of its examples."""
+    summary = Summarizer.metrics("mean", "std").summary(array_to_vector("features"))
+    targets = checkpointed(
+        examples.groupBy("target_id").agg(
+            F.count("*").alias("n_train"),
+            F.min("minute").alias("first_minute"),
+            vector_to_array(summary["mean"]).alias("mean"),
+            vector_to_array(summary["std"]).alias("deviation"),
+        )
     )
-    chunk_sums = F.pandas_udf(_sum_chunks, "ARRAY<DOUBLE>")(
-        F.struct("labels", "features", "mean", "deviation", "weights", "step")
+    gathered = (
+        examples.join(never_broadcast(targets.select("target_id", "first_minute")), "target_id")
+        .groupBy("target_id", F.expr(f"(minute - first_minute) DIV {chunk_minutes} AS chunk"))
+        .agg(F.sort_array(F.collect_list(F.struct("minute", "label", "features"))).alias("rows"))
+        .selectExpr("target_id", "chunk", "rows.label AS labels", "flatten(rows.features) AS features")
     )
-    searches = checkpointed(_first_searches(examples, penalties))
-    for _ in range(MAX_PASSES):
-        unfinished = searches.where("NOT done")
-        if unfinished.isEmpty():
-            break
-        parts = chunks.join(unfinished, "target_id").select(*_FIT, chunk_sums).toDF(*_FIT, "sums")
-        stepped = searches.groupBy(*_FIT).cogroup(parts.groupBy(*_FIT)).applyInPandas(_take_step, _SEARCH)
-        searches = checkpointed(stepped)
-    return searches.groupBy(*_FIT).applyInPandas(_finish, _MODEL)
+    chunks = gathered.join(never_broadcast(targets), "target_id")
+    return targets, checkpointed(over_all_cores(chunks, "target_id", "chunk"))
+
+
+def _gathered(parts: DataFrame) -> DataFrame:
+    """The ``part`` of each chunk of a fit, in the order of the chunks."""
+    return parts.groupBy(*_FIT).agg(F.sort_array(F.collect_list(F.struct("chunk", "part")))["part"].alias("parts"))
 
 
 def fit_penalised(
-    examples: DataFrame, penalties: Sequence[float] = PENALTIES, examples_per_task: int = EXAMPLES_PER_TASK
+    examples: DataFrame,
+    penalties: Sequence[float] = PENALTIES,
+    chunk_minutes: int = CHUNK_MINUTES,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Per target and ``penalty``: ``n_train``, and ``coefficients`` and ``intercepts`` for raw features.
 
     Each fit minimises the mean log-loss plus half the penalty times the squared weights of the
-    standardised features.
+    standardised features. ``converged`` is false for one that had not got there after ``max_passes``.
     """
     examples = examples.select("target_id", period_index("anchor_ts", MINUTE).alias("minute"), "label", "features")
-    sizes = checkpointed(examples.groupBy("target_id").agg(F.count("*").alias("n_train")))
-    long = sizes.where(F.col("n_train") > examples_per_task)
-    models = _fit_whole(examples.join(long, "target_id", "left_anti"), penalties)
-    if not long.isEmpty():
-        long_histories = examples.join(long, "target_id", "left_semi")
-        models = models.unionByName(_fit_in_chunks(long_histories, penalties, examples_per_task))
-    return never_broadcast(models).join(sizes, "target_id")
+    targets, chunks = _chunks(examples, chunk_minutes)
+    data = "labels", "features", "mean", "deviation"
+
+    fits = _each(partial(_fit_chunk, penalties), "penalty ARRAY<DOUBLE>, part ARRAY<ARRAY<DOUBLE>>", *data, "n_train")
+    by_penalty = F.inline(F.arrays_zip("fits.penalty", "fits.part"))
+    shares = chunks.withColumn("fits", fits).select("target_id", "chunk", by_penalty)
+    first_search = _each(lambda row: Search.starting_at(row.parts.sum(axis=0)), _SEARCH, "parts")
+    searches = checkpointed(_gathered(shares).select(*_FIT, first_search.alias("search")))
+
+    for number in range(max_passes):
+        unfinished = searches.where("NOT search.converged")
+        if unfinished.isEmpty():
+            break
+        # The start is often the optimum already, so the first pass spares itself the curvature.
+        sums = _each(partial(_sum_chunk, number > 0), "part ARRAY<DOUBLE>", *data, "search.weights", "search.step")
+        trials = over_all_cores(chunks.join(never_broadcast(unfinished), "target_id"), *_FIT, "chunk")
+        summed = _gathered(trials.select(*_FIT, "chunk", sums["part"].alias("part"))).join(unfinished, _FIT)
+        stepped = summed.select(*_FIT, _each(_take_step, _SEARCH, "search.*", "parts", "penalty").alias("search"))
+        searches = checkpointed(searches.where("search.converged").unionByName(stepped).hint("rebalance"))
+
+    scaled = "search.weights", "mean", "deviation"
+    model = _each(lambda row: unscale(row.weights, row.mean, row.deviation), _MODEL, *scaled)
+    fitted = searches.join(never_broadcast(targets), "target_id").withColumn("model", model)
+    return fitted.select(*_FIT, "model.*", "n_train", "search.converged")
 
 
 def tune(examples: DataFrame, latest: datetime, penalties: Sequence[float] = PENALTIES) -> DataFrame:
@@ -148,6 +135,8 @@ def tune(examples: DataFrame, latest: datetime, penalties: Sequence[float] = PEN
     """
     examples = checkpointed(examples.select(*EXAMPLE_COLUMNS))
     models = checkpointed(fit_penalised(examples.where(~in_last_hour(latest)), penalties))
+    if n_unfinished := models.where("NOT converged").count():
+        _LOG.warning("%d fits had not converged after %d passes and are used as they stood", n_unfinished, MAX_PASSES)
 
     # An intercept is the weight of one more feature that is always 1.
     with_intercepts = F.zip_with("coefficients", "intercepts", F.array_append).alias("coefficients")
