@@ -13,6 +13,10 @@ from jamcast.sources.files import read_table, stream_table
 
 _KAFKA_SCHEME = "kafka://"
 _OFFSET_BITS = 48
+# A backlog comes in batches of at most this many records.
+OFFSETS_PER_BATCH = 1_000_000_000
+# The header in which a published reading carries its time, as microseconds since the epoch; empty if it has none.
+_TIME_HEADER = "reading_time"
 
 
 @dataclass(frozen=True)
@@ -51,11 +55,13 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the brokers still hold."""
-        return from_kafka_records(spark.read.load(format="kafka", **self._options(subscribe=self.name)))
+        options = self._options(subscribe=self.name, includeHeaders="true")
+        return from_kafka_records(spark.read.load(format="kafka", **options))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive, on the first run from the earliest."""
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        pacing = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(OFFSETS_PER_BATCH)}
+        options = self._options(subscribe=self.name, includeHeaders="true", **pacing)
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame) -> None:
@@ -82,18 +88,26 @@ def topic_at(location: str) -> Topic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's columns as messages. A record's place is its id, and its one timestamp serves as both times."""
+    """Kafka's columns as messages. A record's place is its id.
+
+    Both times are the record's timestamp or, for a reading that was published here, the reading's own.
+    """
+    header = F.get(F.filter("headers", lambda header: header["key"] == _TIME_HEADER), 0)
+    carried = F.timestamp_micros(header["value"].cast("string").try_cast("long"))
+    time = F.when(header.isNull(), F.col("timestamp")).otherwise(carried)
     return records.select(
         (F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),
-        F.col("timestamp").alias("ts"),
-        F.col("timestamp").alias("received_at"),
+        time.alias("ts"),
+        time.alias("received_at"),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the columns that the Kafka sink takes."""
-    return messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
+    micros = F.coalesce(F.unix_micros("ts").cast("string"), F.lit("")).cast("binary")
+    headers = F.array(F.struct(F.lit(_TIME_HEADER).alias("key"), micros.alias("value")))
+    return messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"), headers.alias("headers"))
