@@ -8,8 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from jamcast.functions.clock import minute_from_text
+from jamcast.functions.zones import UTC_ZONE, known_zone, local_minute
 from jamcast.jobs import archive, cycle, prediction, publishing, training
-from jamcast.operators.features import LOOKBACK
+from jamcast.operators.examples import SPLIT_SEED, TRAIN_PERCENT
+from jamcast.operators.features import LOOKBACK, MINUTE_FRAME
 from jamcast.operators.models import MIN_ACCURACY
 from jamcast.plans.catalog import all_queries
 from jamcast.session import build_session
@@ -39,12 +41,8 @@ def _locations(args: Arguments) -> Locations:
     return Locations.under(args.root, **{name: path for name, path in given.items() if path})
 
 
-def _horizon(args: Arguments) -> str | None:
-    return None if args.horizon == "none" else args.horizon
-
-
 def _pace(args: Arguments) -> Pace:
-    return Pace(interval=None if args.drain else args.interval, horizon=_horizon(args))
+    return Pace(interval=None if args.drain else args.interval)
 
 
 def _print_counts(rows: DataFrame, column: str) -> None:
@@ -53,31 +51,34 @@ def _print_counts(rows: DataFrame, column: str) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Reduce the topic to minute sums in the bucket store."""
-    wait_for(*ingest.start_ingest(args.topic.stream(spark), _locations(args), _pace(args)))
+    wait_for(ingest.start_ingest(args.topic.stream(spark), _locations(args), _pace(args), zone=args.zone))
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit a model for every target and publish those that pass the accuracy gate."""
-    latest = minute_from_text(args.at) if args.at else None
-    evaluations = training.train(spark, _locations(args), latest, args.lookback, args.min_accuracy)
-    _print_counts(evaluations, "status")
+    history = spark, _locations(args), args.at and local_minute(args.at, args.zone), args.lookback
+    settings = {"lags": args.lags, "train_percent": args.train_percent, "seed": args.seed}
+    _print_counts(training.train(*history, args.min_accuracy, **settings, zone=args.zone), "status")
+    if args.with_pooled:
+        training.train_pooled(*history, zone=args.zone)
 
 
 def _predict(spark: SparkSession, args: Arguments) -> None:
     """Forecast one minute for every target into the prediction store."""
-    _print_counts(prediction.predict(spark, _locations(args), args.minute), "verdict")
+    predict = prediction.predict_with_fallback if args.with_pooled else prediction.predict
+    _print_counts(predict(spark, _locations(args), args.minute, lags=args.lags, zone=args.zone), "verdict")
 
 
 def _cycle(spark: SparkSession, args: Arguments) -> None:
     """Drain the topic, train, and forecast the next minute."""
-    summary = cycle.run_cycle(spark, args.topic, _locations(args), args.lookback, args.min_accuracy, _horizon(args))
+    summary = cycle.run_cycle(spark, args.topic, _locations(args), args.lookback, args.min_accuracy, args.zone)
     _print_counts(summary, "verdict")
 
 
 def _service(spark: SparkSession, args: Arguments) -> None:
     """Run ingest, forecasting and periodic retraining side by side."""
-    retrain_every = timedelta(minutes=args.retrain_minutes)
-    service.run_service(args.topic.stream(spark), _locations(args), args.output, _pace(args), retrain_every)
+    messages, retrain_every = args.topic.stream(spark), timedelta(minutes=args.retrain_minutes)
+    service.run_service(messages, _locations(args), args.output, _pace(args), retrain_every, zone=args.zone)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -85,7 +86,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     stores, messages = Stores(spark, _locations(args)), args.topic.stream(spark)
     destination = args.output, f"{stores.locations.checkpoints}/{args.job}", _pace(args)
     if args.job == "forecasts":
-        wait_for(serving.start_rolling_forecast(messages, stores.relations(), stores.current_models(), *destination))
+        wait_for(serving.start_live_forecast(messages, stores.locations, *destination))
     else:
         wait_for(_TOPIC_JOBS[args.job](messages, *destination))
 
@@ -96,21 +97,21 @@ def _board(spark: SparkSession, args: Arguments) -> None:
     destination = args.output, f"{stores.locations.checkpoints}/{args.board}", _pace(args)
     bucket_writes = stores.buckets.stream_writes()
     if args.board == "status":
-        wait_for(boards.start_status_board(bucket_writes, *destination))
+        wait_for(boards.start_status_board(bucket_writes, *destination, zone=args.zone))
     else:
-        wait_for(boards.start_outcomes(stores.predictions.stream_writes(), bucket_writes, *destination))
+        wait_for(boards.start_outcomes(stores.predictions.stream_writes(), bucket_writes, *destination, zone=args.zone))
 
 
 def _answer(spark: SparkSession, args: Arguments) -> None:
     """Answer a table of forecast requests with the published models."""
     requests = read_table(spark, args.requests, schemas.REQUESTS)
-    _print_counts(prediction.answer(requests, _locations(args), args.output), "status")
+    _print_counts(prediction.answer(requests, _locations(args), args.output, zone=args.zone), "status")
 
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
     """Answer forecast requests as their files arrive."""
     requests = stream_table(spark, args.requests, schemas.REQUESTS)
-    wait_for(serving.start_request_serving(requests, _locations(args), args.output, _pace(args)))
+    wait_for(serving.start_request_serving(requests, _locations(args), args.output, _pace(args), zone=args.zone))
 
 
 def _gate(spark: SparkSession, args: Arguments) -> None:
@@ -127,7 +128,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Replay the whole topic in batch and merge its minute sums into the bucket store."""
-    stores = Stores(spark, _locations(args))
+    stores = Stores(spark, _locations(args), args.zone)
     archive.backfill(args.topic.read(spark), stores.buckets, f"{stores.locations.quarantine}/backfill")
 
 
@@ -164,15 +165,19 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", required=True, type=topic_at, help="kafka://BROKERS/NAME, or a folder")
 
 
-def _horizon_options(parser: argparse.ArgumentParser) -> None:
-    explanation = "how far out of order messages may come, or 'none' for any order (default: %(default)s)"
-    parser.add_argument("--horizon", default=LIVE.horizon, help=explanation)
+def _zone_options(parser: argparse.ArgumentParser) -> None:
+    explanation = "the time zone of store keys and typed minutes (default: %(default)s)"
+    parser.add_argument("--zone", type=known_zone, default=UTC_ZONE, help=explanation)
+
+
+def _lag_options(parser: argparse.ArgumentParser) -> None:
+    explanation = "the minutes that the features span (default: %(default)s)"
+    parser.add_argument("--lags", type=int, default=MINUTE_FRAME.lags, help=explanation)
 
 
 def _pace_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="take what is there, then stop")
     parser.add_argument("--interval", default=LIVE.interval, help="between batches (default: %(default)s)")
-    parser.set_defaults(horizon=LIVE.horizon)
 
 
 def _gate_options(parser: argparse.ArgumentParser) -> None:
@@ -205,28 +210,33 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(command)
         return command
 
-    from_topic = _store_options, _topic_options, _horizon_options
+    in_stores = _store_options, _zone_options
+    from_topic = *in_stores, _topic_options
     add("ingest", _ingest, *from_topic, _pace_options)
 
-    command = add("train", _train, _store_options, _training_options)
-    command.add_argument("--at", type=_minute, help="'yyyy-MM-dd HH:mm' in UTC (default: the newest, even if open)")
+    command = add("train", _train, *in_stores, _training_options, _lag_options)
+    command.add_argument("--at", type=_minute, help="'yyyy-MM-dd HH:mm' (default: the newest, even if open)")
+    command.add_argument("--train-percent", type=int, default=TRAIN_PERCENT, help="(default: %(default)s)")
+    command.add_argument("--seed", type=int, default=SPLIT_SEED, help="of the holdout split (default: %(default)s)")
+    command.add_argument("--with-pooled", action="store_true", help="also publish one model for the whole network")
 
-    command = add("predict", _predict, _store_options)
-    command.add_argument("--minute", type=_minute, help="'yyyy-MM-dd HH:mm' in UTC (default: the next)")
+    command = add("predict", _predict, *in_stores, _lag_options)
+    command.add_argument("--minute", type=_minute, help="'yyyy-MM-dd HH:mm' (default: the next)")
+    command.add_argument("--with-pooled", action="store_true", help="use the pooled model for targets without one")
 
     add("cycle", _cycle, *from_topic, _training_options)
 
     command = add("service", _service, *from_topic, _pace_options, _output_options)
     command.add_argument("--retrain-minutes", type=float, default=15, help="(default: %(default)s)")
 
-    command = add("stream", _stream, *from_topic, _pace_options, _output_options)
+    command = add("stream", _stream, _store_options, _topic_options, _pace_options, _output_options)
     command.add_argument("job", choices=[*_TOPIC_JOBS, "forecasts"])
 
-    command = add("board", _board, _store_options, _pace_options, _output_options)
+    command = add("board", _board, *in_stores, _pace_options, _output_options)
     command.add_argument("board", choices=["status", "outcomes"])
 
-    add("answer", _answer, _store_options, _request_options)
-    add("serve", _serve, _store_options, _request_options, _pace_options)
+    add("answer", _answer, *in_stores, _request_options)
+    add("serve", _serve, *in_stores, _request_options, _pace_options)
 
     command = add("gate", _gate, _store_options, _gate_options)
     command.add_argument("--candidates", required=True, help="a Parquet file or folder of fitted models")
@@ -234,7 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("publish", _publish, _store_options, _topic_options, _pace_options)
     command.add_argument("--readings", required=True, help="a Parquet file or folder of readings")
 
-    add("backfill", _backfill, _store_options, _topic_options)
+    add("backfill", _backfill, *from_topic)
 
     command = add("compact", _compact, _store_options)
     command.add_argument("store", choices=["buckets", "predictions", "models", "registry"])

@@ -8,7 +8,7 @@ predictions ``yyyy-MM-dd HH:mm`` target id class, as ``2.0``
 =========== ==================== ========= =================
 
 The parsers read the columns ``hash_key``, ``hash_field`` and ``hash_value`` and give null for
-anything malformed.
+anything malformed. Days and minutes are those of a time ``zone``.
 """
 
 from functools import cache
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from jamcast.functions.clock import at_time, day_digits, minute_text, time_digits
 from jamcast.functions.columns import ColumnLike
 from jamcast.functions.speeds import N_CLASSES
+from jamcast.functions.zones import UTC_ZONE, instant_of, wall_time
 
 ENTRY_KEY = ("hash_key", "hash_field")
 DAY_PREFIX_LENGTH = len("yyyyMMdd_")
@@ -28,6 +29,9 @@ _BUCKET_KEY = r"\A(?!0000)[0-9]{8}_"
 _BUCKET_FIELD = r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]\z"
 _BUCKET_VALUE = r"\A(?!0+_)[0-9]{1,12}_(?!0+\z)[0-9]{1,12}\z"
 
+# A column of this name marks the entries that were formatted from totals here. They are well-formed at any size.
+COMPUTED = "computed"
+
 
 def bucket_hash_key(day: ColumnLike = "bucket_ts") -> Column:
     """The key of the hash that holds a monitor's buckets on the day of a timestamp."""
@@ -35,20 +39,20 @@ def bucket_hash_key(day: ColumnLike = "bucket_ts") -> Column:
 
 
 @cache
-def bucket_entry() -> tuple[Column, Column, Column]:
+def bucket_entry(zone: str = UTC_ZONE) -> tuple[Column, Column, Column]:
     """Key, field and value of a typed bucket."""
     return (
-        bucket_hash_key(),
-        time_digits("bucket_ts").alias("hash_field"),
+        bucket_hash_key(wall_time("bucket_ts", zone)),
+        time_digits(wall_time("bucket_ts", zone)).alias("hash_field"),
         F.concat_ws("_", "speed_sum", "vehicle_count").alias("hash_value"),
     )
 
 
 @cache
-def prediction_entry() -> tuple[Column, Column, Column]:
+def prediction_entry(zone: str = UTC_ZONE) -> tuple[Column, Column, Column]:
     """Key, field and value of a forecast."""
     return (
-        minute_text("anchor_ts").alias("hash_key"),
+        minute_text(wall_time("anchor_ts", zone)).alias("hash_key"),
         F.col("target_id").alias("hash_field"),
         F.col("predicted_class").cast("double").cast("string").alias("hash_value"),
     )
@@ -59,29 +63,32 @@ def entry_monitor() -> Column:
     return F.substr("hash_key", F.lit(DAY_PREFIX_LENGTH + 1))
 
 
-def _entry_date() -> Column:
+def entry_date() -> Column:
+    """The date that a bucket key names."""
     key = F.col("hash_key")
     text = F.concat_ws("-", key.substr(1, 4), key.substr(5, 2), key.substr(7, 2))
     return F.when(key.rlike(_BUCKET_KEY), text.try_cast("date"))
 
 
 @cache
-def entry_minute() -> Column:
+def entry_minute(zone: str = UTC_ZONE) -> Column:
     """The minute that the key and field of a bucket entry name."""
     field = F.col("hash_field")
     digits = field.try_cast("int")
-    return F.when(field.rlike(_BUCKET_FIELD), at_time(_entry_date(), F.floor(digits / 100), digits % 100))
+    shown = F.when(field.rlike(_BUCKET_FIELD), at_time(entry_date(), F.floor(digits / 100), digits % 100))
+    return instant_of(shown, zone)
 
 
-def has_totals() -> Column:
-    """Whether the value of a bucket entry is well-formed."""
-    return F.col("hash_value").rlike(_BUCKET_VALUE).eqNullSafe(True)
+def has_totals(marked: bool = False) -> Column:
+    """Whether the value of a bucket entry is well-formed. ``marked`` says that the rows have ``COMPUTED``."""
+    well_formed = F.col("hash_value").rlike(_BUCKET_VALUE)
+    return ((F.col(COMPUTED) & F.isnotnull("hash_value")) | well_formed if marked else well_formed).eqNullSafe(True)
 
 
 @cache
-def entry_totals() -> tuple[Column, Column]:
+def entry_totals(marked: bool = False) -> tuple[Column, Column]:
     """The speed sum and the vehicle count that a bucket entry holds."""
-    value = F.when(has_totals(), F.col("hash_value"))
+    value = F.when(has_totals(marked), F.col("hash_value"))
     return F.substring_index(value, "_", 1).cast("long"), F.substring_index(value, "_", -1).cast("long")
 
 
@@ -89,7 +96,7 @@ def entry_totals() -> tuple[Column, Column]:
 def bucket_defect() -> Column:
     """``bad_key``, ``bad_field`` or ``bad_value``, the first that applies; null for a well-formed entry."""
     return (
-        F.when(_entry_date().isNull(), "bad_key")
+        F.when(entry_date().isNull(), "bad_key")
         .when(~F.col("hash_field").rlike(_BUCKET_FIELD).eqNullSafe(True), "bad_field")
         .when(~has_totals(), "bad_value")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jamcast.functions.columns import ColumnLike, as_column, bind
+from jamcast.functions.json_members import PARSER_LIMIT, first_tokens, unquoted
 
 OK = "ok"
 
@@ -18,6 +19,7 @@ _OPENING, _MIDDLE, _CLOSING = '{"monitor_id":"', '","speed":"', '"}'
 
 _PLAIN_PAYLOAD = rf"\A\Q{_OPENING}\E[0-9A-Za-z_-]*\Q{_MIDDLE}\E[0-9]{{{SPEED_DIGITS}}}\Q{_CLOSING}\E\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
+_NUMERIC = r"\A[0-9]+\z"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -67,6 +69,29 @@ def _monitor_id(payload: Column, text: Column) -> Column:
     return F.when((text == "0") & (signed == "-1"), "-0").when(is_usable, text)
 
 
+def _parsed_members(payload: Column) -> Column:
+    """The usable ``monitor_id`` and the text of ``speed``, as far as Spark's parser can read the payload."""
+
+    def checked(members: Column) -> Column:
+        return members.withField("monitor_id", _monitor_id(payload, members["monitor_id"])).dropFields("checksum")
+
+    return bind(_members(payload), checked)
+
+
+def _oversized_members(payload: Column) -> Column:
+    """The same for a payload that Spark's parser may have refused only for its size."""
+
+    def text(token: Column) -> Column:
+        return F.when(token.startswith('"'), unquoted(token)).when(token.rlike(_INTEGER), token)
+
+    def members(tokens: Column) -> Column:
+        speed = F.coalesce(text(tokens["speed"]), F.when(tokens["speed"] != "null", tokens["speed"]))
+        found = F.struct(text(tokens["monitor_id"]).alias("monitor_id"), speed.alias("speed"))
+        return F.when(tokens.isNotNull(), found)
+
+    return F.when(F.length(payload) > PARSER_LIMIT, bind(first_tokens(payload, "monitor_id", "speed"), members))
+
+
 @cache
 def parse_payload(column: str) -> Column:
     """A struct of ``status``, ``monitor_id`` and ``speed``; the last two are null unless it is ``ok``.
@@ -82,19 +107,15 @@ def parse_payload(column: str) -> Column:
 
     def validate(members: Column) -> Column:
         speed = F.when(members["speed"].rlike(_INTEGER), members["speed"].try_cast("int"))
+        return (
+            F.when(members.isNull(), _result("malformed"))
+            .when(members["monitor_id"].isNull(), _result("no_monitor"))
+            .when(members["speed"].isNull(), _result("no_speed"))
+            .when(speed.isNull(), _result("bad_speed"))
+            .otherwise(_result(OK, members["monitor_id"], speed))
+        )
 
-        def with_status(monitor_id: Column) -> Column:
-            return (
-                F.when(monitor_id.isNull(), _result("no_monitor"))
-                .when(members["speed"].isNull(), _result("no_speed"))
-                .when(speed.isNull(), _result("bad_speed"))
-                .otherwise(_result(OK, monitor_id, speed))
-            )
-
-        checked = bind(_monitor_id(payload, members["monitor_id"]), with_status)
-        return F.when(members.isNull(), _result("malformed")).otherwise(checked)
-
-    return bind(_members(payload), validate)
+    return bind(F.coalesce(_parsed_members(payload), _oversized_members(payload)), validate)
 
 
 def cut_plain_payload(column: str) -> tuple[Column, Column]:
@@ -110,6 +131,12 @@ def _zero_padded(digits: Column, length: int) -> Column:
     return F.lpad(digits, F.greatest(F.length(digits), F.lit(length)), F.lit("0"))
 
 
+def sent_id(monitor_id: ColumnLike) -> Column:
+    """The id under which a monitor's messages arrive: a short numeric one is zero-padded."""
+    monitor_id = as_column(monitor_id)
+    return F.when(monitor_id.rlike(_NUMERIC), _zero_padded(monitor_id, ID_DIGITS)).otherwise(monitor_id)
+
+
 def encode_payload(monitor_id: ColumnLike, speed: ColumnLike) -> Column:
     """The payload of a reading. Short numeric ids and speeds are zero-padded; nothing is cut off.
 
@@ -121,4 +148,4 @@ def encode_payload(monitor_id: ColumnLike, speed: ColumnLike) -> Column:
     padded_id = _zero_padded(monitor_id, ID_DIGITS)
     plain = F.concat(F.lit(_OPENING), padded_id, F.lit(_MIDDLE), speed_text, F.lit(_CLOSING))
     escaped = F.to_json(F.struct(monitor_id.alias("monitor_id"), speed_text.alias("speed")))
-    return F.when(monitor_id.rlike(r"\A[0-9]+\z"), plain).otherwise(escaped)
+    return F.when(monitor_id.rlike(_NUMERIC), plain).otherwise(escaped)

@@ -1,7 +1,7 @@
 """Stretches of time, with which a job tells a table what part of its history to read."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -10,10 +10,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.functions.clock import END_OF_TIME, EPOCH, HOUR, MINUTE, in_utc, period_index
+from jamcast.functions.clock import DAY, END_OF_TIME, EPOCH, HOUR, MINUTE, in_utc, period_index
 from jamcast.functions.columns import ColumnLike
 
 MINUTES_PER_HOUR = HOUR // MINUTE
+MINUTES_PER_DAY = DAY // MINUTE
 
 # A longer chain of ranges makes the generated scan too large for the JVM to compile.
 _MAX_RANGES = 3
@@ -44,22 +45,35 @@ class Span(NamedTuple):
         return first, last
 
 
-def spans_of(rows: DataFrame, time: ColumnLike) -> list[Span]:
-    """Spans, in order, that cover the ``time`` of all rows. There is at most one per clock hour."""
+def spans_of(rows: DataFrame, time: ColumnLike, days: DataFrame | None = None) -> list[Span]:
+    """Spans, in order, that cover the ``time`` of all rows. There is at most one per clock hour.
+
+    Times that come from outside could name any number of hours. They must be confined to ``days``, a
+    table of the numbers, counted from the epoch, of each ``day`` that matters.
+    """
     minutes = rows.select(period_index(time, MINUTE).alias("minute")).dropna()
     per_hour = minutes.groupBy(F.floor(F.col("minute") / MINUTES_PER_HOUR))
-    spans: list[Span] = []
-    for _, first, last in sorted(per_hour.agg(F.min("minute"), F.max("minute")).collect()):
-        if spans and spans[-1].last + 1 == first:
-            first = spans.pop().first
-        spans.append(Span(first, last))
-    return spans
+    hours = per_hour.agg(F.min("minute").alias("first"), F.max("minute"))
+    if days is not None:
+        hours = hours.join(days, F.floor(F.col("first") / MINUTES_PER_DAY) == F.col("day"), "left_semi")
+    return _disjoint(Span(first, last) for _, first, last in hours.collect())
+
+
+def _disjoint(spans: Iterable[Span]) -> list[Span]:
+    """The same minutes as spans in order, none of which touches another."""
+    joined: list[Span] = []
+    for span in sorted(spans):
+        if joined and span.first <= joined[-1].last + 1:
+            joined[-1] = Span(joined[-1].first, max(joined[-1].last, span.last))
+        else:
+            joined.append(span)
+    return joined
 
 
 def _coarsened(spans: Sequence[Span]) -> list[Span]:
-    """At most ``_MAX_RANGES`` spans that cover the given ones, which are in order, but not their widest gaps."""
-    if len(spans) <= _MAX_RANGES:
-        return list(spans)
+    """At most ``_MAX_RANGES`` spans that cover the given ones, but not their widest gaps."""
+    if len(spans := _disjoint(spans)) <= _MAX_RANGES:
+        return spans
     gaps = sorted(pairwise(spans), key=lambda gap: gap[1].first - gap[0].last, reverse=True)
     kept = sorted(gaps[: _MAX_RANGES - 1])
     firsts = [spans[0].first, *(after.first for _, after in kept)]

@@ -12,6 +12,7 @@ from jamcast.operators import buckets, messages
 from jamcast.parallel import run_concurrently
 from jamcast.sources import schemas
 from jamcast.sources.files import read_output, replace_output
+from jamcast.sources.folders import checkpointed
 from jamcast.sources.stores import BucketStore
 from jamcast.sources.topics import Topic
 
@@ -31,14 +32,15 @@ def decode_topic(raw: DataFrame, output: str, *, strict: bool = False) -> DataFr
     return replace_output(routed, output, partition_by=["table"])
 
 
-def publish_archive(readings: DataFrame, topic: Topic, set_aside: str) -> None:
-    """Publish a message for every reading that has a monitor and a speed, and set the others aside."""
+def publish_archive(readings: DataFrame, topic: Topic, set_aside: str) -> DataFrame:
+    """Publish a message for every reading that has a monitor and a speed. Sets the others aside and returns them."""
     usable, unusable = buckets.split_incomplete(readings, "monitor_id", "speed")
-    run_concurrently(
+    _, kept_back = run_concurrently(
         readings.sparkSession,
         lambda: topic.publish(messages.encode_readings(usable)),
         lambda: replace_output(unusable, set_aside),
     )
+    return kept_back
 
 
 def _write_bucket_table(rows: DataFrame, output: str) -> DataFrame:
@@ -93,10 +95,10 @@ def backfill(raw: DataFrame, store: BucketStore, quarantine: str) -> int:
     Each minute's sum replaces the stored one, so ``raw`` must hold its minutes whole. A minute
     that makes no bucket leaves its entry alone.
     """
-    totals = buckets.total_readings(messages.valid_readings(raw), time="received_at", stamp="end")
+    accounted = checkpointed(messages.total_or_reject(raw))
     write_id, _ = run_concurrently(
         raw.sparkSession,
-        lambda: store.put(totals.where(buckets.is_moving())),
-        lambda: replace_output(messages.invalid_messages(raw), quarantine),
+        lambda: store.put(messages.accepted_totals(accounted).where(buckets.is_moving())),
+        lambda: replace_output(messages.rejected_messages(accounted), quarantine),
     )
     return write_id

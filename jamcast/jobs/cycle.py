@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamcast.functions.zones import UTC_ZONE
 from jamcast.jobs.prediction import predict
 from jamcast.jobs.training import train
 from jamcast.operators.features import LOOKBACK
@@ -10,7 +11,7 @@ from jamcast.operators.models import MIN_ACCURACY
 from jamcast.sources.stores import Locations
 from jamcast.sources.topics import Topic
 from jamcast.streaming.ingest import start_ingest
-from jamcast.streaming.runner import Pace, wait_for
+from jamcast.streaming.runner import DRAIN, wait_for
 
 
 def run_cycle(
@@ -19,17 +20,16 @@ def run_cycle(
     locations: Locations,
     lookback: int = LOOKBACK,
     min_accuracy: float = MIN_ACCURACY,
-    horizon: str | None = None,
+    zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Drain the topic, train on its newest minutes and forecast the next one for every target.
 
     The stages share nothing but the stores, and each replaces what it wrote before, so a run that
-    stopped anywhere can simply be repeated. ``horizon`` is that of ingest's
-    :class:`~jamcast.streaming.runner.Pace`. Returns each target's evaluation and forecast.
+    stopped anywhere can simply be repeated. Returns each target's evaluation and forecast.
     """
-    wait_for(*start_ingest(topic.stream(spark), locations, Pace(interval=None, horizon=horizon)))
-    evaluations = train(spark, locations, lookback=lookback, min_accuracy=min_accuracy)
-    forecasts = predict(spark, locations).select("target_id", "anchor_ts", "predicted_class", "verdict")
+    wait_for(start_ingest(topic.stream(spark), locations, DRAIN, zone=zone))
+    evaluations = train(spark, locations, lookback=lookback, min_accuracy=min_accuracy, zone=zone)
+    forecasts = predict(spark, locations, zone=zone).select("target_id", "anchor_ts", "predicted_class", "verdict")
     n_examples = (F.col("n_train") + F.col("n_test")).alias("n_examples")
     summary = evaluations.select("target_id", n_examples, "coefficients", "accuracy", "status")
     return summary.join(forecasts, "target_id", "left")

@@ -5,10 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.functions.clock import EPOCH, minute_from_text
-from jamcast.operators.features import MINUTE_FRAME, input_spans
-from jamcast.operators.forecasts import every_target_at, forecast
-from jamcast.operators.requests import QUESTION, SCORED, answer_requests, distinct_requests
+from jamcast.functions.clock import EPOCH
+from jamcast.functions.zones import UTC_ZONE, local_minute
+from jamcast.learning.pooled import forecast_pooled, with_fallback
+from jamcast.operators.features import MINUTE_FRAME, Frame, features_at
+from jamcast.operators.forecasts import apply_models, every_target_at, forecast
+from jamcast.operators.requests import QUESTION, SCORED, answer_requests, distinct_requests, hand_out, questions
+from jamcast.operators.skew import never_broadcast
 from jamcast.parallel import run_concurrently
 from jamcast.sources.files import replace_output
 from jamcast.sources.folders import checkpointed
@@ -20,55 +23,93 @@ def _next_minute(stores: Stores) -> datetime | None:
     return latest and latest + MINUTE_FRAME.periods(1)
 
 
-def predict(spark: SparkSession, locations: Locations, minute: str | None = None) -> DataFrame:
+def predict(
+    spark: SparkSession,
+    locations: Locations,
+    minute: str | None = None,
+    *,
+    lags: int = MINUTE_FRAME.lags,
+    zone: str = UTC_ZONE,
+) -> DataFrame:
     """Forecast every target for one minute, store the classes and return the forecasts.
 
-    ``minute`` is ``yyyy-MM-dd HH:mm`` in UTC. It defaults to the one after the newest bucket, and
-    nothing is forecast if there is none. A target without a usable model gets a row with a null
-    class and no entry in the store.
+    ``minute`` is ``yyyy-MM-dd HH:mm`` by the clocks of ``zone``, which also key the stores. It defaults
+    to the one after the newest bucket, and nothing is forecast if there is none. A target without a
+    usable model for that many ``lags`` gets a row with a null class and no entry in the store.
     """
-    stores = Stores(spark, locations)
-    anchor = _next_minute(stores) if minute is None else minute_from_text(minute)
+    stores, frame = Stores(spark, locations, zone), Frame(lags=lags)
+    anchor = _next_minute(stores) if minute is None else local_minute(minute, zone)
     relations = stores.relations()
     if anchor is None:
         # With no target to ask about, any minute gives the empty result its columns.
         relations, anchor = relations.where("false"), EPOCH
 
-    buckets = stores.listed_buckets([MINUTE_FRAME.inputs_of(anchor)])
-    rows = forecast(every_target_at(relations, anchor), buckets, relations, stores.current_models())
+    buckets = stores.listed_buckets([frame.inputs_of(anchor)])
+    rows = forecast(every_target_at(relations, anchor), buckets, relations, stores.current_models(frame), frame)
     forecasts = checkpointed(rows.select(*QUESTION, "n_missing", "model_path", "predicted_class", "verdict"))
     stores.predictions.put(forecasts)
     return forecasts
 
 
+def predict_with_fallback(
+    spark: SparkSession,
+    locations: Locations,
+    minute: str | None = None,
+    *,
+    lags: int = MINUTE_FRAME.lags,
+    zone: str = UTC_ZONE,
+) -> DataFrame:
+    """Like :func:`predict`, with the published pooled model for the targets that have none of their own."""
+    stores = Stores(spark, locations, zone)
+    own, relations = predict(spark, locations, minute, lags=lags, zone=zone), stores.relations()
+    unscored = own.where("model_path IS NULL").select(*QUESTION)
+    vectors = features_at(unscored, stores.buckets_before(unscored), relations)
+    fallbacks = checkpointed(forecast_pooled(vectors, relations, locations.pooled_model))
+    stores.predictions.put(fallbacks)
+    return with_fallback(own, fallbacks)
+
+
 def _answers(requests: DataFrame, stores: Stores) -> DataFrame:
-    requests = checkpointed(distinct_requests(requests))
-    buckets = stores.listed_buckets(input_spans(requests))
-    return answer_requests(requests, buckets, stores.relations(), stores.current_models())
+    requests = checkpointed(distinct_requests(requests, stores.zone))
+    return answer_requests(requests, stores.buckets_before(requests), stores.relations(), stores.current_models())
 
 
-def answer(requests: DataFrame, locations: Locations, output: str) -> DataFrame:
+def answer(requests: DataFrame, locations: Locations, output: str, *, zone: str = UTC_ZONE) -> DataFrame:
     """Answer a table of requests into the tables ``table=predictions`` and ``table=rejects`` of ``output``.
 
     A reject keeps its time as typed, and its ``status`` says why. Returns the rows of both tables.
     """
     table = F.when(F.col("status") == SCORED, "predictions").otherwise("rejects")
-    answers = _answers(requests, Stores(requests.sparkSession, locations))
+    answers = _answers(requests, Stores(requests.sparkSession, locations, zone))
     return replace_output(answers.withColumn("table", table), output, partition_by=["table"])
 
 
-def store_requested(requests: DataFrame, locations: Locations) -> int:
-    """Merge a forecast for every requested target and minute into the prediction store; returns the write id.
-
-    Requests that cannot be scored go to ``unscored_requests`` in the quarantine.
-    """
-    stores = Stores(requests.sparkSession, locations)
-    answers = checkpointed(_answers(requests, stores))
-    is_scored = F.col("status") == SCORED
+def _store(answers: DataFrame, stores: Stores) -> int:
+    answers, is_scored = checkpointed(answers), F.col("status") == SCORED
     forecasts = answers.where(is_scored).select(*QUESTION, "predicted_class").distinct()
     write_id, _ = run_concurrently(
         stores.spark,
         lambda: stores.predictions.put(forecasts, clustered=True),
-        lambda: replace_output(answers.where(~is_scored), f"{locations.quarantine}/unscored_requests"),
+        lambda: replace_output(answers.where(~is_scored), f"{stores.locations.quarantine}/unscored_requests"),
     )
     return write_id
+
+
+def store_requested(requests: DataFrame, locations: Locations, *, zone: str = UTC_ZONE) -> int:
+    """Merge a forecast for every requested target and minute into the prediction store; returns the write id.
+
+    Requests that cannot be scored go to ``unscored_requests`` in the quarantine.
+    """
+    stores = Stores(requests.sparkSession, locations, zone)
+    return _store(_answers(requests, stores), stores)
+
+
+def store_and_explain(requests: DataFrame, locations: Locations, *, zone: str = UTC_ZONE) -> DataFrame:
+    """Like :func:`store_requested`, but returns each stored forecast with the ``features`` that it came from."""
+    stores = Stores(requests.sparkSession, locations, zone)
+    requests = checkpointed(distinct_requests(requests, zone))
+    asked = questions(requests).select(*QUESTION)
+    vectors = checkpointed(features_at(asked, stores.buckets_before(requests), stores.relations()))
+    forecasts = checkpointed(apply_models(vectors, stores.current_models()))
+    _store(hand_out(requests, forecasts), stores)
+    return forecasts.where("model_path IS NOT NULL").join(never_broadcast(vectors.drop("own_speeds")), list(QUESTION))

@@ -1,4 +1,4 @@
-"""The training job."""
+"""The training jobs."""
 
 from datetime import datetime
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import EPOCH, instant
+from jamcast.functions.zones import UTC_ZONE
 from jamcast.jobs.publishing import save_and_register
+from jamcast.learning import pooled
 from jamcast.learning.hourly import PUBLISHED, evaluate_targets
-from jamcast.operators.examples import EXAMPLE_COLUMNS, holdout_side, report_lines
-from jamcast.operators.features import LOOKBACK, MINUTE_FRAME, labelled_examples, within_lookback
+from jamcast.operators.examples import EXAMPLE_COLUMNS, SPLIT_SEED, TRAIN_PERCENT, holdout_side, report_lines
+from jamcast.operators.features import LOOKBACK, MINUTE_FRAME, Frame, labelled_examples, within_lookback
 from jamcast.operators.models import MIN_ACCURACY, versioned_path
 from jamcast.parallel import run_concurrently
 from jamcast.sources.files import replace_output
@@ -31,6 +33,11 @@ def train(
     latest: datetime | None = None,
     lookback: int = LOOKBACK,
     min_accuracy: float = MIN_ACCURACY,
+    *,
+    lags: int = MINUTE_FRAME.lags,
+    train_percent: int = TRAIN_PERCENT,
+    seed: int = SPLIT_SEED,
+    zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Fit every target on the ``lookback`` minutes up to ``latest`` and publish the models that pass the gate.
 
@@ -38,23 +45,28 @@ def train(
     rejected or skipped target keeps its earlier model. The report folder gets the ``examples``,
     the ``evaluations`` of all targets, and both as ``text``.
 
+    Features span the ``lags`` minutes before an anchor. A hash with ``seed`` lets ``train_percent`` of the
+    examples train, and the others test. The bucket store is keyed by the clocks of ``zone``.
+
     Returns each target's evaluation with the ``model_path`` that is registered afterwards.
     """
-    if not MINUTE_FRAME.lags <= lookback <= MAX_LOOKBACK:
-        raise ValueError(f"the lookback must be {MINUTE_FRAME.lags} to {MAX_LOOKBACK} minutes, not {lookback}")
-    stores = Stores(spark, locations)
+    if not lags <= lookback <= MAX_LOOKBACK:
+        raise ValueError(f"the lookback must be {lags} to {MAX_LOOKBACK} minutes, not {lookback}")
+    if not 0 <= train_percent <= 100:
+        raise ValueError(f"the share that trains must be 0 to 100 percent, not {train_percent}")
+    stores, frame = Stores(spark, locations, zone), Frame(lags=lags)
     latest = latest or stores.buckets.latest_minute() or EPOCH
     relations = stores.relations()
 
-    buckets = stores.listed_buckets([MINUTE_FRAME.history(latest, lookback)])
-    recent = within_lookback(labelled_examples(buckets, relations), latest, lookback)
-    split = recent.select(*EXAMPLE_COLUMNS, holdout_side().alias("side"))
+    buckets = stores.listed_buckets([frame.history(latest, lookback)])
+    recent = within_lookback(labelled_examples(buckets, relations, frame), latest, lookback, frame)
+    split = recent.select(*EXAMPLE_COLUMNS, holdout_side(seed, train_percent).alias("side"))
     examples = replace_output(split, f"{locations.report}/examples")
     evaluated = evaluate_targets(examples, relations, min_accuracy).withColumn("trained_at", instant(latest))
     evaluations = replace_output(evaluated, f"{locations.report}/evaluations")
 
     accepted = evaluations.where(F.col("status") == PUBLISHED).withColumns(
-        {"model_path": versioned_path(), "feature_layout": MINUTE_FRAME.layout()}
+        {"model_path": versioned_path(), "feature_layout": frame.layout()}
     )
     run_concurrently(
         spark,
@@ -62,3 +74,22 @@ def train(
         lambda: save_and_register(stores, accepted, accepted),
     )
     return evaluations.drop("related_ids", "trained_at").join(stores.registry.read(), "target_id", "left")
+
+
+def train_pooled(
+    spark: SparkSession,
+    locations: Locations,
+    latest: datetime | None = None,
+    lookback: int = LOOKBACK,
+    *,
+    zone: str = UTC_ZONE,
+) -> None:
+    """Fit one model for the whole network on the ``lookback`` minutes up to ``latest``, and publish it.
+
+    Prediction falls back to it for targets without a model. Without examples, the earlier one stays.
+    """
+    stores = Stores(spark, locations, zone)
+    latest = latest or stores.buckets.latest_minute() or EPOCH
+    buckets = stores.listed_buckets([MINUTE_FRAME.history(latest, lookback)])
+    examples = pooled.pooled_examples(buckets, stores.relations())
+    pooled.publish_model(within_lookback(examples, latest, lookback), locations.pooled_model)

@@ -16,7 +16,7 @@ from jamcast.functions.speeds import MISSING_SPEED, N_CLASSES, class_verdict, is
 from jamcast.operators.examples import SPLIT_SEED, in_last_hour
 from jamcast.operators.features import MINUTE_FRAME, cut_examples, speed_panels
 from jamcast.operators.skew import never_broadcast
-from jamcast.sources.folders import checkpointed
+from jamcast.sources.folders import checkpointed, create_whole, numbered_folders
 
 # The neighbouring places, by how far they lie from the target's own in its list.
 _NEIGHBOURS = {"second_before": -2, "before": -1, "after": 1, "second_after": 2}
@@ -85,32 +85,40 @@ def _forest() -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol="inputs", numTrees=10, maxDepth=7, maxBins=48, seed=SPLIT_SEED)
 
 
-def _fit_and_classify(train: DataFrame, rows: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted_class`` to ``rows``; it is null if there is nothing to train on.
+def _publish(train: DataFrame, folder: str) -> None:
+    if not train.isEmpty():
+        spark = train.sparkSession
+        number = max(numbered_folders(spark, folder, "edition"), default=0) + 1
+        create_whole(spark, f"{folder}/edition={number}", _forest().fit(train).save)
 
-    The model is saved at ``model_path``, which must be new, and the saved copy does the scoring.
-    """
-    if train.isEmpty():
-        scored = rows.withColumn("prediction", F.lit(None))
+
+def _classify(rows: DataFrame, folder: str) -> DataFrame:
+    """Add ``predicted_class`` from the newest model in ``folder``; it is null if there is none."""
+    if editions := numbered_folders(rows.sparkSession, folder, "edition"):
+        scored = RandomForestClassificationModel.load(f"{folder}/edition={editions[-1]}").transform(rows)
     else:
-        _forest().fit(train).save(model_path)
-        scored = RandomForestClassificationModel.load(model_path).transform(rows)
+        scored = rows.withColumn("prediction", F.lit(None))
     return scored.withColumn("predicted_class", F.col("prediction").cast("int"))
 
 
-def classify_pooled(examples: DataFrame, latest: datetime, model_path: str) -> DataFrame:
-    """Fit one speed classifier on all :func:`pooled_examples` before the last hour, and classify that hour."""
+def publish_model(examples: DataFrame, folder: str) -> None:
+    """Fit one speed classifier on :func:`pooled_examples`, if there are any, and make it the newest in ``folder``."""
+    _publish(_for_estimator(examples, N_CLASSES), folder)
+
+
+def classify_pooled(examples: DataFrame, latest: datetime, folder: str) -> DataFrame:
+    """Publish one speed classifier from all :func:`pooled_examples` before the last hour, and classify that hour."""
     rows, is_tested = _for_estimator(examples, N_CLASSES), in_last_hour(latest)
-    classified = _fit_and_classify(rows.where(~is_tested), rows.where(is_tested), model_path)
+    _publish(rows.where(~is_tested), folder)
+    classified = _classify(rows.where(is_tested), folder)
     return classified.selectExpr("target_id", "anchor_ts", "int(label) AS label", "predicted_class")
 
 
-def forecast_pooled(examples: DataFrame, vectors: DataFrame, relations: DataFrame, model_path: str) -> DataFrame:
-    """Fit one speed classifier on all :func:`pooled_examples`, and classify unlabelled feature ``vectors``."""
+def forecast_pooled(vectors: DataFrame, relations: DataFrame, folder: str) -> DataFrame:
+    """Classify feature ``vectors`` with the newest model in ``folder``."""
     placed = vectors.join(never_broadcast(_neighbour_positions(relations)), "target_id")
     rows = _restated(placed, "target_id", "anchor_ts").withColumn("inputs", array_to_vector("inputs"))
-    classified = _fit_and_classify(_for_estimator(examples, N_CLASSES), rows, model_path)
-    return classified.select("target_id", "anchor_ts", "predicted_class")
+    return _classify(rows, folder).select("target_id", "anchor_ts", "predicted_class")
 
 
 def with_fallback(forecasts: DataFrame, fallbacks: DataFrame) -> DataFrame:

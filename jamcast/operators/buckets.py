@@ -6,7 +6,7 @@ not. However busy a monitor is, it has at most one bucket per period, so bucketi
 of the readings for everything that follows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Literal
 
@@ -17,6 +17,7 @@ from jamcast.functions import clock, entries
 from jamcast.functions.columns import computed_once
 from jamcast.functions.spans import Span, in_any
 from jamcast.functions.speeds import average_speed
+from jamcast.functions.zones import UTC_ZONE, wall_span
 from jamcast.operators.latest import last_per_key
 from jamcast.operators.skew import never_broadcast
 
@@ -74,16 +75,16 @@ def speed_buckets(readings: DataFrame, *, width: int = clock.MINUTE, stamp: Stam
     return as_buckets(total_readings(complete_readings(readings), width=width, stamp=stamp))
 
 
-def parse_writes(writes: DataFrame, *keep: str) -> DataFrame:
+def parse_writes(writes: DataFrame, *keep: str, zone: str = UTC_ZONE) -> DataFrame:
     """The bucket store's writes in typed columns, plus those named in ``keep``.
 
     A malformed value stays, with null totals, because it replaces whatever stood before. A
     malformed key or field can replace no bucket and is left out.
     """
-    speed_sum, vehicle_count = entries.entry_totals()
+    speed_sum, vehicle_count = entries.entry_totals(entries.COMPUTED in writes.columns)
     typed = writes.select(
         entries.entry_monitor().alias("monitor_id"),
-        entries.entry_minute().alias("bucket_ts"),
+        entries.entry_minute(zone).alias("bucket_ts"),
         speed_sum.alias("speed_sum"),
         vehicle_count.alias("vehicle_count"),
         "write_id",
@@ -92,9 +93,9 @@ def parse_writes(writes: DataFrame, *keep: str) -> DataFrame:
     return computed_once(typed, "bucket_ts").where("bucket_ts IS NOT NULL")
 
 
-def current_buckets(writes: DataFrame) -> DataFrame:
+def current_buckets(writes: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """The buckets that stand after all writes: per key and field the last one, if it is well-formed."""
-    return as_buckets(last_per_key(parse_writes(writes), BUCKET_KEY, "write_id"))
+    return as_buckets(last_per_key(parse_writes(writes, zone=zone), BUCKET_KEY, "write_id"))
 
 
 def writes_within(writes: DataFrame, spans: Sequence[Span]) -> DataFrame:
@@ -110,21 +111,31 @@ def writes_within(writes: DataFrame, spans: Sequence[Span]) -> DataFrame:
     return writes.where(in_any(spans, is_within))
 
 
-def latest_minute(writes: DataFrame) -> datetime | None:
-    """The latest minute of any current bucket; None if there is none.
+def _outermost_minute(writes: DataFrame, zone: str, outermost: Callable, limit: datetime) -> datetime | None:
+    """The minute of a current bucket that is the ``outermost`` in the direction of ``limit``.
 
     Nothing replaces the very last write for a minute, so that minute has a bucket if that write is
     well-formed. This nearly always settles the question from one row per minute. Otherwise only the
-    minutes after the last such one are resolved.
+    minutes beyond the outermost such one are resolved.
     """
     day_prefix = F.substring("hash_key", 1, entries.DAY_PREFIX_LENGTH).alias("hash_key")
-    minutes = writes.groupBy(day_prefix, "hash_field").agg(F.max_by(entries.has_totals(), "write_id").alias("sure"))
-    minute = entries.entry_minute()
-    newest, newest_sure = clock.aggregate_times(minutes, F.max(minute), F.max(F.when(F.col("sure"), minute)))
-    if newest == newest_sure:
-        return newest
-    in_doubt = writes_within(writes, [Span.between(newest_sure or clock.START_OF_TIME)])
-    return clock.aggregate_times(current_buckets(in_doubt), F.max("bucket_ts"))[0]
+    is_sure = F.max_by(entries.has_totals(entries.COMPUTED in writes.columns), "write_id")
+    minutes, minute = writes.groupBy(day_prefix, "hash_field").agg(is_sure.alias("sure")), entries.entry_minute(zone)
+    written, sure = clock.aggregate_times(minutes, outermost(minute), outermost(F.when(F.col("sure"), minute)))
+    if written == sure:
+        return sure
+    in_doubt = writes_within(writes, [wall_span(Span.between(*sorted([sure, limit])), zone)]) if sure else writes
+    return clock.aggregate_times(current_buckets(in_doubt, zone), outermost("bucket_ts"))[0]
+
+
+def latest_minute(writes: DataFrame, zone: str = UTC_ZONE) -> datetime | None:
+    """The latest minute of any current bucket; None if there is none."""
+    return _outermost_minute(writes, zone, F.max, clock.END_OF_TIME)
+
+
+def earliest_minute(writes: DataFrame, zone: str = UTC_ZONE) -> datetime | None:
+    """The earliest minute of any current bucket; None if there is none."""
+    return _outermost_minute(writes, zone, F.min, clock.START_OF_TIME)
 
 
 def malformed_entries(writes: DataFrame, buckets: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from jamcast.functions.columns import bind, computed_once
 from jamcast.functions.entries import stored_class
 from jamcast.functions.scoring import best_class, dot, each_feature, predicted_class
 from jamcast.functions.speeds import MISSING_SPEED, class_midpoint, class_verdict
+from jamcast.functions.zones import UTC_ZONE, instant_of
 from jamcast.operators.features import MINUTE_FRAME, Frame, features_at
 from jamcast.operators.latest import last_per_key
 from jamcast.operators.relations import OWN, hubs, join_listed, list_places, own_and_list_places
@@ -133,11 +134,11 @@ def forecast_ahead(
     )
 
 
-def parse_prediction_writes(writes: DataFrame) -> DataFrame:
+def parse_prediction_writes(writes: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """The prediction store's writes in typed columns. A malformed value stays, as a null class."""
     typed = writes.select(
         F.col("hash_field").alias("target_id"),
-        parse_minute("hash_key").alias("anchor_ts"),
+        instant_of(parse_minute("hash_key"), zone).alias("anchor_ts"),
         stored_class().alias("predicted_class"),
         "write_id",
     )

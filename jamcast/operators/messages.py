@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.functions.clock import MINUTE, period_end
 from jamcast.functions.columns import computed_once
 from jamcast.functions.payloads import OK, cut_plain_payload, encode_payload, is_plain_payload, parse_payload
+from jamcast.operators.buckets import speed_totals
 
 
 def decode_messages(messages: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -29,22 +31,49 @@ def valid_readings(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where(F.col("status") == OK).drop("status", "payload", "message_key")
 
 
+def arrivals(messages: DataFrame, *keep: str) -> DataFrame:
+    """The readings of the valid messages that have a time of arrival, with ``received_at`` and ``keep``."""
+    return valid_readings(messages.select("payload", "received_at", *keep).where("received_at IS NOT NULL"))
+
+
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """The invalid messages as they came, with a ``reason``. Plain payloads are passed over undecoded."""
     decoded = decode_messages(messages.where(~is_plain_payload("payload")))
     return decoded.where(F.col("status") != OK).select(*messages.columns, F.col("status").alias("reason"))
 
 
+def total_or_reject(messages: DataFrame) -> DataFrame:
+    """Account for every message in one pass; :func:`accepted_totals` and :func:`rejected_messages` read the result.
+
+    A rejected message is a group of its own beside the groups of readings, so a flood of them spreads evenly.
+    """
+    reason = F.when(F.col("status") != OK, F.col("status")).when(F.isnull("received_at"), "no_time")
+    rejected = F.when(reason.isNotNull(), F.struct(*messages.columns, reason.alias("reason"))).alias("rejected")
+    stamp = period_end("received_at", MINUTE).alias("bucket_ts")
+    return decode_messages(messages).groupBy("monitor_id", stamp, rejected).agg(*speed_totals())
+
+
+def accepted_totals(accounted: DataFrame) -> DataFrame:
+    """The totals per monitor and minute of arrival, stamped with its end."""
+    return accounted.where("rejected IS NULL").drop("rejected")
+
+
+def rejected_messages(accounted: DataFrame) -> DataFrame:
+    """The other messages as they came. The ``reason`` is their status, or ``no_time`` if they have no arrival."""
+    copies = F.explode(F.sequence(F.lit(1), "vehicle_count"))
+    return accounted.where("rejected IS NOT NULL").select("rejected", copies).select("rejected.*")
+
+
 def encode_readings(readings: DataFrame) -> DataFrame:
     """Readings, none without monitor or speed, as keyless messages.
 
-    A message counts as received when it was read, so that a replay fills the original minutes;
-    one without a time counts as received now.
+    A message counts as received when it was read, so that a replay fills the original minutes. One
+    without a time has no arrival either, and ingest sets it aside.
     """
     return readings.select(
         F.col("reading_id").alias("message_id"),
         F.lit(None).cast("string").alias("message_key"),
         encode_payload("monitor_id", "speed").alias("payload"),
         "ts",
-        F.coalesce("ts", F.current_timestamp()).alias("received_at"),
+        F.col("ts").alias("received_at"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from jamcast.functions.clock import parse_minute, shifted
 from jamcast.functions.entries import entry_monitor
 from jamcast.functions.speeds import average_speed, count_missing, or_missing
+from jamcast.functions.zones import UTC_ZONE, instant_of
 from jamcast.operators.buckets import BUCKET_KEY, parse_writes
 from jamcast.operators.features import MINUTE_FRAME, features_at
 from jamcast.operators.forecasts import classify, forecast
@@ -24,9 +25,9 @@ QUESTION = ("target_id", "anchor_ts")
 SCORED = "scored"
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with ``anchor_ts``: the minute it asks about, null if that is not valid."""
-    return requests.distinct().withColumn("anchor_ts", parse_minute("request_time"))
+def distinct_requests(requests: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
+    """Each request once, with ``anchor_ts``: the minute it asks about in ``zone``, null if that is not valid."""
+    return requests.distinct().withColumn("anchor_ts", instant_of(parse_minute("request_time"), zone))
 
 
 def questions(requests: DataFrame) -> DataFrame:
@@ -54,7 +55,12 @@ def answer_requests(requests: DataFrame, buckets: DataFrame, relations: DataFram
     ``status`` is the first that applies of ``bad_time``, ``unknown_target``, ``no_model`` and
     ``scored``. Only scored requests have a ``model_path``, ``predicted_class`` and ``verdict``.
     """
-    answers = forecast(questions(requests).select(*QUESTION), buckets, relations, models).select(
+    return hand_out(requests, forecast(questions(requests).select(*QUESTION), buckets, relations, models))
+
+
+def hand_out(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """:func:`answer_requests` from the ``forecasts`` for their distinct questions."""
+    answers = forecasts.select(
         *QUESTION,
         F.when(F.isnull("model_path"), "no_model").otherwise(SCORED).alias("status"),
         "model_path",

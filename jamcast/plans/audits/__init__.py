@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.functions.clock import END_OF_TIME, MINUTE, aggregate_times, instant, period_end
+from jamcast.functions.clock import END_OF_TIME, EPOCH, MINUTE, aggregate_times, instant, period_end, shifted
 from jamcast.functions.spans import Span
 from jamcast.operators import audits
-from jamcast.operators.buckets import as_buckets, total_readings
+from jamcast.operators.buckets import as_buckets, earliest_minute, total_readings
 from jamcast.operators.messages import valid_readings
 from jamcast.plans.inputs import Inputs
 
@@ -31,10 +31,14 @@ def bucket_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_bucket_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the store disagrees with the topic in the minutes that both cover, to decide on a backfill."""
     data = Inputs(spark, data_dir)
-    messages = data.read("speed_messages").where(F.col("received_at") < instant(data.now))
-    (first_stamp,) = aggregate_times(messages, F.min(period_end("received_at", MINUTE)))
-    received = as_buckets(total_readings(valid_readings(messages), time="received_at", stamp="end"))
-    return audits.store_disagreements(received, data.buckets_within(Span.between(first_stamp or END_OF_TIME)))
+    messages, stamp = data.read("speed_messages"), period_end("received_at", MINUTE)
+    first_stamp, last_stamp = aggregate_times(messages, F.min(stamp), F.max(stamp))
+    first = max(moment or END_OF_TIME for moment in (first_stamp, earliest_minute(data.writes)))
+    last = min(last_stamp or EPOCH, data.now)
+    arrival = F.col("received_at")
+    covered = messages.where((arrival >= shifted(instant(first), -MINUTE)) & (arrival < instant(last)))
+    received = as_buckets(total_readings(valid_readings(covered), time="received_at", stamp="end"))
+    return audits.store_disagreements(received, data.buckets_within(Span.between(first, last)))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

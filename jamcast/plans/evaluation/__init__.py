@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamcast.functions.spans import MINUTES_PER_HOUR, Span
 from jamcast.learning import hourly, sensitivity
 from jamcast.operators import evaluation, signals
 from jamcast.operators.forecasts import current_predictions
 from jamcast.plans.inputs import Inputs
+from jamcast.sources.folders import checkpointed
 
 
 def recheck_published_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,10 @@ def outage_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each target's mix of speed classes has moved since its model was trained."""
     data = Inputs(spark, data_dir)
-    return evaluation.class_drift(data.buckets, data.models, data.now)
+    models, store = checkpointed(data.models.select("target_id", "trained_at")), data.stores.buckets
+    hour_ends = sorted([*store.spans_near(models, "trained_at"), Span.between(data.now, data.now)])
+    hours = [Span(span.first - MINUTES_PER_HOUR, span.last) for span in hour_ends]
+    return evaluation.class_drift(store.within(hours, models.selectExpr("target_id AS monitor_id")), models, data.now)
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

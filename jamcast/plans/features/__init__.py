@@ -55,7 +55,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector of every requested target and minute."""
     data = Inputs(spark, data_dir)
     asked = requests.distinct_requests(data.read("forecast_requests"))
-    return requests.request_features(asked, data.buckets, data.relations)
+    return requests.request_features(asked, data.stores.buckets_before(asked), data.relations)
 
 
 def request_features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamcast.jobs import prediction
-from jamcast.learning import pooled
-from jamcast.operators.features import features_at
+from jamcast.functions.clock import minute_text
+from jamcast.functions.zones import wall_time
+from jamcast.jobs import prediction, training
 from jamcast.operators.forecasts import forecast_ahead
 from jamcast.plans.inputs import Inputs
-from jamcast.sources.stores import PredictionStore
+from jamcast.sources.stores import BucketStore, PredictionStore
+from jamcast.streaming.ingest import start_ingest
+from jamcast.streaming.runner import DRAIN, wait_for
 
 
 def predict_all_targets(spark: SparkSession, data_dir: str, minute: str | None = None) -> DataFrame:
@@ -18,15 +20,20 @@ def predict_all_targets(spark: SparkSession, data_dir: str, minute: str | None =
 def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target's coming minute, from the network's pooled model where it has no usable one of its own."""
     data = Inputs(spark, data_dir)
-    forecasts = prediction.predict(spark, data.locations("buckets", "models", "registry"))
-    unscored = forecasts.where("model_path IS NULL").select("target_id", "anchor_ts")
-    fallbacks = pooled.forecast_pooled(
-        pooled.pooled_examples(data.buckets, data.relations),
-        features_at(unscored, data.newest_frame, data.relations),
-        data.relations,
-        f"{data.workspace}/pooled_model",
-    )
-    return pooled.with_fallback(forecasts, fallbacks)
+    locations = data.locations("buckets", "models", "registry")
+    training.train_pooled(spark, locations)
+    return prediction.predict_with_fallback(spark, locations)
+
+
+def local_time_ingest_forecast(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
+    """The requested forecasts, after the topic was ingested into a copy of a bucket store keyed in local time."""
+    data = Inputs(spark, data_dir)
+    locations = data.locations("models", "registry")
+    BucketStore(spark, locations.buckets, zone).seed_from_log(data.writes)
+    wait_for(start_ingest(data.stream("speed_messages"), locations, DRAIN, zone=zone))
+    forecasts = prediction.store_and_explain(data.read("forecast_requests"), locations, zone=zone)
+    typed = minute_text(wall_time("anchor_ts", zone)).alias("request_time")
+    return forecasts.select("target_id", typed, "anchor_ts", "features", "predicted_class", "verdict")
 
 
 def predict_requested_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

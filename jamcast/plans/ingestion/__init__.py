@@ -1,8 +1,13 @@
 """Queries that turn messages, readings and store entries into one another."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jamcast.functions.clock import instant
 from jamcast.jobs import archive
+from jamcast.jobs.replay import replay_archive
 from jamcast.plans.inputs import Inputs
 from jamcast.sources.stores import BucketStore
 from jamcast.sources.topics import FolderTopic
@@ -11,7 +16,7 @@ from jamcast.sources.topics import FolderTopic
 def decode_speed_messages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every message as a typed reading, or with the reason why it is none."""
     data = Inputs(spark, data_dir)
-    decoded = archive.decode_topic(data.read_for_parsing("speed_messages"), data.workspace, strict=strict)
+    decoded = archive.decode_topic(data.read("speed_messages"), data.workspace, strict=strict)
     return decoded.select("message_id", "ts", "status", "monitor_id", "speed")
 
 
@@ -19,10 +24,20 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive published as keyless JSON messages, ready for a replay."""
     data = Inputs(spark, data_dir)
     topic = FolderTopic(f"{data.workspace}/topic")
-    archive.publish_archive(data.read_for_parsing("speed_readings"), topic, f"{data.workspace}/set_aside")
+    archive.publish_archive(data.read("speed_readings"), topic, f"{data.workspace}/set_aside")
     return topic.read(spark).selectExpr("message_id AS reading_id", "message_key", "payload", "ts")
 
 
+def replay_archive_through_ingest(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 3, 8, 12, 0, 30, tzinfo=UTC)
+) -> DataFrame:
+    """Where each monitor's vehicles went when the archive was published and ingested, its later part first."""
+    data = Inputs(spark, data_dir)
+    is_later = (F.col("ts") >= instant(cut)).eqNullSafe(True)
+    parts = data.readings.where(is_later), data.readings.where(~is_later)
+    return replay_archive(parts, FolderTopic(f"{data.workspace}/topic"), data.locations())
+
+
 def minute_speed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as a table of minute buckets with their averages and speed classes."""
     data = Inputs(spark, data_dir)
@@ -59,5 +74,5 @@ def backfill_bucket_store(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = BucketStore(spark, f"{data.workspace}/buckets")
     store.seed_from_log(data.writes)
-    write_id = archive.backfill(data.read_for_parsing("speed_messages"), store, f"{data.workspace}/quarantine")
+    write_id = archive.backfill(data.read("speed_messages"), store, f"{data.workspace}/quarantine")
     return store.changes_since(write_id)

@@ -10,9 +10,9 @@ from jamcast.functions.spans import Span
 from jamcast.operators import buckets, models
 from jamcast.operators.features import MINUTE_FRAME, labelled_examples
 from jamcast.sources import schemas
-from jamcast.sources.files import read_for_parsing, read_table, stream_table
+from jamcast.sources.files import read_table, stream_table
 from jamcast.sources.folders import new_workspace
-from jamcast.sources.stores import Locations
+from jamcast.sources.stores import Locations, Stores
 
 TABLES = {
     "speed_readings": schemas.READINGS,
@@ -48,10 +48,6 @@ class Inputs:
         """A table with its declared schema."""
         return read_table(self.spark, self.path(table), TABLES[table])
 
-    def read_for_parsing(self, table: str) -> DataFrame:
-        """A table whose every row is about to be parsed or encoded."""
-        return read_for_parsing(self.spark, self.path(table), TABLES[table])
-
     def stream(self, table: str) -> DataFrame:
         """A table as a stream."""
         return stream_table(self.spark, self.path(table), TABLES[table])
@@ -66,6 +62,11 @@ class Inputs:
         given = {store: self.path(_TABLE_OF_STORE[store]) for store in ("relations", *read_only)}
         return Locations.under(self.workspace, **given)
 
+    @cached_property
+    def stores(self) -> Stores:
+        """The folder's own stores, for reading."""
+        return Stores(self.spark, self.locations(*_TABLE_OF_STORE))
+
     @cached_property
     def readings(self) -> DataFrame:
         """The archive."""
@@ -79,7 +80,7 @@ class Inputs:
     @cached_property
     def writes(self) -> DataFrame:
         """The bucket store's write log."""
-        return self.read_for_parsing("bucket_writes")
+        return self.read("bucket_writes")
 
     @cached_property
     def buckets(self) -> DataFrame:

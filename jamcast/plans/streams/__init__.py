@@ -1,22 +1,28 @@
 """Queries that drain a stored table through a streaming job and return what the job has stored.
 
 Jobs that carry state from batch to batch get the table in several deliveries and are restarted for each.
+Those that follow the registry keep running while the deliveries arrive.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jamcast.functions.clock import instant
+from jamcast.jobs.publishing import publish_candidates
 from jamcast.parallel import run_concurrently
 from jamcast.plans.inputs import Inputs
 from jamcast.sources import schemas
 from jamcast.sources.files import read_table
 from jamcast.sources.stores import Stores
 from jamcast.streaming import alerts, boards, corrections, ingest, replay, service, serving, sessions
-from jamcast.streaming.runner import DRAIN, wait_for
+from jamcast.streaming.runner import DRAIN, Pace, running, wait_for
 
 _ARRIVAL_TIME = {"speed_messages": "received_at", "forecast_requests": "submitted_at"}
+_BRISK = Pace(interval="100 milliseconds")
 
 
 class _Replay(Inputs):
@@ -30,17 +36,17 @@ class _Replay(Inputs):
     def checkpoint(self) -> str:
         return f"{self.workspace}/checkpoint"
 
-    def deliveries(self, cuts: Sequence[datetime] | int, table: str = "speed_messages") -> Iterator[DataFrame]:
-        """The table's stream after each delivery; ``cuts`` are the times between them, or their number."""
+    def deliveries(self, cuts: Sequence[datetime] | int, table: str = "speed_messages") -> replay.Feed:
+        """The table in several deliveries; ``cuts`` are the times between them, or their number."""
         rows, arrival = self.read(table), _ARRIVAL_TIME[table]
         times = replay.even_cuts(rows, arrival, cuts) if isinstance(cuts, int) else cuts
-        return replay.deliveries(self.read_for_parsing(table), arrival, times, f"{self.workspace}/input")
+        return replay.Feed(rows, arrival, times, f"{self.workspace}/input")
 
 
 def ingest_speed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest job: the bucket store after the whole topic has been streamed into it."""
     data = Inputs(spark, data_dir)
-    wait_for(*ingest.start_ingest(data.stream("speed_messages"), data.locations(), DRAIN))
+    wait_for(ingest.start_ingest(data.stream("speed_messages"), data.locations(), DRAIN))
     return Stores(spark, data.locations()).buckets.read()
 
 
@@ -51,8 +57,8 @@ def ingest_restart_resume(
     data = _Replay(spark, data_dir)
     folders = data.output, f"{data.workspace}/quarantine", data.checkpoint
     for messages in data.deliveries([stop_at]):
-        wait_for(*ingest.start_bucket_table(messages, *folders, DRAIN))
-    wait_for(*ingest.start_bucket_table(messages, *folders, DRAIN))
+        wait_for(ingest.start_bucket_table(messages, *folders, DRAIN))
+    wait_for(ingest.start_bucket_table(messages, *folders, DRAIN))
     return ingest.totals_table(spark, data.output).read()
 
 
@@ -96,7 +102,7 @@ def stream_sliding_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitor's five-minute speed and verdict, every minute."""
     data = _Replay(spark, data_dir)
     wait_for(ingest.start_sliding_speed(data.stream("speed_messages"), data.output, data.checkpoint, DRAIN))
-    return ingest.sliding_table(spark, data.output).read()
+    return ingest.sliding_table(spark, data.output).read().drop("speed_sum")
 
 
 def stream_congestion_alerts(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
@@ -123,6 +129,23 @@ def stream_rolling_forecast(spark: SparkSession, data_dir: str, n_deliveries: in
     return serving.forecasts_table(spark, data.output).read().drop("model_path")
 
 
+def stream_forecast_live_registry(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = tuple(datetime(2025, 3, 11, 0, minute, tzinfo=UTC) for minute in (15, 30, 45)),
+) -> DataFrame:
+    """The forecasts of one stream that starts without models, while another job publishes candidates at each cut."""
+    data = _Replay(spark, data_dir)
+    feed, locations = data.deliveries(cuts), data.locations()
+    query = serving.start_live_forecast(feed.stream(), locations, data.output, data.checkpoint, _BRISK)
+    with running(query):
+        feed.deliver_to(query, 0)
+        for number, cut in enumerate(cuts, 1):
+            publish_candidates(data.read("candidate_models").where(F.col("trained_at") < instant(cut)), locations)
+            feed.deliver_to(query, number)
+    return serving.forecasts_table(spark, data.output).read().drop("n_missing")
+
+
 def stream_request_serving(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
     """Each valid request answered with the newest model that existed when it was asked."""
     data = _Replay(spark, data_dir)
@@ -146,11 +169,12 @@ def stream_monitor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.read_status_board(spark, data.output)
 
 
-def stream_continuous_retraining(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
+def stream_continuous_retraining(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
     """The service's forecasts, each with the model that made it.
 
-    The service starts from copies of the folder's buckets, models and registry. It retrains after
-    each delivery, so later forecasts show the switch to the newly accepted models.
+    The service starts from copies of the folder's buckets, models and registry. One stream takes
+    all deliveries. Retraining runs beside each but the first and the last, so later forecasts show the
+    switch to the newly accepted models.
     """
     data = _Replay(spark, data_dir)
     stores = Stores(spark, data.locations())
@@ -160,6 +184,10 @@ def stream_continuous_retraining(spark: SparkSession, data_dir: str, n_deliverie
         lambda: stores.models.seed(data.read("saved_models")),
         lambda: stores.registry.seed(data.read("model_registry")),
     )
-    for messages in data.deliveries(n_deliveries):
-        service.run_service(messages, stores.locations, data.output, DRAIN)
+    feed = data.deliveries(n_deliveries)
+    query = service.start_forecasting(feed.stream(), stores, data.output, _BRISK)
+    with running(query):
+        for number in range(len(feed)):
+            retraining = [partial(service.retrain, stores)] if 0 < number < len(feed) - 1 else []
+            run_concurrently(spark, partial(feed.deliver_to, query, number), *retraining)
     return serving.forecasts_table(spark, data.output).read()

@@ -1,8 +1,11 @@
 """Queries that fit and publish models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jamcast.jobs import cycle, publishing, training
+from jamcast.jobs.comparison import Setting, compare_settings
 from jamcast.learning import clustering, discovery, hourly, pooled, ridge, tuning
 from jamcast.operators.examples import report_lines
 from jamcast.operators.features import MINUTE_FRAME, features_at, labelled_examples, within_lookback
@@ -47,6 +50,16 @@ def ingest_train_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle.run_cycle(spark, FolderTopic(data.path("speed_messages")), data.locations())
 
 
+def compare_training_settings(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Sequence[Setting] = (Setting(3, 60, 11), Setting(3, 60, 12), Setting(3, 80, 11), Setting(5, 60, 11)),
+) -> DataFrame:
+    """How far each target's publication and forecast depend on the number of lags, the split and its seed."""
+    data = Inputs(spark, data_dir)
+    return compare_settings(spark, data.locations("buckets"), settings, data.workspace)
+
+
 def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly retraining replayed over history, each model tested on the hour after it."""
     return hourly.walk_forward(Inputs(spark, data_dir).examples)

@@ -27,7 +27,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # The default, INT96, has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Ingest holds a row per monitor and open minute, which outgrows the heap on a large network.
+    # A megabyte of these tables holds some 100,000 rows that each need parsing, so a task's share is kept small.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    # Closed buckets wait as a row per monitor and open minute, which outgrows the heap on a large network.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

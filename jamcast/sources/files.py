@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from jamcast.sources import folders
 
-SMALL_INPUT_BYTES = 12 << 20
 BYTES_PER_BATCH = 256 << 30
 
 
@@ -23,18 +22,6 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_for_parsing(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like :func:`read_table`, for rows that cost much more to parse than to read.
-
-    A few megabytes of Parquet hold millions of such rows but are scanned by one or two tasks. A small
-    input is therefore dealt out to all cores by its first column. A large one has enough splits.
-    """
-    rows = read_table(spark, path, schema)
-    if folders.size_in_bytes(spark, path) > SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-
-
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
@@ -84,9 +71,3 @@ def read_output(spark: SparkSession, path: str, schema: str | None = None, file_
     if edition is None:
         raise FileNotFoundError(f"no complete output under {path}")
     return spark.read.load(edition, format=file_format, schema=schema)
-
-
-def read_output_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like :func:`read_output`, for a Parquet output that starts out empty."""
-    edition = current_edition(spark, path)
-    return no_rows(spark, schema) if edition is None else read_table(spark, edition, schema)

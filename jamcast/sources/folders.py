@@ -3,8 +3,12 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -32,14 +36,70 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, unless it is there already. Of several writers that try, one succeeds."""
     file_system, hadoop_path = _hadoop_path(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop would look first and create afterwards.
+        local = _java_class(spark, "java.io.File")(file_system.makeQualified(hadoop_path).toUri())
+        local.getParentFile().mkdirs()
+        return local.createNewFile()
+    try:
+        file_system.create(hadoop_path, False).close()
+    except Py4JJavaError:
+        if file_system.exists(hadoop_path):
+            return False
+        raise
+    return True
+
+
+@contextmanager
+def _staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` that readers overlook. It is removed afterwards."""
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _hadoop_path(spark, staging)
+    try:
+        yield staging
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
+def _move(file_system: JavaObject, source: JavaObject, destination: JavaObject) -> None:
+    if not file_system.rename(source, destination):
+        raise OSError(f"could not move {source} to {destination}")
+
+
+def create_whole(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Have ``write`` fill a folder that then appears at ``path`` all at once. If it is there already, do nothing."""
+    file_system, destination = _hadoop_path(spark, path)
+    if not file_system.exists(destination):
+        with _staging(spark, path.rpartition("/")[0]) as staging:
+            write(staging)
+            _move(file_system, _hadoop_path(spark, staging)[1], destination)
+
+
+def add_files(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Have ``write`` fill a folder, and move its files into the table at ``path``.
+
+    Jobs that append to one folder directly share a temporary folder in it, which the first to finish removes.
+    """
+    file_system, table = _hadoop_path(spark, path)
+    child = _java_class(spark, "org.apache.hadoop.fs.Path")
+
+    def move_content(source: JavaObject, destination: JavaObject) -> None:
+        file_system.mkdirs(destination)
+        for status in file_system.listStatus(source):
+            found = status.getPath()
+            if not (name := found.getName()).startswith("_"):
+                (move_content if status.isDirectory() else partial(_move, file_system))(found, child(destination, name))
+
+    with _staging(spark, path) as staging:
+        write(staging)
+        move_content(child(staging), table)
 
 
 def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
-    """The numbers of the ``<name>=<number>`` folders directly under ``path``, in order."""
+    """The numbers of the ``<name>=<number>`` folders or files directly under ``path``, in order."""
     file_system, hadoop_path = _hadoop_path(spark, path)
     if not file_system.isDirectory(hadoop_path):
         return []

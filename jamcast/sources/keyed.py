@@ -2,11 +2,12 @@
 
 A write costs as much as the rows it changes, whatever the size of the table. It never touches
 existing files, so a job that dies cannot damage earlier rows, and repeating a write changes
-nothing that readers see. A table takes one writer at a time.
+nothing that readers see. Writes are ordered by numbers that the table hands out, not by any clock,
+and several jobs may write at once.
 """
 
-import time
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from jamcast.sources.files import no_rows
 
 SEED_WRITE_ID = -1
 
+# Each write leaves an empty file as its receipt. With this many per folder, the last is found in two short listings.
+_RECEIPTS_PER_FOLDER = 1000
+
 
 class KeyedTable:
     """A table with one row per value of ``keys``.
@@ -50,6 +54,19 @@ class KeyedTable:
         """The hours, counted from the epoch, that have a folder."""
         return folders.numbered_folders(self.spark, self.path, "epoch_hour")
 
+    def last_write_id(self) -> int:
+        """The highest id that any write has begun with. A table that came without receipts is scanned for it."""
+        receipts = f"{self.path}/_receipts"
+        for group in reversed(folders.numbered_folders(self.spark, receipts, "group")):
+            if ids := folders.numbered_folders(self.spark, f"{receipts}/group={group}", "write"):
+                return ids[-1]
+        highest = self.log().agg(F.max("write_id")).first()[0] if self.exists() else None
+        return SEED_WRITE_ID if highest is None else highest
+
+    def _claim(self, write_id: int) -> bool:
+        group = write_id // _RECEIPTS_PER_FOLDER
+        return folders.claim(self.spark, f"{self.path}/_receipts/group={group}/write={write_id}")
+
     def upsert(
         self,
         rows: DataFrame,
@@ -63,10 +80,12 @@ class KeyedTable:
         Rows that span many hours should be ``clustered``. That costs a shuffle, but keeps every task
         from writing a small file for every hour.
 
-        Returns the ``write_id`` that orders the write, by default the wall clock in microseconds.
+        Returns the ``write_id`` that orders the write, by default one above that of every earlier write.
         """
         if write_id is None:
-            write_id = time.time_ns() // 1000
+            write_id = next(filter(self._claim, count(self.last_write_id() + 1)))
+        else:
+            self._claim(write_id)
         stamps = {"write_id": F.lit(write_id).cast("long"), "deleted": F.lit(delete_where).cast("boolean")}
         self._write(rows.withColumns(stamps), self.path, clustered)
         return write_id
@@ -80,7 +99,7 @@ class KeyedTable:
         self.upsert(rows, SEED_WRITE_ID)
 
     def append(self, writes: DataFrame) -> None:
-        """Add writes that bring their own ``write_id``."""
+        """Add writes that bring their own ``write_id``, to a table that takes no other kind."""
         self._write(writes.withColumn("deleted", F.lit(False)), self.path)
 
     def compact_into(self, path: str) -> None:
@@ -98,7 +117,7 @@ class KeyedTable:
             folder = ["epoch_hour"]
         if clustered:
             rows = rows.hint("rebalance", *folder)
-        rows.write.parquet(path, mode="append", partitionBy=folder)
+        folders.add_files(self.spark, path, rows.write.partitionBy(*folder).parquet)
 
     def log(self, spans: Sequence[Span] | None = None, *, before: int | None = None) -> DataFrame:
         """The writes with their ``write_id`` and ``deleted`` flag: all, or at least those within ``spans``.
@@ -122,10 +141,21 @@ class KeyedTable:
         )
         return writes if before is None else writes.where(f"write_id < {before}")
 
-    def read(self, spans: Sequence[Span] | None = None, *, before: int | None = None) -> DataFrame:
-        """The rows that stand: all, or at least those within ``spans``."""
-        standing = last_per_key(self.log(spans, before=before), self.keys, "write_id")
-        return standing.where("NOT deleted").select(*self.columns)
+    def read(
+        self, spans: Sequence[Span] | None = None, *, before: int | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows that stand: all, or at least those within ``spans``.
+
+        With ``among``, only those that match one of its rows. Its columns must be ones that no write changes.
+        """
+        writes = self.log(spans, before=before)
+        if among is not None:
+            writes = writes.join(among, among.columns, "left_semi")
+        return last_per_key(writes, self.keys, "write_id").where("NOT deleted").select(*self.columns)
+
+    def removed(self) -> DataFrame:
+        """The values with which keys were last removed."""
+        return last_per_key(self.log(), self.keys, "write_id").where("deleted").select(*self.columns)
 
     def merged_with(
         self, increments: DataFrame, combine: Sequence[Column], *, before: int, spans: Sequence[Span] | None = None
@@ -143,3 +173,33 @@ class KeyedTable:
         writes = self.log(spans, before=before).join(increments, self.keys, "left_semi")
         stored = last_per_key(writes, self.keys, "write_id").select(*increments.columns)
         return increments.unionByName(stored).groupBy(*self.keys).agg(*combine)
+
+
+class CompactingTable:
+    """A keyed table for one stream that rewrites the same keys for ever, such as the state of each monitor.
+
+    An upsert writes only its own rows. So that reads do not slow down with age, every ``interval``
+    write ids the standing rows are copied to a new generation, which takes over once it is complete.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], interval: int = 24) -> None:
+        self.spark, self.path, self.schema, self.keys, self.interval = spark, path, schema, list(keys), interval
+
+    def _first_id(self, before: int | None) -> int:
+        numbers = folders.numbered_folders(self.spark, self.path, "generation")
+        return max((number for number in numbers if before is None or number <= before), default=0)
+
+    def generation(self, before: int | None = None) -> KeyedTable:
+        """The generation that takes the write ``before``; by default the newest."""
+        return KeyedTable(self.spark, f"{self.path}/generation={self._first_id(before)}", self.schema, self.keys)
+
+    def read(self, *, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """See :meth:`KeyedTable.read`."""
+        return self.generation(before).read(before=before, among=among)
+
+    def apply(self, changes: DataFrame, write_id: int) -> None:
+        """See :meth:`KeyedTable.apply`."""
+        if write_id - self._first_id(write_id) >= self.interval:
+            standing = self.read(before=write_id)
+            folders.create_whole(self.spark, f"{self.path}/generation={write_id}", standing.write.parquet)
+        self.generation(write_id).apply(changes, write_id)

@@ -10,9 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import parse_minute
-from jamcast.functions.entries import ENTRY_KEY, bucket_entry, entry_minute, entry_monitor, prediction_entry
-from jamcast.functions.spans import MINUTES_PER_HOUR, Span
+from jamcast.functions.columns import ColumnLike
+from jamcast.functions.entries import (
+    COMPUTED,
+    DAY_PREFIX_LENGTH,
+    ENTRY_KEY,
+    bucket_entry,
+    entry_date,
+    entry_minute,
+    prediction_entry,
+)
+from jamcast.functions.spans import MINUTES_PER_HOUR, Span, spans_of
+from jamcast.functions.zones import UTC_ZONE, known_zone, wall_span
 from jamcast.operators import buckets
+from jamcast.operators.features import MINUTE_FRAME, Frame
 from jamcast.operators.latest import group_by_hashed, last_per_key
 from jamcast.operators.models import current_models
 from jamcast.operators.relations import own_and_list_places
@@ -20,18 +31,26 @@ from jamcast.sources import schemas
 from jamcast.sources.files import read_table, stream_table
 from jamcast.sources.keyed import KeyedTable
 
-MAX_BROADCAST_MONITORS = 250_000
-
 
 def _without_removed_values(log: DataFrame) -> DataFrame:
     return log.withColumn("hash_value", F.expr("if(deleted, NULL, hash_value)"))
 
 
 class EntryStore(KeyedTable):
-    """A key-value store of hashes, filed by the minute that each entry is about."""
+    """A key-value store of hashes, keyed by the clocks of a time ``zone`` and filed by the minute that they show."""
+
+    def __init__(self, spark: SparkSession, path: str, minute: Column, zone: str) -> None:
+        super().__init__(spark, path, f"{schemas.ENTRIES}, {COMPUTED} BOOLEAN", ENTRY_KEY, filed_by=minute)
+        self.zone = known_zone(zone)
+
+    def upsert(self, rows: DataFrame, write_id: int | None = None, **options: object) -> int:
+        """See :meth:`KeyedTable.upsert`. Entries count as text from elsewhere unless they are marked as computed."""
+        marked = rows if COMPUTED in rows.columns else rows.withColumn(COMPUTED, F.lit(False))
+        return super().upsert(marked, write_id, **options)
 
-    def __init__(self, spark: SparkSession, path: str, minute: Column) -> None:
-        super().__init__(spark, path, schemas.ENTRIES, ENTRY_KEY, filed_by=minute)
+    def read(self, spans: Sequence[Span] | None = None, **options: object) -> DataFrame:
+        """Key, field and value of the entries that stand; see :meth:`KeyedTable.read`."""
+        return super().read(spans, **options).drop(COMPUTED)
 
     def writes(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """The write log, in which a removal is a write without a value."""
@@ -39,12 +58,12 @@ class EntryStore(KeyedTable):
 
     def stream_writes(self) -> DataFrame:
         """The write log as a stream."""
-        log = stream_table(self.spark, self.path, f"{schemas.WRITES}, deleted BOOLEAN")
+        log = stream_table(self.spark, self.path, f"{schemas.WRITES}, deleted BOOLEAN, {COMPUTED} BOOLEAN")
         return _without_removed_values(log)
 
     def seed_from_log(self, writes: DataFrame) -> None:
         """Start from the standing entries of another store's write log, malformed ones too."""
-        self.seed(last_per_key(writes.select("write_id", *self.columns), self.keys, "write_id"))
+        self.seed(last_per_key(writes.select("write_id", *self.keys, "hash_value"), self.keys, "write_id"))
 
     def changes_since(self, write_id: int) -> DataFrame:
         """Every entry beside its ``previous_value`` from before that write.
@@ -57,49 +76,71 @@ class EntryStore(KeyedTable):
             F.expr(f"max(write_id) >= {write_id} AS written"),
         )
         action = F.when(~F.col("written"), "kept").when(F.isnull("previous_value"), "inserted").otherwise("replaced")
-        return entries.where("hash_value IS NOT NULL").select(*self.columns, "previous_value", action.alias("action"))
+        standing = entries.where("hash_value IS NOT NULL")
+        return standing.select(*self.keys, "hash_value", "previous_value", action.alias("action"))
 
 
 class BucketStore(EntryStore):
     """Speed sums and vehicle counts: a hash per day and monitor, with a field per minute."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, entry_minute())
+    def __init__(self, spark: SparkSession, path: str, zone: str = UTC_ZONE) -> None:
+        super().__init__(spark, path, entry_minute(), zone)
+
+    def _shown(self, spans: Sequence[Span]) -> list[Span]:
+        return [wall_span(span, self.zone) for span in spans]
+
+    def put(self, totals: DataFrame, spans: Sequence[Span] | None = None) -> int:
+        """Replace the entries of these minute totals, which lie within ``spans`` if those are given.
 
-    def put(self, totals: DataFrame) -> int:
-        """Replace the entries of these minute totals; a total that makes no bucket removes its entry."""
-        return self.upsert(totals.select(*bucket_entry(), "speed_sum"), delete_where=~buckets.is_moving())
+        A total that makes no bucket takes back whatever was put for its minute: an entry that the store
+        was loaded with shows again. Of two minutes that the clocks show alike, the later bucket wins.
+        """
+        entries = totals.select(*bucket_entry(self.zone), buckets.is_moving().alias(COMPUTED), "bucket_ts")
+        if self.zone != UTC_ZONE:
+            entries = last_per_key(entries, self.keys, F.struct(COMPUTED, "bucket_ts"))
+        loaded = self.writes(spans and self._shown(spans)).where(f"NOT {COMPUTED} AND NOT deleted")
+        fallbacks = loaded.groupBy(*self.keys).agg(F.max_by("hash_value", "write_id").alias("loaded_value"))
+        lapsed = entries.where(f"NOT {COMPUTED}").join(fallbacks, self.keys, "left")
+        restored = lapsed.withColumn("hash_value", F.col("loaded_value")).drop("loaded_value")
+        changes = entries.where(COMPUTED).unionByName(restored)
+        return self.upsert(changes, delete_where=F.isnull("hash_value"), clustered=True)
 
     def within(self, spans: Sequence[Span], monitors: DataFrame | None = None) -> DataFrame:
-        """The current buckets of some spans of minutes: of all monitors, or at least of those in ``monitors``.
+        """The current buckets of some spans of minutes: of all monitors, or of those in ``monitors``."""
+        shown = self._shown(spans)
+        found = buckets.current_buckets(buckets.writes_within(self.writes(shown), shown), self.zone)
+        return found if monitors is None else found.join(monitors.select("monitor_id"), "monitor_id", "left_semi")
+
+    def spans_near(self, rows: DataFrame, time: ColumnLike) -> list[Span]:
+        """Spans that cover the ``time`` of the rows, except for times that lie days away from every entry.
 
-        The others are dropped at the scan if the wanted ones are few enough to broadcast. Beyond
-        that, a join would cost a shuffle of its own, and they are left for later joins to drop.
+        Their number is therefore bounded by the store's history, whatever times the rows name.
         """
-        writes = buckets.writes_within(self.writes(spans), spans)
-        if monitors is not None and monitors.count() <= MAX_BROADCAST_MONITORS:
-            wanted = F.broadcast(monitors.select("monitor_id"))
-            writes = writes.join(wanted, entry_monitor() == F.col("monitor_id"), "left_semi")
-        return buckets.current_buckets(writes)
+        if hours := self.hours():
+            days = self.spark.sql(f"SELECT explode(array({', '.join({str(hour // 24) for hour in hours})})) AS day")
+        else:
+            prefixes = self.writes().select(F.substring("hash_key", 1, DAY_PREFIX_LENGTH).alias("hash_key")).distinct()
+            days = prefixes.select(F.unix_date(entry_date()).alias("day"))
+        return spans_of(rows, time, days.selectExpr("explode(sequence(day - 2, day + 2)) AS day"))
 
     def latest_minute(self) -> datetime | None:
         """The latest minute of any current bucket. The rest is searched only if the newest hour has none."""
         if hours := self.hours():
             newest_hour = Span(hours[-1] * MINUTES_PER_HOUR)
-            if latest := buckets.latest_minute(self.writes([newest_hour])):
+            if latest := buckets.latest_minute(self.writes([newest_hour]), self.zone):
                 return latest
-        return buckets.latest_minute(self.writes())
+        return buckets.latest_minute(self.writes(), self.zone)
 
 
 class PredictionStore(EntryStore):
     """Predicted classes: a hash per minute, with a field per target."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, parse_minute("hash_key"))
+    def __init__(self, spark: SparkSession, path: str, zone: str = UTC_ZONE) -> None:
+        super().__init__(spark, path, parse_minute("hash_key"), zone)
 
     def put(self, forecasts: DataFrame, *, clustered: bool = False) -> int:
         """Replace the entries of those forecasts that have a class."""
-        entries = forecasts.where("predicted_class IS NOT NULL").select(*prediction_entry())
+        entries = forecasts.where("predicted_class IS NOT NULL").select(*prediction_entry(self.zone))
         return self.upsert(entries, clustered=clustered)
 
 
@@ -111,6 +152,7 @@ class Locations:
     buckets: str
     models: str
     registry: str
+    pooled_model: str
     report: str
     predictions: str
     quarantine: str
@@ -124,20 +166,24 @@ class Locations:
 
 @dataclass(frozen=True)
 class Stores:
-    """The tables at some locations. Every read sees them as they are at that moment."""
+    """The tables at some locations, keyed by the clocks of ``zone``. Every read sees them as they are just then."""
 
     spark: SparkSession
     locations: Locations
+    zone: str = UTC_ZONE
+
+    def __post_init__(self) -> None:
+        known_zone(self.zone)
 
     @cached_property
     def buckets(self) -> BucketStore:
         """What ingest writes."""
-        return BucketStore(self.spark, self.locations.buckets)
+        return BucketStore(self.spark, self.locations.buckets, self.zone)
 
     @cached_property
     def predictions(self) -> PredictionStore:
         """What prediction writes."""
-        return PredictionStore(self.spark, self.locations.predictions)
+        return PredictionStore(self.spark, self.locations.predictions, self.zone)
 
     @cached_property
     def models(self) -> KeyedTable:
@@ -160,7 +206,12 @@ class Stores:
         """The current buckets that the targets and their lists have in some spans of minutes."""
         return self.buckets.within(spans, own_and_list_places(self.relations()))
 
-    def current_models(self) -> DataFrame:
+    def buckets_before(self, anchors: DataFrame) -> DataFrame:
+        """The current buckets that the features of ``anchors`` read, and perhaps some of the same hours."""
+        spans = self.buckets.spans_near(anchors, "anchor_ts")
+        return self.listed_buckets([Span(span.first - MINUTE_FRAME.lags, span.last - 1) for span in spans])
+
+    def current_models(self, frame: Frame = MINUTE_FRAME) -> DataFrame:
         """Each target's usable published model, loaded through the registry."""
         # Listing the registry first means that a publication in progress cannot name a model that is not seen.
-        return current_models(self.registry.read(), self.models.read(), self.relations())
+        return current_models(self.registry.read(), self.models.read(), self.relations(), frame)

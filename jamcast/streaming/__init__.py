@@ -1,10 +1,10 @@
 """Structured Streaming jobs.
 
 Each ``start_*`` function takes a streaming DataFrame, where to write, a checkpoint folder and a
-:class:`~jamcast.streaming.runner.Pace`, and returns the running queries. Started again with the
+:class:`~jamcast.streaming.runner.Pace`, and returns the running query. Started again with the
 same checkpoint, a job goes on where it stopped.
 
-Windows over a time that only moves forward are kept in Spark's state store. Jobs that must accept
-input of any age keep their state in their tables instead and read back only what a batch touches,
-so they neither drop rows nor hold history in memory. Such tables belong to their checkpoint.
+Jobs keep their state in their tables and read back only what a batch touches, so they accept input
+of any age and hold no history in memory. Such tables belong to their checkpoint. Only closed
+buckets, whose purpose is to stop waiting, use a watermark and Spark's state store.
 """

@@ -1,21 +1,28 @@
-"""Alerts when a monitor turns congested or clears."""
+"""Alerts when a monitor turns congested or clears.
+
+The newest minute is open: its average can still move, so it raises no alert yet. It closes when a
+later minute begins, or when a drain ends. An alert is therefore written once, and revised only if a
+reading arrives for a minute that has closed.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jamcast.functions.spans import Span
+from jamcast.functions.clock import END_OF_TIME, EPOCH, aggregate_times, instant
+from jamcast.functions.spans import MINUTES_PER_HOUR, Span
 from jamcast.functions.speeds import CLEAR, CONGESTED, speed_verdict
 from jamcast.operators.buckets import BUCKET_KEY, as_buckets
+from jamcast.operators.features import MINUTE_FRAME
 from jamcast.operators.latest import differences, last_per_key
-from jamcast.operators.messages import valid_readings
+from jamcast.operators.messages import arrivals
 from jamcast.parallel import run_concurrently
-from jamcast.sources.files import read_output_or_empty, replace_output
 from jamcast.sources.folders import checkpointed
-from jamcast.sources.keyed import KeyedTable
-from jamcast.streaming.corrections import add_arrivals
-from jamcast.streaming.ingest import totals_table
-from jamcast.streaming.runner import LIVE, Pace, start_batches
+from jamcast.sources.keyed import CompactingTable, KeyedTable
+from jamcast.streaming.ingest import add_arrivals, totals_table
+from jamcast.streaming.runner import LIVE, FinishingQuery, Pace, start_batches
 
 # A monitor's state is its last alert. One that has had none is clear.
 _STATE = "monitor_id STRING, bucket_ts TIMESTAMP, verdict STRING"
@@ -27,6 +34,11 @@ def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, BUCKET_KEY, filed_by="bucket_ts")
 
 
+def states_table(spark: SparkSession, checkpoint: str) -> CompactingTable:
+    """The last alert of each monitor, as the job with that checkpoint keeps it."""
+    return CompactingTable(spark, f"{checkpoint}/states", _STATE, ["monitor_id"])
+
+
 def _states_before(recent_alerts: DataFrame, states: DataFrame) -> DataFrame:
     """The monitors' ``states`` as they were before their most recent alerts.
 
@@ -52,32 +64,64 @@ def _verdict_changes(states: DataFrame, buckets: DataFrame) -> DataFrame:
     )
 
 
-def start_alerts(messages: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE) -> StreamingQuery:
-    """Keep a row for every minute in which a monitor's verdict turns. All start clear; silence changes nothing.
+class _AlertJob:
+    """The tables of one job. Batch ``n`` writes under the id ``2n``, and the end of a drain under the next."""
 
-    An alert is raised as soon as the open minute warrants it, so more readings can revise or
-    withdraw it. A batch reconsiders the time from its earliest minute on, and writes only the
-    alerts that are new or differ.
-    """
-    spark = messages.sparkSession
-    alerts = alerts_table(spark, path)
-    buckets = totals_table(spark, f"{checkpoint}/buckets")
-
-    def update(readings: DataFrame, batch_id: int) -> None:
-        _, touched = add_arrivals(buckets, readings, batch_id)
-        onwards = [Span(touched[0].first)] if touched else []
-        recent_alerts = alerts.read(onwards, before=batch_id)
-        states = read_output_or_empty(spark, f"{checkpoint}/states/{batch_id}", _STATE)
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str) -> None:
+        self.spark, self.alerts, self.states = spark, alerts_table(spark, path), states_table(spark, checkpoint)
+        self.buckets = totals_table(spark, f"{checkpoint}/buckets")
+
+    def take(self, readings: DataFrame, batch_id: int) -> None:
+        """Reconsider the monitors of a batch and, if it closes the open minute, those that reported in that."""
+        was_open = self._newest_minute(before=batch_id)
+        due, touched = add_arrivals(self.buckets, readings, batch_id)
+        if not touched:
+            return
+        first, newest = (EPOCH + MINUTE_FRAME.periods(minute) for minute in (touched[0].first, touched[-1].last))
+        if was_open and was_open < newest:
+            due, first = due.unionByName(self._buckets_at(was_open)), min(first, was_open)
+        self._reconsider(due, first, max(newest, was_open or newest), 2 * batch_id)
+
+    def close_open_minute(self) -> None:
+        """Raise the alerts of the newest minute."""
+        if newest := self._newest_minute():
+            self._reconsider(self._buckets_at(newest), newest, END_OF_TIME, 2 * self.buckets.last_write_id() + 1)
+
+    def _newest_minute(self, before: int | None = None) -> datetime | None:
+        logs = (self.buckets.log([Span(hour * MINUTES_PER_HOUR)], before=before) for hour in self.buckets.hours()[::-1])
+        return next(filter(None, (aggregate_times(log, F.max("bucket_ts"))[0] for log in logs)), None)
+
+    def _buckets_at(self, minute: datetime) -> DataFrame:
+        return self.buckets.log([Span.between(minute, minute)]).select(*self.buckets.columns)
+
+    def _reconsider(self, due: DataFrame, first: datetime, open_minute: datetime, write_id: int) -> None:
+        """Work out each monitor's alerts anew from its earliest ``due`` minute on, and write those that differ."""
+        monitors = checkpointed(due.groupBy("monitor_id").agg(F.min("bucket_ts").alias("since")))
+
+        def recent(table: KeyedTable, before: int | None = None) -> DataFrame:
+            rows = table.read([Span.between(first)], before=before, among=monitors.select("monitor_id"))
+            return rows.join(monitors, "monitor_id").where("bucket_ts >= since").drop("since")
+
+        raised = recent(self.alerts, write_id)
+        states = self.states.read(before=write_id, among=monitors.select("monitor_id"))
         changes = checkpointed(
-            _verdict_changes(_states_before(recent_alerts, states), as_buckets(buckets.read(onwards)))
+            _verdict_changes(_states_before(raised, states), as_buckets(recent(self.buckets)))
+            .join(raised.select(*BUCKET_KEY, F.lit(True).alias("is_raised")), list(BUCKET_KEY), "left")
+            .where((F.col("bucket_ts") < instant(open_minute)) | F.col("is_raised"))
+            .drop("is_raised")
         )
-        revisions = differences(recent_alerts, changes.where("avg_speed IS NOT NULL"), BUCKET_KEY)
+        # Comparing with what an earlier attempt under this id has written keeps a retry from writing it again.
+        revisions = differences(recent(self.alerts, write_id + 1), changes.where("avg_speed IS NOT NULL"), BUCKET_KEY)
         new_states = last_per_key(changes.select(*states.columns), ["monitor_id"], "bucket_ts")
         run_concurrently(
-            spark,
-            lambda: alerts.apply(revisions, batch_id),
-            lambda: replace_output(new_states, f"{checkpoint}/states/{batch_id + 1}"),
+            self.spark,
+            lambda: self.alerts.apply(revisions, write_id),
+            lambda: self.states.apply(differences(states, new_states, ["monitor_id"]), write_id),
         )
 
-    readings = valid_readings(messages.select("payload", "received_at"))
-    return start_batches(readings, update, f"{checkpoint}/query", pace)
+
+def start_alerts(messages: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE) -> StreamingQuery:
+    """Keep a row for every minute in which a monitor's verdict turns. All start clear; silence changes nothing."""
+    job = _AlertJob(messages.sparkSession, path, checkpoint)
+    query = start_batches(arrivals(messages), job.take, f"{checkpoint}/query", pace)
+    return query if pace.interval else FinishingQuery(query, job.close_open_minute)

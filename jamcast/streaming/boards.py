@@ -7,16 +7,21 @@ from pyspark.sql.streaming import StreamingQuery
 from jamcast.functions.clock import EPOCH, aggregate_times, instant, periods_between
 from jamcast.functions.spans import MINUTES_PER_HOUR, Span, spans_of
 from jamcast.functions.speeds import average_speed, speed_class, speed_verdict
+from jamcast.functions.zones import UTC_ZONE, known_zone
 from jamcast.operators.buckets import BUCKET_KEY, is_moving, parse_writes
 from jamcast.operators.forecasts import parse_prediction_writes
-from jamcast.operators.latest import last_per_key
-from jamcast.sources.files import read_output, read_output_or_empty, replace_output
+from jamcast.operators.latest import differences, last_per_key
 from jamcast.sources.folders import checkpointed
-from jamcast.sources.keyed import KeyedTable
+from jamcast.sources.keyed import CompactingTable, KeyedTable
 from jamcast.streaming.ingest import TOTALS, totals_table
 from jamcast.streaming.runner import LIVE, Pace, start_batches
 
 
+def status_table(spark: SparkSession, path: str) -> CompactingTable:
+    """What :func:`start_status_board` writes."""
+    return CompactingTable(spark, path, TOTALS, ["monitor_id"])
+
+
 def _newest_buckets(entries: DataFrame) -> DataFrame:
     """Per monitor, the latest of its standing entries that is well-formed."""
     return last_per_key(entries.where(is_moving()), ["monitor_id"], "bucket_ts")
@@ -41,36 +46,35 @@ def _upserted(board: DataFrame, arrived: DataFrame, history: KeyedTable) -> Data
     """
     shown = board.select("monitor_id", F.col("bucket_ts").alias("shown_ts"))
     relevant = arrived.join(shown, "monitor_id", "left").where("shown_ts IS NULL OR bucket_ts >= shown_ts")
-    standing = checkpointed(history.read(spans_of(relevant, "bucket_ts")))
+    standing = checkpointed(history.read(spans_of(relevant, "bucket_ts"), among=relevant.select(*BUCKET_KEY)))
     untouched = board.join(standing, list(BUCKET_KEY), "left_anti")
     lost = board.join(standing.where("speed_sum IS NULL"), list(BUCKET_KEY), "left_semi")
     return _newest_buckets(standing.unionByName(untouched).unionByName(_next_newest(lost, history)))
 
 
-def start_status_board(writes: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE) -> StreamingQuery:
+def start_status_board(
+    writes: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE, *, zone: str = UTC_ZONE
+) -> StreamingQuery:
     """Keep each monitor's latest current bucket, from the bucket store's write log.
 
-    Nearly every row changes every minute, so a log of upserts would soon dwarf the board. Each
-    batch instead merges its entries into the board by monitor and writes the next edition.
+    A batch looks only at the monitors that it names, and upserts those whose row changes.
     """
     spark = writes.sparkSession
-    history = totals_table(spark, f"{checkpoint}/history")
+    board, history = status_table(spark, path), totals_table(spark, f"{checkpoint}/history")
 
     def update(parsed: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(last_per_key(parsed, BUCKET_KEY, "write_id"))
         history.append(arrived)
-        if batch_id == 0:
-            board = _newest_buckets(arrived.drop("write_id"))
-        else:
-            board = _upserted(read_output(spark, path, TOTALS), arrived, history)
-        replace_output(board, path)
+        shown = board.read(before=batch_id, among=arrived.select("monitor_id"))
+        newest = _upserted(shown, arrived, history) if batch_id else _newest_buckets(arrived.drop("write_id"))
+        board.apply(differences(shown, newest, board.keys), batch_id)
 
-    return start_batches(parse_writes(writes), update, f"{checkpoint}/query", pace)
+    return start_batches(parse_writes(writes, zone=known_zone(zone)), update, f"{checkpoint}/query", pace)
 
 
 def read_status_board(spark: SparkSession, path: str) -> DataFrame:
     """The board, with each monitor's verdict and how many minutes it lags behind the freshest."""
-    board = read_output_or_empty(spark, path, TOTALS)
+    board = status_table(spark, path).read()
     freshest = aggregate_times(board, F.max("bucket_ts"))[0] or EPOCH
     return board.select(
         *BUCKET_KEY,
@@ -91,7 +95,13 @@ def outcomes_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_outcomes(
-    prediction_writes: DataFrame, bucket_writes: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE
+    prediction_writes: DataFrame,
+    bucket_writes: DataFrame,
+    path: str,
+    checkpoint: str,
+    pace: Pace = LIVE,
+    *,
+    zone: str = UTC_ZONE,
 ) -> StreamingQuery:
     """Keep every current forecast with the speed that followed: ``right``, ``wrong`` or still ``pending``.
 
@@ -99,8 +109,9 @@ def start_outcomes(
     folded into one row per monitor and minute, which stays hidden while it has no forecast.
     """
     table = outcomes_table(prediction_writes.sparkSession, path)
-    forecasts = parse_prediction_writes(prediction_writes).withColumnRenamed("write_id", "prediction_id")
-    speeds = parse_writes(bucket_writes).select(
+    forecasts = parse_prediction_writes(prediction_writes, known_zone(zone))
+    forecasts = forecasts.withColumnRenamed("write_id", "prediction_id")
+    speeds = parse_writes(bucket_writes, zone=zone).select(
         F.col("monitor_id").alias("target_id"),
         F.col("bucket_ts").alias("anchor_ts"),
         average_speed().alias("actual_speed"),

@@ -5,31 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jamcast.functions.clock import MINUTE, period_start, shifted
-from jamcast.functions.spans import Span, spans_of
+from jamcast.functions.spans import spans_of
 from jamcast.operators.buckets import BUCKET_KEY, is_moving, summed_totals, total_readings
-from jamcast.operators.messages import valid_readings
+from jamcast.operators.messages import arrivals, valid_readings
 from jamcast.operators.skew import never_broadcast
 from jamcast.parallel import run_concurrently
 from jamcast.sources.folders import checkpointed
 from jamcast.sources.keyed import KeyedTable
-from jamcast.streaming.ingest import TOTALS, totals_table
+from jamcast.streaming.ingest import TOTALS, add_arrivals, totals_table
 from jamcast.streaming.runner import LIVE, Pace, start_batches
 
 LATE_AFTER = 2 * MINUTE
 
 
-def add_arrivals(table: KeyedTable, readings: DataFrame, batch_id: int) -> tuple[DataFrame, list[Span]]:
-    """Add a batch to a table of totals by minute of arrival, stamped with its end.
-
-    Returns what the batch added to each bucket, and the minutes that those span.
-    """
-    increments = checkpointed(total_readings(readings, time="received_at", stamp="end"))
-    spans = spans_of(increments, "bucket_ts")
-    totals = table.merged_with(increments, summed_totals(), before=batch_id, spans=spans)
-    table.upsert(totals, batch_id, delete_where=~is_moving())
-    return increments, spans
-
-
 def corrected_table(spark: SparkSession, path: str) -> KeyedTable:
     """What :func:`start_late_corrections` writes."""
     schema = f"{TOTALS}, n_late BIGINT, last_received_at TIMESTAMP"
@@ -87,5 +75,4 @@ def start_deduplicated_buckets(
         new = not_seen_before(readings.distinct(), counted, batch_id)
         run_concurrently(spark, lambda: add_arrivals(table, new, batch_id), lambda: counted.upsert(new, batch_id))
 
-    readings = valid_readings(messages.select("message_id", "payload", "received_at"))
-    return start_batches(readings, count_new, f"{checkpoint}/query", pace)
+    return start_batches(arrivals(messages, "message_id"), count_new, f"{checkpoint}/query", pace)

@@ -1,16 +1,41 @@
-"""From the raw topic to speed sums per monitor and window, kept in Spark's state store."""
+"""From the raw topic to speed sums per monitor and minute.
+
+Each batch is totalled on its own and added to the stored totals of the minutes that it touches.
+Nothing else is remembered between batches, so no message is ever too old to count.
+"""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jamcast.functions.clock import MINUTE, utc_date
+from jamcast.functions.clock import DAY, MINUTE, shifted, utc_date
+from jamcast.functions.spans import Span, spans_of
 from jamcast.functions.speeds import average_speed, speed_class, speed_verdict
-from jamcast.operators.buckets import BUCKET_KEY, as_buckets, is_moving, speed_totals, split_incomplete
-from jamcast.operators.messages import encode_readings, invalid_messages, valid_readings
-from jamcast.sources.folders import checkpointed
+from jamcast.functions.zones import UTC_ZONE, wall_time, with_namesakes
+from jamcast.operators.buckets import (
+    BUCKET_KEY,
+    as_buckets,
+    is_moving,
+    speed_totals,
+    split_incomplete,
+    summed_totals,
+    total_readings,
+)
+from jamcast.operators.messages import (
+    accepted_totals,
+    arrivals,
+    encode_readings,
+    rejected_messages,
+    total_or_reject,
+    valid_readings,
+)
+from jamcast.parallel import run_concurrently
+from jamcast.sources import schemas
+from jamcast.sources.files import no_rows, read_table
+from jamcast.sources.folders import checkpointed, create_whole, exists
 from jamcast.sources.keyed import KeyedTable
 from jamcast.sources.stores import BucketStore, Locations
 from jamcast.sources.topics import Topic
@@ -18,66 +43,135 @@ from jamcast.streaming.runner import LIVE, Pace, start, start_appending, start_b
 
 TOTALS = "monitor_id STRING, bucket_ts TIMESTAMP, speed_sum BIGINT, vehicle_count BIGINT"
 
+# Spark's watermark starts in 1970. Sender times are moved this far ahead, so that even the year 1 is not late.
+_HEAD_START = 2000 * 366 * DAY
+
+
+class Changes(NamedTuple):
+    """The new ``totals`` of the monitors and minutes that a batch has touched, and the ``spans`` of those minutes."""
+
+    totals: DataFrame
+    spans: list[Span]
+    batch_id: int
+
 
 def totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """Typed totals per monitor and minute."""
     return KeyedTable(spark, path, TOTALS, BUCKET_KEY, filed_by="bucket_ts")
 
 
+def ingested_totals(spark: SparkSession, locations: Locations) -> KeyedTable:
+    """The typed totals behind the entries that :func:`start_ingest` writes."""
+    return totals_table(spark, f"{locations.checkpoints}/ingest/minutes")
+
+
 def sliding_table(spark: SparkSession, path: str) -> KeyedTable:
     """What :func:`start_sliding_speed` writes."""
-    schema = "monitor_id STRING, window_end TIMESTAMP, vehicle_count BIGINT, avg_speed DOUBLE, verdict STRING"
+    schema = f"{TOTALS.replace('bucket_ts', 'window_end')}, avg_speed DOUBLE, verdict STRING"
     return KeyedTable(spark, path, schema, ["monitor_id", "window_end"], filed_by="window_end")
 
 
-def _window_totals(
-    readings: DataFrame, time: str, watermark: str | None, *, length: int = MINUTE, stamp: str = "end"
-) -> DataFrame:
-    """Totals per monitor over windows that start every minute; ``bucket_ts`` is the window's ``stamp``."""
-    if watermark:
-        readings = readings.withWatermark(time, watermark)
-    window = F.window(time, f"{length} seconds", f"{MINUTE} seconds")
-    totals = readings.groupBy("monitor_id", window).agg(*speed_totals())
-    return totals.withColumn("bucket_ts", F.col("window")[stamp]).drop("window")
+def read_quarantine(spark: SparkSession, locations: Locations) -> DataFrame:
+    """The messages that :func:`start_ingest` has rejected, with their ``reason``."""
+    path, schema = f"{locations.quarantine}/messages", f"{schemas.MESSAGES}, reason STRING"
+    return read_table(spark, path, schema).drop("batch") if exists(spark, path) else no_rows(spark, schema)
 
 
-def _start_minute_totals(
-    messages: DataFrame, write: Callable[[DataFrame], object], quarantine: str, checkpoint: str, pace: Pace
-) -> list[StreamingQuery]:
-    """Hand ``write`` the running total of every minute of arrival that a batch touches.
+def _merged(table: KeyedTable, increments: DataFrame, batch_id: int) -> Changes:
+    """What checkpointed ``increments`` make of a table of totals, without writing it yet."""
+    spans = spans_of(increments, "bucket_ts")
+    return Changes(table.merged_with(increments, summed_totals(), before=batch_id, spans=spans), spans, batch_id)
+
+
+def _write(table: KeyedTable, changes: Changes) -> None:
+    table.upsert(changes.totals, changes.batch_id, delete_where=~is_moving(), clustered=True)
+
 
-    Invalid messages go through a query of their own, so that a flood of them never enters the state.
+def add_arrivals(table: KeyedTable, readings: DataFrame, batch_id: int) -> tuple[DataFrame, list[Span]]:
+    """Add a batch to a table of totals by minute of arrival, stamped with its end.
+
+    Returns what the batch added to each bucket, and the minutes that those span.
     """
-    totals = _window_totals(valid_readings(messages), "received_at", pace.horizon)
-    return [
-        start_batches(totals, lambda batch, _: write(batch), f"{checkpoint}/totals", pace),
-        start_appending(invalid_messages(messages), quarantine, f"{checkpoint}/quarantine", pace),
-    ]
+    increments = checkpointed(total_readings(readings, time="received_at", stamp="end"))
+    changes = _merged(table, increments, batch_id)
+    _write(table, changes)
+    return increments, changes.spans
+
+
+def _quarantine(rejected: DataFrame, folder: str, batch_id: int) -> None:
+    """Keep a batch's rejected messages once, however often the batch is tried."""
+    spark = rejected.sparkSession
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not rejected.isEmpty():
+        create_whole(spark, f"{folder}/batch={stream_id}-{batch_id}", rejected.hint("rebalance").write.parquet)
+
+
+def start_bucket_table(
+    messages: DataFrame,
+    path: str,
+    quarantine: str,
+    checkpoint: str,
+    pace: Pace = LIVE,
+    on_stored: Callable[[Changes], object] = lambda changes: None,
+) -> StreamingQuery:
+    """Keep each monitor's sum and count per minute of arrival in a :func:`totals_table`.
+
+    A bucket is stamped with its minute's end and is visible, and growing, while that minute is still
+    open. It is removed if its sum falls to zero. Every message is decoded once, and either counted or
+    kept in ``quarantine`` with a reason. ``on_stored`` is called with the changes of each batch.
+    """
+    spark = messages.sparkSession
+    table = totals_table(spark, path)
+
+    def store(increments: DataFrame, batch_id: int) -> None:
+        changes = _merged(table, increments, batch_id)
+        if changes.totals is not increments:
+            changes = changes._replace(totals=checkpointed(changes.totals))
+        _write(table, changes)
+        on_stored(changes)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        accounted = checkpointed(total_or_reject(batch))
+        run_concurrently(
+            spark,
+            lambda: store(accepted_totals(accounted), batch_id),
+            lambda: _quarantine(rejected_messages(accounted), quarantine, batch_id),
+        )
+
+    return start_batches(messages, take, checkpoint, pace)
+
+
+def _with_namesakes(table: KeyedTable, changes: Changes, zone: str) -> DataFrame:
+    """The changed totals and, around a change of the clocks, the buckets that compete with them for an entry."""
+    if zone == UTC_ZONE:
+        return changes.totals
+    spans = [with_namesakes(span, zone) for span in changes.spans]
+    shown = wall_time("bucket_ts", zone)
+    stored, changed = table.read(spans).withColumn("shown", shown), changes.totals.withColumn("shown", shown)
+    return changed.unionByName(stored.join(changed, ["monitor_id", "shown"], "left_semi"))
 
 
 def start_ingest(
     messages: DataFrame,
     locations: Locations,
     pace: Pace = LIVE,
-    on_stored: Callable[[DataFrame], object] | None = None,
-) -> list[StreamingQuery]:
-    """The ingest job: keep each monitor's sum and count per minute of arrival in the bucket store.
+    on_stored: Callable[[Changes], object] = lambda changes: None,
+    *,
+    zone: str = UTC_ZONE,
+) -> StreamingQuery:
+    """The ingest job: :func:`start_bucket_table`, with every changed bucket also put into the bucket store.
 
-    A bucket is stamped with its minute's end and is visible, and growing, while that minute is
-    still open. Invalid messages go to ``messages`` in the quarantine, with payload and reason.
-    ``on_stored`` is called with the totals of each batch once they are in the store.
+    The store is keyed by the clocks of ``zone``. Rejected messages go to ``messages`` in the quarantine.
     """
-    store = BucketStore(messages.sparkSession, locations.buckets)
+    spark = messages.sparkSession
+    store, table = BucketStore(spark, locations.buckets, zone), ingested_totals(spark, locations)
 
-    def put_and_notify(totals: DataFrame) -> None:
-        totals = checkpointed(totals)
-        store.put(totals)
-        on_stored(totals)
+    def put(changes: Changes) -> None:
+        store.put(_with_namesakes(table, changes, zone), changes.spans)
+        on_stored(changes)
 
-    write = put_and_notify if on_stored else store.put
-    return _start_minute_totals(
-        messages, write, f"{locations.quarantine}/messages", f"{locations.checkpoints}/ingest", pace
-    )
+    quarantine, checkpoint = f"{locations.quarantine}/messages", f"{locations.checkpoints}/ingest/query"
+    return start_bucket_table(messages, table.path, quarantine, checkpoint, pace, put)
 
 
 def start_publishing(
@@ -92,16 +186,6 @@ def start_publishing(
     ]
 
 
-def start_bucket_table(
-    messages: DataFrame, path: str, quarantine: str, checkpoint: str, pace: Pace = LIVE
-) -> list[StreamingQuery]:
-    """Like :func:`start_ingest`, into a typed :func:`totals_table`. A bucket whose sum falls to zero is removed."""
-    table = totals_table(messages.sparkSession, path)
-    return _start_minute_totals(
-        messages, lambda totals: table.upsert(totals, delete_where=~is_moving()), quarantine, checkpoint, pace
-    )
-
-
 def start_wall_clock_buckets(payloads: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE) -> StreamingQuery:
     """Ingest a feed without timestamps into a :func:`totals_table`, by the minute in which it is processed.
 
@@ -110,8 +194,12 @@ def start_wall_clock_buckets(payloads: DataFrame, path: str, checkpoint: str, pa
     """
     table = totals_table(payloads.sparkSession, path)
     stamped = valid_readings(payloads.select("payload")).withColumn("processed_at", F.current_timestamp())
-    totals = _window_totals(stamped, "processed_at", pace.horizon)
-    return start_batches(totals, lambda batch, _: table.upsert(batch), checkpoint, pace)
+
+    def add(readings: DataFrame, batch_id: int) -> None:
+        increments = total_readings(readings, time="processed_at", stamp="end")
+        table.upsert(table.merged_with(increments, summed_totals(), before=batch_id), batch_id)
+
+    return start_batches(stamped, add, checkpoint, pace)
 
 
 def read_wall_clock_buckets(spark: SparkSession, path: str) -> DataFrame:
@@ -134,12 +222,16 @@ def start_sliding_speed(
 ) -> StreamingQuery:
     """Keep each monitor's speed and verdict over the ``minutes`` before every clock minute."""
     table = sliding_table(messages.sparkSession, path)
-    windows = (
-        _window_totals(valid_readings(messages), "received_at", pace.horizon, length=minutes * MINUTE)
-        .withColumnRenamed("bucket_ts", "window_end")
-        .withColumns({"avg_speed": average_speed(), "verdict": speed_verdict(average_speed())})
-    )
-    return start_batches(windows, lambda batch, _: table.upsert(batch, delete_where=~is_moving()), checkpoint, pace)
+    window_ends = F.explode(F.array(*(shifted("bucket_ts", later * MINUTE) for later in range(minutes))))
+
+    def add(readings: DataFrame, batch_id: int) -> None:
+        per_minute = total_readings(readings, time="received_at", stamp="end")
+        increments = per_minute.withColumn("window_end", window_ends).groupBy(*table.keys).agg(*summed_totals())
+        totals = table.merged_with(increments, summed_totals(), before=batch_id)
+        windows = totals.withColumns({"avg_speed": average_speed(), "verdict": speed_verdict(average_speed())})
+        table.upsert(windows, batch_id, delete_where=~is_moving())
+
+    return start_batches(arrivals(messages), add, checkpoint, pace)
 
 
 def start_closed_buckets(
@@ -150,8 +242,11 @@ def start_closed_buckets(
     A minute closes when any sender's clock is ``wait`` past its end. Readings that come for it
     after that are dropped.
     """
-    timed = valid_readings(messages.where("ts IS NOT NULL"))
-    closed = as_buckets(_window_totals(timed, "ts", wait, stamp="start")).withColumns(
+    timed = valid_readings(messages.where("ts IS NOT NULL")).withColumn("ahead", shifted("ts", _HEAD_START))
+    minutes = timed.withWatermark("ahead", wait).groupBy("monitor_id", F.window("ahead", "1 minute"))
+    totals = minutes.agg(*speed_totals())
+    stamped = totals.withColumn("bucket_ts", shifted("window.start", -_HEAD_START)).drop("window")
+    closed = as_buckets(stamped).withColumns(
         {"speed_class": speed_class("avg_speed"), "bucket_date": utc_date("bucket_ts")}
     )
     return start_appending(closed, path, checkpoint, pace, "bucket_date")

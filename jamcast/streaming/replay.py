@@ -1,14 +1,17 @@
 """Replaying a stored table through a streaming job, as it would have arrived."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from jamcast.functions.clock import aggregate_times, instant
 from jamcast.sources.files import stream_table
+from jamcast.sources.folders import create_whole
+from jamcast.streaming.runner import catch_up
 
 # Small row groups let many tasks share the decoding of one delivered file.
 _ROW_GROUP_BYTES = 4 << 20
@@ -22,15 +25,38 @@ def even_cuts(rows: DataFrame, time_column: str, n_deliveries: int) -> list[date
     return [first + (last - first) * part / n_deliveries for part in range(1, n_deliveries)]
 
 
-def deliveries(rows: DataFrame, time_column: str, cuts: Sequence[datetime], folder: str) -> Iterator[DataFrame]:
-    """Add the rows, which all have a time, to ``folder`` up to one cut after another.
+@dataclass(frozen=True)
+class Feed:
+    """The ``rows``, which all have a time, on their way into ``folder`` up to one of the ``cuts`` after another."""
 
-    Yields the folder's stream after each delivery. The caller drains it with one and the same
-    checkpoint, so every delivery is a restart.
-    """
-    arrival = F.col(time_column)
-    for start, end in pairwise([None, *cuts, None]):
-        due = rows.where(arrival >= instant(start)) if start else rows
+    rows: DataFrame
+    time_column: str
+    cuts: Sequence[datetime]
+    folder: str
+
+    def __len__(self) -> int:
+        return len(self.cuts) + 1
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        """The folder's stream after each delivery. Draining each with one checkpoint makes every delivery a restart."""
+        for number in range(len(self)):
+            self.deliver(number)
+            yield self.stream()
+
+    def stream(self) -> DataFrame:
+        """What has been and will be delivered."""
+        return stream_table(self.rows.sparkSession, self.folder, self.rows.schema, max_batch_bytes=None)
+
+    def deliver(self, number: int) -> None:
+        """Let the rows between two cuts arrive, all at once."""
+        start, end = [None, *self.cuts, None][number : number + 2]
+        arrival = F.col(self.time_column)
+        due = self.rows.where(arrival >= instant(start)) if start else self.rows
         due = due.where(arrival < instant(end)) if end else due
-        due.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, mode="append")
-        yield stream_table(rows.sparkSession, folder, rows.schema, max_batch_bytes=None)
+        writer = due.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        create_whole(due.sparkSession, f"{self.folder}/delivery-{number}", writer.parquet)
+
+    def deliver_to(self, query: StreamingQuery, number: int) -> None:
+        """Deliver to a running query, and wait until it has taken the delivery."""
+        self.deliver(number)
+        catch_up(query)

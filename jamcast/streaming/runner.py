@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,22 +15,27 @@ _SECONDS_BETWEEN_CHECKS = 60
 
 @dataclass(frozen=True)
 class Pace:
-    """How a streaming job runs.
+    """The ``interval`` between a job's batches. Without one, the job takes what is there and stops."""
 
-    ``interval`` is the time between batches; without one the job takes what is there and stops.
+    interval: str | None
 
-    ``horizon`` is how long a window stays in the state store after newer messages have arrived.
-    A live topic is in order of arrival, so the horizon only has to cover one partition lagging
-    behind the others. Older messages are left out with a warning, and a backfill recovers them.
-    Without a horizon, nothing is forgotten and input may come in any order.
-    """
 
-    interval: str | None
-    horizon: str | None
+LIVE = Pace(interval="5 seconds")
+DRAIN = Pace(interval=None)
+
+
+class FinishingQuery(StreamingQuery):
+    """A query with a last step, which runs when a wait finds that the query has ended without a failure."""
 
+    def __init__(self, query: StreamingQuery, last_step: Callable[[], object]) -> None:
+        super().__init__(query._jsq)
+        self._steps = [last_step]
 
-LIVE = Pace(interval="5 seconds", horizon="1 hour")
-DRAIN = Pace(interval=None, horizon=None)
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        ended = super().awaitTermination(timeout)
+        if ended is not False and self._steps:
+            self._steps.pop()()
+        return ended
 
 
 def start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
@@ -41,8 +47,8 @@ def start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQue
 def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Pass the new or updated rows of every batch to ``handle``, which must tolerate a repeated batch."""
-    return start(rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint, pace)
+    """Pass the rows of every batch to ``handle``, which must tolerate a repeated batch."""
+    return start(rows.writeStream.foreachBatch(handle), checkpoint, pace)
 
 
 def start_appending(rows: DataFrame, path: str, checkpoint: str, pace: Pace, *partition_by: str) -> StreamingQuery:
@@ -80,10 +86,24 @@ def still_running_after(seconds: float, *queries: StreamingQuery) -> bool:
             return not ended
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. A failure or an interrupt stops the others."""
+@contextmanager
+def running(*queries: StreamingQuery) -> Iterator[None]:
+    """Stop the queries when the block ends, however it ends."""
     try:
-        still_running_after(float("inf"), *queries)
+        yield
     finally:
         for query in queries:
             query.stop()
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. A failure or an interrupt stops the others."""
+    with running(*queries):
+        still_running_after(float("inf"), *queries)
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has taken everything that has arrived so far."""
+    # The first wait can be ended by a look at the source that began before the last arrival.
+    query.processAllAvailable()
+    query.processAllAvailable()

@@ -3,61 +3,71 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from jamcast.functions.spans import Span
+from jamcast.functions.zones import UTC_ZONE
 from jamcast.jobs.training import train
-from jamcast.operators.features import input_spans
+from jamcast.operators.features import MINUTE_FRAME
 from jamcast.operators.forecasts import anchors_after, forecast
 from jamcast.parallel import run_concurrently
 from jamcast.sources.folders import checkpointed
 from jamcast.sources.stores import Locations, Stores
-from jamcast.streaming.ingest import start_ingest
-from jamcast.streaming.runner import LIVE, Pace, still_running_after
+from jamcast.streaming.ingest import Changes, start_ingest
+from jamcast.streaming.runner import LIVE, Pace, running, still_running_after
 from jamcast.streaming.serving import forecasts_table
 
 _POOL_PROPERTY = "spark.scheduler.pool"
 
 
-def _retrain(stores: Stores) -> None:
+def retrain(stores: Stores) -> None:
     """Train on the last closed minute. Under fair scheduling, its own pool keeps it from starving the stream."""
     context = stores.spark.sparkContext
     pool_before = context.getLocalProperty(_POOL_PROPERTY)
     context.setLocalProperty(_POOL_PROPERTY, "training")
     try:
         if open_minute := stores.buckets.latest_minute():
-            train(stores.spark, stores.locations, open_minute - timedelta(minutes=1))
+            train(stores.spark, stores.locations, open_minute - timedelta(minutes=1), zone=stores.zone)
     finally:
         context.setLocalProperty(_POOL_PROPERTY, pool_before)
 
 
+def start_forecasting(messages: DataFrame, stores: Stores, path: str, pace: Pace = LIVE) -> StreamingQuery:
+    """Ingest, and after every batch forecast the next minute for the targets that it touched.
+
+    Forecasts go to the prediction store and, with the model that was used, to a forecasts table at
+    ``path``. Batches read the registry anew, so an accepted model takes over with the next one.
+    """
+    table = forecasts_table(stores.spark, path)
+
+    def forecast_next_minute(changes: Changes) -> None:
+        relations = stores.relations()
+        anchors = anchors_after(changes.totals, relations, max_lag=1)
+        buckets = stores.listed_buckets([Span(span.first - MINUTE_FRAME.lags + 1, span.last) for span in changes.spans])
+        rows = forecast(anchors, buckets, relations, stores.current_models())
+        forecasts = checkpointed(rows.where("model_path IS NOT NULL").select(*table.columns))
+        run_concurrently(stores.spark, lambda: table.upsert(forecasts), lambda: stores.predictions.put(forecasts))
+
+    return start_ingest(messages, stores.locations, pace, forecast_next_minute, zone=stores.zone)
+
+
 def run_service(
     messages: DataFrame,
     locations: Locations,
     path: str,
     pace: Pace = LIVE,
     retrain_every: timedelta = timedelta(minutes=15),
+    *,
+    zone: str = UTC_ZONE,
 ) -> None:
-    """Ingest and forecast until stopped or drained, retraining at intervals and once more at the end.
+    """Run :func:`start_forecasting` until stopped or drained, and :func:`retrain` beside it at intervals.
 
-    Every batch of ingest forecasts the next minute for the targets that it touched, into the
-    prediction store and, with the model that was used, into a forecasts table at ``path``.
-    Training runs beside the stream. Batches read the registry anew, so an accepted
-    model takes over with the next batch and nothing stops for it.
+    A drain retrains once more at its end, so that the next run starts with models of all that came.
     """
-    spark = messages.sparkSession
-    stores, table = Stores(spark, locations), forecasts_table(spark, path)
-
-    def forecast_next_minute(changed: DataFrame) -> None:
-        relations = stores.relations()
-        anchors = checkpointed(anchors_after(changed, relations, max_lag=1))
-        rows = forecast(anchors, stores.listed_buckets(input_spans(anchors)), relations, stores.current_models())
-        forecasts = checkpointed(rows.where("model_path IS NOT NULL").select(*table.columns))
-        run_concurrently(spark, lambda: table.upsert(forecasts), lambda: stores.predictions.put(forecasts))
-
-    queries = start_ingest(messages, locations, pace, on_stored=forecast_next_minute)
-    try:
-        while still_running_after(retrain_every.total_seconds(), *queries):
-            _retrain(stores)
-        _retrain(stores)
-    finally:
-        for query in queries:
-            query.stop()
+    stores = Stores(messages.sparkSession, locations, zone)
+    query = start_forecasting(messages, stores, path, pace)
+    with running(query):
+        while still_running_after(retrain_every.total_seconds(), query):
+            retrain(stores)
+    if not pace.interval:
+        retrain(stores)

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jamcast.functions.spans import Span
 from jamcast.functions.speeds import MISSING_SPEED
+from jamcast.functions.zones import UTC_ZONE
 from jamcast.operators.buckets import as_buckets
-from jamcast.operators.features import MINUTE_FRAME, features_at, input_spans
+from jamcast.operators.features import MINUTE_FRAME, features_at
 from jamcast.operators.forecasts import anchors_after, apply_models
-from jamcast.operators.messages import valid_readings
+from jamcast.operators.messages import arrivals
 from jamcast.operators.models import fitting
 from jamcast.operators.requests import QUESTION, answer_as_submitted, distinct_requests, with_problem
 from jamcast.parallel import run_concurrently
@@ -17,8 +18,8 @@ from jamcast.sources import schemas
 from jamcast.sources.folders import checkpointed
 from jamcast.sources.keyed import KeyedTable
 from jamcast.sources.stores import Locations, Stores
-from jamcast.streaming.corrections import add_arrivals, not_seen_before
-from jamcast.streaming.ingest import totals_table
+from jamcast.streaming.corrections import not_seen_before
+from jamcast.streaming.ingest import Changes, add_arrivals, start_bucket_table, totals_table
 from jamcast.streaming.runner import LIVE, Pace, start_batches
 
 _FORECAST = "model_path STRING, predicted_class INT, verdict STRING"
@@ -30,31 +31,54 @@ def forecasts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, QUESTION, filed_by="anchor_ts")
 
 
+def _rescore(table: KeyedTable, buckets: KeyedTable, changes: Changes, relations: DataFrame, models: DataFrame) -> None:
+    """Rescore the forecasts that read a changed bucket, and withdraw one whose last minute has lost all its buckets."""
+    lags = MINUTE_FRAME.lags
+    list_length = (F.size("features") / lags).cast("int")
+    is_due = F.array_max(F.slice("features", -list_length, list_length)) > MISSING_SPEED
+    # A minute shares a frame with those less than `lags` minutes away.
+    nearby = buckets.read([Span(span.first - lags + 1, span.last + lags - 1) for span in changes.spans])
+    vectors = features_at(anchors_after(changes.totals, relations, lags), as_buckets(nearby), relations)
+    due_or_withdrawn = vectors.withColumn("is_due", is_due).where("is_due OR lag = 1")
+    table.upsert(apply_models(due_or_withdrawn, models), changes.batch_id, delete_where=~F.col("is_due"))
+
+
 def start_rolling_forecast(
     messages: DataFrame, relations: DataFrame, models: DataFrame, path: str, checkpoint: str, pace: Pace = LIVE
 ) -> StreamingQuery:
     """Forecast, straight from the topic, the minute after each one in which a target's list has a bucket.
 
-    A batch rescores just the forecasts that read a bucket which it changed, and withdraws one
-    whose last minute has lost all its buckets.
+    The ``models`` stay as given, and targets without one are left out. This suits a trial of some
+    models on past messages; :func:`start_live_forecast` follows the registry instead.
     """
-    spark, lags = messages.sparkSession, MINUTE_FRAME.lags
-    table = forecasts_table(spark, path)
-    buckets = totals_table(spark, f"{checkpoint}/buckets")
-    list_length = (F.size("features") / lags).cast("int")
-    is_due = F.array_max(F.slice("features", -list_length, list_length)) > MISSING_SPEED
+    spark = messages.sparkSession
+    table, buckets = forecasts_table(spark, path), totals_table(spark, f"{checkpoint}/buckets")
+    models = checkpointed(models)
+    modelled = checkpointed(relations.join(models, "target_id", "left_semi"))
 
-    def rescore(readings: DataFrame, batch_id: int) -> None:
-        changed, touched = add_arrivals(buckets, readings, batch_id)
-        # A minute shares a frame with those less than `lags` minutes away.
-        nearby = buckets.read([Span(span.first - lags + 1, span.last + lags - 1) for span in touched])
-        vectors = features_at(anchors_after(changed, relations, lags), as_buckets(nearby), relations)
-        due_or_withdrawn = vectors.withColumn("is_due", is_due).where("is_due OR lag = 1")
-        forecasts = apply_models(due_or_withdrawn, models).where("model_path IS NOT NULL")
-        table.upsert(forecasts, batch_id, delete_where=~F.col("is_due"))
+    def take(readings: DataFrame, batch_id: int) -> None:
+        _rescore(table, buckets, Changes(*add_arrivals(buckets, readings, batch_id), batch_id), modelled, models)
 
-    readings = valid_readings(messages.select("payload", "received_at"))
-    return start_batches(readings, rescore, f"{checkpoint}/query", pace)
+    return start_batches(arrivals(messages), take, f"{checkpoint}/query", pace)
+
+
+def start_live_forecast(
+    messages: DataFrame, locations: Locations, path: str, checkpoint: str, pace: Pace = LIVE
+) -> StreamingQuery:
+    """Like :func:`start_rolling_forecast`, with the lists and the published models as they are at each batch.
+
+    It may start before any model exists: a target without one gets rows with a null path and class.
+    A publication changes no earlier forecast. Rejected messages go to ``forecasts`` in the quarantine.
+    """
+    spark = messages.sparkSession
+    stores = Stores(spark, locations)
+    table, buckets = forecasts_table(spark, path), totals_table(spark, f"{checkpoint}/buckets")
+
+    def rescore(changes: Changes) -> None:
+        _rescore(table, buckets, changes, stores.relations(), stores.current_models())
+
+    quarantine = f"{locations.quarantine}/forecasts"
+    return start_bucket_table(messages, buckets.path, quarantine, f"{checkpoint}/query", pace, rescore)
 
 
 def answers_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -70,27 +94,28 @@ def refusals_table(spark: SparkSession, locations: Locations) -> KeyedTable:
 
 
 def start_request_serving(
-    requests: DataFrame, locations: Locations, path: str, pace: Pace = LIVE
+    requests: DataFrame, locations: Locations, path: str, pace: Pace = LIVE, *, zone: str = UTC_ZONE
 ) -> StreamingQuery:
     """Answer each request once, with the newest fitting model that had been saved when it was submitted.
 
-    The stores are read anew for every batch, so new versions serve without a restart.
+    The stores are read anew for every batch, so new versions serve without a restart. A batch loads
+    only the models of the targets that it asks about. Times are typed by the clocks of ``zone``.
     """
     spark = requests.sparkSession
-    stores = Stores(spark, locations)
+    stores = Stores(spark, locations, zone)
     answers, refusals = answers_table(spark, path), refusals_table(spark, locations)
 
     def answer(valid: DataFrame, relations: DataFrame, batch_id: int) -> None:
         buckets, versions = run_concurrently(
             spark,
-            lambda: stores.listed_buckets(input_spans(valid)),
-            lambda: checkpointed(fitting(stores.models.read(), relations)),
+            lambda: stores.buckets_before(valid),
+            lambda: checkpointed(fitting(stores.models.read(among=valid.select("target_id").distinct()), relations)),
         )
         answers.upsert(answer_as_submitted(valid, buckets, relations, versions), batch_id)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         relations = stores.relations()
-        validated = with_problem(checkpointed(distinct_requests(batch)), relations)
+        validated = with_problem(checkpointed(distinct_requests(batch, zone)), relations)
         new = not_seen_before(validated, answers, batch_id)
         valid = new.where("problem IS NULL").select("request_id", *QUESTION, "submitted_at")
         run_concurrently(

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jamcast.functions.clock import MINUTE, period_index
 from jamcast.functions.spans import Span, spans_of
 from jamcast.operators.latest import differences
-from jamcast.operators.messages import valid_readings
+from jamcast.operators.messages import arrivals
 from jamcast.operators.series import merge_runs
 from jamcast.sources.folders import checkpointed
 from jamcast.sources.keyed import KeyedTable
@@ -46,8 +46,8 @@ def start_sessions(
         )
         touched = spans_of(bursts, "first_at")
         within_reach = [Span(touched[0].first - math.ceil(max_pause / MINUTE))] if touched else []
-        stored = table.read(within_reach, before=batch_id)
+        stored = table.read(within_reach, before=batch_id, among=bursts.select("monitor_id"))
         merged = merge_runs(bursts.unionByName(stored), ["monitor_id"], max_pause, totals)
         table.apply(differences(stored, merged, table.keys), batch_id)
 
-    return start_batches(valid_readings(messages.select("payload", "received_at")), extend, checkpoint, pace)
+    return start_batches(arrivals(messages), extend, checkpoint, pace)
