@@ -70,8 +70,14 @@ def _shape(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, kind(field.type)) for field in table.schema]
 
 
+def _with_times_as_numbers(table: pa.Table) -> pa.Table:
+    """The last minute of the year 9999 in a western zone is an instant beyond Python's calendar."""
+    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    return pa.table(columns, table.column_names)
+
+
 def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The result has the same columns, types and rows."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert _shape(actual) == _shape(expected), f"{_shape(actual)} != {_shape(expected)}"
-    assert_rows(actual, rows_of(expected))
+    assert_rows(_with_times_as_numbers(actual), rows_of(_with_times_as_numbers(expected)))

@@ -71,7 +71,9 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
 
 
 def add_file(folder: Path, table: pa.Table) -> str:
-    """Let one more file arrive in a folder."""
+    """Let one more file arrive in a folder, all at once."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(table, folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
     return str(folder)

@@ -4,10 +4,12 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from jamcast import cli
 from jamcast.jobs import archive, examples, prediction, publishing, training
+from jamcast.operators.buckets import current_buckets
 from jamcast.operators.examples import EXAMPLE_COLUMNS
 from jamcast.plans import training as training_queries
 from jamcast.plans.inputs import Inputs
@@ -15,9 +17,9 @@ from jamcast.sources import schemas
 from jamcast.sources.files import current_edition, read_output
 from jamcast.sources.keyed import KeyedTable
 from jamcast.sources.stores import BucketStore, Locations, Stores
-from jamcast.streaming import alerts, boards, serving
+from jamcast.streaming import alerts, boards, ingest, serving
 from tests.compare import assert_rows, rows_of, select
-from tests.tables import add_file, arrow_table, at, bucket_frame, frame, minutes
+from tests.tables import add_file, arrow_table, at, bucket_frame, frame, message, minutes, write_tables
 
 ROAD = ["r3", "r4", "r5", "r6", "r7"]
 START, END = at("09:29"), at("10:29")
@@ -214,7 +216,7 @@ def test_the_command_line_leads_from_readings_to_answers(spark, stores, tmp_path
     assert stores.models.read().count() == 1
     assert_rows(stores.predictions.read(), [("2024-06-03 10:29", "r5", "1.0"), ("2024-06-03 10:30", "r5", "4.0")])
     assert alerts.alerts_table(spark, f"{tmp_path}/alerts").read().where("monitor_id = 'r5'").count() == 61
-    assert serving.forecasts_table(spark, f"{tmp_path}/forecasts").read().count() == 61
+    assert serving.forecasts_table(spark, f"{tmp_path}/forecasts").read().where("model_path IS NOT NULL").count() == 61
     assert boards.read_status_board(spark, f"{tmp_path}/status").count() == 6
     assert_rows(boards.outcomes_table(spark, f"{tmp_path}/outcomes").read().select("status"), zip(["right", "pending"]))
     answers = read_output(spark, f"{tmp_path}/answers").select("request_id", "table", "verdict")
@@ -223,6 +225,30 @@ def test_the_command_line_leads_from_readings_to_answers(spark, stores, tmp_path
     assert BucketStore(spark, f"{tmp_path}/compact").log().count() == len(readings)
 
 
+def test_an_archive_replayed_backwards_with_the_default_settings_loses_no_vehicle(spark, stores, sample_dir, tmp_path):
+    newest_first = pq.read_table(f"{sample_dir}/speed_readings.parquet").sort_by([("reading_id", "descending")])
+    options = ["--root", str(tmp_path), "--topic", f"{tmp_path}/topic", "--drain"]
+    for half in (newest_first[: len(newest_first) // 2], newest_first[len(newest_first) // 2 :]):
+        cli.main(["publish", *options, "--readings", add_file(tmp_path / "readings", half)])
+        cli.main(["ingest", *options])
+
+    stored = current_buckets(stores.buckets.writes())
+    dropped = ingest.ingested_totals(spark, stores.locations).removed()
+    n_counted = sum(rows.groupBy().sum("vehicle_count").first()[0] for rows in (stored, dropped))
+    untimed = ingest.read_quarantine(spark, stores.locations).where("reason = 'no_time'").count()
+    incomplete = spark.read.parquet(f"{stores.locations.quarantine}/readings").count()
+    assert untimed > 0 and n_counted + untimed + incomplete == len(newest_first)
+    assert stores.buckets.latest_minute() <= max(newest_first["ts"].drop_null().to_pylist()) + minutes(1)
+
+
+def test_a_sum_of_thirteen_digits_counts_through_the_whole_cycle(spark, tmp_path):
+    messages = [message(0, "a", 50, at("00:00") + minutes(n)) for n in range(5)]
+    messages += [message(0, "a", 2**31 - 1, at("00:05"))] * 466
+    data_dir = write_tables(tmp_path, speed_messages=messages, monitor_relations=[("a", ["a"])])
+    summary = training_queries.ingest_train_forecast(spark, data_dir)
+    assert_rows(summary.select("n_examples", "anchor_ts"), [(6, at("00:07"))])
+
+
 def test_the_command_line_runs_a_query(spark, awkward_dir, tmp_path):
     cli.main(["query", "forecast_confusion_matrix", "--data", awkward_dir, "--output", str(tmp_path)])
     assert read_output(spark, str(tmp_path)).count() == 49

@@ -1,7 +1,10 @@
 """Fitted models against Spark ML, brute force and held-out examples."""
 
+import calendar
+import hashlib
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,11 +13,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from jamcast.learning import clustering, discovery, hourly, pooled, softmax, tuning
+from jamcast.learning import clustering, crowds, discovery, hourly, pooled, softmax, tuning
+from jamcast.operators.features import Frame, speed_strips
+from jamcast.parallel import run_concurrently
 from jamcast.plans import evaluation, forecasting, training
 from jamcast.plans.catalog import with_terms
 from jamcast.plans.inputs import Inputs
 from jamcast.sources import schemas
+from jamcast.sources.folders import checkpointed
 from tests.compare import assert_rows, rows_of, run_sql, select
 from tests.tables import at, bucket_frame, bucket_writes, frame, minutes, write_tables
 
@@ -77,15 +83,20 @@ def test_a_fit_does_not_depend_on_the_others_in_its_stack():
         np.testing.assert_array_equal(softmax.fit_stack(features[[number]], labels[[number]])[0], together[number])
 
 
-@pytest.mark.parametrize("examples_per_task", [1000, 150])
-def test_the_penalised_fit_agrees_with_spark_ml_whole_or_in_chunks(noisy, examples_per_task):
+@pytest.mark.parametrize("chunk_minutes", [1000, 150])
+def test_the_penalised_fit_agrees_with_spark_ml_whole_or_in_chunks(noisy, chunk_minutes):
     features, examples = noisy
-    model = tuning.fit_penalised(examples, [0.01], examples_per_task).first()
+    model = tuning.fit_penalised(examples, [0.01], chunk_minutes).first()
+    assert model.converged
     scores = features @ np.array(model.coefficients).T + model.intercepts
     expected = _spark_ml_scores(features, examples, regParam=0.01)
     np.testing.assert_allclose(_chances(scores), _chances(expected), atol=1e-3)
 
 
+def test_a_penalised_fit_that_was_cut_short_says_so(noisy):
+    assert not tuning.fit_penalised(noisy[1], [0.01], chunk_minutes=150, max_passes=1).first().converged
+
+
 def test_the_penalised_fit_reaches_its_optimum_with_more_features_than_examples(spark):
     random = np.random.default_rng(9)
     features, labels = random.uniform(1, 70, (40, 3000)), random.integers(0, 5, 40)
@@ -135,6 +146,32 @@ def test_the_whole_cycle_forecasts_for_exactly_the_published_targets(spark, data
             assert band == (np.array(coefficients) * features).sum(axis=1).argmax()
 
 
+def test_each_setting_has_its_own_examples_split_and_forecast(spark, sample_dir):
+    speeds = {row[:2]: row[2] for row in select(sample_dir, "SELECT monitor_id, bucket_ts, avg_speed FROM buckets")}
+    lists, latest = dict(select(sample_dir, "FROM monitor_relations")), max(minute for _, minute in speeds)
+    compared = training.compare_training_settings(spark, sample_dir).collect()
+    assert len(compared) == 4 * len(lists) and any(row.status == "published" and row.n_lags == 5 for row in compared)
+
+    def band(row, anchor):
+        lags = range(row.n_lags, 0, -1)
+        features = [speeds.get((id_, anchor - minutes(lag)), -59) for lag in lags for id_ in lists[row.target_id]]
+        return (np.array(row.coefficients) * features).sum(axis=1).argmax()
+
+    def trains(row, anchor):
+        identity = f"{row.seed}|{row.target_id}|{calendar.timegm(anchor.timetuple())}"
+        return int(hashlib.md5(identity.encode()).hexdigest()[:8], 16) % 100 < row.train_pct
+
+    for row in compared:
+        recent = (latest - minutes(back) for back in range(61 - row.n_lags))
+        anchors = [anchor for anchor in recent if lists[row.target_id] and (row.target_id, anchor) in speeds]
+        tested = [anchor for anchor in anchors if not trains(row, anchor)]
+        assert (row.n_train, row.n_test) == (len(anchors) - len(tested), len(tested))
+        if row.status != "skipped":
+            right = [band(row, anchor) == min(6, speeds[row.target_id, anchor] // 10) for anchor in tested]
+            assert row.accuracy == pytest.approx(np.mean(right))
+        assert row.predicted_class == (band(row, latest + minutes(1)) if row.status == "published" else None)
+
+
 def test_walking_forward_tests_each_model_on_the_hour_after_it(spark, data_dir, learnable):
     expected = {}
     for target, own in _examples(data_dir).groupby("target_id"):
@@ -305,3 +342,32 @@ def test_discovery_ranks_copies_by_id_and_ignores_constant_series(spark):
         discovery.leading_monitors(bucket_frame(spark, rows), relations),
         [("target", f"copy{number:02}", number + 1, 99, 1.0) for number in range(4)],
     )
+
+
+def _candidates(spark, speeds, n_targets):
+    """The pairs of row numbers that discovery would correlate, if the first few series are the targets."""
+    rows = [(str(m), at("10:00") + minutes(n), round(100 * speed), 100) for (m, n), speed in np.ndenumerate(speeds)]
+    strips = checkpointed(speed_strips(bucket_frame(spark, rows), Frame(lags=1)))
+    relations = frame(spark, schemas.RELATIONS, [(str(target), []) for target in range(n_targets)])
+    return {tuple(map(int, pair)) for pair in rows_of(discovery.candidate_pairs(strips, relations, 4, 0.8, 60))}
+
+
+def _rush_hour(n_monitors):
+    return 50 + 20 * np.sin(np.arange(180) / 15) + np.random.default_rng(3).normal(0, 4, (n_monitors, 180))
+
+
+def test_discovery_grows_in_proportion_to_a_crowd_that_shares_one_pattern(spark):
+    speeds = _rush_hour(400)
+    few, many = run_concurrently(spark, *(partial(_candidates, spark, speeds[:n], n * 3 // 10) for n in (200, 400)))
+    assert len(many) < 2.5 * len(few) and len(many) < 30 * 120
+    correlations = np.corrcoef(speeds[:120, 1:], speeds[:, :-1])[:120, 120:] - np.eye(120, 400)
+    best = {(target, monitor) for target, row in enumerate(correlations) for monitor in np.argsort(-row)[:4]}
+    assert len(best & many) >= 0.95 * len(best)
+
+
+def test_a_crowd_too_large_for_a_cell_is_split_by_how_its_monitors_deviate(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "MONITORS_PER_CELL", 32)
+    speeds = _rush_hour(400)
+    speeds[:100, 1:] = speeds[300:, :-1] + np.random.default_rng(4).normal(0, 2, (100, 179))
+    planted = {(target, target + 300) for target in range(100)}
+    assert len(planted & _candidates(spark, speeds, 100)) >= 90

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from jamcast.operators.messages import decode_messages, encode_readings, invalid_messages, valid_readings
 from jamcast.sources import schemas
 from jamcast.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records, topic_at
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.tables import at, frame
 
 VALID = [
@@ -105,14 +105,23 @@ def test_invalid_payloads_keep_their_text_and_get_the_first_reason(spark):
     assert_rows(invalid_messages(_payloads(spark, VALID + INVALID)), INVALID)
 
 
-def test_randomly_damaged_payloads_decode_as_a_standard_parser_reads_them(spark):
+def test_no_member_is_too_large(spark):
+    extras = [f'"x":{"[" * 30_000}{"]" * 30_000}', f'"x":{"9" * 1200}', f'"{"x" * 60_000}":{{"speed":"1"}}']
+    cases = [(f'{{"monitor_id":"a","speed":57,{extra}}}', "ok", "a", 57) for extra in extras]
+    cases += [(payload[:-2] + ",}", "malformed", None, None) for payload, *_ in cases]
+    cases.append((f'{{"monitor_id":{"7" * 1200},"speed":"-3"}}', "ok", "7" * 1200, -3))
+    assert_rows(decode_messages(_payloads(spark, cases)), cases)
+
+
+@pytest.mark.parametrize("extra", ["", f'"x":{"9" * 1001},'], ids=["small", "beyond the parser's limits"])
+def test_randomly_damaged_payloads_decode_as_a_standard_parser_reads_them(spark, extra):
     random, payloads = Random(3), set()
     while len(payloads) < 6000:
         text = random.choice([case[0] for case in VALID + INVALID if case[0] and len(case[0]) < 100])
         for _ in range(random.randint(1, 2)):
             place = random.randrange(len(text) + 1)
             text = text[:place] + random.choice(["", *'{}[]",:\\ \t0-+.e/x']) + text[place + random.randint(0, 1) :]
-        payloads.add(text)
+        payloads.add(text.replace("{", "{" + extra, 1))
     decoded = decode_messages(frame(spark, "payload STRING", zip(payloads)))
     assert_rows(decoded, [(payload, *_decode_slowly(payload)) for payload in payloads])
 
@@ -146,15 +155,32 @@ def test_readings_survive_a_round_trip(spark):
 def test_kafka_records_map_to_messages_and_back(spark):
     payload = VALID[0][0]
     records = spark.createDataFrame(
-        [(None, payload.encode(), partition, 7, at("10:00")) for partition in (0, 1)],
-        "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP",
+        [(None, payload.encode(), partition, 7, at("10:00"), None) for partition in (0, 1)],
+        "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+        "headers ARRAY<STRUCT<key: STRING, value: BINARY>>",
     )
     messages = from_kafka_records(records)
     assert messages.dtypes == frame(spark, schemas.MESSAGES, []).dtypes
     assert messages.select("message_id").distinct().count() == 2
-    assert_rows(to_kafka_records(messages), [(None, payload)] * 2)
+    assert_rows(messages.select("received_at"), [(at("10:00"),)] * 2)
+    assert_rows(to_kafka_records(messages).drop("headers"), [(None, payload)] * 2)
+
+
+def test_a_reading_keeps_its_time_or_its_lack_of_one_through_kafka(spark):
+    readings = frame(spark, schemas.READINGS, [(1, "a", 50, at("10:00:00.000001")), (2, "a", 50, None)])
+    added_by_kafka = "0 AS partition", "0L AS offset", "now() AS timestamp"
+    records = to_kafka_records(encode_readings(readings)).selectExpr("*", *added_by_kafka)
+    assert_rows(from_kafka_records(records).select("received_at"), rows_of(readings.select("ts")))
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_kafka_backlog_comes_in_bounded_batches_by_default():
+    session = MagicMock()
+    topic_at("kafka://a:9092/speeds").stream(session)
+    assert int(session.readStream.load.call_args.kwargs["maxOffsetsPerTrigger"]) > 0
 
 
+@pytest.mark.usefixtures("spark")
 def test_a_kafka_stream_subscribes_with_the_options_of_its_location():
     session = MagicMock()
     topic_at("kafka://a:9092/speeds?startingOffsets=latest&maxOffsetsPerTrigger=1000").stream(session)
@@ -162,6 +188,7 @@ def test_a_kafka_stream_subscribes_with_the_options_of_its_location():
         "format": "kafka",
         "kafka.bootstrap.servers": "a:9092",
         "subscribe": "speeds",
+        "includeHeaders": "true",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "1000",
     }

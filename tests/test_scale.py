@@ -123,6 +123,11 @@ def test_a_range_of_minutes_reaches_the_scan_of_the_write_log(spark, awkward_dir
     assert "written_at" not in plan
 
 
+@pytest.mark.parametrize("query", [features.request_features, evaluation.class_drift])
+def test_the_hours_that_a_query_needs_reach_the_scan_of_the_write_log(spark, awkward_dir, plan_of, query):
+    assert "GreaterThan(hash_key,202503" in plan_of(query(spark, awkward_dir))
+
+
 def test_scoring_needs_neither_python_nor_a_cross_join(spark, awkward_dir, plan_of):
     plan = plan_of(evaluation.forecast_backtest(spark, awkward_dir))
     assert not any(operator in plan for operator in ("Python", "Pandas", "Cartesian", "NestedLoop"))

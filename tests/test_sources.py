@@ -1,17 +1,20 @@
 """Keyed tables, replaced outputs and the shared folder."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from jamcast.functions.clock import DAY, instant, shifted
 from jamcast.functions.spans import Span
-from jamcast.sources import folders, stores
+from jamcast.parallel import run_concurrently
+from jamcast.sources import folders, schemas
 from jamcast.sources.files import read_output, replace_output
-from jamcast.sources.keyed import KeyedTable
+from jamcast.sources.keyed import CompactingTable, KeyedTable
 from jamcast.sources.stores import BucketStore
 from tests.compare import assert_rows, rows_of
-from tests.tables import at, bucket_frame, frame
+from tests.tables import add_file, arrow_table, at, bucket_frame, bucket_writes, frame
 
 SCHEMA = "name STRING, ts TIMESTAMP, total BIGINT"
 
@@ -34,6 +37,32 @@ def test_upserts_replace_and_remove_only_their_own_keys(table):
     assert_rows(table.read(before=second), first)
 
 
+def test_a_later_write_stands_over_one_from_a_clock_that_ran_ahead(spark, table):
+    _upsert(table, [("a", at("10:00"), 1)], write_id=2**62)
+    compact = KeyedTable(spark, f"{table.path}-compact", SCHEMA, table.keys, filed_by="ts")
+    table.compact_into(compact.path)
+    for written in (table, compact):
+        _upsert(written, [("a", at("10:00"), 2)])
+        assert_rows(written.read(), [("a", at("10:00"), 2)])
+
+
+def test_writers_at_the_same_time_lose_nothing(spark, table):
+    rows = [(name, at("10:00"), 1) for name in "abcdef"]
+    ids = run_concurrently(spark, *(partial(_upsert, table, [row]) for row in rows))
+    assert sorted(ids) == list(range(len(rows)))
+    assert_rows(table.read(), rows)
+
+
+def test_a_compacting_table_forgets_old_writes_and_can_repeat_one(spark, tmp_path):
+    table = CompactingTable(spark, str(tmp_path), "name STRING, total INT", ["name"], interval=2)
+    changes = [(0, "a", "inserted"), (1, "b", "inserted"), *[(2, "a", "deleted")] * 2, (3, "b", "updated")]
+    for write_id, name, action in changes:
+        table.apply(frame(spark, "name STRING, total INT, action STRING", [(name, write_id, action)]), write_id)
+    assert_rows(table.read(), [("b", 3)])
+    assert_rows(table.read(before=2), [("a", 0), ("b", 1)])
+    assert all("generation=2" in path for path in table.read().inputFiles())
+
+
 def test_seeding_again_undoes_nothing(spark, table):
     _upsert(table, [("a", at("10:00"), 2)])
     table.seed(frame(spark, SCHEMA, [("a", at("10:00"), 1)]))
@@ -77,15 +106,37 @@ def test_the_latest_minute_skips_hours_whose_buckets_were_all_removed(spark, tmp
     assert store.latest_minute() == at("08:15")
 
 
-@pytest.mark.parametrize(("limit", "expected"), [(2, "ab"), (1, "abc")])
-def test_unwanted_monitors_are_dropped_only_if_the_wanted_can_be_broadcast(
-    spark, tmp_path, monkeypatch, limit, expected
-):
-    monkeypatch.setattr(stores, "MAX_BROADCAST_MONITORS", limit)
+@pytest.mark.parametrize("n_listings", [2, 300_000])
+def test_only_the_wanted_monitors_are_read_however_often_they_are_listed(spark, tmp_path, n_listings):
     store = BucketStore(spark, str(tmp_path / "store"))
     store.put(bucket_frame(spark, [(name, at(time), 50, 1) for name in "abc" for time in ("10:00", "10:01")]))
-    found = store.within([Span.between(at("10:01"))], frame(spark, "monitor_id STRING", zip("ab")))
-    assert_rows(found.select("monitor_id"), zip(expected))
+    wanted = spark.range(n_listings).selectExpr("if(id % 2 = 0, 'a', 'b') AS monitor_id")
+    assert_rows(store.within([Span.between(at("10:01"))], wanted).select("monitor_id"), zip("ab"))
+
+
+def test_the_store_reads_its_own_sums_at_any_size_and_keeps_what_it_was_loaded_with(spark, tmp_path):
+    store, huge = BucketStore(spark, str(tmp_path / "store")), 10**12
+    loaded = bucket_writes([("a", at("10:00"), 40, 1), ("b", at("10:00"), huge, 1)])
+    store.seed_from_log(frame(spark, schemas.WRITES, loaded))
+    store.put(bucket_frame(spark, [("a", at("10:00"), 50, 1), ("c", at("10:01"), huge, 1)]))
+    store.put(bucket_frame(spark, [("a", at("10:00"), 0, 2)]))
+    store.compact_into(str(tmp_path / "compact"))
+    for kept in (store, BucketStore(spark, str(tmp_path / "compact"))):
+        found = kept.within([Span.between(at("10:00"))])
+        assert_rows(found.select("monitor_id", "speed_sum"), [("a", 40), ("c", huge)])
+    assert store.latest_minute() == at("10:01")
+
+
+@pytest.mark.parametrize("is_filed", [True, False])
+def test_times_far_from_the_store_cost_no_spans(spark, tmp_path, is_filed):
+    store, totals = BucketStore(spark, str(tmp_path / "store")), [("a", at("10:00"), 50, 1)]
+    if is_filed:
+        store.put(bucket_frame(spark, totals))
+    else:
+        add_file(tmp_path / "store", arrow_table(schemas.WRITES, bucket_writes(totals)))
+    over_centuries = spark.range(-100_000, 100_000).select(shifted(instant(at("10:01")), F.col("id") * DAY).alias("ts"))
+    spans = store.spans_near(over_centuries, "ts")
+    assert len(spans) == 5 and Span.between(at("10:01"), at("10:01")) in spans
 
 
 def test_an_output_is_replaced_whole_or_not_at_all(spark, tmp_path):

@@ -20,7 +20,7 @@ from jamcast.sources import schemas
 from jamcast.sources.files import stream_table
 from jamcast.sources.stores import Locations, Stores
 from jamcast.streaming import alerts, boards, corrections, ingest, service, serving, sessions
-from jamcast.streaming.runner import DRAIN, Pace, wait_for
+from jamcast.streaming.runner import DRAIN, Pace, catch_up, running, wait_for
 from tests.compare import assert_rows, assert_same_table, rows_of, run_sql, select
 from tests.overlap import start_selected
 from tests.tables import add_file, arrow_table, at, bucket_writes, message, minutes
@@ -79,7 +79,7 @@ def _wait_until(condition: Callable[[], object]) -> None:
 
 
 def _run_ingest(job: Deployment, _: Inputs) -> DataFrame:
-    wait_for(*ingest.start_ingest(job.stream(), job.locations, DRAIN))
+    wait_for(ingest.start_ingest(job.stream(), job.locations, DRAIN))
     return Stores(job.spark, job.locations).buckets.read()
 
 
@@ -169,7 +169,7 @@ class TestRestartsAndReplays:
     def test_starting_without_new_input_writes_nothing(self, name, finished):
         job, _ = finished[name].result()
         files = set(job.folder.rglob("*.parquet"))
-        wait_for(*ingest.start_ingest(job.stream(), job.locations, DRAIN))
+        wait_for(ingest.start_ingest(job.stream(), job.locations, DRAIN))
         assert set(job.folder.rglob("*.parquet")) == files
 
     @pytest.mark.parametrize("name", ["ingest"])
@@ -208,6 +208,8 @@ def test_the_status_board_falls_back_however_far_it_must(spark, job):
         boards.read_status_board(spark, job.output).select("monitor_id", "verdict", "minutes_stale"),
         [("near", "congested", 2), ("far", "congested", 480), ("fine", "clear", 0)],
     )
+    rewritten = boards.status_table(spark, job.output).generation().log().where("write_id = 1")
+    assert_rows(rewritten.select("monitor_id"), zip(["near", "far", "gone"]))
 
 
 def test_an_alert_outlasts_silence_and_is_written_once(spark, job):
@@ -220,6 +222,32 @@ def test_an_alert_outlasts_silence_and_is_written_once(spark, job):
     )
 
 
+def test_a_minute_that_wavers_over_several_batches_raises_one_alert(spark, job):
+    query = alerts.start_alerts(job.stream(), job.output, job.checkpoint, Pace("100 milliseconds"))
+    with running(query):
+        for readings in [[("a", 10), ("b", 10)], [("a", 20), ("b", 90)], [("a", 30)]]:
+            job.deliver([message(0, *reading, at("10:00:30")) for reading in readings])
+            catch_up(query)
+        job.deliver([message(0, "c", 10, at("10:01"))])
+        catch_up(query)
+    written = alerts.alerts_table(spark, job.output)
+    assert_rows(written.log().select("monitor_id", "avg_speed"), [("a", 20.0)])
+
+    for _ in range(2):
+        job.drain(alerts.start_alerts)
+    assert_rows(written.log().select("monitor_id", "avg_speed"), [("a", 20.0), ("c", 10.0)])
+    states = alerts.states_table(spark, job.checkpoint).generation().log()
+    assert_rows(states.select("monitor_id", "write_id").distinct().drop("write_id"), zip("ac"))
+
+
+def test_the_first_delivery_drops_nothing_however_old(spark, job):
+    sent = [at("23:59:30", "1969-12-31"), at("10:00", "1901-01-01"), at("10:00")]
+    job.deliver([message(0, "a", 50, at("10:00"), sent=moment) for moment in sent])
+    job.drain(ingest.start_closed_buckets)
+    closed = spark.read.schema(schemas.BUCKETS).parquet(job.output).select("bucket_ts")
+    assert_rows(closed, [(at("23:59", "1969-12-31"),), (sent[1],)])
+
+
 def test_closed_minutes_are_appended_once_and_late_readings_dropped(spark, job, caplog):
     deliveries = [
         ([(38, "10:00:00"), (48, "10:00:59"), (15, "10:01:59.999")], []),
@@ -266,15 +294,15 @@ def test_the_live_service_picks_up_a_new_model_without_stopping(spark, job):
     stores = Stores(spark, job.locations)
     add_file(Path(stores.locations.relations), arrow_table(schemas.RELATIONS, [("a", ["a"])]))
     deliver(range(62))
-    settings = Pace(interval="200 milliseconds", horizon="1 hour"), timedelta(seconds=1)
+    settings = Pace(interval="200 milliseconds"), timedelta(seconds=1)
     runner = Thread(target=service.run_service, args=(job.stream(), stores.locations, job.output, *settings))
     runner.start()
     try:
         _wait_until(lambda: stores.registry.read().count())
-        running = {query.runId for query in spark.streams.active}
+        runs = {query.runId for query in spark.streams.active}
         deliver([62])
         _wait_until(lambda: ("2024-06-03 10:04", "a", "4.0") in rows_of(stores.predictions.read()))
-        assert {query.runId for query in spark.streams.active} == running
+        assert {query.runId for query in spark.streams.active} == runs
     finally:
         for query in spark.streams.active:
             query.processAllAvailable()
