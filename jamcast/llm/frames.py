@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.operators.skew import salted_join
-from jamcast.sources.files import replace_output
+from jamcast.llm.bloom import split_by_filter
+from jamcast.operators.skew import never_broadcast, salted_join
 from jamcast.sources.folders import new_workspace
 
 
@@ -13,29 +13,49 @@ def staged(rows: DataFrame) -> DataFrame:
 
     Unlike with a checkpoint, Spark then knows their size and reads only the columns that a step needs.
     """
-    return replace_output(rows, new_workspace(rows.sparkSession))
+    path = new_workspace(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def attach(
-    rows: DataFrame, key: Column, found: DataFrame, *, hot: DataFrame | None = None, spread_by: Column | None = None
+    rows: DataFrame,
+    key: Column,
+    found: DataFrame,
+    *,
+    hot: DataFrame | None = None,
+    spread_by: Column | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """``rows`` with the other columns of the row in ``found`` that has their ``key``, or nulls if there is none.
 
     ``found`` has at most one row per ``key``. Its columns replace those of the same name. The rows of
-    ``hot`` keys, from :func:`~jamcast.operators.skew.hot_keys`, are dealt out by ``spread_by``.
+    ``hot`` keys, from :func:`~jamcast.operators.skew.hot_keys`, are dealt out by ``spread_by``. If matches
+    are ``sparse``, the rows are read twice so that those without one can bypass the shuffle.
     """
     added = [name for name in found.columns if name != "key"]
     neutral = [f"own_{place}" for place in range(len(rows.columns))]
     keyed = rows.select("*", key, F.lit(0) if spread_by is None else spread_by).toDF(*neutral, "key", "spread")
+    joining, bypassing = split_by_filter(keyed, found, "xxhash64(key)") if sparse else (keyed, None)
     if hot is None:
-        joined = keyed.join(found, "key", "left")
+        joined = joining.join(found, "key", "left")
     else:
-        joined = salted_join(keyed, found, ["key"], "left", spread_by="spread", hot=hot)
+        joined = salted_join(joining, found, ["key"], "left", spread_by="spread", hot=hot)
+    if sparse:
+        joined = joined.unionByName(bypassing, allowMissingColumns=True)
     replaced = {name.lower() for name in added}
     own = [F.col(alias).alias(name) for alias, name in zip(neutral, rows.columns) if name.lower() not in replaced]
     return joined.select(*own, *added)
 
 
+def keep_once(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """One of the ``rows`` for each value of ``key`` that ``wanted`` has in its column of that name."""
+    neutral = [f"own_{place}" for place in range(len(rows.columns))]
+    keyed = rows.select("*", key).toDF(*neutral, "key")
+    kept = keyed.join(never_broadcast(wanted), "key", "left_semi")
+    return kept.dropDuplicates(["key"]).drop("key").toDF(*rows.columns)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

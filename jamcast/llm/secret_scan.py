@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamcast.functions.columns import ColumnLike, as_column
+from jamcast.llm.bloom import split_by_filter
 from jamcast.llm.frames import attach, staged, unused_name
 from jamcast.llm.spans import merged_spans, replace_spans
 from jamcast.llm.texts import content_address, or_empty
-from jamcast.operators.skew import hot_counts
+from jamcast.operators.skew import hot_counts, never_broadcast
 from jamcast.sources.files import no_rows, read_table
-from jamcast.sources.folders import exists
+from jamcast.sources.folders import add_files, exists
 
 LEDGER = """
     blob BINARY,
@@ -93,7 +94,8 @@ def _steps(text: Column, rule: Rule) -> Column:
             F.octet_length(match.secret).alias("n_bytes"),
         ),
     )
-    return F.when(F.array_contains("rule_versions", rule.version) & text.rlike(rule.pattern), steps).otherwise(F.array())
+    is_due = F.array_contains("rule_versions", rule.version)
+    return F.when(is_due & text.rlike(rule.pattern), steps).otherwise(F.array())
 
 
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -107,13 +109,18 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     so_far = Window.partitionBy("blob", "rule_version").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     ends = {"end": F.sum("chars_on").over(so_far).cast("int"), "byte_end": F.sum("bytes_on").over(so_far).cast("int")}
-    finding = F.expr("struct(rule_version, `end` - n_chars AS start, `end`, byte_end - n_bytes AS byte_start, byte_end)")
+    finding = F.expr("(rule_version, `end` - n_chars AS start, `end`, byte_end - n_bytes AS byte_start, byte_end)")
     findings = F.collect_list(F.when(F.isnotnull("n_chars"), finding))
     return steps.withColumns(ends).groupBy("blob", "rule_versions").agg(findings.alias("findings"))
 
 
 def update_ledger(
-    versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, *, path: Sequence[str] = ("doc_id",), text: str = "text"
+    versions: DataFrame,
+    ledger: str,
+    rules: Sequence[Rule] = RULES,
+    *,
+    path: Sequence[str] = ("doc_id",),
+    text: str = "text",
 ) -> DataFrame:
     """Scan the blobs of ``versions`` with the rules that they have not met yet, and append that to the ledger.
 
@@ -122,8 +129,8 @@ def update_ledger(
 
     A ledger row is complete in itself. A run that dies half way, or two at once, therefore do no harm.
     """
-    if not rules:
-        raise ValueError("a scan needs at least one rule")
+    if not rules or len({rule.version for rule in rules}) < len(rules):
+        raise ValueError("a scan needs at least one rule, and no two that find the same")
     located = versions.select(
         content_address(text).alias("blob"), F.xxhash64(*path).alias("place"), or_empty(text).alias("text")
     )
@@ -137,8 +144,10 @@ def update_ledger(
     )
     pending = blobs.where("size(rule_versions) > 0")
     if not pending.isEmpty():
-        # Joining on the place picks one copy of each blob, and spreads the other copies instead of piling them up.
-        _scan(located.join(pending, ["blob", "place"]), rules).write.mode("append").parquet(ledger)
+        # Joining on the place picks one copy of each blob. The filter spares most other rows the shuffle.
+        likely, _ = split_by_filter(located, pending, "xxhash64(blob, place)")
+        scanned = _scan(likely.join(never_broadcast(pending), ["blob", "place"]), rules)
+        add_files(versions.sparkSession, ledger, scanned.write.parquet)
     return blobs.drop("place")
 
 
@@ -172,8 +181,8 @@ def with_secrets(
     """
     blobs = update_ledger(versions, ledger, rules, path=path, text=text)
     hot = hot_counts(blobs.selectExpr("blob AS key", "count"), PATHS_PER_SHARD)
-    found = _findings(versions.sparkSession, ledger, rules).toDF("key", output)
-    joined = attach(versions, content_address(text), found, hot=hot, spread_by=F.xxhash64(*path))
+    found = staged(_findings(versions.sparkSession, ledger, rules)).toDF("key", output)
+    joined = attach(versions, content_address(text), found, hot=hot, spread_by=F.xxhash64(*path), sparse=True)
     return joined.withColumn(output, F.coalesce(output, F.array()))
 
 
@@ -186,7 +195,12 @@ def masked(text: ColumnLike, secrets: ColumnLike, mask: str = MASK) -> Column:
 
 
 def redact(
-    docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, *, path: Sequence[str] = ("doc_id",), text: str = "text"
+    docs: DataFrame,
+    ledger: str,
+    rules: Sequence[Rule] = RULES,
+    *,
+    path: Sequence[str] = ("doc_id",),
+    text: str = "text",
 ) -> DataFrame:
     """The same rows and columns, with the secrets in their texts :func:`masked`."""
     secrets = unused_name(docs, "secrets")
