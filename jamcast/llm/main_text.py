@@ -62,7 +62,7 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def classify(self, block: Block) -> str:
-        """The label of a block on its own. One without stop words, such as a table row, is as undecided as a short one."""
+        """A block's label on its own. One without stop words, such as a table row, is as undecided as a short one."""
         if block.link_density > self.max_link_density:
             return BAD
         if len(block.text) < self.short_length:

@@ -27,9 +27,12 @@ _MARKUP = re.compile(
          | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Python refuses to read a number of thousands of digits. Eight are enough to be beyond any character.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _INVISIBLE = re.compile(
-    r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?:[\s=/]|$)|aria-hidden\W+true|display\s*:\s*none|visibility\s*:\s*hidden""",
+    r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?:[\s=/]|$)"""
+    r"|aria-hidden\W+true|display\s*:\s*none|visibility\s*:\s*hidden",
     re.IGNORECASE,
 )
 
@@ -72,7 +75,8 @@ class _Reader:
 
     def text(self, text: str) -> None:
         top = self.stack[-1]
-        text = html.unescape(text)
+        if "&" in text:
+            text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
         if top.invisible or not (text.strip() or self.pieces):
             return
         if text.strip():
