@@ -53,6 +53,9 @@ def _traits() -> np.ndarray:
     return np.hstack([np.vstack([of_byte, of_byte]), np.repeat([[0], [1]], 256, axis=0)]).astype(np.float32)
 
 
+_TRAITS = _traits()
+
+
 def cut(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The chunks of all texts, one per row, and how many each text has. An empty text has one, of padding."""
     padded = [text.ljust(CHUNK_BYTES, _PADDING) for text in texts]
@@ -64,7 +67,7 @@ def cut(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), CHUNK_BYTES)[starts], counts
 
 
-def _marked(chunks: np.ndarray) -> np.ndarray:
+def marked(chunks: np.ndarray) -> np.ndarray:
     """The chunks' bytes, plus 256 where they echo earlier ones; one column per chunk."""
     grams = np.ndarray((len(chunks), CHUNK_BYTES - 7), "<u8", chunks.tobytes(), strides=(CHUNK_BYTES, 1)).T.copy()
     echo = np.zeros((CHUNK_BYTES, len(chunks)), bool)
@@ -91,21 +94,21 @@ def _combine(network: Network, peaks: np.ndarray, counts: np.ndarray) -> tuple[n
 
 def lookup_tables(network: Network) -> np.ndarray:
     """What each marked byte adds to each filter's response, at each place in the filter."""
-    return _traits() @ network.filters.astype(np.float32)
+    return _TRAITS @ network.filters.astype(np.float32)
 
 
 def probabilities(network: Network, tables: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
     """The network's output for every whole text. ``tables`` are its :func:`lookup_tables`."""
     chunks, counts = cut(texts)
     groups = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
-    peaks = np.vstack([_convolve(tables, _marked(group)).max(axis=0) for group in groups])
+    peaks = np.vstack([_convolve(tables, marked(group)).max(axis=0) for group in groups])
     return _combine(network, peaks, counts)[2]
 
 
-def gradient(network: Network, traits: np.ndarray, examples: Sequence[np.ndarray], labels: np.ndarray) -> Network:
+def gradient(network: Network, examples: Sequence[np.ndarray], labels: np.ndarray) -> Network:
     """The gradient of the mean cross-entropy over examples, each given as its marked chunks."""
     symbols, counts = np.hstack(examples), np.array([example.shape[1] for example in examples])
-    responses = _convolve(traits @ network.filters.astype(np.float32), symbols)
+    responses = _convolve(lookup_tables(network), symbols)
     peaks, places = responses.max(axis=0), responses.argmax(axis=0)
     described, means, outputs = _combine(network, peaks, counts)
 
@@ -113,20 +116,20 @@ def gradient(network: Network, traits: np.ndarray, examples: Sequence[np.ndarray
     at_hidden = np.outer(np.repeat(at_output / counts, counts), network.output) * (1 - described**2)
     at_peaks = at_hidden @ network.hidden.T
     # Only the bytes under each filter's strongest response had any effect.
-    at_tables = np.zeros((FILTER_BYTES, len(traits), N_FILTERS), np.float32)
+    at_tables = np.zeros((FILTER_BYTES, len(_TRAITS), N_FILTERS), np.float32)
     for offset in range(FILTER_BYTES):
         under_filter = symbols[places + offset, np.arange(len(places))[:, None]]
         np.add.at(at_tables[offset], (under_filter, np.arange(N_FILTERS)), at_peaks.astype(np.float32))
-    return Network(traits.T @ at_tables, peaks.T @ at_hidden, at_hidden.sum(0), at_output @ means, at_output.sum())
+    return Network(_TRAITS.T @ at_tables, peaks.T @ at_hidden, at_hidden.sum(0), at_output @ means, at_output.sum())
 
 
 def fit(
     examples: Sequence[np.ndarray], labels: np.ndarray, *, steps: int, seed: int, batch: int = 32, rate: float = 0.02
 ) -> Network:
     """Train with Adam and weight decay, on examples that are each given as some of their chunks."""
-    random, traits, examples = np.random.default_rng(seed), _traits(), [_marked(chunks) for chunks in examples]
+    random, examples = np.random.default_rng(seed), [marked(chunks) for chunks in examples]
     network = Network(
-        filters=random.normal(0, 0.1, (FILTER_BYTES, traits.shape[1], N_FILTERS)),
+        filters=random.normal(0, 0.1, (FILTER_BYTES, _TRAITS.shape[1], N_FILTERS)),
         hidden=random.normal(0, N_FILTERS**-0.5, (N_FILTERS, N_HIDDEN)),
         hidden_bias=np.zeros(N_HIDDEN),
         output=random.normal(0, N_HIDDEN**-0.5, N_HIDDEN),
@@ -135,7 +138,7 @@ def fit(
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
     for step in range(1, steps + 1):
         chosen = random.integers(len(examples), size=batch)
-        slopes = gradient(network, traits, [examples[index] for index in chosen], labels[chosen])
+        slopes = gradient(network, [examples[index] for index in chosen], labels[chosen])
         for weights, slope, (mean, square) in zip(network, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)

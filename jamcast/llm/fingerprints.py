@@ -126,7 +126,9 @@ def _sign_by_join(docs: DataFrame, lexicon: DataFrame, text: str, output: str) -
     return gathered.select("key", F.arrow_udf(_sign_term_lists, "ARRAY<BIGINT>")(signed).alias(output))
 
 
-def with_fingerprint(docs: DataFrame, lexicon: Lexicon, *, text: str = "text", output: str = "fingerprint") -> DataFrame:
+def with_fingerprint(
+    docs: DataFrame, lexicon: Lexicon, *, text: str = "text", output: str = "fingerprint"
+) -> DataFrame:
     """Add ``output``: an array of one signature per subset, 0 where the text has no term of that subset.
 
     It depends on the text alone, so equal texts and repeated rows have equal fingerprints. That of a

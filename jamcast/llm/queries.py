@@ -53,7 +53,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        spans = F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+        return F.array_join(spans, ",")
 
     return secret_scan.with_secrets(_texts(spark, data_dir), new_workspace(spark)).select(
         "doc_id",
