@@ -2,7 +2,7 @@
 
 Each module holds one operator, as functions from DataFrames to DataFrames. They share three rules:
 
-* A null text is the empty text, and every text is processed whole.
+* A null text is the empty text, every text is processed whole, and no rows in give no rows out.
 * A function named ``with_...`` keeps the rows and columns that it is given and adds its own, replacing
   any of the same name. One named ``keep_...`` or ``drop_...`` returns some of its rows unchanged. All
   others read only the columns that they name, so further columns never get in the way.

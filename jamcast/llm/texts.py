@@ -36,8 +36,13 @@ def content_address(text: ColumnLike) -> Column:
 
 
 def document_key(id_column: str, text: ColumnLike) -> Column:
-    """What identifies a document even where ids are null or repeated: its id and a hash of its text."""
-    return F.struct(F.col(id_column).cast("long").alias("id"), F.hash(utf8(text)).alias("version"))
+    """What tells documents apart even if ids are null or repeated: the id as a number, and the text's hash.
+
+    A null id counts as the lowest number, and one that is no whole number as its hash.
+    """
+    given = F.col(id_column)
+    number = F.when(given.isNull(), -(2**63)).otherwise(F.coalesce(given.try_cast("long"), F.xxhash64(given)))
+    return F.struct(number.alias("id"), F.hash(utf8(text)).alias("version"))
 
 
 def word_count(text: ColumnLike) -> Column:
