@@ -19,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.llm.frames import staged
@@ -38,6 +38,7 @@ _SETS = "key BINARY, n_shingles BIGINT, tokens ARRAY<BIGINT>, bitmap ARRAY<BIGIN
 _HALF = np.uint64(32)
 # A token is 11 bits of a shingle's rarity, on a logarithmic scale, followed by this many bits of its hash.
 _HASH_BITS = 52
+_STEPS_PER_DOUBLING = 48
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,11 @@ class ShingleSets:
     sets: DataFrame
 
 
+def text_count(token: str) -> Column:
+    """About how many texts have a token. The token itself tells, so this needs no join."""
+    return F.pow(2, F.shiftright(token, _HASH_BITS) / _STEPS_PER_DOUBLING)
+
+
 def _shingles(texts: list[bytes], n_words: int) -> Ragged:
     return ngrams(hashed_words([text.lower() for text in texts]), n_words, keep_short=True).distinct()
 
@@ -91,12 +97,14 @@ def _add_up_bucket(parcels: pa.Table) -> pa.Table:
     sums = np.add.reduceat(counts[by_code], starts, dtype=np.int64).clip(max=2**31 - 1)
     totals[by_code] = np.repeat(sums, np.diff(starts, append=len(codes)))
     shared = totals > 1
-    return _parcels(_entries(parcels, "block")[shared], _entries(parcels, "bucket")[shared], codes[shared], totals[shared])
+    blocks, buckets = _entries(parcels, "block"), _entries(parcels, "bucket")
+    return _parcels(blocks[shared], buckets[shared], codes[shared], totals[shared])
 
 
 def _bitmaps(tokens: Ragged) -> Ragged:
     n_texts, bits = len(tokens.lengths), (tokens.values % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)
-    flips = np.bincount(np.repeat(np.arange(n_texts) * 64 * BITMAP_WORDS, tokens.lengths) + bits, None, n_texts * 64 * BITMAP_WORDS)
+    first_bits = np.repeat(np.arange(n_texts) * 64 * BITMAP_WORDS, tokens.lengths)
+    flips = np.bincount(first_bits + bits, minlength=n_texts * 64 * BITMAP_WORDS)
     words = Ragged(np.packbits(flips & 1).view(np.uint64), np.arange(n_texts + 1) * BITMAP_WORDS)
     return words.where(np.repeat(tokens.lengths > 0, BITMAP_WORDS))
 
@@ -106,7 +114,7 @@ def _order_block(block: pa.Table, parcels: pa.Table, n_words: int, n_buckets: in
     known = _entries(parcels, "bucket").astype(np.uint64) << _HALF | _entries(parcels, "codes").view(np.uint32)
     # No address is as high as the one appended, so every search ends within the table.
     known, counts = np.append(known, np.uint64(2**64 - 1)), np.append(_entries(parcels, "counts"), 1)
-    rarities = (48 * np.log2(counts)).astype(np.uint64) << np.uint64(_HASH_BITS)
+    rarities = (_STEPS_PER_DOUBLING * np.log2(counts)).astype(np.uint64) << np.uint64(_HASH_BITS)
 
     parts = []
     for first, texts in slices(block["data"]):
@@ -117,13 +125,19 @@ def _order_block(block: pa.Table, parcels: pa.Table, n_words: int, n_buckets: in
         can_link = shingles.where(shared).lengths * threshold.denominator >= shingles.lengths * threshold.numerator
         tokens = Ragged(rarities[places] | shingles.values >> np.uint64(64 - _HASH_BITS), shingles.bounds)
         tokens = tokens.where(shared & np.repeat(can_link, shingles.lengths)).distinct()
-        columns = block["key"].slice(first, len(texts)), shingles.lengths, tokens.to_arrow(), _bitmaps(tokens).to_arrow()
+        keys = block["key"].slice(first, len(texts))
+        columns = keys, shingles.lengths, tokens.to_arrow(), _bitmaps(tokens).to_arrow()
         parts.append(pa.table(list(columns), ["key", "n_shingles", "tokens", "bitmap"]))
     return pa.concat_tables(parts).combine_chunks()
 
 
 def shingle_sets(
-    docs: DataFrame, id_column: str, text: str, n_words: int, threshold: Fraction, bytes_per_block: int = BYTES_PER_BLOCK
+    docs: DataFrame,
+    id_column: str,
+    text: str,
+    n_words: int,
+    threshold: Fraction,
+    bytes_per_block: int = BYTES_PER_BLOCK,
 ) -> ShingleSets:
     """Count the shingles of ``n_words`` words over all distinct texts, and order each text's by that count."""
     keyed = docs.select(content_address(text).alias("key"), F.col(id_column).alias("id"), utf8(text).alias("data"))

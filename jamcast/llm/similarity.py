@@ -19,26 +19,27 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.llm.frames import attach, staged, unused_name
-from jamcast.llm.shingles import BITMAP_WORDS, ShingleSets, shingle_sets
-from jamcast.llm.texts import content_address
+from jamcast.llm.frames import attach, keep_once, staged
+from jamcast.llm.shingles import BITMAP_WORDS, ShingleSets, shingle_sets, text_count
+from jamcast.llm.texts import content_address, document_key
 from jamcast.llm.words import Ragged
 from jamcast.operators.components import connected_components
-from jamcast.operators.skew import hot_counts, hot_keys, never_broadcast, salted_join
+from jamcast.operators.skew import ROWS_PER_SHARD, hot_counts, hot_keys, never_broadcast, salted_join
 from jamcast.parallel import ship_by_value
 from jamcast.sources.files import no_rows
-from jamcast.sources.folders import checkpointed
 
 ship_by_value(__name__)
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# The first wave tries about this many partners for each set and prefix shingle, and each wave so many times more.
-FIRST_REACH, REACH_GROWTH = 8, 16
-# The sets that share a prefix shingle meet in tiles of about this many on each side.
+# In the first wave, the sets that share a prefix shingle meet in random cells of about this many.
+CELL_SIZE = 16
+# The second wave tries about this many partners per set and prefix shingle, and each further one so many times more.
+SECOND_REACH, REACH_GROWTH = 512, 16
+# In those waves the sets meet in tiles of about this many on each side.
 TILE_SIDE = 512
 SUFFIX_PARTS = 8
 
@@ -50,82 +51,92 @@ def _exact(threshold: float) -> Fraction:
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row for each set and ``token`` of its prefix, with how many tokens are left from there (``rest``).
-
-    Of several tokens that the very same sets have in their prefixes, only the first is needed.
-    """
+    """A row for each set and ``token`` of its prefix, with the ``previous`` token and how many are left (``rest``)."""
     n_needed = f"(n_shingles * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}"
-    prefixes = sets.selectExpr(
-        "node", "size(tokens) AS n_tokens", f"slice(tokens, 1, int(size(tokens) - {n_needed}) + 1) AS prefix"
+    prefix = f"slice(tokens, 1, int(size(tokens) - {n_needed}) + 1)"
+    return sets.selectExpr(
+        "node",
+        "n_shingles AS n",
+        "n_shingles - size(tokens) AS n_unique",
+        *(f"bitmap[{word}] AS bits{word}" for word in range(BITMAP_WORDS)),
+        f"inline(transform({prefix}, (t, i) -> (t token, get(tokens, i - 1) previous, size(tokens) - i rest)))",
     )
-    postings = prefixes.selectExpr("node", "n_tokens", "posexplode(prefix) AS (place, token)")
-    lists = checkpointed(
-        postings.groupBy("token")
-        .agg(F.count("*").alias("count"), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("all"))
-        .where("count > 1")
-        .groupBy("count", "lowest", "all")
-        .agg(F.min("token").alias("token"))
-        .select("token", "count")
-    )
-    needed = salted_join(postings, lists, ["token"], spread_by="node", hot=hot_counts(lists))
-    bitmap = (f"bitmap[{word}] AS bits{word}" for word in range(BITMAP_WORDS))
-    return needed.join(sets.select("node", "n_shingles", "bitmap"), "node").selectExpr(
-        "token", "node", "n_shingles AS n", "n_shingles - n_tokens AS n_unique", "n_tokens - place AS rest", *bitmap
+
+
+def _n_cells() -> Column:
+    return F.ceil(text_count("token") / CELL_SIZE)
+
+
+def _draw(wave: float) -> Column:
+    """A random number between 0 and 1 for each set, the same for all its tokens."""
+    return F.xxhash64("node", F.lit(wave)) / 2.0**64 + 0.5
+
+
+def _filtered(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Of postings ``x`` and ``y`` of one token, the distinct pairs ``node`` < ``other`` that pass the cheap filters.
+
+    A pair is judged at the first token that its sets share, so one that shares the previous token too is skipped.
+    """
+    a, b = threshold.numerator, threshold.denominator
+    differing_bits = " + ".join(f"bit_count(x.bits{word} ^ y.bits{word})" for word in range(BITMAP_WORDS))
+    length_filter = f"{b} * least(x.n, y.n) >= {a} * greatest(x.n, y.n)"
+    positional_filter = f"{a + b} * least(x.rest, y.rest) >= {a} * (x.n + y.n)"
+    bitmap_filter = f"{a + b} * (x.n_unique + y.n_unique + {differing_bits}) <= {b - a} * (x.n + y.n)"
+    return (
+        pairs.where("(x.previous = y.previous) IS NOT TRUE")
+        .where(f"{length_filter} AND {positional_filter} AND {bitmap_filter}")
+        .selectExpr("least(x.node, y.node) AS node", "greatest(x.node, y.node) AS other")
+        .distinct()
     )
 
 
+def _first_candidates(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share a token and a cell. A rare token has only one cell, and is thereby done with."""
+    dealt = postings.withColumn("cell", F.floor(_draw(0) * _n_cells()) % _n_cells())
+    pairs = dealt.alias("x").join(never_broadcast(dealt.alias("y")), ["token", "cell"])
+    return _filtered(pairs.where("x.node < y.node"), threshold)
+
+
 def _open_lists(postings: DataFrame, components: DataFrame) -> DataFrame:
     """The postings of the tokens whose sets are not all connected yet.
 
     Adds the set's ``component``, the token's ``count`` of sets, its ``main`` component, and how many
     of its sets lie outside that one (``n_outside``).
     """
-    labelled = postings.join(never_broadcast(components), "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    lists = checkpointed(
+    n_shards = F.ceil(text_count("token") / ROWS_PER_SHARD)
+    labelled = postings.join(components, "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "shard": F.pmod(F.xxhash64("node"), n_shards)}
+    )
+    lists = (
         labelled.groupBy("token", "component")
         .count()
         .groupBy("token")
         .agg(F.sum("count").alias("count"), F.max(F.struct("count", "component")).alias("largest"))
         .selectExpr("token", "count", "largest.component AS main", "count - largest.count AS n_outside")
         .where("n_outside > 0")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
     )
-    hot = hot_counts(lists.select("token", "count"), TILE_SIDE)
-    return checkpointed(salted_join(labelled, lists, ["token"], spread_by="node", hot=hot))
+    return staged(labelled.join(never_broadcast(lists), ["token", "shard"]))
 
 
-def _candidates(postings: DataFrame, threshold: Fraction, reach: float) -> DataFrame:
-    """The pairs ``node`` < ``other`` of different components that share a prefix token and pass the filters.
+def _later_candidates(lists: DataFrame, threshold: Fraction, reach: float) -> DataFrame:
+    """Pairs of different components that share one of the :func:`_open_lists`.
 
     The sets outside a token's main component meet a random ``reach / n_outside`` of its sets. That is all
     of them for most tokens, and at most ``reach`` pairs per set for any.
     """
     share = F.least(F.lit(1.0), reach / F.col("n_outside"))
-    drawn = postings.withColumns(
-        {
-            "draw": F.xxhash64("node", F.lit(reach)) / 2.0**64 + 0.5,
-            "n_rows": F.ceil(F.col("n_outside") / TILE_SIDE),
-            "n_columns": F.ceil(F.col("count") * share / TILE_SIDE),
-        }
-    )
+    n_rows, n_columns = F.ceil(F.col("n_outside") / TILE_SIDE), F.ceil(F.col("count") * share / TILE_SIDE)
+    drawn = lists.withColumns({"draw": _draw(reach), "n_rows": n_rows, "n_columns": n_columns})
     outside = drawn.where("component != main").selectExpr(
         "*", "pmod(xxhash64(node), n_rows) AS row", "explode(sequence(0, n_columns - 1)) AS column"
     )
     partners = drawn.where(F.col("draw") <= share).selectExpr(
         "*", "explode(sequence(0, n_rows - 1)) AS row", "pmod(xxhash64(node), n_columns) AS column"
     )
-    a, b = threshold.numerator, threshold.denominator
-    differing_bits = " + ".join(f"bit_count(x.bits{word} ^ y.bits{word})" for word in range(BITMAP_WORDS))
-    return (
-        outside.alias("x")
-        .join(never_broadcast(partners.alias("y")), ["token", "row", "column"])
-        .where("x.component != y.component AND (y.component = y.main OR y.draw <= x.draw)")
-        .where(f"{b} * least(x.n, y.n) >= {a} * greatest(x.n, y.n)")
-        .where(f"{a + b} * least(x.rest, y.rest) >= {a} * (x.n + y.n)")
-        .where(f"{a + b} * (x.n_unique + y.n_unique + {differing_bits}) <= {b - a} * (x.n + y.n)")
-        .selectExpr("least(x.node, y.node) AS node", "greatest(x.node, y.node) AS other")
-        .distinct()
-    )
+    pairs = outside.alias("x").join(never_broadcast(partners.alias("y")), ["token", "row", "column"])
+    apart = pairs.where("x.component != y.component AND (y.component = y.main OR y.draw <= x.draw)")
+    return _filtered(apart, threshold)
 
 
 def overlap_bound(left: np.ndarray, right: np.ndarray, n_needed: int) -> int:
@@ -151,11 +162,14 @@ def _overlaps(lefts: pa.Array, rights: pa.Array, needed: pa.Array) -> pa.Array:
     return pa.array(map(overlap, Ragged.from_arrow(lefts), Ragged.from_arrow(rights), needed.to_pylist()), pa.int64())
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add each pair's ``similarity``, or null if it is below the threshold."""
-    ends = staged(candidates).selectExpr("node", "other", "explode(array(node, other)) AS member")
+def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction, *, are_even: bool = False) -> DataFrame:
+    """Add each pair's ``similarity``, or null if it is below the threshold.
+
+    Unless the candidates ``are_even``, a set that is in very many of them is fetched by several tasks.
+    """
+    ends = candidates.selectExpr("node", "other", "explode(array(node, other)) AS member")
     members = sets.selectExpr("node AS member", "n_shingles", "tokens")
-    hot = hot_keys(ends, ["member"], TILE_SIDE)
+    hot = hot_keys(ends.where("false") if are_even else ends, ["member"], TILE_SIDE)
     paired = (
         salted_join(ends, members, ["member"], spread_by="node, other", hot=hot)
         .repartition("node", "other")
@@ -165,24 +179,25 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     a, b = threshold.numerator, threshold.denominator
     both, n_needed = F.col("both"), F.expr(f"({a} * total + {a + b - 1}) DIV {a + b}")
     overlap = F.arrow_udf(_overlaps, "BIGINT")(both[0], both[1], n_needed)
-    return paired.select("node", "other", (overlap / (F.col("total") - overlap)).alias("similarity"))
+    return staged(paired.select("node", "other", (overlap / (F.col("total") - overlap)).alias("similarity")))
+
+
+def _connected(tried: DataFrame) -> DataFrame:
+    links = tried.where("similarity IS NOT NULL").selectExpr("string(node) AS node", "string(other) AS other")
+    return staged(connected_components(links).selectExpr("bigint(node)", "bigint(component)"))
 
 
 def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
-    spark = sets.sparkSession
-    components = no_rows(spark, "node BIGINT, component BIGINT")
-    tried = no_rows(spark, "node BIGINT, other BIGINT, similarity DOUBLE")
-    postings, reach = _postings(sets, threshold), FIRST_REACH
-    while True:
-        lists = _open_lists(postings, components)
-        untried = _candidates(lists, threshold, reach).join(tried, ["node", "other"], "left_anti")
-        tried = tried.unionByName(staged(_verify(untried, sets, threshold)))
-        links = tried.where("similarity IS NOT NULL").selectExpr("string(node) AS node", "string(other) AS other")
-        components = staged(connected_components(links).selectExpr("bigint(node)", "bigint(component)"))
-        postings, reach = lists.where(F.col("n_outside") > reach).select(*postings.columns), reach * REACH_GROWTH
-        if postings.isEmpty():
-            return components
+    postings = _postings(sets, threshold)
+    tried = _verify(_first_candidates(postings, threshold), sets, threshold, are_even=True)
+    components, unfinished, reach = _connected(tried), postings.where(_n_cells() > 1), SECOND_REACH
+    while not unfinished.isEmpty() and not (lists := _open_lists(unfinished, components)).isEmpty():
+        untried = _later_candidates(lists, threshold, reach).join(tried, ["node", "other"], "left_anti")
+        tried = tried.unionByName(_verify(untried, sets, threshold))
+        unfinished = lists.where(F.col("n_outside") > reach).select(*postings.columns)
+        components, reach = _connected(tried), reach * REACH_GROWTH
+    return components
 
 
 def _linkable(shingled: ShingleSets) -> DataFrame:
@@ -204,8 +219,8 @@ def similar_pairs(
     exact = _exact(threshold)
     shingled = shingle_sets(docs, id_column, text, n_words, exact)
     sets = _linkable(shingled)
-    lists = _open_lists(_postings(sets, exact), no_rows(docs.sparkSession, "node BIGINT, component BIGINT"))
-    links = staged(_verify(_candidates(lists, exact, math.inf), sets, exact)).where("similarity IS NOT NULL")
+    postings, unconnected = _postings(sets, exact), no_rows(docs.sparkSession, "node BIGINT, component BIGINT")
+    links = _verify(_later_candidates(_open_lists(postings, unconnected), exact, math.inf), sets, exact).dropna()
     ids = sets.join(shingled.texts, "key").select("node", "id")
     named = links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
     return named.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "similarity")
@@ -225,6 +240,7 @@ def with_group(
     A shingle is a run of ``n_words`` words between white space, with A to Z in lower case; a shorter text
     is one shingle. Two documents link if they share at least ``threshold`` of all their distinct shingles.
     A group is what links connect, and its id is its lowest. ``is_first`` marks the document that has it.
+    ``text_id`` is the lowest id with the very same text, which stands for the document in :func:`similar_pairs`.
 
     A null text, or one without words, has no shingles and is a group of its own. Every row counts, so a
     repeated row links to its copy. A null id links like any other, but names a group only if it has no other.
@@ -236,9 +252,10 @@ def with_group(
         .join(_components(_linkable(shingled), exact), "node", "left")
         .selectExpr("key", "id", "count", "n_shingles", "coalesce(component, node) AS component")
     )
-    groups = members.groupBy("component").agg(F.expr("min((isnull(id), id, key)) AS first"), F.expr("sum(count) AS size"))
+    first = F.expr("min((isnull(id), id, key)) AS first")
+    groups = members.groupBy("component").agg(first, F.sum("count").alias("size"))
     by_text = salted_join(members, groups, ["component"], spread_by="key").select(
-        "key", F.expr("struct(n_shingles, first.id, size, first.key = key AS has_first)").alias(output)
+        "key", F.expr("struct(n_shingles, first.id, size, id AS text_id, first.key = key AS has_first)").alias(output)
     )
     own_id, hot = F.col(id_column), hot_counts(shingled.texts.select("key", "count"), TILE_SIDE)
     joined = attach(docs, content_address(text), never_broadcast(by_text), hot=hot, spread_by=own_id)
@@ -249,12 +266,16 @@ def with_group(
         found.n_shingles.alias("n_shingles"),
         F.when(alone, own_id).otherwise(found.id).alias("id"),
         F.when(alone, 1).otherwise(found["size"]).alias("size"),
+        F.when(alone, own_id).otherwise(found.text_id).alias("text_id"),
         (alone | (found.has_first & own_id.eqNullSafe(found.id))).alias("is_first"),
     )
     return joined.withColumn(output, group)
 
 
-def drop_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
-    """Of each group of :func:`with_group`, the document with the lowest id, as often as its row is repeated."""
-    group = unused_name(docs, "group")
-    return with_group(docs, output=group, **options).where(F.col(group).is_first).drop(group)
+def drop_near_duplicates(
+    docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", **options: object
+) -> DataFrame:
+    """Of each group of :func:`with_group`, one row with the lowest id, even if that row is repeated."""
+    key = document_key(id_column, text)
+    keyed = docs.select(key, id_column, text).toDF("key", "doc_id", "text")
+    return keep_once(docs, key, staged(with_group(keyed, **options).where("group.is_first").select("key")))
