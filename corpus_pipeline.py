@@ -32,7 +32,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every credential and bring ``n_chars`` up to date. No document goes, and a null text stays null."""
     redacted = secret_scan.redact(docs, new_workspace(spark))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    n_chars = F.when(F.col("text").contains(secret_scan.MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
