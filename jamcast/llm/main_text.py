@@ -45,6 +45,12 @@ _NAMING_ATTRIBUTES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^
 # A name such as "has-sidebar" or "tag-social" describes the content instead of marking something else.
 _DESCRIPTIONS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# What a section that is not content calls itself in its first line, in the languages of the stop words.
+_FURNITURE_TITLE = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|leave a (?:comment|reply)|kommentare|commentaires|comentarios"
+    r"|related(?: \w+)?|advertisement|sponsored|anzeige|publicité|publicidad)[\W\d]*",
+    re.IGNORECASE,
+)
 _PROSE_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
@@ -99,12 +105,19 @@ def _weigh(elements: list[Element], blocks: Iterable[Block]) -> Counter:
     return weights
 
 
+def _opened_section(block: Block) -> Element | None:
+    """The element around a block's own, if the block is its first and it is less than the whole page."""
+    section = block.element.block.parent
+    return section if section and block.shared_depth < section.depth and section.tag not in ("html", "body") else None
+
+
 def _furniture(elements: list[Element], blocks: list[Block], headlines: Counter) -> set[Element]:
     """What the markup sets apart from the content. A form or a name does not count if it wraps the content."""
     weights = _weigh(elements, blocks)
+    titled = {_opened_section(block) for block in blocks if _FURNITURE_TITLE.fullmatch(block.text)}
 
     def is_furniture(element: Element) -> bool:
-        if element.tag in _FURNITURE_TAGS:
+        if element.tag in _FURNITURE_TAGS or (element in titled and headlines and not headlines[element]):
             return True
         if element.tag == "form" or (element.attributes and not _FURNITURE_WORDS.isdisjoint(_names(element))):
             wraps = headlines[element] and weights[element] > max(weights[None] / 2, headlines[element])
@@ -114,19 +127,28 @@ def _furniture(elements: list[Element], blocks: list[Block], headlines: Counter)
     return _inside(elements, filter(is_furniture, elements))
 
 
+def _continues(element: Element, section: Element) -> bool:
+    """Whether an element is the section itself, or a sibling that is marked up just like it."""
+    alike = (element.parent, element.tag, element.attributes) == (section.parent, section.tag, section.attributes)
+    return element is section or (alike and (section.tag == "section" or bool(section.attributes)))
+
+
 def _article(elements: list[Element], blocks: list[Block], headlines: Counter) -> set[Element]:
-    """What the markup shows to be the article, if that has the headline or most of the text."""
+    """The elements of the article, if the markup shows one.
+
+    That is an ``article`` or ``main`` with the headline or most of the text, or else a section that
+    starts with the headline and has several paragraphs or most of the text.
+    """
     weights = _weigh(elements, blocks)
+    n_paragraphs = Counter(block.element.block.parent for block in blocks if block.element.block.tag == "p")
     articles = [element for element in elements if element.tag == "article" and weights[element]]
     mains = [element for element in elements if element.tag == "main" and weights[element]]
     for marked in (articles, mains):
         if any(headlines[element] for element in marked) or sum(map(weights.get, marked)) > weights[None] / 2:
             return _inside(elements, marked)
-    for block in blocks:
-        section = block.element.block.parent
-        opens_section = block.element.block.tag == "h1" and block.shared_depth < section.depth
-        if opens_section and section.tag != "body" and weights[section] > weights[None] / 2:
-            return _inside(elements, [section])
+    for section in (_opened_section(block) for block in blocks if block.element.block.tag == "h1"):
+        if section and (weights[section] > weights[None] / 2 or n_paragraphs[section] > 1):
+            return _inside(elements, (element for element in elements if _continues(element, section)))
     return set()
 
 

@@ -28,6 +28,9 @@ LAYOUTS = {
     "named": f"""<body class="has-sidebar"><div class=topMenu>{LINKS}</div><div class="cookie-banner">{ASIDE}</div>
         <div class="post tag-social">{BODY}</div><div id=sidebar><p>{ASIDE}</div><div role=contentinfo>{ASIDE}</div>""",
     "unnamed": f"<div>{LINKS}</div><div>Log in</div><div>{BODY}</div><div><p>{ASIDE}</div><div>© 2024 {ASIDE}</div>",
+    "outweighed by comments": f"<div>{LINKS}</div><div>{BODY}</div><div>{f'<div><p>{ASIDE}</div>' * 9}</div>",
+    "titled comments": f"<article>{BODY}<div><h3>9 Comments</h3>{f'<p>{ASIDE}' * 9}</div></article>",
+    "in sections": f"<div>{ASIDE}</div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section>",
     "flat": f"<body><div>{LINKS}</div>{BODY}<div>{LINKS}</div><div>All rights reserved</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint<td>{LINKS}</table>",
     "wrapped in a form": f"<form><div class='has sidebar'><div>{BODY}</div></div></form><form><p>{ASIDE}</form>",
