@@ -82,9 +82,10 @@ class KeyedTable:
 
         Returns the ``write_id`` that orders the write, by default one above that of every earlier write.
         """
+        last_id = self.last_write_id()
         if write_id is None:
-            write_id = next(filter(self._claim, count(self.last_write_id() + 1)))
-        else:
+            write_id = next(filter(self._claim, count(last_id + 1)))
+        elif write_id >= last_id:
             self._claim(write_id)
         stamps = {"write_id": F.lit(write_id).cast("long"), "deleted": F.lit(delete_where).cast("boolean")}
         self._write(rows.withColumns(stamps), self.path, clustered)

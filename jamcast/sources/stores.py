@@ -98,13 +98,19 @@ class BucketStore(EntryStore):
         entries = totals.select(*bucket_entry(self.zone), buckets.is_moving().alias(COMPUTED), "bucket_ts")
         if self.zone != UTC_ZONE:
             entries = last_per_key(entries, self.keys, F.struct(COMPUTED, "bucket_ts"))
-        loaded = self.writes(spans and self._shown(spans)).where(f"NOT {COMPUTED} AND NOT deleted")
-        fallbacks = loaded.groupBy(*self.keys).agg(F.max_by("hash_value", "write_id").alias("loaded_value"))
-        lapsed = entries.where(f"NOT {COMPUTED}").join(fallbacks, self.keys, "left")
-        restored = lapsed.withColumn("hash_value", F.col("loaded_value")).drop("loaded_value")
-        changes = entries.where(COMPUTED).unionByName(restored)
+        changes = entries.where(COMPUTED)
+        if spans is None:
+            spans = spans_of(totals.where(~buckets.is_moving()), "bucket_ts")
+        if spans:
+            changes = changes.unionByName(self._as_loaded(entries.where(f"NOT {COMPUTED}"), spans))
         return self.upsert(changes, delete_where=F.isnull("hash_value"), clustered=True)
 
+    def _as_loaded(self, entries: DataFrame, spans: Sequence[Span]) -> DataFrame:
+        """Entries with the last value that came from elsewhere in place of their own; null if none did."""
+        loaded = self.writes(self._shown(spans)).where(f"{COMPUTED} IS NOT TRUE AND NOT deleted")
+        values = loaded.groupBy(*self.keys).agg(F.max_by("hash_value", "write_id").alias("hash_value"))
+        return entries.drop("hash_value").join(values, self.keys, "left")
+
     def within(self, spans: Sequence[Span], monitors: DataFrame | None = None) -> DataFrame:
         """The current buckets of some spans of minutes: of all monitors, or of those in ``monitors``."""
         shown = self._shown(spans)

@@ -74,7 +74,7 @@ class _AlertJob:
     def take(self, readings: DataFrame, batch_id: int) -> None:
         """Reconsider the monitors of a batch and, if it closes the open minute, those that reported in that."""
         was_open = self._newest_minute(before=batch_id)
-        due, touched = add_arrivals(self.buckets, readings, batch_id)
+        due, touched, _ = add_arrivals(self.buckets, readings, batch_id)
         if not touched:
             return
         first, newest = (EPOCH + MINUTE_FRAME.periods(minute) for minute in (touched[0].first, touched[-1].last))

@@ -80,22 +80,20 @@ def read_quarantine(spark: SparkSession, locations: Locations) -> DataFrame:
 def _merged(table: KeyedTable, increments: DataFrame, batch_id: int) -> Changes:
     """What checkpointed ``increments`` make of a table of totals, without writing it yet."""
     spans = spans_of(increments, "bucket_ts")
-    return Changes(table.merged_with(increments, summed_totals(), before=batch_id, spans=spans), spans, batch_id)
+    if table.exists():
+        increments = checkpointed(table.merged_with(increments, summed_totals(), before=batch_id, spans=spans))
+    return Changes(increments, spans, batch_id)
 
 
 def _write(table: KeyedTable, changes: Changes) -> None:
     table.upsert(changes.totals, changes.batch_id, delete_where=~is_moving(), clustered=True)
 
 
-def add_arrivals(table: KeyedTable, readings: DataFrame, batch_id: int) -> tuple[DataFrame, list[Span]]:
-    """Add a batch to a table of totals by minute of arrival, stamped with its end.
-
-    Returns what the batch added to each bucket, and the minutes that those span.
-    """
-    increments = checkpointed(total_readings(readings, time="received_at", stamp="end"))
-    changes = _merged(table, increments, batch_id)
+def add_arrivals(table: KeyedTable, readings: DataFrame, batch_id: int) -> Changes:
+    """Add a batch to a table of totals by minute of arrival, stamped with its end."""
+    changes = _merged(table, checkpointed(total_readings(readings, time="received_at", stamp="end")), batch_id)
     _write(table, changes)
-    return increments, changes.spans
+    return changes
 
 
 def _quarantine(rejected: DataFrame, folder: str, batch_id: int) -> None:
@@ -112,22 +110,23 @@ def start_bucket_table(
     quarantine: str,
     checkpoint: str,
     pace: Pace = LIVE,
+    *,
+    alongside: Callable[[Changes], object] = lambda changes: None,
     on_stored: Callable[[Changes], object] = lambda changes: None,
 ) -> StreamingQuery:
     """Keep each monitor's sum and count per minute of arrival in a :func:`totals_table`.
 
     A bucket is stamped with its minute's end and is visible, and growing, while that minute is still
     open. It is removed if its sum falls to zero. Every message is decoded once, and either counted or
-    kept in ``quarantine`` with a reason. ``on_stored`` is called with the changes of each batch.
+    kept in ``quarantine`` with a reason. The changes of each batch are passed to ``alongside`` while they
+    are being written, and to ``on_stored`` afterwards.
     """
     spark = messages.sparkSession
     table = totals_table(spark, path)
 
     def store(increments: DataFrame, batch_id: int) -> None:
         changes = _merged(table, increments, batch_id)
-        if changes.totals is not increments:
-            changes = changes._replace(totals=checkpointed(changes.totals))
-        _write(table, changes)
+        run_concurrently(spark, lambda: _write(table, changes), lambda: alongside(changes))
         on_stored(changes)
 
     def take(batch: DataFrame, batch_id: int) -> None:
@@ -146,8 +145,8 @@ def _with_namesakes(table: KeyedTable, changes: Changes, zone: str) -> DataFrame
     if zone == UTC_ZONE:
         return changes.totals
     spans = [with_namesakes(span, zone) for span in changes.spans]
-    shown = wall_time("bucket_ts", zone)
-    stored, changed = table.read(spans).withColumn("shown", shown), changes.totals.withColumn("shown", shown)
+    stored = table.read(spans, before=changes.batch_id).join(changes.totals, table.keys, "left_anti")
+    stored, changed = (rows.withColumn("shown", wall_time("bucket_ts", zone)) for rows in (stored, changes.totals))
     return changed.unionByName(stored.join(changed, ["monitor_id", "shown"], "left_semi"))
 
 
@@ -162,6 +161,7 @@ def start_ingest(
     """The ingest job: :func:`start_bucket_table`, with every changed bucket also put into the bucket store.
 
     The store is keyed by the clocks of ``zone``. Rejected messages go to ``messages`` in the quarantine.
+    ``on_stored`` is called with the changes of each batch once they are in the store.
     """
     spark = messages.sparkSession
     store, table = BucketStore(spark, locations.buckets, zone), ingested_totals(spark, locations)
@@ -171,7 +171,7 @@ def start_ingest(
         on_stored(changes)
 
     quarantine, checkpoint = f"{locations.quarantine}/messages", f"{locations.checkpoints}/ingest/query"
-    return start_bucket_table(messages, table.path, quarantine, checkpoint, pace, put)
+    return start_bucket_table(messages, table.path, quarantine, checkpoint, pace, alongside=put)
 
 
 def start_publishing(

@@ -57,7 +57,7 @@ def start_rolling_forecast(
     modelled = checkpointed(relations.join(models, "target_id", "left_semi"))
 
     def take(readings: DataFrame, batch_id: int) -> None:
-        _rescore(table, buckets, Changes(*add_arrivals(buckets, readings, batch_id), batch_id), modelled, models)
+        _rescore(table, buckets, add_arrivals(buckets, readings, batch_id), modelled, models)
 
     return start_batches(arrivals(messages), take, f"{checkpoint}/query", pace)
 
@@ -78,7 +78,7 @@ def start_live_forecast(
         _rescore(table, buckets, changes, stores.relations(), stores.current_models())
 
     quarantine = f"{locations.quarantine}/forecasts"
-    return start_bucket_table(messages, buckets.path, quarantine, f"{checkpoint}/query", pace, rescore)
+    return start_bucket_table(messages, buckets.path, quarantine, f"{checkpoint}/query", pace, on_stored=rescore)
 
 
 def answers_table(spark: SparkSession, path: str) -> KeyedTable:
