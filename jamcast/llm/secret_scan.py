@@ -27,7 +27,7 @@ from jamcast.sources.folders import add_files, exists
 LEDGER = """
     blob BINARY,
     rule_versions ARRAY<STRING>,
-    findings ARRAY<STRUCT<rule_version: STRING, start: INT, end: INT, byte_start: INT, byte_end: INT>>
+    findings ARRAY<STRUCT<rule_version: STRING, start: INT, end: INT, value_start: INT, value_end: INT>>
 """
 MASK = "<SECRET>"
 PATHS_PER_SHARD = 1000
@@ -77,7 +77,7 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def _steps(text: Column, rule: Rule) -> Column:
-    """For each match, the length of its secret and how far its end lies beyond the previous match's."""
+    """For each match, how far it ends beyond the previous one, its length if it counts, and its secret's bytes."""
     pattern = F.lit(rule.pattern)
     matches = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
@@ -90,7 +90,7 @@ def _steps(text: Column, rule: Rule) -> Column:
             F.lit(rule.version).alias("rule_version"),
             (F.length(match.gap) + F.length(match.whole)).alias("chars_on"),
             (F.octet_length(match.gap) + F.octet_length(match.whole)).alias("bytes_on"),
-            F.when(F.length(match.secret) >= rule.min_length, F.length(match.secret)).alias("n_chars"),
+            F.when(F.length(match.secret) >= rule.min_length, F.length(match.whole)).alias("n_chars"),
             F.octet_length(match.secret).alias("n_bytes"),
         ),
     )
@@ -108,10 +108,11 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .select("blob", "rule_versions", "number", "step.*")
     )
     so_far = Window.partitionBy("blob", "rule_version").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    ends = {"end": F.sum("chars_on").over(so_far).cast("int"), "byte_end": F.sum("bytes_on").over(so_far).cast("int")}
-    finding = F.expr("(rule_version, `end` - n_chars AS start, `end`, byte_end - n_bytes AS byte_start, byte_end)")
+    end, value_end = (F.sum(step).over(so_far).cast("int") for step in ("chars_on", "bytes_on"))
+    finding = F.expr("(rule_version, `end` - n_chars AS start, `end`, value_end - n_bytes AS value_start, value_end)")
     findings = F.collect_list(F.when(F.isnotnull("n_chars"), finding))
-    return steps.withColumns(ends).groupBy("blob", "rule_versions").agg(findings.alias("findings"))
+    placed = steps.withColumns({"end": end, "value_end": value_end})
+    return placed.groupBy("blob", "rule_versions").agg(findings.alias("findings"))
 
 
 def update_ledger(
@@ -155,7 +156,7 @@ def _findings(spark: SparkSession, ledger: str, rules: Sequence[Rule]) -> DataFr
     """The ``secrets`` that the rules have found in each blob that has any, by start and then in the rules' order."""
     recorded = read_ledger(spark, ledger).select("blob", F.inline("findings"))
     order = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version")).cast("int")
-    kinds, places = F.lit([rule.kind for rule in rules]), ("start", "end", "byte_start", "byte_end")
+    kinds, places = F.lit([rule.kind for rule in rules]), ("start", "end", "value_start", "value_end")
     secrets = F.transform(
         F.sort_array(F.collect_set(F.struct("start", "rule", *places[1:]))),
         lambda found: F.struct(F.element_at(kinds, found.rule).alias("kind"), *(found[at].alias(at) for at in places)),
@@ -174,10 +175,10 @@ def with_secrets(
 ) -> DataFrame:
     """Bring the ledger in the folder ``ledger`` up to date, and add ``output``: each row's secrets.
 
-    A secret has its ``kind``, its ``start`` and exclusive ``end`` in code points from 0, and the same
-    in bytes. It covers the credential itself, not the name that it is assigned to. Secrets of
-    different kinds may overlap. A null or empty text has none. Rows with the same text have the same
-    secrets, whether their paths are different, equal or null.
+    A secret has its ``kind``, and the ``start`` and exclusive ``end`` of its whole match in code points
+    from 0. ``value_start`` and ``value_end`` are the bytes of the credential itself, without its context.
+    Secrets of different kinds may overlap. A null or empty text has none. Rows with the same text have
+    the same secrets, whether their paths are different, equal or null.
     """
     blobs = update_ledger(versions, ledger, rules, path=path, text=text)
     hot = hot_counts(blobs.selectExpr("blob AS key", "count"), PATHS_PER_SHARD)
@@ -187,9 +188,9 @@ def with_secrets(
 
 
 def masked(text: ColumnLike, secrets: ColumnLike, mask: str = MASK) -> Column:
-    """The text with ``mask`` in place of each secret, or of several that overlap. Without any it is unchanged."""
+    """The text with ``mask`` in place of each credential, or of several that overlap. Without any it is unchanged."""
     text, secrets = as_column(text), as_column(secrets)
-    spans = merged_spans(secrets.byte_start, secrets.byte_end)
+    spans = merged_spans(secrets.value_start, secrets.value_end)
     # Patterns see a replacement character for each broken byte, so positions refer to that form of the text.
     return F.when(F.size(secrets) > 0, replace_spans(F.make_valid_utf8(text), spans, mask)).otherwise(text)
 

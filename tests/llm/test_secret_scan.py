@@ -21,7 +21,7 @@ _BASE = {
 
 def _expected(doc_id, text):
     found = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, shortest)) in enumerate(_BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -63,8 +63,8 @@ def test_a_later_run_scans_only_new_blobs_and_new_rules(spark, tmp_path):
     assert scanned(3, rules) == [1, 1, 3]
     found = secret_scan.with_secrets(versions(3), ledger, rules, path=path)
     assert_rows(
-        found.selectExpr(*path, "inline(secrets)").drop("byte_start", "byte_end"),
-        [(1, "a", "hex", 0, 32), (1, "b", "pin", 4, 8), (2, "moved", "hex", 0, 32), (3, "b", "pin", 4, 8)],
+        found.selectExpr(*path, "inline(secrets)").drop("value_start", "value_end"),
+        [(1, "a", "hex", 0, 32), (1, "b", "pin", 0, 8), (2, "moved", "hex", 0, 32), (3, "b", "pin", 0, 8)],
     )
     assert secret_scan.read_ledger(spark, ledger).count() == 5
 
