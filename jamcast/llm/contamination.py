@@ -5,8 +5,8 @@ the items' rare word trigrams. Around the places where an item's seeds gather in
 Smith-Waterman algorithm then finds the best local alignment, which bridges replaced, dropped and
 added words.
 
-Neither the benchmark nor the corpus has to fit anywhere. Tasks hold only a Bloom filter of bounded
-size, which keeps nearly all trigrams of the corpus out of the join.
+Neither the benchmark nor the corpus has to fit anywhere. Tasks hold only Bloom filters of bounded
+size, which keep nearly all trigrams and texts of the corpus out of the joins.
 """
 
 from collections.abc import Iterator
@@ -18,10 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jamcast.llm.bloom import filter_for_tasks, passes
 from jamcast.llm.frames import attach, staged, unused_name
 from jamcast.llm.texts import DOCUMENT_KEY, document_key, per_row, per_slice, slices, utf8
 from jamcast.llm.words import Ragged, ngrams, plain_words, tally
-from jamcast.operators.skew import hot_counts, salted_join
+from jamcast.operators.skew import hot_counts, never_broadcast, salted_join
 from jamcast.parallel import ship_by_value
 
 ship_by_value(__name__)
@@ -31,43 +32,23 @@ SEED_WORDS = 3
 RARE_SHARE, RARE_DOCUMENTS = 1e-4, 10
 # A trigram of more items than this is part of their template, such as "which of the following".
 TEMPLATE_ITEMS = 20
-# The Bloom filter has at most this many cells of 64 bits: 32 MB.
-MAX_FILTER_CELLS = 1 << 22
 
 # What a matching word adds to an alignment, and what a replaced, dropped or added one takes away.
 MATCH, PENALTY = 2, 1
 MIN_SHARE, MIN_WORDS, ENOUGH_WORDS = 0.4, 8, 20
 
-_FILTER_SHIFTS = 46, 52, 58
 _ALIGNMENTS = "ARRAY<STRUCT<words: DOUBLE, start: INT, end: INT>>"
 
 
-def _bloom_filter(grams: DataFrame) -> Broadcast:
-    """Three bits in one cell for each ``gram``. A full filter only lets more trigrams through to the join."""
-    n_cells = min(MAX_FILTER_CELLS, 2 << grams.count().bit_length())
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(gram, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-    filled = grams.groupBy(F.pmod("gram", F.lit(n_cells))).agg(F.bit_or(bits)).toArrow()
-    cells = np.zeros(n_cells, np.int64)
-    cells[filled[0].to_numpy()] = filled[1].to_numpy()
-    return grams.sparkSession.sparkContext.broadcast(cells)
-
-
 def _grams(texts: list[bytes]) -> Ragged:
     grams = ngrams(plain_words(texts), SEED_WORDS)
     return Ragged(grams.values.view(np.int64), grams.bounds)
 
 
-def _passes(grams: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    cell, found = cells[grams & (len(cells) - 1)], 1
-    for shift in _FILTER_SHIFTS:
-        found = found & (cell >> ((grams >> shift) & 63))
-    return found.astype(bool)
-
-
 def _count_documents(bloom: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         each = (_grams(texts) for _, texts in slices(batch["data"]))
-        found = [grams.where(_passes(grams.values, bloom.value)).distinct().values for grams in each]
+        found = [grams.where(passes(grams.values, bloom.value)).distinct().values for grams in each]
         yield pa.record_batch(list(tally(np.concatenate(found))), ["gram", "count"])
 
 
@@ -76,9 +57,9 @@ def _find_hits(bloom: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
         parts = []
         for first, texts in slices(batch["data"]):
             grams = _grams(texts)
-            hits = np.flatnonzero(_passes(grams.values, bloom.value))
+            hits = np.flatnonzero(passes(grams.values, bloom.value))
             rows = np.searchsorted(grams.bounds, hits, "right") - 1
-            columns = [batch["key"].take(first + rows), grams.values[hits], (hits - grams.bounds[rows]).astype(np.int32)]
+            columns = [batch["key"].take(first + rows), grams.values[hits], np.int32(hits - grams.bounds[rows])]
             parts.append(pa.record_batch(columns, ["key", "gram", "place"]))
         yield pa.concat_batches(parts)
 
@@ -106,7 +87,8 @@ def _seeds(items: DataFrame, corpus: DataFrame) -> DataFrame:
         .where("gram IS NOT NULL")
         .distinct()
     )
-    in_corpus = corpus.select("data").mapInArrow(partial(_count_documents, _bloom_filter(grams)), "gram BIGINT, count BIGINT")
+    count_documents = partial(_count_documents, filter_for_tasks(grams, "gram"))
+    in_corpus = corpus.select("data").mapInArrow(count_documents, "gram BIGINT, count BIGINT")
     counts = (
         in_corpus.unionByName(grams.select("gram", "item"), allowMissingColumns=True)
         .groupBy("gram")
@@ -126,7 +108,8 @@ def _seeds(items: DataFrame, corpus: DataFrame) -> DataFrame:
 def _candidates(items: DataFrame, corpus: DataFrame, output: str) -> DataFrame:
     """For each document ``key`` the items of which it has two seeds, or the only one, and the ``places`` of those."""
     seeds = _seeds(items, corpus)
-    hits = corpus.mapInArrow(partial(_find_hits, _bloom_filter(seeds)), f"key {DOCUMENT_KEY}, gram BIGINT, place INT")
+    find_hits = partial(_find_hits, filter_for_tasks(seeds, "gram"))
+    hits = corpus.mapInArrow(find_hits, f"key {DOCUMENT_KEY}, gram BIGINT, place INT")
     pairs = staged(
         salted_join(hits, seeds, ["gram"], spread_by="key", hot=hot_counts(seeds.select("gram", "count").distinct()))
         .groupBy("key", "item", "n_seeds")
@@ -195,19 +178,21 @@ def with_leaks(
     item and ``min_words``, or ``enough_words``, or the whole item. A leak has the ``item_id``, its worth as
     a share of the item in ``score``, and its ``start`` and exclusive ``end`` in words from 0.
 
-    A null or empty document has no leaks. Ids are whole numbers and may be null or repeated: every row is
-    judged by its own text. Items with the same words count as the one with the lowest id. Null items, and
+    A null or empty document has no leaks. Ids may be null or repeated: every row is judged by its own
+    text. Items with the same words count as the one with the lowest id. Null items, and
     those of fewer than three words, are never found.
     """
     key = document_key(id_column, text)
     corpus = docs.select(key.alias("key"), utf8(text).alias("data"))
-    joined, candidates = attach(docs, key, _candidates(_items(benchmark), corpus, output)), F.col(output)
+    joined = attach(docs, key, never_broadcast(_candidates(_items(benchmark), corpus, output)), sparse=True)
+    candidates = F.col(output)
     alignments = per_row(_align_candidates, _ALIGNMENTS)(F.when(candidates.isNotNull(), utf8(text)), candidates)
 
     def leak(candidate: Column, alignment: Column) -> Column:
         n_words = F.size(candidate.words)
         needed = F.least(n_words, F.lit(enough_words), F.greatest(F.lit(min_words), min_share * n_words))
-        fields = {"score": alignment.words / n_words, "item_id": candidate.item_id, "start": alignment.start, "end": alignment.end}
+        score = alignment.words / n_words
+        fields = {"score": score, "item_id": candidate.item_id, "start": alignment.start, "end": alignment.end}
         return F.when(alignment.words >= needed, F.struct(*(value.alias(name) for name, value in fields.items())))
 
     leaks = F.sort_array(F.array_compact(F.zip_with(candidates, alignments, leak)), asc=False)
