@@ -45,7 +45,8 @@ def publish_archive(readings: DataFrame, topic: Topic, set_aside: str) -> DataFr
 
 def _write_bucket_table(rows: DataFrame, output: str) -> DataFrame:
     """Write a folder per day, of a few files rather than one per task. Adaptive execution splits large days."""
-    dated = rows.withColumns({"bucket_date": utc_date("bucket_ts"), "speed_class": speed_class("avg_speed")})
+    day = F.when(buckets.is_moving(), utc_date("bucket_ts"))
+    dated = rows.withColumns({"bucket_date": day, "speed_class": speed_class("avg_speed")})
     spread = dated.withColumn("file", F.pmod(F.hash("monitor_id"), _MIN_FILES_PER_DAY))
     balanced = spread.hint("rebalance", "bucket_date", "file").drop("file")
     return replace_output(balanced, output, partition_by=["bucket_date"])
@@ -71,10 +72,14 @@ def bucket_archive(readings: DataFrame, output: str, set_aside: str, width: int
 
 
 def import_store(writes: DataFrame, output: str, quarantine: str) -> DataFrame:
-    """Turn the bucket store's write log into a bucket table, quarantining malformed entries. Returns the table."""
-    table = _write_bucket_table(buckets.current_buckets(writes), output)
-    replace_output(buckets.malformed_entries(writes, table), quarantine)
-    return table
+    """Turn the bucket store's write log into a bucket table, quarantining malformed entries. Returns the table.
+
+    The log is parsed and written once. Malformed entries land in a folder without a day, which no read
+    of days opens, and are copied to the quarantine from there.
+    """
+    written = _write_bucket_table(buckets.standing_entries(writes), output)
+    replace_output(buckets.malformed_entries(written.where("bucket_date IS NULL")), quarantine)
+    return written.where("bucket_date IS NOT NULL").drop("malformed")
 
 
 def export_hashes(readings: DataFrame, output: str) -> DataFrame:

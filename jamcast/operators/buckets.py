@@ -19,7 +19,6 @@ from jamcast.functions.spans import Span, in_any
 from jamcast.functions.speeds import average_speed
 from jamcast.functions.zones import UTC_ZONE, wall_span
 from jamcast.operators.latest import last_per_key
-from jamcast.operators.skew import never_broadcast
 
 BUCKET_KEY = ("monitor_id", "bucket_ts")
 Stamp = Literal["start", "end"]
@@ -138,21 +137,25 @@ def earliest_minute(writes: DataFrame, zone: str = UTC_ZONE) -> datetime | None:
     return _outermost_minute(writes, zone, F.min, clock.START_OF_TIME)
 
 
-def malformed_entries(writes: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The standing entries that are not well-formed, with a ``reason``.
-
-    ``buckets`` are the current buckets of the same writes. The last malformed write of a key stands
-    exactly if that key has no bucket, so only the few malformed writes need to be ranked.
-    """
-    defect = entries.bucket_defect()
-    malformed = writes.where(defect.isNotNull()).select(*entries.ENTRY_KEY, "hash_value", "write_id")
-    # An entry that names no minute matches no bucket. Its whole key stands in for the monitor to spread it out.
-    minute = entries.entry_minute()
-    monitor_id = F.when(minute.isNull(), F.concat(*entries.ENTRY_KEY)).otherwise(entries.entry_monitor())
-    last_malformed = last_per_key(malformed, entries.ENTRY_KEY, "write_id").withColumns(
-        {"reason": defect, "monitor_id": monitor_id, "bucket_ts": minute}
+def standing_entries(writes: DataFrame) -> DataFrame:
+    """The last write of every key and field: a typed bucket, or else its text in the struct ``malformed``."""
+    speed_sum, vehicle_count = entries.entry_totals()
+    typed = {"bucket_ts": entries.entry_minute(), "speed_sum": speed_sum, "vehicle_count": vehicle_count}
+    # An entry that names no minute is told apart from others by its whole key and field.
+    has_minute, whole_key = F.isnotnull("bucket_ts"), F.to_json(F.array(*entries.ENTRY_KEY))
+    parsed = writes.withColumns(typed).select(
+        F.when(has_minute, entries.entry_monitor()).otherwise(whole_key).alias("monitor_id"),
+        *typed,
+        "write_id",
+        F.when(~has_minute | F.isnull("speed_sum"), F.struct(*entries.ENTRY_KEY, "hash_value")).alias("malformed"),
     )
-    return last_malformed.join(never_broadcast(buckets), list(BUCKET_KEY), "left_anti").drop(*BUCKET_KEY)
+    return last_per_key(parsed, BUCKET_KEY, "write_id").withColumn("avg_speed", average_speed())
+
+
+def malformed_entries(standing: DataFrame) -> DataFrame:
+    """Those of the :func:`standing_entries` that are not well-formed, with a ``reason``."""
+    texts = standing.where("malformed IS NOT NULL").select("malformed.*", "write_id")
+    return texts.withColumn("reason", entries.bucket_defect())
 
 
 def pack_hashes(buckets: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from jamcast.functions.clock import minute_from_text, minute_text, parse_minute
 from jamcast.functions.entries import bucket_entry
 from jamcast.functions.spans import Span, spans_of
 from jamcast.functions.speeds import class_verdict, speed_class
+from jamcast.jobs.archive import import_store
 from jamcast.operators import buckets
 from jamcast.sources import schemas
+from jamcast.sources.files import read_output
 from tests.compare import assert_rows, select
 from tests.tables import at, bucket_writes, frame, minutes
 
@@ -67,9 +69,10 @@ def test_the_last_write_replaces_and_a_malformed_one_leaves_no_bucket(spark):
     assert_rows(current.select(*bucket_entry()), [("20240603_00_3 ", "0901", "90_3")])
 
 
-def test_standing_entries_are_either_buckets_or_malformed(spark, awkward_dir):
+def test_standing_entries_are_either_buckets_or_malformed(spark, awkward_dir, tmp_path):
     writes = spark.read.parquet(f"{awkward_dir}/bucket_writes.parquet")
-    malformed = buckets.malformed_entries(writes, buckets.current_buckets(writes))
+    import_store(writes, f"{tmp_path}/table", f"{tmp_path}/quarantine")
+    malformed = read_output(spark, f"{tmp_path}/quarantine")
     expected = select(awkward_dir, "SELECT write_id FROM standing_buckets WHERE avg_speed IS NULL")
     assert_rows(malformed.select("write_id"), expected)
     assert_rows(malformed.select("reason").distinct(), [("bad_key",), ("bad_field",), ("bad_value",)])
