@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.llm import contamination, main_text, mixing, passages, quality, secret_scan, similarity, tokens, urls
+from jamcast.llm.fingerprints import learn_lexicon, with_fingerprint
 from jamcast.llm.spans import total_length
 from jamcast.llm.texts import utf8
 from jamcast.sources.folders import new_workspace
@@ -35,6 +36,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's signatures over the corpus's own lexicon."""
+    docs = _texts(spark, data_dir)
+    return with_fingerprint(docs, learn_lexicon(docs)).drop("text")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a model's context."""
     return tokens.with_token_count(_texts(spark, data_dir), TOKENIZER).select(

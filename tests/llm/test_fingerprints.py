@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from jamcast.llm import fingerprints, queries
+from jamcast.llm.__main__ import main
 from jamcast.llm.words import plain_words
+from jamcast.sources.files import read_output
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import DOCUMENTS, by_id, texts
 
@@ -57,3 +59,9 @@ def test_an_empty_corpus_has_an_empty_lexicon_that_still_signs(spark, empty_corp
     assert fingerprints.with_fingerprint(docs, lexicon).isEmpty()
     signed = by_id(fingerprints.with_fingerprint(texts(spark, ["a b", "b a", "c"]), lexicon), "fingerprint")
     assert signed[0] == signed[1] != signed[2]
+
+
+def test_the_command_line_writes_a_fingerprint_for_every_row(spark, odd_corpus, tmp_path):
+    main(["document_fingerprints", "--data", odd_corpus, "--output", str(tmp_path)])
+    written = read_output(spark, str(tmp_path))
+    assert written.where(f"size(fingerprint) = {fingerprints.N_SUBSETS}").count() == len(DOCUMENTS)
