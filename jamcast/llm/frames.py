@@ -1,6 +1,6 @@
 """Staging intermediate results, and joining them back to rows whose columns may have any names."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.llm.bloom import split_by_filter
@@ -18,6 +18,14 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk space of shuffles whose results have been staged.
+
+    Spark drops a shuffle's files only after a garbage collection, which may otherwise be half an hour away.
+    """
+    spark._jvm.System.gc()
+
+
 def attach(
     rows: DataFrame,
     key: Column,
@@ -49,11 +57,13 @@ def attach(
 
 
 def keep_once(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One of the ``rows`` for each value of ``key`` that ``wanted`` has in its column of that name."""
+    """One of the ``rows`` for each value of the struct ``key`` that ``wanted`` has in its column of that name."""
+    # A join on the struct itself would cast it, after which Spark would shuffle again to drop the duplicates.
+    fields = wanted.select("key.*")
     neutral = [f"own_{place}" for place in range(len(rows.columns))]
-    keyed = rows.select("*", key).toDF(*neutral, "key")
-    kept = keyed.join(never_broadcast(wanted), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).drop("key").toDF(*rows.columns)
+    keyed = rows.select("*", key).toDF(*neutral, "key").select(*neutral, "key.*")
+    kept = keyed.join(never_broadcast(fields), fields.columns, "left_semi").dropDuplicates(fields.columns)
+    return kept.select(*neutral).toDF(*rows.columns)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

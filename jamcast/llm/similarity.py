@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.llm.frames import attach, keep_once, staged
+from jamcast.llm.frames import attach, keep_once, release_shuffles, staged
 from jamcast.llm.shingles import BITMAP_WORDS, ShingleSets, shingle_sets, text_count
 from jamcast.llm.texts import content_address, document_key
 from jamcast.llm.words import Ragged
@@ -278,4 +278,6 @@ def drop_near_duplicates(
     """Of each group of :func:`with_group`, one row with the lowest id, even if that row is repeated."""
     key = document_key(id_column, text)
     keyed = docs.select(key, id_column, text).toDF("key", "doc_id", "text")
-    return keep_once(docs, key, staged(with_group(keyed, **options).where("group.is_first").select("key")))
+    firsts = staged(with_group(keyed, **options).where("group.is_first").select("key"))
+    release_shuffles(docs.sparkSession)
+    return keep_once(docs, key, firsts)
