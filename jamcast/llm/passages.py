@@ -7,23 +7,29 @@ stands and whatever was inserted before it. Chunks are then deduplicated by dige
 In a large corpus nearly every short phrase occurs twice. A chunk therefore runs on to the first cut
 that gives it a minimum length, and equal digests prove that so long a passage was repeated. One
 such chunk starts at every cut, so that two copies fall into step at their first common cut.
+
+The chunks travel without their text, as one row of arrays from each batch of documents to each bucket
+of digests. A batch settles its own repeats first, so a passage that most documents have does not
+pile up in one bucket.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from jamcast.llm.frames import attach, unused_name
+from jamcast.llm.frames import attach, staged, unused_name
 from jamcast.llm.spans import merged_spans, replace_spans
-from jamcast.llm.texts import DOCUMENT_KEY, document_key, slices, utf8
-from jamcast.llm.words import run_starts, scramble
+from jamcast.llm.texts import document_key, slices, utf8
+from jamcast.llm.words import Ragged, run_starts, scramble
 from jamcast.operators.skew import never_broadcast
-from jamcast.parallel import ship_by_value
+from jamcast.parallel import ship_by_value, shuffle_partitions
 
 ship_by_value(__name__)
 
@@ -31,9 +37,17 @@ MIN_BYTES = 128
 # The hash has forgotten a byte after this many more, and every stretch of NEIGHBOURHOOD bytes has a cut.
 GEAR_BYTES = 16
 NEIGHBOURHOOD = 64
+# There is a bucket, of about a million chunks, for every so many bytes of text.
+BYTES_PER_BUCKET = 32 << 20
 
 _GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
-_CHUNKS = f"key {DOCUMENT_KEY}, start INT, end INT, digest BIGINT, more_digest INT, is_repeat BOOLEAN"
+
+# What is known of a chunk: that it stands nowhere else so far, that it is the first of several, or a later one.
+_ALONE, _FIRST, _REPEAT = range(3)
+_CHUNK = np.dtype(
+    [("digest", "i8"), ("id", "i8"), ("version", "i4"), ("start", "i4"), ("length", "i4"), ("state", "i1")]
+)
+_SQL_TYPES = {name: {1: "TINYINT", 4: "INT", 8: "BIGINT"}[_CHUNK[name].itemsize] for name in _CHUNK.names}
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -98,49 +112,66 @@ def chunk(texts: list[bytes], min_bytes: int) -> tuple[np.ndarray, np.ndarray, n
     return rows, starts - text_starts[rows], ends - text_starts[rows], np.frombuffer(digests, np.int64).reshape(-1, 2)
 
 
-def _combine_in_batch(chunks: pa.RecordBatch) -> pa.RecordBatch:
-    """Set ``is_repeat`` for chunks that occur again within the batch: false for the first, true for the others.
+def _mark_equals(chunks: np.ndarray, buckets: np.ndarray) -> None:
+    """Raise the ``state`` of the chunks that share their bucket and digest with one from another place."""
+    by_digest = np.argsort(chunks["digest"])
+    as_previous = ~run_starts(chunks["digest"][by_digest])
+    rows = by_digest[as_previous | np.roll(as_previous, -1)]
+    keys = np.array([buckets[rows], *(chunks[name][rows] for name in ("digest", "id", "version", "start"))])
+    in_order = np.lexsort(keys[::-1])
+    rows, changes = rows[in_order], np.array([run_starts(key) for key in keys[:, in_order]])
 
-    The others get digests of their own. Only one chunk per batch then goes on to meet its equals, so a
-    passage that most documents have does not pile up in one task.
-    """
-    digests, is_repeat = chunks["digest"].to_numpy().copy(), np.zeros(len(chunks), bool)
-    by_digest = np.argsort(digests)
-    same_as_previous = ~run_starts(digests[by_digest])
-    twins = by_digest[same_as_previous | np.roll(same_as_previous, -1)]
-
-    places = pa.table(chunks.take(twins)).flatten().append_column("row", pa.array(twins))
-    order = [(name, "ascending") for name in ("digest", "more_digest", "key.id", "key.version", "start")]
-    places = places.sort_by(order, null_placement="at_start")
-    changes = [run_starts(places[name].cast(pa.int64()).fill_null(-(2**63)).to_numpy()) for name, _ in order]
-    is_first, n_places = changes[0] | changes[1], np.cumsum(np.any(changes, axis=0))
+    is_first, place = changes[:2].any(axis=0), np.cumsum(changes.any(axis=0))
     group = np.cumsum(is_first) - 1
-    later = n_places > n_places[is_first][group]
-
-    rows, undecided = places["row"].to_numpy(), np.ones(len(chunks), bool)
-    is_repeat[rows[later]] = True
-    undecided[rows[np.bincount(group, later)[group] > 0]] = False
-    digests[is_repeat] += np.flatnonzero(is_repeat) + 1
-    spread = chunks.set_column(chunks.column_names.index("digest"), "digest", pa.array(digests))
-    return spread.append_column("is_repeat", pa.array(is_repeat, mask=undecided))
+    is_later = place > place[is_first][group]
+    found = np.select([is_later, np.bincount(group, is_later)[group] > 0], [_REPEAT, _FIRST], _ALONE)
+    chunks["state"][rows] = np.maximum(chunks["state"][rows], found)
+
+
+def _chunk_batch(batch: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The chunks of a batch of documents, and the other half of their digests."""
+    ids, versions = (field.to_numpy() for field in batch["key"].flatten())
+    parts, halves = [], []
+    for first, texts in slices(batch["data"]):
+        rows, starts, ends, digests = chunk(texts, min_bytes)
+        rows, states = first + rows, np.full(len(rows), _ALONE)
+        columns = digests[:, 0], ids[rows], versions[rows], starts, ends - starts, states
+        parts.append(np.rec.fromarrays(columns, _CHUNK))
+        halves.append(digests[:, 1])
+    return np.concatenate(parts), np.concatenate(halves)
+
+
+def _send_chunks(min_bytes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each batch and bucket. Chunks that are known repeats need not meet their equals, and are scattered."""
+    for batch in filter(len, batches):
+        chunks, buckets = _chunk_batch(batch, min_bytes)
+        _mark_equals(chunks, buckets)
+        buckets = (buckets + np.arange(len(chunks)) * (chunks["state"] == _REPEAT)) % n_buckets
+        in_order = np.argsort(buckets, kind="stable")
+        starts = np.flatnonzero(run_starts(buckets[in_order]))
+        lists = (Ragged(chunks[name][in_order], np.append(starts, len(chunks))).to_arrow() for name in _CHUNK.names)
+        yield pa.record_batch([buckets[in_order[starts]], *lists], ["bucket", *_CHUNK.names])
 
 
-def _chunk_batches(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        parts = []
-        for first, texts in slices(batch["data"]):
-            rows, starts, ends, digests = chunk(texts, min_bytes)
-            places = {"key": batch["key"].take(first + rows), "start": np.int32(starts), "end": np.int32(ends)}
-            parts.append(pa.record_batch({**places, "digest": digests[:, 0], "more_digest": np.int32(digests[:, 1])}))
-        yield from pa.table(_combine_in_batch(pa.concat_batches(parts))).to_batches(max_chunksize=100_000)
+def _shared_chunks(bucket: pa.Table) -> pa.Table:
+    chunks = np.rec.fromarrays([pc.list_flatten(bucket[name]).to_numpy() for name in _CHUNK.names], _CHUNK)
+    _mark_equals(chunks, np.zeros(len(chunks), np.int8))
+    shared = chunks[chunks["state"] != _ALONE]
+    return pa.table({name: shared[name].copy() for name in _CHUNK.names})
 
 
 def _spans_where(condition: Column) -> Column:
-    return merged_spans(*(F.collect_list(F.when(condition, F.col(edge))) for edge in ("start", "end")))
+    spans = F.collect_list(F.when(condition, F.expr("struct(start, start + length AS `end`)")))
+    return merged_spans(spans.start, spans.end)
 
 
 def with_repeats(
-    docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", min_bytes: int = MIN_BYTES, output: str = "repeats"
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text: str = "text",
+    min_bytes: int = MIN_BYTES,
+    output: str = "repeats",
 ) -> DataFrame:
     """Add the struct ``output`` with two arrays of byte spans, or null if the document repeats nothing.
 
@@ -149,19 +180,23 @@ def with_repeats(
     the earliest. A passage shorter than ``min_bytes`` is never marked. One longer by 160 bytes is, except
     for a few words at its ends. Spans do not split characters, nor words of up to 15 bytes.
 
-    Ids are whole numbers, and a null id comes first. Rows with the same id and text are one document and
-    do not repeat each other; rows with the same id and different texts are different documents.
+    A null id comes first, and ids that are not whole numbers go by their hash. Rows with the same id and
+    text are one document and do not repeat each other; with different texts, they are different documents.
+    A null or empty text repeats nothing.
     """
     key = document_key(id_column, text)
-    chunks = docs.select(key.alias("key"), utf8(text).alias("data")).mapInArrow(partial(_chunk_batches, min_bytes), _CHUNKS)
-    equals, place = Window.partitionBy("digest", "more_digest"), F.struct("key", "start")
+    corpus = docs.select(key.alias("key"), utf8(text).alias("data"))
+    total_bytes = corpus.agg(F.sum(F.length("data"))).first()[0] or 0
+    n_buckets = max(math.ceil(total_bytes / BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
+    lists = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in _SQL_TYPES.items())
     shared = (
-        chunks.withColumns({"first": F.min(place).over(equals), "last": F.max(place).over(equals)})
-        .where("is_repeat IS NOT NULL OR first != last")
-        .select("key", "start", "end", (F.col("is_repeat") | (place != F.col("first"))).alias("is_repeat"))
+        corpus.mapInArrow(partial(_send_chunks, min_bytes, n_buckets), f"bucket BIGINT, {lists}")
+        .groupBy("bucket")
+        .applyInArrow(_shared_chunks, ", ".join(map(" ".join, _SQL_TYPES.items())))
+        .groupBy(F.struct("id", "version").alias("key"))
     )
-    spans = F.struct(_spans_where(F.lit(True)).alias("shared"), _spans_where(F.col("is_repeat")).alias("redundant"))
-    return attach(docs, key, never_broadcast(shared.groupBy("key").agg(spans.alias(output))))
+    spans = _spans_where(F.lit(True)).alias("shared"), _spans_where(F.col("state") == _REPEAT).alias("redundant")
+    return attach(docs, key, never_broadcast(staged(shared.agg(F.struct(*spans).alias(output)))), sparse=True)
 
 
 def without_repeats(text: str, repeats: str) -> Column:
