@@ -67,9 +67,9 @@ def _n_cells() -> Column:
     return F.ceil(text_count("token") / CELL_SIZE)
 
 
-def _draw(wave: float) -> Column:
+def _draw(seed: float) -> Column:
     """A random number between 0 and 1 for each set, the same for all its tokens."""
-    return F.xxhash64("node", F.lit(wave)) / 2.0**64 + 0.5
+    return F.xxhash64("node", F.lit(seed)) / 2.0**64 + 0.5
 
 
 def _filtered(pairs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -91,8 +91,13 @@ def _filtered(pairs: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _first_candidates(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share a token and a cell. A rare token has only one cell, and is thereby done with."""
-    dealt = postings.withColumn("cell", F.floor(_draw(0) * _n_cells()) % _n_cells())
+    """The pairs that share a token and a cell. A rare token has only one cell, and is thereby done with.
+
+    The sets of any other token are dealt out twice, so that the links of one cell connect to those of many others.
+    """
+    first, second = (F.floor(_draw(deal) * _n_cells()) % _n_cells() for deal in (-1, -2))
+    cells = F.when(_n_cells() > 1, F.array(first, _n_cells() + second)).otherwise(F.array(first))
+    dealt = postings.withColumn("cell", F.explode(cells))
     pairs = dealt.alias("x").join(never_broadcast(dealt.alias("y")), ["token", "cell"])
     return _filtered(pairs.where("x.node < y.node"), threshold)
 

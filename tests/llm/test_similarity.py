@@ -83,7 +83,8 @@ def test_a_large_group_needs_only_a_few_verifications_per_document(spark, monkey
 
     monkeypatch.setattr(similarity, "_verify", counting)
     copies = [f"{reworded(prose('template', 200), [n % 200])} copy{n}" for n in range(2000)]
-    assert_rows(similarity.drop_near_duplicates(texts(spark, copies)), [(0, copies[0])])
+    copies += [f"{prose('form', 200)} copy{n}" for n in range(2000)]
+    assert_rows(similarity.drop_near_duplicates(texts(spark, copies)), [(0, copies[0]), (2000, copies[2000])])
     assert len(set(verified)) == len(verified) < 30 * len(copies)
 
 
