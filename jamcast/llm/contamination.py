@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
 Aligning every document with every item is out of the question, so they are first joined on *seeds*:
-the items' rare word trigrams. Around the places where an item's seeds gather in a document, the
-Smith-Waterman algorithm then finds the best local alignment, which bridges replaced, dropped and
-added words.
+the items' word trigrams. Around the places where a document has an item's seeds, the Smith-Waterman
+algorithm then finds the best local alignment, which bridges replaced, dropped and added words. A
+trigram is a seed however many documents have it, so no verdict depends on the rest of the corpus.
 
 Neither the benchmark nor the corpus has to fit anywhere. Tasks hold only Bloom filters of bounded
 size, which keep nearly all trigrams and texts of the corpus out of the joins.
@@ -21,15 +21,13 @@ from pyspark.sql import functions as F
 from jamcast.llm.bloom import filter_for_tasks, passes
 from jamcast.llm.frames import attach, staged, unused_name
 from jamcast.llm.texts import DOCUMENT_KEY, document_key, per_row, per_slice, slices, utf8
-from jamcast.llm.words import Ragged, ngrams, plain_words, tally
-from jamcast.operators.skew import hot_counts, never_broadcast, salted_join
+from jamcast.llm.words import Ragged, ngrams, plain_words
+from jamcast.operators.skew import never_broadcast, salted_join
 from jamcast.parallel import ship_by_value
 
 ship_by_value(__name__)
 
 SEED_WORDS = 3
-# A trigram is rare if no more than this share of the documents, or this many, have it.
-RARE_SHARE, RARE_DOCUMENTS = 1e-4, 10
 # A trigram of more items than this is part of their template, such as "which of the following".
 TEMPLATE_ITEMS = 20
 
@@ -45,13 +43,6 @@ def _grams(texts: list[bytes]) -> Ragged:
     return Ragged(grams.values.view(np.int64), grams.bounds)
 
 
-def _count_documents(bloom: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        each = (_grams(texts) for _, texts in slices(batch["data"]))
-        found = [grams.where(passes(grams.values, bloom.value)).distinct().values for grams in each]
-        yield pa.record_batch(list(tally(np.concatenate(found))), ["gram", "count"])
-
-
 def _find_hits(bloom: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         parts = []
@@ -72,54 +63,41 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return staged(distinct.withColumn("item", F.monotonically_increasing_id())).where("size(grams) > 0")
 
 
-def _seeds(items: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Each ``item`` with its seeds in ``gram``, and the ``count`` of documents that have them.
+def _seeds(items: DataFrame) -> DataFrame:
+    """Each ``item`` with its seeds in ``gram``, and in ``min_hits`` how many of them start an alignment.
 
-    An item that has leaked into many documents has no rare trigram left. So the third of its trigrams
-    whose words are the most unusual in the benchmark are seeds however many documents have them.
+    One is enough, unless the item has a template: a single chance word after that would complete a seed.
     """
-    places = items.select("item", F.posexplode(F.arrays_zip("words", "grams")))
-    places = places.selectExpr("item", "pos", "col.words AS word", "col.grams AS gram")
-    trigram = Window.partitionBy("item").orderBy("pos").rowsBetween(0, SEED_WORDS - 1)
-    grams = staged(
-        salted_join(places, places.groupBy("word").count(), ["word"], spread_by="item")
-        .select("item", "gram", F.sum(F.log("count")).over(trigram).alias("commonness"))
-        .where("gram IS NOT NULL")
-        .distinct()
-    )
-    count_documents = partial(_count_documents, filter_for_tasks(grams, "gram"))
-    in_corpus = corpus.select("data").mapInArrow(count_documents, "gram BIGINT, count BIGINT")
-    counts = (
-        in_corpus.unionByName(grams.select("gram", "item"), allowMissingColumns=True)
-        .groupBy("gram")
-        .agg(F.count("item").alias("n_items"), F.expr("coalesce(sum(count), 0) AS count"))
-    )
-    is_template = F.col("n_items") > TEMPLATE_ITEMS
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy("n_items", "commonness", "gram"))
-    is_rare = F.col("count") <= max(RARE_DOCUMENTS, RARE_SHARE * corpus.count())
+    grams = items.select("item", F.explode("grams").alias("gram"))
+    counts = grams.distinct().groupBy("gram").agg(F.count("*").alias("n_items"))
+    own = Window.partitionBy("item")
+    is_template = (F.col("n_items") > TEMPLATE_ITEMS) & (F.rank().over(own.orderBy("n_items", "gram")) > 1)
+    n_seeds = F.count_if(~F.col("is_template")).over(own)
     return staged(
         salted_join(grams, counts, ["gram"], spread_by="item")
-        .withColumn("rank", rank)
-        .where((F.col("rank") == 0) | (~is_template & (is_rare | (F.col("rank") <= 1 / 3))))
-        .select("gram", "item", "count", F.count("*").over(Window.partitionBy("item")).alias("n_seeds"))
+        .withColumn("is_template", is_template)
+        .withColumn("min_hits", F.when(F.bool_or("is_template").over(own) & (n_seeds > 1), 2).otherwise(1))
+        .where("NOT is_template")
+        .select("gram", "item", "min_hits")
+        .distinct()
     )
 
 
 def _candidates(items: DataFrame, corpus: DataFrame, output: str) -> DataFrame:
-    """For each document ``key`` the items of which it has two seeds, or the only one, and the ``places`` of those."""
-    seeds = _seeds(items, corpus)
+    """For each document ``key`` the items of which it has enough seeds, and the ``places`` of those."""
+    seeds = _seeds(items)
     find_hits = partial(_find_hits, filter_for_tasks(seeds, "gram"))
-    hits = corpus.mapInArrow(find_hits, f"key {DOCUMENT_KEY}, gram BIGINT, place INT")
+    hits = staged(corpus.mapInArrow(find_hits, f"key {DOCUMENT_KEY}, gram BIGINT, place INT"))
     pairs = staged(
-        salted_join(hits, seeds, ["gram"], spread_by="key", hot=hot_counts(seeds.select("gram", "count").distinct()))
-        .groupBy("key", "item", "n_seeds")
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .where("size(places) >= least(2, n_seeds)")
+        salted_join(hits, seeds, ["gram"], spread_by="key")
+        .groupBy("key", "item", "min_hits")
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
+        .where("size(places) >= min_hits")
     )
     return staged(
         salted_join(pairs, items.drop("grams"), ["item"], spread_by="key")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("item_id", "words", "places")).alias(output))
+        .agg(F.collect_list(F.struct("item_id", "words", "needed", "places")).alias(output))
     )
 
 
@@ -142,8 +120,16 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, end - _best_cell(item[:item_end][::-1], passage[:end][::-1])[2], end
 
 
+def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: that of the passage's best stretch, if each word that the item has matched."""
+    known = np.sort(item)
+    in_item = known.searchsorted(passage, "right") > known.searchsorted(passage)
+    totals = np.append(0, np.where(in_item, MATCH, -PENALTY).cumsum())
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def _align_candidates(text: bytes | None, candidates: list[dict] | None) -> list[tuple[float, int, int]] | None:
-    """Each candidate's best alignment over all passages around its seeds."""
+    """Each candidate's best alignment over the passages around its seeds that could be worth the words it needs."""
     if not candidates:
         return None
     words, alignments = plain_words([text]).values.view(np.int64), []
@@ -153,7 +139,10 @@ def _align_candidates(text: bytes | None, candidates: list[dict] | None) -> list
         reach = len(item) * (MATCH + PENALTY) // PENALTY
         for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
             first = max(0, near[0] - reach)
-            score, start, end = align(item, words[first : near[-1] + reach])
+            passage = words[first : near[-1] + reach]
+            if score_ceiling(item, passage) < MATCH * candidate["needed"]:
+                continue
+            score, start, end = align(item, passage)
             if score / MATCH > best[0]:
                 best = score / MATCH, first + start, first + end
         alignments.append(best)
@@ -180,20 +169,21 @@ def with_leaks(
 
     A null or empty document has no leaks. Ids may be null or repeated: every row is judged by its own
     text. Items with the same words count as the one with the lowest id. Null items, and
-    those of fewer than three words, are never found.
+    those of fewer than three words, are never found. Nor is a copy that keeps no three words in a row.
     """
     key = document_key(id_column, text)
     corpus = docs.select(key.alias("key"), utf8(text).alias("data"))
-    joined = attach(docs, key, never_broadcast(_candidates(_items(benchmark), corpus, output)), sparse=True)
+    needed = F.least(F.size("words"), F.lit(enough_words), F.greatest(F.lit(min_words), min_share * F.size("words")))
+    items = _items(benchmark).withColumn("needed", needed)
+    joined = attach(docs, key, never_broadcast(_candidates(items, corpus, output)), sparse=True)
     candidates = F.col(output)
     alignments = per_row(_align_candidates, _ALIGNMENTS)(F.when(candidates.isNotNull(), utf8(text)), candidates)
 
     def leak(candidate: Column, alignment: Column) -> Column:
-        n_words = F.size(candidate.words)
-        needed = F.least(n_words, F.lit(enough_words), F.greatest(F.lit(min_words), min_share * n_words))
-        score = alignment.words / n_words
+        score = alignment.words / F.size(candidate.words)
         fields = {"score": score, "item_id": candidate.item_id, "start": alignment.start, "end": alignment.end}
-        return F.when(alignment.words >= needed, F.struct(*(value.alias(name) for name, value in fields.items())))
+        found = F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.when(alignment.words >= candidate.needed, found)
 
     leaks = F.sort_array(F.array_compact(F.zip_with(candidates, alignments, leak)), asc=False)
     return joined.withColumn(output, F.coalesce(leaks, F.array()))

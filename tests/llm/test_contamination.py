@@ -65,3 +65,28 @@ def test_edited_copies_are_found_and_templates_and_shuffles_are_not(spark):
     assert [[leak["item_id"] for leak in leaks[n]] for n in range(len(planted))] == [ids for _, ids in planted]
     assert leaks[0] == [{"score": 1.0, "item_id": 1, "start": 50, "end": 90}]
     assert leaks[1][0]["score"] == pytest.approx((30 - 9 / 2) / 40)
+
+
+def test_a_copy_gets_the_same_verdict_in_one_document_and_in_a_thousand(spark):
+    # Made up for the test: items, and copies of them that are edited, halved, or left with a single trigram.
+    items = [" ".join(f"item{n}word{place}" for place in range(24)) for n in range(12)]
+    edits = (
+        lambda text: reworded(text, range(3, 24, 4)),
+        lambda text: " ".join(text.split()[:12]),
+        lambda text: reworded(text, range(3, 24, 3)),
+    )
+    copies = [edits[n % 3](item) for n, item in enumerate(items)]
+    benchmark = texts(spark, items).toDF("item_id", "text")
+
+    def n_found(n_documents):
+        docs = texts(spark, [f"page{n} {copy}" for n, copy in enumerate(copies * n_documents)])
+        leaks = by_id(contamination.with_leaks(docs, benchmark), "leaks")
+        return sum([leak["item_id"] for leak in found] == [n % 12] for n, found in leaks.items())
+
+    assert (n_found(1), n_found(1000)) == (12, 12_000)
+
+
+@settings(database=None, deadline=None)
+@given(_WORDS, _WORDS)
+def test_no_alignment_scores_above_its_ceiling(item, passage):
+    assert contamination.score_ceiling(np.array(item), np.array(passage)) >= _textbook_score(item, passage)
