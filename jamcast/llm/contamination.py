@@ -28,8 +28,10 @@ from jamcast.parallel import ship_by_value
 ship_by_value(__name__)
 
 SEED_WORDS = 3
-# A trigram of more items than this is part of their template, such as "which of the following".
+# Text that more items than this share is their template, such as "which of the following", but only if it is short:
+# under this many words, and under this share of the item. Longer text, such as a reading passage, is their content.
 TEMPLATE_ITEMS = 20
+TEMPLATE_WORDS, TEMPLATE_SHARE = 40, 0.8
 
 # What a matching word adds to an alignment, and what a replaced, dropped or added one takes away.
 MATCH, PENALTY = 2, 1
@@ -68,10 +70,13 @@ def _seeds(items: DataFrame) -> DataFrame:
 
     One is enough, unless the item has a template: a single chance word after that would complete a seed.
     """
-    grams = items.select("item", F.explode("grams").alias("gram"))
+    grams = items.select("item", F.size("words").alias("n_words"), F.explode("grams").alias("gram"))
     counts = grams.distinct().groupBy("gram").agg(F.count("*").alias("n_items"))
     own = Window.partitionBy("item")
-    is_template = (F.col("n_items") > TEMPLATE_ITEMS) & (F.rank().over(own.orderBy("n_items", "gram")) > 1)
+    # Only text that is shared at least as widely adds to the length, so an instruction before a passage stays short.
+    shared_words = F.count("*").over(own.orderBy(F.desc("n_items"))) + SEED_WORDS - 1
+    is_short = (shared_words < TEMPLATE_WORDS) & (shared_words < TEMPLATE_SHARE * F.col("n_words"))
+    is_template = (F.col("n_items") > TEMPLATE_ITEMS) & is_short
     n_seeds = F.count_if(~F.col("is_template")).over(own)
     return staged(
         salted_join(grams, counts, ["gram"], spread_by="item")

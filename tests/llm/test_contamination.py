@@ -90,3 +90,18 @@ def test_a_copy_gets_the_same_verdict_in_one_document_and_in_a_thousand(spark):
 @given(_WORDS, _WORDS)
 def test_no_alignment_scores_above_its_ceiling(item, passage):
     assert contamination.score_ceiling(np.array(item), np.array(passage)) >= _textbook_score(item, passage)
+
+
+def test_a_passage_is_found_however_many_questions_and_documents_share_it(spark):
+    # Made up for the test: one instruction, reading passages with 20, 21 and 60 questions, and copies of the passages.
+    instruction, passages = prose("instruction", 25), {size: prose(("passage", size), 200) for size in (20, 21, 60)}
+    ids = {size: list(range(100 * size, 101 * size)) for size in passages}
+    items = {n: f"{instruction} {passages[size]} {prose(n, 12)}" for size in passages for n in ids[size]}
+    planted = [(instruction, [])]
+    for size, passage in passages.items():
+        copies = [*[passage] * 12, reworded(passage, range(3, 200, 4)), " ".join(passage.split()[90:115])]
+        planted += [(copy, ids[size]) for copy in copies]
+    docs = texts(spark, [f"page{n} {text}" for n, (text, _) in enumerate(planted)])
+    leaks = by_id(contamination.with_leaks(docs, texts(spark, items).toDF("item_id", "text")), "leaks")
+    n_right = sum(sorted(leak["item_id"] for leak in leaks[n]) == held for n, (_, held) in enumerate(planted))
+    assert n_right == len(planted)
