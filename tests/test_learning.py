@@ -365,9 +365,18 @@ def test_discovery_grows_in_proportion_to_a_crowd_that_shares_one_pattern(spark)
     assert len(best & many) >= 0.95 * len(best)
 
 
-def test_a_crowd_too_large_for_a_cell_is_split_by_how_its_monitors_deviate(spark, monkeypatch):
+def test_a_crowd_too_large_for_a_cell_keeps_the_monitors_that_deviate_alike(spark, monkeypatch):
     monkeypatch.setattr(crowds, "MONITORS_PER_CELL", 32)
     speeds = _rush_hour(400)
     speeds[:100, 1:] = speeds[300:, :-1] + np.random.default_rng(4).normal(0, 2, (100, 179))
     planted = {(target, target + 300) for target in range(100)}
     assert len(planted & _candidates(spark, speeds, 100)) >= 90
+
+
+def test_the_best_monitors_are_found_in_a_large_crowd_that_differs_only_by_noise(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "MONITORS_PER_CELL", 16)
+    speeds = _rush_hour(400)
+    correlations = np.corrcoef(speeds[:50, 1:], speeds[:, :-1])[:50, 50:] - np.eye(50, 400)
+    best = {(target, monitor) for target, row in enumerate(correlations) for monitor in np.argsort(-row)[:4]}
+    n_found = len(best & _candidates(spark, speeds, 50))
+    assert n_found >= 0.99 * 4 * 50
