@@ -85,6 +85,14 @@ def _convolve(tables: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return responses
 
 
+def _strongest(tables: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each chunk's strongest response to each filter, and its place. Only a few chunks' responses are held at once."""
+    groups = np.split(symbols, range(_CHUNKS_AT_ONCE, symbols.shape[1], _CHUNKS_AT_ONCE), axis=1)
+    responses = (_convolve(tables, group) for group in groups)
+    peaks, places = zip(*((some.max(axis=0), some.argmax(axis=0)) for some in responses))
+    return np.vstack(peaks), np.vstack(places)
+
+
 def _combine(network: Network, peaks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From the chunks' strongest responses: their descriptions, each text's mean of them, and its probability."""
     described = np.tanh(peaks @ network.hidden + network.hidden_bias)
@@ -108,8 +116,7 @@ def probabilities(network: Network, tables: np.ndarray, texts: Sequence[bytes])
 def gradient(network: Network, examples: Sequence[np.ndarray], labels: np.ndarray) -> Network:
     """The gradient of the mean cross-entropy over examples, each given as its marked chunks."""
     symbols, counts = np.hstack(examples), np.array([example.shape[1] for example in examples])
-    responses = _convolve(lookup_tables(network), symbols)
-    peaks, places = responses.max(axis=0), responses.argmax(axis=0)
+    peaks, places = _strongest(lookup_tables(network), symbols)
     described, means, outputs = _combine(network, peaks, counts)
 
     at_output = (outputs - labels) / len(labels)
@@ -126,7 +133,7 @@ def gradient(network: Network, examples: Sequence[np.ndarray], labels: np.ndarra
 def fit(
     examples: Sequence[np.ndarray], labels: np.ndarray, *, steps: int, seed: int, batch: int = 32, rate: float = 0.02
 ) -> Network:
-    """Train with Adam and weight decay, on examples that are each given as some of their chunks."""
+    """Train with Adam and weight decay, on examples that are each given as their chunks."""
     random, examples = np.random.default_rng(seed), [marked(chunks) for chunks in examples]
     network = Network(
         filters=random.normal(0, 0.1, (FILTER_BYTES, _TRAITS.shape[1], N_FILTERS)),

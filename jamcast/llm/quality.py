@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.functions.columns import ColumnLike
-from jamcast.llm.byte_network import CHUNK_BYTES, Network, cut, fit, lookup_tables, probabilities
-from jamcast.llm.texts import per_row, per_slice, utf8
+from jamcast.llm.byte_network import Network, cut, fit, lookup_tables, probabilities
+from jamcast.llm.texts import per_slice, utf8
 from jamcast.parallel import ship_by_value
 
 ship_by_value(__name__)
@@ -35,12 +35,6 @@ class QualityModel:
         return per_slice(lambda texts: probabilities(network, tables, texts), "DOUBLE")(text)
 
 
-def _spread_chunks(text: bytes, limit: int) -> bytes:
-    """A text's chunks or, if it has more than ``limit``, that many from evenly spaced places."""
-    chunks, _ = cut([text])
-    return chunks[np.linspace(0, len(chunks) - 1, min(limit, len(chunks))).round().astype(int)].tobytes()
-
-
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -49,15 +43,13 @@ def train_quality_model(
     text: str = "text",
     label: str = "quality",
     max_examples: int = 4096,
-    max_chunks: int = 8,
     steps: int = 200,
     seed: int = 1,
 ) -> QualityModel:
     """Learn which texts have the ``label`` 1. Only the text is an input; the ids merely pair it with its label.
 
-    The sample is the ``max_examples`` labelled documents whose ids hash lowest, each as at most
-    ``max_chunks`` chunks of 256 bytes: 8 MB with the defaults, whatever the corpus. The same rows in any
-    order give the same model.
+    The sample is the ``max_examples`` labelled documents whose ids hash lowest, whatever the size of
+    the corpus. Each is learned from whole, just as it is scored. The same rows in any order give the same model.
 
     Rows with a null id and labels other than 0 and 1 are ignored. A document with several labels
     counts with their mean, and a repeated row counts once. If all labels agree, every text gets that
@@ -74,20 +66,18 @@ def train_quality_model(
         .orderBy(*in_order)
         .limit(max_examples)
     )
-    some_chunks = per_row(lambda data: _spread_chunks(data, max_chunks), "BINARY")
     sample = (
         docs.select(ids, utf8(text).alias("data"))
         .join(F.broadcast(chosen), "id")
-        .select("id", "label", some_chunks("data").alias("chunks"))
         .distinct()
-        .orderBy(*in_order, "chunks")
+        .orderBy(*in_order, "data")
         .limit(max_examples)
         .collect()
     )
     targets = np.array([row.label for row in sample])
     if len(set(targets)) < 2:
         return QualityModel(None, sample[0].label if sample else 1.0)
-    examples = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK_BYTES) for row in sample]
+    examples = [cut([bytes(row.data)])[0] for row in sample]
     return QualityModel(fit(examples, targets, steps=steps, seed=seed))
 
 

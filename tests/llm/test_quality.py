@@ -50,6 +50,16 @@ def test_without_both_labels_all_texts_fare_alike(spark, labels, n_kept):
     assert quality.keep_good(docs, model).count() == n_kept
 
 
+def test_the_fit_learns_from_every_part_of_a_long_text(spark):
+    # Made up for the test: texts of 36 chunks, and copies that are spoiled everywhere but in every fifth chunk.
+    stride, width = byte_network.STRIDE, byte_network.CHUNK_BYTES
+    good = [prose(seed, 2000).encode("ascii", "ignore").decode()[: 35 * stride + width] for seed in range(8)]
+    bad = ["".join(sign if n % (5 * stride) < width else "#" for n, sign in enumerate(text)) for text in good]
+    docs, labels = texts(spark, good + bad), [(n, int(n < 8)) for n in range(16)]
+    model = quality.train_quality_model(docs, frame(spark, "doc_id BIGINT, quality INT", labels))
+    assert sorted(row.doc_id for row in quality.keep_good(docs, model).collect()) == list(range(8))
+
+
 @pytest.fixture(scope="module")
 def examples():
     given = [prose(seed, 60) if seed % 5 else junk(seed) for seed in range(60)]
