@@ -10,6 +10,7 @@ from jamcast.functions.zones import UTC_ZONE
 from jamcast.jobs.publishing import save_and_register
 from jamcast.learning import pooled
 from jamcast.learning.hourly import PUBLISHED, evaluate_targets
+from jamcast.operators.buckets import current_buckets
 from jamcast.operators.examples import EXAMPLE_COLUMNS, SPLIT_SEED, TRAIN_PERCENT, holdout_side, report_lines
 from jamcast.operators.features import LOOKBACK, MINUTE_FRAME, Frame, labelled_examples, within_lookback
 from jamcast.operators.models import MIN_ACCURACY, versioned_path
@@ -80,16 +81,21 @@ def train_pooled(
     spark: SparkSession,
     locations: Locations,
     latest: datetime | None = None,
-    lookback: int = LOOKBACK,
+    lookback: int | None = LOOKBACK,
     *,
     zone: str = UTC_ZONE,
 ) -> None:
     """Fit one model for the whole network on the ``lookback`` minutes up to ``latest``, and publish it.
 
+    With a ``lookback`` of ``None``, it learns from the whole history up to ``latest``.
     Prediction falls back to it for targets without a model. Without examples, the earlier one stays.
     """
     stores = Stores(spark, locations, zone)
     latest = latest or stores.buckets.latest_minute() or EPOCH
-    buckets = stores.listed_buckets([MINUTE_FRAME.history(latest, lookback)])
-    examples = pooled.pooled_examples(buckets, stores.relations())
-    pooled.publish_model(within_lookback(examples, latest, lookback), locations.pooled_model)
+    if lookback is None:
+        buckets = current_buckets(stores.buckets.writes(), zone).where(F.col("bucket_ts") <= instant(latest))
+        examples = pooled.pooled_examples(buckets, stores.relations())
+    else:
+        buckets = stores.listed_buckets([MINUTE_FRAME.history(latest, lookback)])
+        examples = within_lookback(pooled.pooled_examples(buckets, stores.relations()), latest, lookback)
+    pooled.publish_model(examples, locations.pooled_model)

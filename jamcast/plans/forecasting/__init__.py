@@ -21,7 +21,7 @@ def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target's coming minute, from the network's pooled model where it has no usable one of its own."""
     data = Inputs(spark, data_dir)
     locations = data.locations("buckets", "models", "registry")
-    training.train_pooled(spark, locations)
+    training.train_pooled(spark, locations, lookback=None)
     return prediction.predict_with_fallback(spark, locations)
 
 

@@ -274,6 +274,14 @@ def test_the_pooled_model_stands_in_only_where_a_target_has_none(spark, tmp_path
     )
 
 
+def test_the_fallback_knows_a_jam_that_was_seen_only_hours_ago(spark, tmp_path):
+    # Early in the day, 35 was always followed by a jam. The last hour has no jam, and ends on its first 35.
+    speeds = {at("05:00"): [55, 55, 55, 35, 15] * 30, at("10:00"): [55] * 89 + [35]}
+    totals = [("road", start + minutes(n), speed, 1) for start, some in speeds.items() for n, speed in enumerate(some)]
+    data_dir = write_tables(tmp_path, bucket_writes=bucket_writes(totals), monitor_relations=[("road", ["road"])])
+    assert_rows(forecasting.forecast_with_fallback(spark, data_dir), [("road", at("11:30"), "pooled", 1, "congested")])
+
+
 def test_the_jam_warning_ranks_jams_above_clear_minutes(spark, data_dir, learnable):
     warnings = training.train_jam_warning(spark, data_dir)
     assert_rows(
