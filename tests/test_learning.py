@@ -2,12 +2,14 @@
 
 import calendar
 import hashlib
+import tracemalloc
 from collections import defaultdict
 from datetime import timedelta
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -388,3 +390,18 @@ def test_the_best_monitors_are_found_in_a_large_crowd_that_differs_only_by_noise
     best = {(target, monitor) for target, row in enumerate(correlations) for monitor in np.argsort(-row)[:4]}
     n_found = len(best & _candidates(spark, speeds, 50))
     assert n_found >= 0.99 * 4 * 50
+
+
+def test_the_memory_for_projecting_series_does_not_grow_with_the_batch():
+    def peak_bytes(n_series):
+        series = {"monitor_id": "a", "leads": True, "mean": 30.0, "blocks": [0], "speeds": np.arange(60.0)}
+        batch = pa.RecordBatch.from_pylist([series] * n_series)
+        tracemalloc.start()
+        try:
+            assert sum(map(len, discovery._project(iter([batch])))) == n_series
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few, many = peak_bytes(1000), peak_bytes(8000)
+    assert many < 1.5 * few and many < 8 << 20
