@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from jamcast import parallel
 from jamcast.jobs import archive
 from jamcast.operators.components import connected_components
 from jamcast.operators.series import as_of_join, look_back
@@ -13,8 +14,10 @@ from jamcast.operators.skew import hot_keys, salted, salted_join
 from jamcast.plans import evaluation, features, roads
 from jamcast.plans.catalog import all_queries, sql_definitions
 from jamcast.plans.inputs import Inputs
+from jamcast.sources.folders import input_bytes
+from jamcast.sources.stores import BucketStore
 from tests.compare import assert_rows, assert_same_table, rows_of, run_sql
-from tests.tables import at, frame, minutes
+from tests.tables import at, bucket_writes, frame, minutes, write_tables
 
 
 @pytest.fixture
@@ -141,3 +144,40 @@ def test_working_per_target_reuses_the_partitioning_of_the_examples(spark, awkwa
 
 def test_the_hourly_ranking_is_cut_before_its_shuffle(spark, awkward_dir, plan_of):
     assert "10, Partial" in plan_of(roads.worst_monitors_per_hour(spark, awkward_dir))
+
+
+@pytest.fixture
+def small_and_large(spark, tmp_path, monkeypatch):
+    """Two networks, of 100 and of 600 monitors, with a task's share of the input scaled down to match."""
+    monkeypatch.setattr(parallel, "INPUT_BYTES_PER_TASK", 8 << 10, raising=False)
+
+    def network(size):
+        totals = [(monitor, at("10:00") + minutes(n), 50, 1) for monitor in range(size) for n in range(30)]
+        return Inputs(spark, write_tables(tmp_path / str(size), bucket_writes=bucket_writes(totals)))
+
+    return network(100), network(600)
+
+
+def _assert_shares_do_not_grow(small, large, share):
+    few, many = ([n for _, n in rows_of(rows.groupBy(share).count())] for rows in (small, large))
+    assert (sum(few), sum(many)) == (3000, 18_000)
+    assert max(many) < 2 * max(few)
+
+
+def test_a_longer_write_log_is_resolved_by_more_tasks_and_not_by_larger_ones(small_and_large):
+    _assert_shares_do_not_grow(*(data.buckets for data in small_and_large), F.spark_partition_id())
+
+
+def test_a_longer_write_log_is_copied_by_more_tasks_and_not_by_larger_ones(spark, small_and_large):
+    def seeded(data):
+        BucketStore(spark, data.workspace, "America/New_York").seed_from_log(data.writes)
+        return spark.read.parquet(data.workspace)
+
+    _assert_shares_do_not_grow(*map(seeded, small_and_large), F.input_file_name())
+
+
+def test_input_is_measured_under_any_folder_name(spark, tmp_path):
+    folder = tmp_path / "100% of the roads"
+    writes = Inputs(spark, write_tables(folder)).writes
+    assert input_bytes(writes) == (folder / "bucket_writes.parquet").stat().st_size
+    assert input_bytes(spark.range(3)) == 0
