@@ -178,13 +178,14 @@ def stream_continuous_retraining(spark: SparkSession, data_dir: str, n_deliverie
     """
     data = _Replay(spark, data_dir)
     stores = Stores(spark, data.locations())
+    feed = data.deliveries(n_deliveries)
     run_concurrently(
         spark,
         lambda: stores.buckets.seed_from_log(data.writes),
         lambda: stores.models.seed(data.read("saved_models")),
         lambda: stores.registry.seed(data.read("model_registry")),
+        *(partial(feed.prepare, number) for number in range(len(feed))),
     )
-    feed = data.deliveries(n_deliveries)
     query = service.start_forecasting(feed.stream(), stores, data.output, _BRISK)
     with running(query):
         for number in range(len(feed)):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jamcast.functions.clock import DAY, MINUTE, shifted, utc_date
-from jamcast.functions.spans import Span, spans_of
+from jamcast.functions.spans import Span, spans_of, touch_many_hours
 from jamcast.functions.speeds import average_speed, speed_class, speed_verdict
 from jamcast.functions.zones import UTC_ZONE, wall_time, with_namesakes
 from jamcast.operators.buckets import (
@@ -86,7 +86,7 @@ def _merged(table: KeyedTable, increments: DataFrame, batch_id: int) -> Changes:
 
 
 def _write(table: KeyedTable, changes: Changes) -> None:
-    table.upsert(changes.totals, changes.batch_id, delete_where=~is_moving(), clustered=True)
+    table.upsert(changes.totals, changes.batch_id, delete_where=~is_moving(), clustered=touch_many_hours(changes.spans))
 
 
 def add_arrivals(table: KeyedTable, readings: DataFrame, batch_id: int) -> Changes:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jamcast.functions.clock import aggregate_times, instant
 from jamcast.sources.files import stream_table
-from jamcast.sources.folders import create_whole
+from jamcast.sources.folders import create_whole, exists, move
 from jamcast.streaming.runner import catch_up
 
 # Small row groups let many tasks share the decoding of one delivered file.
@@ -47,14 +47,22 @@ class Feed:
         """What has been and will be delivered."""
         return stream_table(self.rows.sparkSession, self.folder, self.rows.schema, max_batch_bytes=None)
 
-    def deliver(self, number: int) -> None:
-        """Let the rows between two cuts arrive, all at once."""
+    def prepare(self, number: int) -> str:
+        """The folder, unseen by the stream, that holds the rows between two cuts. It is written if need be."""
         start, end = [None, *self.cuts, None][number : number + 2]
         arrival = F.col(self.time_column)
         due = self.rows.where(arrival >= instant(start)) if start else self.rows
         due = due.where(arrival < instant(end)) if end else due
         writer = due.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        create_whole(due.sparkSession, f"{self.folder}/delivery-{number}", writer.parquet)
+        prepared = f"{self.folder}/_prepared-{number}"
+        create_whole(due.sparkSession, prepared, writer.parquet)
+        return prepared
+
+    def deliver(self, number: int) -> None:
+        """Let the rows between two cuts arrive, all at once."""
+        spark, delivered = self.rows.sparkSession, f"{self.folder}/delivery-{number}"
+        if not exists(spark, delivered):
+            move(spark, self.prepare(number), delivered)
 
     def deliver_to(self, query: StreamingQuery, number: int) -> None:
         """Deliver to a running query, and wait until it has taken the delivery."""

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jamcast import parallel
+from jamcast.functions.spans import Span
 from jamcast.jobs import archive
 from jamcast.operators.components import connected_components
 from jamcast.operators.series import as_of_join, look_back
@@ -16,8 +17,10 @@ from jamcast.plans.catalog import all_queries, sql_definitions
 from jamcast.plans.inputs import Inputs
 from jamcast.sources.folders import input_bytes
 from jamcast.sources.stores import BucketStore
+from jamcast.streaming.replay import Feed
+from jamcast.streaming.runner import DRAIN, start_batches, wait_for
 from tests.compare import assert_rows, assert_same_table, rows_of, run_sql
-from tests.tables import at, bucket_writes, frame, minutes, write_tables
+from tests.tables import at, bucket_frame, bucket_writes, frame, minutes, write_tables
 
 
 @pytest.fixture
@@ -181,3 +184,28 @@ def test_input_is_measured_under_any_folder_name(spark, tmp_path):
     writes = Inputs(spark, write_tables(folder)).writes
     assert input_bytes(writes) == (folder / "bucket_writes.parquet").stat().st_size
     assert input_bytes(spark.range(3)) == 0
+
+
+@pytest.mark.parametrize(("n_hours", "files_per_hour"), [(1, 4), (5, 1)])
+def test_all_tasks_write_a_batch_unless_it_spans_many_hours(spark, tmp_path, n_hours, files_per_hour):
+    times = [at("10:00") + minutes(n) for n in range(60 * n_hours)]
+    totals = bucket_frame(spark, [("a", time, 50, 1) for time in times]).repartition(4)
+    store = BucketStore(spark, str(tmp_path / "store"))
+    store.put(totals, [Span.between(times[0], times[-1])])
+    assert store.read().count() == len(times)
+    assert len(store.log().inputFiles()) == n_hours * files_per_hour
+
+
+def test_a_prepared_delivery_arrives_only_when_it_is_delivered_and_only_once(spark, tmp_path):
+    rows = frame(spark, "number INT, ts TIMESTAMP", [(n, at("10:00") + minutes(n)) for n in range(4)])
+    feed, batches = Feed(rows, "ts", [at("10:02")], f"{tmp_path}/input"), []
+    for number in range(len(feed)):
+        feed.prepare(number)
+
+    def take(batch, _):
+        batches.append(rows_of(batch.select("number")))
+
+    for number in (0, 0, 1):
+        feed.deliver(number)
+        wait_for(start_batches(feed.stream(), take, f"{tmp_path}/checkpoint", DRAIN))
+    assert batches == [[(0,), (1,)], [(2,), (3,)]]
