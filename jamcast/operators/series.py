@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.clock import DAY, MINUTE, period_index, shifted
 from jamcast.operators.skew import with_shard_count
+from jamcast.parallel import in_bounded_shares
 
 
 def with_margins(buckets: DataFrame, *, back: int = 0, ahead: int = 0) -> DataFrame:
     """Add ``day`` and copy the buckets near midnight into the adjoining day.
 
     A window over one monitor and ``day`` can then look ``back`` and ``ahead`` by that many
-    seconds. :func:`without_margins` removes the copies again.
+    seconds, and finds the rows partitioned for it. :func:`without_margins` removes the copies again.
     """
     first, last = (period_index(shifted("bucket_ts", seconds), DAY) for seconds in (-ahead, back))
-    return buckets.withColumn("day", F.explode(F.sequence(first, last)))
+    return in_bounded_shares(buckets.withColumn("day", F.explode(F.sequence(first, last))), "monitor_id", "day")
 
 
 def without_margins(buckets: DataFrame) -> DataFrame:

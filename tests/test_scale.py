@@ -209,3 +209,8 @@ def test_a_prepared_delivery_arrives_only_when_it_is_delivered_and_only_once(spa
         feed.deliver(number)
         wait_for(start_batches(feed.stream(), take, f"{tmp_path}/checkpoint", DRAIN))
     assert batches == [[(0,), (1,)], [(2,), (3,)]]
+
+
+def test_a_larger_network_is_smoothed_by_more_tasks_and_not_by_larger_ones(spark, small_and_large):
+    series = (roads.smoothed_speed_series(spark, data.data_dir) for data in small_and_large)
+    _assert_shares_do_not_grow(*series, F.spark_partition_id())
